@@ -7,15 +7,20 @@ way, with no thought for scale, and the tests hold the Spark jobs to them.
 from importlib.resources import files
 
 _PACKAGES = ("platewise.plans", "platewise.streaming")
-_SHARED = "shared_views"
+_SHARED = "shared_views.sql"
+
+
+def with_shared_views(query: str) -> str:
+    """Complete a query that uses the terms of ``shared_views.sql``, such as ``current_reviews``."""
+    shared = (files("platewise.plans") / "sql" / _SHARED).read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{query})"
 
 
 def sql_definitions() -> dict[str, str]:
     """By job name, a complete query over views named like the input tables."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for package in _PACKAGES
-        for file in (files(package) / "sql").iterdir()
+    sql_files = [file for package in _PACKAGES for file in (files(package) / "sql").iterdir()]
+    return {
+        file.name.removesuffix(".sql"): with_shared_views(file.read_text(encoding="utf-8"))
+        for file in sorted(sql_files, key=lambda file: file.name)
+        if file.name != _SHARED
     }
-    shared = texts.pop(_SHARED)
-    return {name: f"{shared}SELECT * FROM (\n{texts[name]})" for name in sorted(texts)}

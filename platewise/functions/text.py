@@ -18,6 +18,10 @@ SPECIAL_CHARACTER = rf"[^{LETTERS}\d]"
 # Words that one house prints on every menu, and that would swamp its word cloud.
 HOUSE_WORDS = ("sulo", "brgr", "burger", "salaattipöytä")
 
+# A bracket that is never closed, with the rest of the text as group 1. Matching it ends the search
+# for notes, which would otherwise run to the end of the text again from every further bracket.
+_UNCLOSED = r"\(([^)]*+)\z"
+
 # A run of letters and digits with at least one letter in it.
 _TOKEN = rf"(?U)(?<!\d)\d*+[{LETTERS}][{LETTERS}\d]*+"
 
@@ -28,9 +32,9 @@ def strip_links(text: Column | str) -> Column:
 
 
 def strip_notes(text: Column | str) -> Column:
-    """Replace each bracketed note, and the white space before it, by one space."""
+    """Put one space for each note with the white space before it, and for a first unclosed ``(``."""
     # Starting only where white space starts keeps long runs of it from being scanned repeatedly.
-    return F.regexp_replace(text, rf"(?U)(?<!\s)\s*+{BRACKETED_NOTE}", " ")
+    return F.regexp_replace(text, rf"(?U)(?<!\s)\s*+{BRACKETED_NOTE}|{_UNCLOSED}", " $1")
 
 
 def blank_special_characters(text: Column | str) -> Column:
@@ -56,7 +60,7 @@ def cased_tokens(text: Column | str) -> Column:
     They are picked straight from the text, which is much cheaper than cleaning and splitting it.
     Lower-casing has to come afterwards: it would turn characters such as ``İ`` into letters.
     """
-    without_notes = F.regexp_replace(strip_links(text), BRACKETED_NOTE, " ")
+    without_notes = F.regexp_replace(strip_links(text), f"{BRACKETED_NOTE}|{_UNCLOSED}", " $1")
     return F.regexp_extract_all(without_notes, F.lit(_TOKEN), 0)
 
 

@@ -34,7 +34,7 @@ def menu_style_clusters(
         _hashing(),
         IDF(inputCol="features", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="direction"),
-        KMeans(featuresCol="direction", predictionCol="style", k=styles, seed=seed),
+        KMeans(featuresCol="direction", predictionCol="style", k=styles, seed=seed, solver="row"),
     ]
     styled = Pipeline(stages=stages).fit(days).transform(days)
     return styled.select(*MENU_DAY, "word_count", "style")

@@ -60,3 +60,11 @@ def either_size(request):
     """Run a test on the paths for small inputs and again on those for large ones."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(params=["sample", "awkward", "awkward_as_if_large"])
+def any_dir(request, sample_data, awkward_dir) -> str:
+    """Run a test on the sample tables, and on the awkward rows down either path."""
+    if request.param == "awkward_as_if_large":
+        request.getfixturevalue("as_if_large")
+    return str(sample_data / "sf0.01") if request.param == "sample" else awkward_dir

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from platewise.definitions import sql_definitions
+from platewise.definitions import sql_definitions, with_shared_views
 from platewise.schemas import INPUT_TABLES
 
 DEFINITIONS = sql_definitions()
@@ -48,7 +48,9 @@ def add_rows(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     location = Path(folder, f"{name}.parquet")
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, location / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file half written.
+    pq.write_table(table, location / "_unfinished")
+    (location / "_unfinished").rename(location / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
@@ -67,9 +69,9 @@ def duck(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def defined(job: str, data_dir: Path | str) -> list[tuple]:
-    """The rows that a job's SQL definition gives."""
-    return duck(data_dir).execute(DEFINITIONS[job]).fetchall()
+def exactly(query: str, data_dir: Path | str) -> duckdb.DuckDBPyConnection:
+    """Run a query over the shared SQL views, to get the truth that an estimate is held to."""
+    return duck(data_dir).execute(with_shared_views(query))
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

@@ -5,18 +5,10 @@ import pytest
 from platewise.jobs import JOBS
 from tests.support import DEFINITIONS, assert_as_defined, rows_of
 
-every_exact_job = pytest.mark.parametrize("job", DEFINITIONS)
 
-
-@every_exact_job
-def test_sample_tables(spark, sample_data, job):
-    data_dir = str(sample_data / "sf0.01")
-    assert_as_defined(JOBS[job](spark, data_dir), job, data_dir)
-
-
-@every_exact_job
-def test_awkward_rows(spark, awkward_dir, either_size, job):
-    assert_as_defined(JOBS[job](spark, awkward_dir), job, awkward_dir)
+@pytest.mark.parametrize("job", DEFINITIONS)
+def test_job_matches_its_definition(spark, any_dir, job):
+    assert_as_defined(JOBS[job](spark, any_dir), job, any_dir)
 
 
 @pytest.mark.parametrize("job", JOBS)
