@@ -1,129 +1,129 @@
-"""The\u0020text\u0020rules,\u0020on\u0020hand-picked\u0020cases\u0020and\u0020against\u0020Python's\u0020own\u0020regular\u0020expressions.
+"""The text rules, on hand-picked cases and against Python's own regular expressions.
 
-The\u0020garbled\u0020texts\u0020are\u0020made\u0020up\u0020for\u0020the\u0020tests.
+The garbled texts are made up for the tests.
 """
 
-import\u0020re
+import re
 
-import\u0020pytest
-from\u0020hypothesis\u0020import\u0020given,\u0020settings
-from\u0020hypothesis\u0020import\u0020strategies\u0020as\u0020st
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from\u0020platewise.functions\u0020import\u0020text
-from\u0020platewise.functions.lemmas\u0020import\u0020load_ending_stripper
-from\u0020platewise.operators.lexicon\u0020import\u0020Lexicon
-from\u0020platewise.plans.menu_text\u0020import\u0020menu_tokens_user_lemmatizer
-from\u0020platewise.plans.views\u0020import\u0020read_lexicon,\u0020read_menu_log
-from\u0020platewise.plans.word_report\u0020import\u0020build_word_report
-from\u0020tests.support\u0020import\u0020assert_as_defined,\u0020configured,\u0020exactly,\u0020menu,\u0020rows_of,\u0020write_tables
+from platewise.functions import text
+from platewise.functions.lemmas import load_ending_stripper
+from platewise.operators.lexicon import Lexicon
+from platewise.plans.menu_text import menu_tokens_user_lemmatizer
+from platewise.plans.views import read_lexicon, read_menu_log
+from platewise.plans.word_report import build_word_report
+from tests.support import assert_as_defined, configured, exactly, menu, rows_of, write_tables
 
-PIECES\u0020=\u0020["http",\u0020"://",\u0020"(",\u0020")",\u0020"\u0020",\u0020"\n",\u0020" ",\u0020"a",\u0020"Ö",\u0020"é",\u0020"İ",\u0020"7",\u0020"٣",\u0020"²",\u0020"😀",\u0020","]
+PIECES = ["http", "://", "(", ")", " ", "\n", "\u00a0", "a", "Ö", "é", "İ", "7", "٣", "²", "😀", ","]
 
 
-def\u0020evaluate(spark,\u0020function,\u0020texts:\u0020list[str])\u0020->\u0020list:
-\u0020\u0020\u0020\u0020rows\u0020=\u0020spark.range(1).select(F.explode(F.lit(texts)).alias("menu_raw"))
-\u0020\u0020\u0020\u0020return\u0020[value\u0020for\u0020(value,)\u0020in\u0020rows_of(rows.select(function("menu_raw")))]
+def evaluate(spark, function, texts: list[str]) -> list:
+    rows = spark.range(1).select(F.explode(F.lit(texts)).alias("menu_raw"))
+    return [value for (value,) in rows_of(rows.select(function("menu_raw")))]
 
 
 @pytest.fixture
-def\u0020lexicon(spark,\u0020awkward_dir)\u0020->\u0020Lexicon:
-\u0020\u0020\u0020\u0020return\u0020read_lexicon(spark,\u0020awkward_dir)
+def lexicon(spark, awkward_dir) -> Lexicon:
+    return read_lexicon(spark, awkward_dir)
 
 
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020("raw",\u0020"clean"),
-\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("\u004bala-2\u0020(L\u0020(G)M)É",\u0020"kala\u00202\u0020m\u0020\u0020"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a\u0020http://x b",\u0020"a\u0020\u0020b"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("kalahttps://x\u0020HTTP://y\u0020http",\u0020"kala\u0020http\u0020\u0020\u0020y\u0020http"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a\u0020\n\u0020(b\nc)\u0020d\u0020(e",\u0020"a\u0020\u0020d\u0020\u0020e"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("a\u0020(b\u0020http://x)\u0020c",\u0020"a\u0020\u0020b\u0020\u0020c"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020("Kİa\u0308٣²",\u0020"\u0020\u0020a\u0020٣\u0020"),
-\u0020\u0020\u0020\u0020],
+    ("raw", "clean"),
+    [
+        ("Kala-2 (L (G)M)É", "kala 2 m  "),
+        ("a http://x\u00a0b", "a  b"),
+        ("kalahttps://x HTTP://y http", "kala http   y http"),
+        ("a \n (b\nc) d (e", "a  d  e"),
+        ("a (b http://x) c", "a  b  c"),
+        ("\u212aİa\u0308٣²", "  a ٣ "),
+    ],
 )
-def\u0020test_clean_text(spark,\u0020raw,\u0020clean):
-\u0020\u0020\u0020\u0020assert\u0020evaluate(spark,\u0020text.clean_text,\u0020[raw])\u0020==\u0020[clean]
+def test_clean_text(spark, raw, clean):
+    assert evaluate(spark, text.clean_text, [raw]) == [clean]
 
 
-@settings(max_examples=10,\u0020deadline=None,\u0020database=None,\u0020derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(PIECES),\u0020min_size=8).map("".join),\u0020min_size=40))
-def\u0020test_fast_patterns_agree_with_cleaning_step_by_step(spark,\u0020texts):
-\u0020\u0020\u0020\u0020def\u0020cleaned(raw:\u0020str)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020steps\u0020=\u0020{text.LIN\u004b:\u0020"",\u0020rf"\s*{text.BRAC\u004bETED_NOTE}":\u0020"\u0020",\u0020text.SPECIAL_CHARACTER:\u0020"\u0020"}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020pattern,\u0020replacement\u0020in\u0020steps.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raw\u0020=\u0020re.sub(pattern,\u0020replacement,\u0020raw)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020raw.lower()
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from(PIECES), min_size=8).map("".join), min_size=40))
+def test_fast_patterns_agree_with_cleaning_step_by_step(spark, texts):
+    def cleaned(raw: str) -> str:
+        steps = {text.LINK: "", rf"\s*{text.BRACKETED_NOTE}": " ", text.SPECIAL_CHARACTER: " "}
+        for pattern, replacement in steps.items():
+            raw = re.sub(pattern, replacement, raw)
+        return raw.lower()
 
-\u0020\u0020\u0020\u0020expected\u0020=\u0020[cleaned(raw)\u0020for\u0020raw\u0020in\u0020texts]
-\u0020\u0020\u0020\u0020assert\u0020evaluate(spark,\u0020text.clean_text,\u0020texts)\u0020==\u0020expected
-\u0020\u0020\u0020\u0020for\u0020tokens,\u0020clean\u0020in\u0020zip(evaluate(spark,\u0020text.cased_tokens,\u0020texts),\u0020expected,\u0020strict=True):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020[t.lower()\u0020for\u0020t\u0020in\u0020tokens]\u0020==\u0020[t\u0020for\u0020t\u0020in\u0020clean.split()\u0020if\u0020not\u0020t.isdecimal()]
+    expected = [cleaned(raw) for raw in texts]
+    assert evaluate(spark, text.clean_text, texts) == expected
+    for tokens, clean in zip(evaluate(spark, text.cased_tokens, texts), expected, strict=True):
+        assert [t.lower() for t in tokens] == [t for t in clean.split() if not t.isdecimal()]
 
 
-def\u0020test_clean_words(spark):
-\u0020\u0020\u0020\u0020found\u0020=\u0020evaluate(spark,\u0020text.clean_words,\u0020["\u004bala,\u0020,\u0020a-b 9,50€\u0020--",\u0020"\u0020"])
-\u0020\u0020\u0020\u0020assert\u0020found\u0020==\u0020[["\u004bala",\u0020"ab",\u0020"950"],\u0020[]]
+def test_clean_words(spark):
+    found = evaluate(spark, text.clean_words, ["Kala, , a-b\u00a09,50€ --", " "])
+    assert found == [["Kala", "ab", "950"], []]
 
 
-def\u0020test_only_the_first_character_of_a_name_is_upper_case(spark):
-\u0020\u0020\u0020\u0020titles\u0020=\u0020evaluate(spark,\u0020lambda\u0020name:\u0020text.chart_title(">\u0020",\u0020name),\u0020["ätö\u0020BBQ",\u0020"\u0020aino",\u0020""])
-\u0020\u0020\u0020\u0020assert\u0020titles\u0020==\u0020[">\u0020Ätö\u0020bbq",\u0020">\u0020\u0020aino",\u0020">\u0020"]
+def test_only_the_first_character_of_a_name_is_upper_case(spark):
+    titles = evaluate(spark, lambda name: text.chart_title("> ", name), ["ätö BBQ", " aino", ""])
+    assert titles == ["> Ätö bbq", ">  aino", "> "]
 
 
 @pytest.mark.parametrize(
-\u0020\u0020\u0020\u0020("raw",\u0020"words"),
-\u0020\u0020\u0020\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pytest.param("ja\u002012\u0020sekä\u0020180g",\u0020["ja",\u0020"180g"],\u0020id="stop\u0020words\u0020and\u0020numbers\u0020go\u0020before\u0020lookup"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pytest.param("Burgerit\u0020sulo\u0020brgr",\u0020["suloinen"],\u0020id="house\u0020words\u0020go\u0020after\u0020lookup"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pytest.param("kalaa\u0020kala\u0020kalaa",\u0020["kala",\u0020"kalanen",\u0020"kala"],\u0020id="lookup\u0020happens\u0020once"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pytest.param("tyhjä\u0020väli",\u0020[],\u0020id="blank\u0020lemmas\u0020go"),
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pytest.param(None,\u0020[],\u0020id="no\u0020text"),
-\u0020\u0020\u0020\u0020],
+    ("raw", "words"),
+    [
+        pytest.param("ja 12 sekä 180g", ["ja", "180g"], id="stop words and numbers go before lookup"),
+        pytest.param("Burgerit sulo brgr", ["suloinen"], id="house words go after lookup"),
+        pytest.param("kalaa kala kalaa", ["kala", "kalanen", "kala"], id="lookup happens once"),
+        pytest.param("tyhjä väli", [], id="blank lemmas go"),
+        pytest.param(None, [], id="no text"),
+    ],
 )
-def\u0020test_order_of_the_word_steps(spark,\u0020lexicon,\u0020either_size,\u0020raw,\u0020words):
-\u0020\u0020\u0020\u0020menus\u0020=\u0020spark.range(1).select(F.lit(raw).cast("string").alias("menu_raw"))
-\u0020\u0020\u0020\u0020assert\u0020rows_of(lexicon.with_word_list(menus))\u0020==\u0020[(raw,\u0020words)]
-\u0020\u0020\u0020\u0020assert\u0020[word\u0020for\u0020_,\u0020word\u0020in\u0020sorted(rows_of(lexicon.words(menus)))]\u0020==\u0020words
+def test_order_of_the_word_steps(spark, lexicon, either_size, raw, words):
+    menus = spark.range(1).select(F.lit(raw).cast("string").alias("menu_raw"))
+    assert rows_of(lexicon.with_word_list(menus)) == [(raw, words)]
+    assert [word for _, word in sorted(rows_of(lexicon.words(menus)))] == words
 
 
-def\u0020test_long_texts_are_processed_whole(spark,\u0020lexicon):
-\u0020\u0020\u0020\u0020raw\u0020=\u0020"keittoa\u0020"\u0020*\u002020_000\u0020+\u0020"\u0020"\u0020*\u0020100_000\u0020+\u0020"7"\u0020*\u0020100_000\u0020+\u0020"("\u0020*\u0020100_000\u0020+\u0020"loppu"
-\u0020\u0020\u0020\u0020menus\u0020=\u0020spark.range(1).select(F.lit(raw).alias("menu_raw"))
-\u0020\u0020\u0020\u0020((words,\u0020clean),)\u0020=\u0020rows_of(lexicon.with_word_list(menus).select("words",\u0020text.clean_text("menu_raw")))
-\u0020\u0020\u0020\u0020assert\u0020words\u0020==\u0020["keitto"]\u0020*\u002020_000\u0020+\u0020["loppu"]
-\u0020\u0020\u0020\u0020assert\u0020clean\u0020==\u0020raw.replace("(",\u0020"\u0020")
+def test_long_texts_are_processed_whole(spark, lexicon):
+    raw = "keittoa " * 20_000 + " " * 100_000 + "7" * 100_000 + "(" * 100_000 + "loppu"
+    menus = spark.range(1).select(F.lit(raw).alias("menu_raw"))
+    ((words, clean),) = rows_of(lexicon.with_word_list(menus).select("words", text.clean_text("menu_raw")))
+    assert words == ["keitto"] * 20_000 + ["loppu"]
+    assert clean == raw.replace("(", " ")
 
 
-def\u0020test_one_ending_is_stripped_if_enough_remains():
-\u0020\u0020\u0020\u0020stems\u0020=\u0020map(load_ending_stripper(),\u0020["kalalla",\u0020"teen",\u0020"ten",\u0020"olla",\u0020"pastan",\u0020"kanant"])
-\u0020\u0020\u0020\u0020assert\u0020list(stems)\u0020==\u0020["kala",\u0020"tee",\u0020"ten",\u0020"olla",\u0020"pasta",\u0020"kanan"]
+def test_one_ending_is_stripped_if_enough_remains():
+    stems = map(load_ending_stripper(), ["kalalla", "teen", "ten", "olla", "pastan", "kanant"])
+    assert list(stems) == ["kala", "tee", "ten", "olla", "pasta", "kanan"]
 
 
-def\u0020test_a_callers_lemmatizer_is_loaded_once_per_task(spark,\u0020tmp_path):
-\u0020\u0020\u0020\u0020loads\u0020=\u0020spark.sparkContext.accumulator(0)
+def test_a_callers_lemmatizer_is_loaded_once_per_task(spark, tmp_path):
+    loads = spark.sparkContext.accumulator(0)
 
-\u0020\u0020\u0020\u0020def\u0020load():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020loads.add(1)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020{"keitto":\u0020"SOUP",\u0020"piffi":\u0020"Burger",\u0020"vesi":\u0020"\u0020"}.get
+    def load():
+        loads.add(1)
+        return {"keitto": "SOUP", "piffi": "Burger", "vesi": " "}.get
 
-\u0020\u0020\u0020\u0020data_dir\u0020=\u0020write_tables(tmp_path,\u0020menus_bronze=[menu("\u004beitto\u0020piffi\u0020vesi\u0020muu")]\u0020*\u0020200)
-\u0020\u0020\u0020\u0020with\u0020configured(spark,\u0020{"spark.sql.execution.arrow.maxRecordsPerBatch":\u00207}):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020found\u0020=\u0020rows_of(menu_tokens_user_lemmatizer(spark,\u0020data_dir,\u0020load).select("menus_tokenized"))
+    data_dir = write_tables(tmp_path, menus_bronze=[menu("Keitto piffi vesi muu")] * 200)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = rows_of(menu_tokens_user_lemmatizer(spark, data_dir, load).select("menus_tokenized"))
 
-\u0020\u0020\u0020\u0020assert\u0020found\u0020==\u0020[(["soup"],)]\u0020*\u0020200
-\u0020\u0020\u0020\u0020assert\u0020loads.value\u0020<=\u0020spark.sparkContext.defaultParallelism
+    assert found == [(["soup"],)] * 200
+    assert loads.value <= spark.sparkContext.defaultParallelism
 
 
-def\u0020test_the_word_report_runs_on_a_named_table(spark,\u0020awkward_dir,\u0020lexicon,\u0020tmp_path):
-\u0020\u0020\u0020\u0020read_menu_log(spark,\u0020awkward_dir).createOrReplaceTempView("bronze")
+def test_the_word_report_runs_on_a_named_table(spark, awkward_dir, lexicon, tmp_path):
+    read_menu_log(spark, awkward_dir).createOrReplaceTempView("bronze")
 
-\u0020\u0020\u0020\u0020report\u0020=\u0020build_word_report(spark,\u0020"bronze",\u0020lexicon,\u0020str(tmp_path))
+    report = build_word_report(spark, "bronze", lexicon, str(tmp_path))
 
-\u0020\u0020\u0020\u0020vocabulary,\u0020menus\u0020=\u0020exactly(
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"SELECT\u0020count(DISTINCT\u0020word),\u0020(SELECT\u0020count(*)\u0020FROM\u0020worded_menus)\u0020FROM\u0020menu_words",\u0020awkward_dir
-\u0020\u0020\u0020\u0020).fetchone()
-\u0020\u0020\u0020\u0020assert\u0020report.vocabulary_size\u0020==\u0020vocabulary
-\u0020\u0020\u0020\u0020assert\u0020report.non_null_counts\u0020==\u0020dict.fromkeys(spark.table("bronze").columns,\u0020menus)
-\u0020\u0020\u0020\u0020assert_as_defined(report.menus,\u0020"menu_tokens",\u0020awkward_dir)
-\u0020\u0020\u0020\u0020assert_as_defined(report.top_words,\u0020"menu_word_report",\u0020awkward_dir)
+    vocabulary, menus = exactly(
+        "SELECT count(DISTINCT word), (SELECT count(*) FROM worded_menus) FROM menu_words", awkward_dir
+    ).fetchone()
+    assert report.vocabulary_size == vocabulary
+    assert report.non_null_counts == dict.fromkeys(spark.table("bronze").columns, menus)
+    assert_as_defined(report.menus, "menu_tokens", awkward_dir)
+    assert_as_defined(report.top_words, "menu_word_report", awkward_dir)
