@@ -1,22 +1,34 @@
-"""The command line: ``platewise list``, ``run``, ``load`` and ``superseded``."""
+"""The command line: ``platewise list``, ``run``, ``load``, ``sql`` and ``superseded``."""
 
 import argparse
 import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from platewise.jobs import JOBS
 from platewise.plans.ingest import LOADS
 from platewise.session import build_session
+from platewise.sources.catalog import register_views
 from platewise.sources.jdbc import Database
 from platewise.sources.tables import StoredTable
 
 # Read from the environment so that it appears neither in process lists nor in shell histories.
 PASSWORD_VARIABLE = "PLATEWISE_DB_PASSWORD"
 
-_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, type(None): str}
+# How a job's parameter is read, by the type of its default.
+_READERS = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    int: {"type": int},
+    float: {"type": float},
+    date: {"type": date.fromisoformat},
+    str: {},
+    type(None): {},
+}
 _LOADS = {load.source: load for load in LOADS}
 
 
@@ -30,17 +42,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="platewise")
     commands = parser.add_subparsers(required=True)
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--save", metavar="PATH", help="write the result to this new folder")
 
     commands.add_parser("list", help="name and describe all jobs").set_defaults(action=_list)
 
     jobs = commands.add_parser("run", help="run a job").add_subparsers(metavar="JOB", required=True)
     for name, job in JOBS.items():
-        run = jobs.add_parser(name, description=inspect.getdoc(job))
+        run = jobs.add_parser(name, parents=[output], description=inspect.getdoc(job))
         run.add_argument("data_dir", help="folder of the input tables")
-        run.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         for parameter, default in _parameters(job).items():
-            flag = "--" + parameter.replace("_", "-")
-            run.add_argument(flag, type=_PARSERS[type(default)], default=default, help="%(default)s")
+            flag, reader = "--" + parameter.replace("_", "-"), _READERS[type(default)]
+            run.add_argument(flag, default=default, help="default: %(default)s", **reader)
         run.set_defaults(action=_run, job=job)
 
     load = commands.add_parser("load", help="merge a source table into a bronze table")
@@ -50,8 +63,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--url", help=f"JDBC address; the password is read from ${PASSWORD_VARIABLE}")
     load.add_argument("--user", default="")
     load.add_argument("--slices", type=int, default=8, help="parallel database connections")
+    load.add_argument("--nulls-match", action="store_true", help="let null equal null in the key")
     load.set_defaults(action=_load)
 
+    sql = commands.add_parser("sql", parents=[output], help="query a folder's stored tables")
+    sql.add_argument("folder")
+    sql.add_argument("query", help="Spark SQL, in which the tables go by their folder names")
+    sql.set_defaults(action=_sql)
+
     superseded = commands.add_parser("superseded", help="list a table's folders that can expire")
     superseded.add_argument("table", help="path of a stored table")
     superseded.set_defaults(action=_superseded)
@@ -61,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
 def _parameters(job: Callable) -> dict[str, object]:
     """The job's optional parameters that can be given as text, with their defaults."""
     parameters = inspect.signature(job).parameters.values()
-    return {p.name: p.default for p in parameters if type(p.default) in _PARSERS}
+    return {p.name: p.default for p in parameters if type(p.default) in _READERS}
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -72,15 +91,12 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = options.job
     parameters = {name: getattr(options, name) for name in _parameters(job)}
-    result = job(build_session(job.__name__), options.data_dir, **parameters)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show()
+    _deliver(job(build_session(job.__name__), options.data_dir, **parameters), options.save)
 
 
 def _load(options: argparse.Namespace) -> None:
-    spark, load = build_session(f"load_{options.kind}"), _LOADS[options.kind]
+    spark = build_session(f"load_{options.kind}")
+    load = replace(_LOADS[options.kind], nulls_match=options.nulls_match)
     if options.url:
         database = Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE, ""))
         load.run_from_database(spark, database, options.source, options.target, options.slices)
@@ -88,6 +104,19 @@ def _load(options: argparse.Namespace) -> None:
         load.run(spark, options.source, options.target)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session()
+    register_views(spark, options.folder)
+    _deliver(spark.sql(options.query), options.save)
+
+
 def _superseded(options: argparse.Namespace) -> None:
     for location in StoredTable(build_session(), options.table).superseded():
         print(location)
+
+
+def _deliver(result: DataFrame, save: str | None) -> None:
+    if save:
+        result.write.parquet(save)
+    else:
+        result.show()

@@ -1,7 +1,8 @@
 """Cleaning and splitting of scraped menu text.
 
-Patterns start with ``(?U)`` because Java's ``\\s`` and ``\\d`` otherwise know only ASCII, and menus
-do hold no-break spaces and digits of other scripts.
+Patterns run with ``(?U)`` because Java's ``\\s`` and ``\\d`` otherwise know only ASCII, and menus
+do hold no-break spaces and digits of other scripts. All of them take linear time, since a menu can
+be a whole web page.
 """
 
 from collections.abc import Sequence
@@ -9,21 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The letters that words are made of, and what cleaning takes out of a menu.
-LETTERS = "a-zA-ZäÄöÖåÅ"
+# What cleaning takes out of a menu, in this order.
 LINK = r"http\S+"
-BRACKETED_NOTE = r"\([^)]*\)"
-SPECIAL_CHARACTER = rf"[^{LETTERS}\d]"
+BRACKETED_NOTE = r"\s*\([^)]*\)"
+SPECIAL_CHARACTER = r"[^a-zA-ZäÄöÖåÅ\d]"
 
 # Words that one house prints on every menu, and that would swamp its word cloud.
 HOUSE_WORDS = ("sulo", "brgr", "burger", "salaattipöytä")
 
-# A bracket that is never closed, with the rest of the text as group 1. Matching it ends the search
-# for notes, which would otherwise run to the end of the text again from every further bracket.
-_UNCLOSED = r"\(([^)]*+)\z"
+# The Finnish alphabet. Java tests a list of letters by one table lookup, twice as fast as ranges.
+_ALPHABET = "abcdefghijklmnopqrstuvwxyzåäö"
+
+# The special characters that lower-casing would turn into letters of the alphabet.
+_FALSE_CAPITALS = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}\N{ANGSTROM SIGN}"
 
 # A run of letters and digits with at least one letter in it.
-_TOKEN = rf"(?U)(?<!\d)\d*+[{LETTERS}][{LETTERS}\d]*+"
+_TOKEN = rf"(?U)(?<!\d)\d*[{_ALPHABET}][{_ALPHABET}\d]*"
 
 
 def strip_links(text: Column | str) -> Column:
@@ -32,14 +34,18 @@ def strip_links(text: Column | str) -> Column:
 
 
 def strip_notes(text: Column | str) -> Column:
-    """Put one space for each note with the white space before it, and for a first unclosed ``(``."""
-    # Starting only where white space starts keeps long runs of it from being scanned repeatedly.
-    return F.regexp_replace(text, rf"(?U)(?<!\s)\s*+{BRACKETED_NOTE}|{_UNCLOSED}", " $1")
+    """Put one space for each note and the white space before it, and for an unclosed ``(``.
+
+    An unclosed bracket takes the rest of the text as group 1 and puts it back. That ends the
+    search, which would otherwise run to the end of the text again from every further bracket.
+    """
+    pattern = rf"(?U)(?![{_ALPHABET}])(?:(?<!\s){BRACKETED_NOTE}|\(([^)]*))"
+    return F.regexp_replace(text, pattern, " $1")
 
 
 def blank_special_characters(text: Column | str) -> Column:
-    """Replace each character that is neither one of ``LETTERS`` nor a digit by a space."""
-    return F.regexp_replace(text, f"(?U){SPECIAL_CHARACTER}", " ")
+    """Replace each character that is neither a Finnish letter nor a digit by a space."""
+    return F.regexp_replace(text, f"(?U)(?![{_ALPHABET} ]){SPECIAL_CHARACTER}", " ")
 
 
 def cleaning_stages(text: Column | str) -> dict[str, Column]:
@@ -54,20 +60,23 @@ def clean_text(text: Column | str) -> Column:
     return cleaning_stages(text)["lower"]
 
 
-def cased_tokens(text: Column | str) -> Column:
-    """The pieces of ``clean_text`` that aren't plain numbers, in order and not yet lower-cased.
+def tokenize(text: Column | str) -> Column:
+    """The pieces of ``clean_text`` that aren't plain numbers, in order.
 
-    They are picked straight from the text, which is much cheaper than cleaning and splitting it.
-    Lower-casing has to come afterwards: it would turn characters such as ``İ`` into letters.
+    Spacing doesn't matter to them, so they are picked straight from the text. That is much cheaper
+    than cleaning and splitting it.
     """
-    without_notes = F.regexp_replace(strip_links(text), f"{BRACKETED_NOTE}|{_UNCLOSED}", " $1")
-    return F.regexp_extract_all(without_notes, F.lit(_TOKEN), 0)
+    text = F.regexp_replace(strip_links(text), r"\((?:[^)]*\)|([^)]*))", " $1")
+    for character in _FALSE_CAPITALS:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
 def clean_words(text: Column | str) -> Column:
     """The text's white-space separated words with the special characters inside them deleted."""
-    stripped = F.regexp_replace(text, rf"(?U)[^{LETTERS}\d\s]+", "")
-    return F.regexp_extract_all(stripped, F.lit(rf"(?U)[{LETTERS}\d]+"), 0)
+    letters = rf"{_ALPHABET}{_ALPHABET.upper()}\d"
+    stripped = F.regexp_replace(text, rf"(?U)(?![{_ALPHABET} ])[^{letters}\s]+", "")
+    return F.regexp_extract_all(stripped, F.lit(f"(?U)[{letters}]+"), 0)
 
 
 def is_kept_word(word: Column, house_words: Sequence[str] = HOUSE_WORDS) -> Column:
@@ -75,6 +84,11 @@ def is_kept_word(word: Column, house_words: Sequence[str] = HOUSE_WORDS) -> Colu
     return (F.trim(word) != "") & ~word.isin(list(house_words))
 
 
+def digest(text: Column | str) -> Column:
+    """32 bytes that stand in for a long text where it is shuffled only to be compared."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def chart_title(prefix: str, name: Column | str) -> Column:
     """``prefix`` and the name with only its first character in upper case, unlike ``initcap``."""
     first, rest = F.substring(name, 1, 1), F.substr(name, F.lit(2))

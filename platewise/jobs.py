@@ -5,7 +5,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from platewise.models import effects, forecast, inflection, menu_features, recommend, related_words
+from platewise.models import (
+    effects,
+    forecast,
+    inflection,
+    language_model,
+    menu_features,
+    recommend,
+    related_words,
+)
 from platewise.plans import (
     audience,
     estimates,
@@ -45,6 +53,7 @@ _MODULES = (
     menu_features,
     inflection,
     related_words,
+    language_model,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.reactions import reaction_score
 from platewise.models.holdout import DEFAULT_CUTOFF, is_before
 from platewise.operators.linear import solve_dominant
-from platewise.operators.skew import lookup_join
+from platewise.operators.skew import HotKeys, lookup_join
 from platewise.plans.views import read_current_reviews
 from platewise.sources.scratch import Scratch, materialize
 
@@ -48,13 +48,16 @@ def restaurant_adjusted_scores(
             (shrinkage * (1 + F.sum(share))).alias("dominance"),
         )
 
+        busy_restaurants, busy_users = HotKeys(links, RESTAURANT), HotKeys(links, USER)
+
         def multiply(effects: DataFrame) -> DataFrame:
+            values = effects.select(*RESTAURANT, "value")
             user_sums = (
-                lookup_join(links, effects, RESTAURANT)
+                lookup_join(links, values, RESTAURANT, hot=busy_restaurants)
                 .groupBy(USER)
                 .agg(F.sum(n * F.col("value")).alias("user_sum"))
             )
-            through_users = lookup_join(links, user_sums, USER).select(
+            through_users = lookup_join(links, user_sums, USER, hot=busy_users).select(
                 *RESTAURANT, (-share * F.col("user_sum")).alias("term")
             )
             own = (F.col("total_reviews") + shrinkage) * F.col("value")
@@ -90,12 +93,12 @@ def predict_user_reactions(
         effect = F.sum("surplus") / (F.sum("reviews") + shrinkage * len(keys))
         effects = materialize(unexplained.groupBy(keys).agg(effect.alias("effect")))
         unexplained = (
-            lookup_join(unexplained, effects, keys, weigh=cells)
+            lookup_join(unexplained, effects, keys, hot=HotKeys(cells, keys))
             .withColumn("surplus", F.col("surplus") - F.col("reviews") * F.col("effect"))
             .drop("effect")
         )
         predictions = (
-            lookup_join(predictions, effects, keys, "left", weigh=later)
+            lookup_join(predictions, effects, keys, "left", hot=HotKeys(later, keys))
             .withColumn("predicted_score", F.col("predicted_score") + F.zeroifnull("effect"))
             .drop("effect")
         )

@@ -64,11 +64,9 @@ def guess_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = read_lexicon(spark, data_dir)
     letter_sum = F.aggregate(F.split("form", ""), F.lit(0), lambda sum_, c: sum_ + F.ascii(c))
     is_held_out = letter_sum % _HOLD_OUT_ONE_IN == 0
-    training = (
-        lexicon.word_forms.where(~is_held_out & (F.trim("lemma") != ""))
-        .withColumn("lemma", F.lower("lemma"))
-    )
-    held_out = lexicon.word_forms.where(is_held_out).select("form", F.lit("held_out").alias("origin"))
+    entries = lexicon.word_forms.withColumn("lemma", F.lower("lemma"))
+    training = entries.where(~is_held_out & (F.trim("lemma") != ""))
+    held_out = entries.where(is_held_out).select("form", F.lit("held_out").alias("origin"))
     unknown = (
         lexicon.unknown_tokens(read_menu_texts(spark, data_dir))
         .select(F.col("token").alias("form"), F.lit("unknown").alias("origin"))

@@ -57,7 +57,7 @@ def predict_menu_likes(
     past = days.where(is_before("menu_date", cutoff) & (reviews > 0))
     all_likes, all_reviews = past.agg(F.sum(likes), F.sum(reviews)).first()
     pooled = all_likes / all_reviews if all_reviews else 0.5
-    shrunk = (F.sum(likes) + _RESTAURANT_SHRINKAGE * pooled) / (F.sum(reviews) + _RESTAURANT_SHRINKAGE)
+    shrunk = pooled + F.sum(likes - pooled * reviews) / (F.sum(reviews) + _RESTAURANT_SHRINKAGE)
     usual = past.groupBy("restaurant_name").agg(shrunk.alias("usual_share"))
 
     def prepared(days: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def _with_word_effect(later: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _menu_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per restaurant and date with an open menu: ``word_count`` and the distinct hashed ``terms``."""
+    """Per restaurant and date with an open menu: ``word_count`` and its hashed ``terms``."""
     term = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(_FEATURES)))
     return (
         read_menu_word_lists(spark, data_dir)

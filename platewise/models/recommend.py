@@ -58,7 +58,7 @@ def recommend_restaurants(
 
 
 def _followed_charts(visits: DataFrame) -> DataFrame:
-    """Per user, each ``chart`` they follow, their ``loyalty`` to it, and the restaurants ``seen``."""
+    """Each ``chart`` that a user follows, their ``loyalty`` to it, and the restaurants ``seen``."""
     most_first = [F.desc("reviews"), "restaurant_name"]
     haunts = top_k(visits, ["user_id"], most_first, _HAUNTS_PER_USER, "place").select(
         "user_id",
@@ -82,10 +82,7 @@ def _charts(visits: DataFrame, followed: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("loyalty") * F.col("appeal")).alias("appeal"))
     )
     # Sums of doubles differ from run to run in their last digits, so they are fixed before ranking.
-    scored = materialize(
-        appeal.join(following, "chart").select(
-            "chart", "restaurant_name", (F.col("appeal") / F.col("following")).cast("float").alias("score")
-        )
-    )
+    score = (F.col("appeal") / F.col("following")).cast("float").alias("score")
+    scored = materialize(appeal.join(following, "chart").select("chart", "restaurant_name", score))
     band = F.floor(-16 * F.log(F.col("score") + 1e-30))
     return rank_all(scored, ["chart"], band, [F.desc("score"), "restaurant_name"], "place")

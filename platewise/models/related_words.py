@@ -1,38 +1,88 @@
-"""Words that are used alike, from the company they keep (Levy and Goldberg, 2014)."""
+"""Words that are used alike, from the company they keep."""
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators.similarity import nearest_neighbours
+from platewise.operators.ranking import top_k
 from platewise.operators.words import neighbour_pairs, with_lift
 from platewise.plans.views import read_menu_word_lists
+from platewise.sources.scratch import Scratch, materialize
+
+# A word's neighbours are hashed into this many numbers, so no vector grows with the vocabulary.
+_DIMENSIONS = 256
+
+# Stands before a menu's first word and after its last. No word is empty.
+_EDGE = ""
 
 
 def related_menu_words(
-    spark: SparkSession,
-    data_dir: str,
-    neighbours: int = 5,
-    min_pair_frequency: int = 2,
-    tolerance: float = 0.05,
+    spark: SparkSession, data_dir: str, groups: int = 64, related: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Give each menu word the words used most like it, so that kindred dishes can be grouped.
+    """Sort all menu words into groups that are used alike, so that a cloud can join kindred dishes.
+
+    Words are clustered by the cosine of their ``word_vectors``. They are compared with the groups'
+    centres, never with each other. A group is named after its most frequent word, and a word's
+    ``related_words`` are the most frequent others in its group.
+    """
+    with Scratch(spark) as scratch:
+        vectors = scratch.materialize(word_vectors(read_menu_word_lists(spark, data_dir)))
+        words = materialize(_with_group(vectors, groups, seed).drop("features"))
+    leaders = (
+        top_k(words, ["group"], [F.desc("frequency"), "word"], related + 1, "place")
+        .groupBy("group")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("leaders"))
+    )
+    # There is one short row of leaders per group, however large the input.
+    return words.join(F.broadcast(leaders), "group").select(
+        "word",
+        "frequency",
+        F.col("leaders")[0].alias("group_name"),
+        F.slice(F.array_except("leaders", F.array("word")), 1, related).alias("related_words"),
+    )
+
+
+def word_vectors(menus: DataFrame) -> DataFrame:
+    """Each word of the lists ``words`` with its ``frequency`` and a vector of ``features``.
 
-    A word is described by the words that stand directly before and after it more often than
-    chance would have it, weighted by the logarithm of that excess. Pairs rarer than
-    ``min_pair_frequency`` are mostly typos and describe nothing. ``similarity`` is the cosine
-    between two such descriptions.
+    A word is described by the words that stand directly before and after it. Such a neighbour
+    weighs more the more often it stands there, and the less likely that is by chance. Hashing with
+    random signs keeps the cosines between these descriptions (Weinberger et al., 2009).
     """
-    pairs = with_lift(neighbour_pairs(read_menu_word_lists(spark, data_dir)))
-    telling = pairs.where((F.col("frequency") >= min_pair_frequency) & (F.col("lift") > 1))
+    padded = F.array_append(F.array_prepend("words", _EDGE), _EDGE).alias("words")
+    pairs = with_lift(neighbour_pairs(menus.select(padded)))
 
-    def company(word: str, side: str, other: str) -> Column:
-        feature = F.concat(F.lit(f"{side} "), other)
-        return F.struct(F.col(word).alias("item"), feature.alias("feature"))
+    def seen_from(word: str, neighbour: str) -> Column:
+        context = F.xxhash64(F.lit(neighbour), neighbour)
+        return F.struct(F.col(word).alias("word"), context.alias("context"))
 
-    both = F.array(
-        company("first_word", "before", "second_word"), company("second_word", "after", "first_word")
+    halves = F.array(seen_from("first_word", "second_word"), seen_from("second_word", "first_word"))
+    weight = F.signum("context") * F.log1p("frequency") * F.log1p("lift")
+    dimensions = F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1))
+    values = F.transform(dimensions, lambda dimension: F.zeroifnull(F.col("weights")[dimension]))
+    # The extra entry gives a direction even to a word whose weights happen to cancel.
+    features = array_to_vector(F.array_append(values, 1e-6))
+    return (
+        pairs.select("*", F.inline(halves))
+        .where(F.col("word") != _EDGE)
+        .groupBy("word", F.pmod("context", _DIMENSIONS).alias("dimension"))
+        .agg(F.sum(weight).alias("weight"), F.sum("frequency").alias("neighbours"))
+        .groupBy("word")
+        .agg(
+            F.expr("sum(neighbours) DIV 2").alias("frequency"),
+            F.map_from_entries(F.collect_list(F.struct("dimension", "weight"))).alias("weights"),
+        )
+        .select("word", "frequency", features.alias("features"))
     )
-    vectors = telling.select(F.inline(both), F.log("lift").alias("weight"))
-    return nearest_neighbours(vectors, neighbours, tolerance).toDF(
-        "word", "related_rank", "related_word", "similarity"
+
+
+def _with_group(vectors: DataFrame, groups: int, seed: int) -> DataFrame:
+    if vectors.isEmpty():
+        return vectors.withColumn("group", F.lit(0))
+    # Most distinct words are typos, which must not decide where the groups lie.
+    weighted = vectors.withColumn("weight", F.sqrt("frequency"))
+    means = KMeans(
+        k=groups, seed=seed, distanceMeasure="cosine", weightCol="weight", predictionCol="group"
     )
+    return means.fit(weighted).transform(vectors)

@@ -29,7 +29,7 @@ def keep_valid(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def keep_invalid(rows: DataFrame, rules: Rules) -> DataFrame:
-    """The other rows, with the comma-separated names of the rules they break as ``failed_rules``."""
+    """The other rows, with the rules that they break, comma-separated, as ``failed_rules``."""
     broken = [F.when(breaks(condition), name) for name, condition in rules.items()]
     invalid = rows.where(breaks(passes_all(rules)))
     return invalid.withColumn("failed_rules", F.concat_ws(",", *broken))

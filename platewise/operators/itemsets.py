@@ -24,51 +24,61 @@ def frequent_sets(menus: DataFrame, min_count: int, min_support: float) -> DataF
     per menu whatever the size of the table. Combinations are summed in the task that forms them.
     """
     with Scratch(menus.sparkSession) as scratch:
-        distinct_menus = scratch.materialize(
+        word_sets = scratch.materialize(
             menus.groupBy(F.sort_array(F.array_distinct("words")).alias("words"))
             .agg(F.count("*").alias("menu_count"))
             .withColumn("basket", F.monotonically_increasing_id())
         )
-        total = distinct_menus.agg(F.sum("menu_count")).first()[0] or 0
+        total = word_sets.agg(F.sum("menu_count")).first()[0] or 0
         needed = max(min_count, math.ceil(Fraction(str(min_support)) * total))
 
-        def frequent(rows: DataFrame, *words: str) -> DataFrame:
-            counts = rows.groupBy(*words).agg(F.sum("menu_count").alias("menu_count"))
-            return counts.where(F.col("menu_count") >= needed)
-
-        items = distinct_menus.select("basket", "menu_count", F.explode("words").alias("word"))
-        frequent_words = scratch.materialize(frequent(items, "word").select("word"))
-        baskets = materialize(
-            lookup_join(items, frequent_words, ["word"], "left_semi")
+        items = word_sets.select("basket", "menu_count", F.explode("words").alias("word"))
+        # Numbers compare faster than text, and rarest first leaves fewest ways to extend a pair.
+        codes = materialize(
+            _frequent(items, ["word"], needed)
+            .orderBy("menu_count")
+            .select("word", F.monotonically_increasing_id().alias("code"))
+        )
+        baskets = scratch.materialize(
+            lookup_join(items, codes, ["word"])
             .groupBy("basket", "menu_count")
-            .agg(F.sort_array(F.collect_list("word")).alias("words"))
+            .agg(F.sort_array(F.collect_list("code")).alias("codes"))
             .drop("basket")
         )
+        sets = materialize(_pairs_and_triples(use_all_cores(baskets), needed, scratch))
+
+    return (
+        lookup_join(sets.withColumn("code", F.explode("codes")), codes, ["code"])
+        .groupBy("codes", "menu_count")
+        .agg(F.concat_ws(" ", F.sort_array(F.collect_list("word"))).alias("word_set"))
+        .select("word_set", F.size("codes").alias("set_size"), "menu_count")
+        .withColumn("support", F.col("menu_count") / total)
+    )
+
 
-    with_pairs = (
-        use_all_cores(baskets)
-        .select("*", F.posexplode("words").alias("before_a", "a"))
-        .select("*", F.posexplode(_words_after(F.col("before_a") + 1)).alias("between", "b"))
+def _pairs_and_triples(baskets: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
+    """The sets of two or three ``codes`` that baskets of a total weight of ``needed`` contain."""
+    with_pairs = baskets.select("*", F.posexplode("codes").alias("before_a", "a")).select(
+        "*", F.posexplode(_codes_after(F.col("before_a") + 1)).alias("between", "b")
     )
-    pairs = materialize(frequent(with_pairs, "a", "b"))
+    pairs = scratch.materialize(_frequent(with_pairs, ["a", "b"], needed))
 
-    def having_pair(rows: DataFrame, *words: str) -> DataFrame:
-        return lookup_join(rows, pairs.select("a", "b").toDF(*words), words, "left_semi")
+    def having_pair(rows: DataFrame, *pair: str) -> DataFrame:
+        return lookup_join(rows, pairs.select("a", "b").toDF(*pair), pair, "left_semi")
 
-    third = F.explode(_words_after(F.col("before_a") + F.col("between") + 2)).alias("c")
+    third = F.explode(_codes_after(F.col("before_a") + F.col("between") + 2)).alias("c")
     with_triples = having_pair(with_pairs, "a", "b").select("menu_count", "a", "b", third)
-    triples = frequent(having_pair(having_pair(with_triples, "b", "c"), "a", "c"), "a", "b", "c")
-
-    def described(sets: DataFrame, *words: str) -> DataFrame:
-        return sets.select(
-            F.concat_ws(" ", *words).alias("word_set"),
-            F.lit(len(words)).alias("set_size"),
-            "menu_count",
-            (F.col("menu_count") / total).alias("support"),
-        )
+    candidates = having_pair(having_pair(with_triples, "a", "c"), "b", "c")
+    triples = _frequent(candidates, ["a", "b", "c"], needed)
+    return pairs.select(F.array("a", "b").alias("codes"), "menu_count").unionByName(
+        triples.select(F.array("a", "b", "c").alias("codes"), "menu_count")
+    )
+
 
-    return described(pairs, "a", "b").unionByName(described(triples, "a", "b", "c"))
+def _frequent(rows: DataFrame, keys: list[str], needed: int) -> DataFrame:
+    counts = rows.groupBy(keys).agg(F.sum("menu_count").alias("menu_count"))
+    return counts.where(F.col("menu_count") >= needed)
 
 
-def _words_after(skipped: Column) -> Column:
-    return F.slice("words", skipped + 1, F.size("words"))
+def _codes_after(skipped: Column) -> Column:
+    return F.slice("codes", skipped + 1, F.size("codes"))

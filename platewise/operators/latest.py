@@ -12,7 +12,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     This is an aggregate, so each task passes on one row per key however many versions or copies
     it reads. Reducing parts of a log first and then their results gives the same rows.
     """
-    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
     if not ranked:
         return rows.distinct()
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_latest"))

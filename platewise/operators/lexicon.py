@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.lemmas import Lemmatizer, map_tokens
-from platewise.functions.text import HOUSE_WORDS, cased_tokens, is_kept_word
+from platewise.functions.text import HOUSE_WORDS, is_kept_word, tokenize
 from platewise.operators.sizing import is_small
 from platewise.operators.skew import lookup_join
 from platewise.sources.scratch import materialize
@@ -34,10 +34,9 @@ class Lexicon:
 
     def tokens(self, menus: DataFrame, text: str = "menu_raw") -> DataFrame:
         """One row per token: the menu's other columns, ``position`` and ``token``."""
-        pieces = menus.select("*", F.posexplode(cased_tokens(text)).alias("position", "token"))
-        pieces = pieces.drop(text).withColumn("token", F.lower("token"))
+        pieces = menus.select("*", F.posexplode(tokenize(text)).alias("position", "token"))
         stop_words = self.stop_words.select(F.col("word").alias("token"))
-        return lookup_join(pieces, stop_words, ["token"], "left_anti")
+        return lookup_join(pieces.drop(text), stop_words, ["token"], "left_anti")
 
     def unknown_tokens(self, menus: DataFrame, text: str = "menu_raw") -> DataFrame:
         """The ``tokens`` that the dictionary doesn't list as a form."""
@@ -46,7 +45,7 @@ class Lexicon:
 
     def words(self, menus: DataFrame, text: str = "menu_raw") -> DataFrame:
         """One row per word: the menu's other columns, ``position`` and ``word``."""
-        lemmas = self.word_forms.select(F.col("form").alias("token"), F.lower("lemma").alias("word"))
+        lemmas = self.word_forms.select("form", F.lower("lemma")).toDF("token", "word")
         return (
             lookup_join(self.tokens(menus, text), lemmas, ["token"], "left")
             .withColumn("word", F.coalesce("word", "token"))
@@ -80,7 +79,7 @@ class Lexicon:
         ``load_lemmatizer`` runs once per task and returns a function from token to lemma.
         """
         if is_small(self.stop_words):
-            tokens, stop_set = cased_tokens(text), self._stop_set
+            tokens, stop_set = tokenize(text), self._stop_set
         else:
             tokens_only = replace(self, word_forms=self.word_forms.limit(0), house_words=())
             menus = tokens_only._with_joined_word_list(menus, name, text)
@@ -92,7 +91,6 @@ class Lexicon:
             stop_words = stop_set.value if stop_set else ()
 
             def word_of(token: str) -> str | None:
-                token = token.lower()
                 word = "" if token in stop_words else (lemma_of(token) or "").lower()
                 return word if word.strip(" ") and word not in house_words else None
 

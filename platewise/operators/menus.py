@@ -42,7 +42,8 @@ def pair_with_own_reactions(menus: DataFrame, reviews: DataFrame) -> DataFrame:
 
     The two ids are named ``menu_id`` and ``review_id``.
     """
-    return many_to_many_join(_reactions(reviews), menus.withColumnRenamed("id", "menu_id"), MENU_DAY)
+    menus = menus.withColumnRenamed("id", "menu_id")
+    return many_to_many_join(_reactions(reviews), menus, MENU_DAY)
 
 
 def pair_with_days_reactions(menus: DataFrame, reviews: DataFrame) -> DataFrame:

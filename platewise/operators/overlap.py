@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.ranking import top_k
-from platewise.operators.skew import lookup_join, many_to_many_join
+from platewise.operators.skew import HotKeys, lookup_join, many_to_many_join
 from platewise.sources.scratch import Scratch, materialize
 
 # Up to this many restaurants, the pairs that one user links are few enough to count directly.
@@ -38,8 +38,9 @@ def shared_audiences(visits: DataFrame, min_shared: int) -> DataFrame:
         pairs = materialize(shared.where(F.col("shared_users") >= min_shared))
 
     sizes = visits.groupBy("restaurant_name").count()
-    sized = lookup_join(pairs, sizes.toDF("restaurant_a", "users_a"), ["restaurant_a"])
-    sized = lookup_join(sized, sizes.toDF("restaurant_b", "users_b"), ["restaurant_b"], weigh=pairs)
+    sized = pairs
+    for side, users in (("restaurant_a", "users_a"), ("restaurant_b", "users_b")):
+        sized = lookup_join(sized, sizes.toDF(side, users), [side], hot=HotKeys(pairs, [side]))
     either = F.col("users_a") + F.col("users_b") - F.col("shared_users")
     return sized.select(
         "restaurant_a",

@@ -1,6 +1,7 @@
-"""Column profiles."""
+"""Counts that describe whole tables."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,3 +21,10 @@ def column_profile(rows: DataFrame, subsets: Mapping[str, Column]) -> DataFrame:
         for column, data_type in rows.dtypes
     ]
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def row_counts(**tables: DataFrame) -> DataFrame:
+    """One row with each table's number of rows, under its name."""
+    origins = (rows.select(F.lit(name).alias("origin")) for name, rows in tables.items())
+    counts = [F.count_if(F.col("origin") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, origins).agg(*counts)

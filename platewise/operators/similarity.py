@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.ranking import top_k
-from platewise.operators.sizing import broadcast_if_small, use_all_cores
+from platewise.operators.sizing import broadcast_if_small
 from platewise.operators.skew import lookup_join
+from platewise.settings import shuffle_partitions
 from platewise.sources.scratch import Scratch, materialize
 
 _DEPTH_GROWTH = 4
@@ -59,6 +60,8 @@ def _search(queries: DataFrame, unit: DataFrame, k: int, depth: int, scratch: Sc
     Every item also gets a row with itself, at rank 0, so that it has a verdict even if it met
     nobody.
     """
+    # While the other tables can be broadcast, all that an item meets is summed where the item is.
+    queries = queries.repartition(shuffle_partitions(queries.sparkSession), "item")
     candidates = scratch.materialize(_candidates(queries, _lists(unit, depth), k))
     theirs = unit.toDF("neighbour", "feature", "their_weight")
     by_item = Window.partitionBy("item")
@@ -69,7 +72,7 @@ def _search(queries: DataFrame, unit: DataFrame, k: int, depth: int, scratch: Sc
     # Sums of doubles depend on their order in the last digits, which must not decide ties.
     cosine = F.round(F.sum(F.col("weight") * F.col("their_weight")), 12)
     return (
-        lookup_join(use_all_cores(queries), candidates, ["item"])
+        lookup_join(queries, candidates, ["item"])
         .join(broadcast_if_small(theirs), ["neighbour", "feature"])
         .groupBy("item", "neighbour", "unchecked_best")
         .agg(cosine.alias("similarity"))
@@ -96,7 +99,7 @@ def _candidates(queries: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     """
     itself = F.struct("item", (2 * F.col("cut")).alias("weight"))
     met = (
-        lookup_join(use_all_cores(queries), lists, ["feature"])
+        lookup_join(queries, lists, ["feature"])
         .select("*", F.posexplode(F.array_prepend("listed", itself)).alias("place", "other"))
         .where((F.col("place") == 0) | (F.col("other.item") != F.col("item")))
         .groupBy("item", F.col("other.item").alias("neighbour"))

@@ -2,57 +2,91 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
 judges by input bytes. These joins also cover a side that is an aggregate, and keys whose output
-dwarfs their input. A hot key's rows are dealt over several *lanes*, and its partner rows are
-copied into each lane. Other keys pay nothing.
+dwarfs their input. A hot key's rows are salted, and its partner rows are replicated once for each
+salt. Other keys pay nothing.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.sizing import is_small
-from platewise.settings import HOT_KEY_ROWS
+from platewise.settings import HOT_KEY_ROWS, shuffle_partitions
 
 # A key that isn't among this many heaviest holds under 0.01% of the rows and needs no splitting.
 _MOST_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_LANE = 32
+_SAMPLED_ROWS_PER_SALT = 32
+_MOST_SALTS_PER_PARTITION = 4
 
+# Where both sides repeat a key, a task yields the product of its shares, so these must be smaller.
+_MANY_TO_MANY_SPLIT = 32
 
-def hot_key_lanes(
-    rows: DataFrame, keys: Sequence[str], lane_rows: int | None = None
-) -> Column | None:
-    """An expression for the number of lanes that a row's key needs; None if no key is hot.
 
-    Key weights are estimated from a sample of the key columns. The estimate only routes rows:
+class HotKeys:
+    """The keys of ``rows`` that are too heavy for one task.
+
+    They are looked for on first use, in a sample of the key columns. The sample only routes rows:
     every row is processed, and the result is the same, whichever keys count as hot.
     """
-    spark = rows.sparkSession
-    if is_small(rows):
-        return None
-    lane_rows = lane_rows or HOT_KEY_ROWS.get(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / lane_rows)
-    key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
-    heaviest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.expr(key_hash).alias("key_hash"))
-        .agg((F.count("*") / fraction / lane_rows).alias("lanes"))
-        .where(F.col("lanes") > 1)
-        .orderBy(F.desc("lanes"))
-        .take(_MOST_HOT_KEYS)
-    )
-    if not heaviest:
-        return None
-    most_lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Powers of two keep the expression down to a few set lookups, however many keys are hot.
-    tiers = defaultdict(list)
-    for key in heaviest:
-        tiers[2 ** math.ceil(math.log2(min(key.lanes, most_lanes)))].append(f"{key.key_hash}L")
-    cases = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {n}" for n, hashes in tiers.items()]
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None):
+        self._rows, self._keys = rows, keys
+        self._rows_per_salt = rows_per_salt or HOT_KEY_ROWS.get(rows.sparkSession)
+        self._key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
+
+    def exist(self) -> bool:
+        return bool(self._hashes_by_salts)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with an ordinary key, and those with a hot one."""
+        return rows.where(self._salts == 1), rows.where(self._salts > 1)
+
+    def salt(self, rows: DataFrame, name: str) -> DataFrame:
+        """Give each row one of its key's salts.
+
+        The salt follows from the row and its partition, not from chance or row order. A retried
+        task therefore salts as before, and identical rows from different partitions still part.
+        """
+        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._salts).cast("int")
+        return rows.withColumn(name, F.when(self._salts > 1, salt).otherwise(0))
+
+    def replicate(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row with every salt of its key."""
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+
+    @cached_property
+    def _salts(self) -> Column:
+        """The number of salts of a row's key. As SQL, thousands of hashes are sent in one call."""
+        cases = [
+            f"WHEN {self._key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {salts}"
+            for salts, hashes in self._hashes_by_salts.items()
+        ]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
+
+    @cached_property
+    def _hashes_by_salts(self) -> dict[int, list[int]]:
+        """The hot keys' hashes by their number of salts: a power of two, so that there are few."""
+        if is_small(self._rows):
+            return {}
+        fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / self._rows_per_salt)
+        heaviest = (
+            self._rows.select(*self._keys)
+            .sample(fraction, seed=0)
+            .groupBy(F.expr(self._key_hash))
+            .agg((F.count("*") / fraction / self._rows_per_salt).alias("salts"))
+            .where(F.col("salts") > 1)
+            .orderBy(F.desc("salts"))
+            .take(_MOST_HOT_KEYS)
+        )
+        most_salts = _MOST_SALTS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        hashes = defaultdict(list)
+        for key_hash, salts in heaviest:
+            hashes[2 ** math.ceil(math.log2(min(salts, most_salts)))].append(key_hash)
+        return hashes
 
 
 def lookup_join(
@@ -61,58 +95,44 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    weigh: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a table with few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. A small ``lookup`` is broadcast. If ``rows``
-    are costly to compute, pass as ``weigh`` a cheaper table whose keys are spread alike.
+    ``how`` is inner, left, left_semi or left_anti. A small ``lookup`` is broadcast. Pass ``hot``
+    to share one search for hot keys between joins, or to search a cheaper table than ``rows``.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     _require_same_key_types(rows, lookup, keys)
-    lanes = hot_key_lanes(rows if weigh is None else weigh, keys)
-    if lanes is None:
+    hot = hot or HotKeys(rows, keys)
+    if not hot.exist():
         return rows.join(lookup, list(keys), how)
-    rows, lookup = _deal(rows, lanes, "_lane"), _copy(lookup, lanes, "_lane")
-    return rows.join(lookup, [*keys, "_lane"], how).drop("_lane")
+    rows, lookup = hot.salt(rows, "_salt"), hot.replicate(lookup, "_salt")
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on either side. Its pairs are cut into tiles."""
+    """Inner join in which a key may be hot on either side, or on both."""
     if is_small(right):
         return left.join(F.broadcast(right), list(keys))
+    if is_small(left):
+        return F.broadcast(left).join(right, list(keys))
     _require_same_key_types(left, right, keys)
-    # A tile yields the product of its sides, so lanes are far narrower than for a lookup.
-    lane_rows = max(1, HOT_KEY_ROWS.get(left.sparkSession) // 32)
-    left_lanes, right_lanes = (hot_key_lanes(side, keys, lane_rows) for side in (left, right))
-    tile = []
-    if left_lanes is not None:
-        left, right = _deal(left, left_lanes, "_row"), _copy(right, left_lanes, "_row")
-        tile.append("_row")
-    if right_lanes is not None:
-        left, right = _copy(left, right_lanes, "_column"), _deal(right, right_lanes, "_column")
-        tile.append("_column")
-    return left.join(right, [*keys, *tile]).drop(*tile)
-
-
-def _deal(rows: DataFrame, lanes: Column, name: str) -> DataFrame:
-    """Put each row in one lane of its key.
-
-    The lane follows from the row and its partition, not from chance or row order. A retried task
-    therefore deals as before, and identical rows from different partitions still part.
-    """
-    lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), lanes).cast("int")
-    return rows.withColumn(name, F.when(lanes > 1, lane).otherwise(0))
-
-
-def _copy(rows: DataFrame, lanes: Column, name: str) -> DataFrame:
-    """Put a copy of each row in every lane of its key."""
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    rows_per_salt = max(1, HOT_KEY_ROWS.get(left.sparkSession) // _MANY_TO_MANY_SPLIT)
+    hot_left, hot_right = (HotKeys(side, keys, rows_per_salt) for side in (left, right))
+    salts = []
+    if hot_left.exist():
+        salts.append("_left_salt")
+        left, right = hot_left.salt(left, salts[-1]), hot_left.replicate(right, salts[-1])
+    if hot_right.exist():
+        salts.append("_right_salt")
+        left, right = hot_right.replicate(left, salts[-1]), hot_right.salt(right, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
-    """Equal values of different types hash differently, so their lanes would not line up."""
+    """Equal values of different types hash differently, so their salts would not line up."""
     for key in keys:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key} must have the same type on both sides")

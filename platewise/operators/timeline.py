@@ -2,7 +2,7 @@
 
 Ordinary keys take one shuffle and one window. A window would put a hot key in a single task, so
 hot keys are first reduced to one row per instant and then cut into short bands of time. Each band
-is walked on its own, and one summary row per band carries context across the seams.
+is walked on its own, and one summary row per band carries context from one band to the next.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.time import time_slot
 from platewise.operators.latest import latest_per_key
-from platewise.operators.skew import hot_key_lanes, lookup_join
+from platewise.operators.skew import HotKeys, lookup_join
+from platewise.sources.scratch import materialize
 
 # This bounds both levels: 16 million microseconds in a band, 2 million bands in a year.
 _BAND_SECONDS = 16
@@ -33,7 +34,7 @@ def version_timeline(
 
     def link(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
         in_order = Window.partitionBy(*partition).orderBy(time)
-        return latest_per_key(rows, [*partition, time], tie_break).withColumns(
+        return rows.withColumns(
             {
                 "version_number": F.row_number().over(in_order).cast("long"),
                 "previous": F.lag(F.struct(time, *carry)).over(in_order),
@@ -41,17 +42,18 @@ def version_timeline(
             }
         )
 
-    lanes = hot_key_lanes(log, keys)
-    if lanes is None:
-        return link(log.repartition(*keys), keys)
-    ordinary = link(log.where(lanes == 1).repartition(*keys), keys)
+    hot_keys = HotKeys(log, keys)
+    ordinary, hot = hot_keys.split(log)
+    timeline = link(latest_per_key(ordinary.repartition(*keys), [*keys, time], tie_break), keys)
+    if not hot_keys.exist():
+        return timeline
 
     band = [*keys, "_band"]
-    hot = log.where(lanes > 1).withColumn("_band", time_slot(time, _BAND_SECONDS))
+    hot = materialize(latest_per_key(hot, [*keys, time], tie_break))
+    hot = hot.withColumn("_band", time_slot(time, _BAND_SECONDS))
     bands = Window.partitionBy(*keys).orderBy("_band")
-    seams = (
-        latest_per_key(hot, [*band, time], tie_break)
-        .groupBy(*band)
+    context = (
+        hot.groupBy(*band)
         .agg(
             F.count("*").alias("versions"),
             F.min(time).alias("first_time"),
@@ -64,18 +66,13 @@ def version_timeline(
             F.lead("first_time").over(bands).alias("_after"),
         )
     )
-    stitched = (
-        link(hot, band)
-        .join(seams, band)
-        .withColumns(
-            {
-                "version_number": F.col("version_number") + F.col("_versions_before"),
-                "previous": F.coalesce("previous", "_before"),
-                "next_time": F.coalesce("next_time", "_after"),
-            }
-        )
-    )
-    return ordinary.unionByName(stitched.select(ordinary.columns))
+    across_bands = {
+        "version_number": F.col("version_number") + F.col("_versions_before"),
+        "previous": F.coalesce("previous", "_before"),
+        "next_time": F.coalesce("next_time", "_after"),
+    }
+    hot_timeline = link(hot, band).join(context, band).withColumns(across_bands)
+    return timeline.unionByName(hot_timeline.select(timeline.columns))
 
 
 def as_of_join(
@@ -85,60 +82,61 @@ def as_of_join(
     event_time: str,
     version_time: str,
     *,
-    weigh: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Give each event the columns of its key's latest version at or before it; nulls if none.
 
     Versions of the same instant are ordered by their other columns. Null keys and times match
     nothing. Events and versions are merged into one sequence, never paired, so the work is the
-    sum of the two sides. ``weigh`` is a cheaper stand-in for both in finding hot keys.
+    sum of the two sides. ``hot`` are the keys that are hot on either side, if already known.
     """
-    payload = [version_time, *(c for c in versions.columns if c not in (*keys, version_time))]
+    hot = hot or HotKeys(events.select(*keys).union(versions.select(*keys)), keys)
+    payload = [version_time, *versions.drop(*keys, version_time).columns]
     result = [*events.columns, "_version.*"]
-    events = events.withColumns({"_at": F.col(event_time), "_is_event": F.lit(True)})
-    if weigh is None:
-        weigh = events.select(*keys).union(versions.select(*keys))
-    versions = versions.dropna(subset=[*keys, version_time]).select(
-        *keys, F.col(version_time).alias("_at"), F.struct(*payload).alias("_version")
+    events, hot_events = hot.split(events.withColumn("_at", F.col(event_time)))
+    versions, hot_versions = hot.split(
+        versions.dropna(subset=[*keys, version_time]).select(
+            *keys, F.col(version_time).alias("_at"), F.struct(*payload).alias("_version")
+        )
     )
+    joined = _as_of_by_window(events, versions, keys).select(result)
+    if not hot.exist():
+        return joined
+    return joined.unionByName(_as_of_by_bands(hot_events, hot_versions, keys).select(result))
 
-    def by_window(events: DataFrame, versions: DataFrame) -> DataFrame:
-        # A version's null flag sorts first, so it applies to events of its own instant.
-        in_order = Window.partitionBy(*keys).orderBy("_at", "_is_event")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        merged = events.unionByName(versions, allowMissingColumns=True)
-        return merged.withColumn("_version", F.max("_version").over(so_far)).where("_is_event")
-
-    def by_bands(events: DataFrame, versions: DataFrame) -> DataFrame:
-        instants = (
-            events.select(*keys, "_at")
-            .unionByName(versions, allowMissingColumns=True)
-            .groupBy(*keys, "_at")
-            .agg(F.max("_version").alias("_version"))
-        )
-        return lookup_join(events, _fill_forward(instants, keys), [*keys, "_at"], "left")
 
-    lanes = hot_key_lanes(weigh, keys)
-    if lanes is None:
-        return by_window(events, versions).select(result)
-    ordinary = by_window(events.where(lanes == 1), versions.where(lanes == 1))
-    hot = by_bands(events.where(lanes > 1), versions.where(lanes > 1))
-    return ordinary.select(result).unionByName(hot.select(result))
+def _as_of_by_window(events: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A version's null flag sorts first, so it applies to events of its own instant.
+    in_order = Window.partitionBy(*keys).orderBy("_at", "_is_event")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        events.withColumn("_is_event", F.lit(True))
+        .unionByName(versions, allowMissingColumns=True)
+        .withColumn("_version", F.max("_version").over(so_far))
+        .where("_is_event")
+    )
 
 
-def _fill_forward(instants: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each instant of a hot key the latest ``_version`` up to it, band by band."""
-    band = [*keys, "_band"]
-    banded = instants.withColumn("_band", time_slot("_at", _BAND_SECONDS))
+def _as_of_by_bands(events: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find the version of each distinct instant, band by band, and look the events up there."""
+    events, band = materialize(events), [*keys, "_band"]
+    instants = (
+        events.select(*keys, "_at")
+        .unionByName(versions, allowMissingColumns=True)
+        .groupBy(*keys, "_at")
+        .agg(F.max("_version").alias("_version"))
+        .withColumn("_band", time_slot("_at", _BAND_SECONDS))
+    )
     earlier = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    seams = (
-        banded.groupBy(*band)
+    context = (
+        instants.groupBy(*band)
         .agg(F.max("_version").alias("_version"))
         .select(*band, F.max("_version").over(earlier).alias("_before"))
     )
     in_band = F.max("_version").over(Window.partitionBy(*band).orderBy("_at"))
-    return (
-        banded.withColumn("_version", in_band)
-        .join(seams, band)
+    showing = (
+        instants.withColumn("_version", in_band)
+        .join(context, band)
         .select(*keys, "_at", F.coalesce("_version", "_before").alias("_version"))
     )
+    return lookup_join(events, showing, [*keys, "_at"], "left")

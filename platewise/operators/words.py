@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.ranking import top_k
-from platewise.operators.skew import lookup_join
+from platewise.operators.skew import HotKeys, lookup_join
 from platewise.sources.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def most_frequent(frequencies: DataFrame, k: int) -> DataFrame:
     return top_k(frequencies, ["restaurant_name"], [F.desc("frequency"), "word"], k, "word_rank")
 
 
-def cloud_weights(frequencies: DataFrame, k: int) -> DataFrame:
+def weighted_top_words(frequencies: DataFrame, k: int) -> DataFrame:
     """The same words with a ``weight``: their frequency relative to the restaurant's top word."""
     highest = F.max("frequency").over(Window.partitionBy("restaurant_name"))
     return most_frequent(frequencies, k).withColumn("weight", F.col("frequency") / highest)
@@ -50,13 +50,13 @@ def neighbour_pairs(menus: DataFrame) -> DataFrame:
     )
 
 
-def with_lift(pairs: DataFrame, first: str = "first_word", second: str = "second_word") -> DataFrame:
+def with_lift(pairs: DataFrame) -> DataFrame:
     """Add ``lift``: a pair's ``frequency`` over what it would be if its halves were independent."""
     pairs = materialize(pairs)
     total = pairs.agg(F.sum("frequency").cast("double")).scalar()
     margins = pairs
-    for half in (first, second):
+    for half in ("first_word", "second_word"):
         sums = pairs.groupBy(half).agg(F.sum("frequency").cast("double").alias(f"_all_{half}"))
-        margins = lookup_join(margins, sums, [half], weigh=pairs)
-    lift = F.col("frequency") * total / (F.col(f"_all_{first}") * F.col(f"_all_{second}"))
+        margins = lookup_join(margins, sums, [half], hot=HotKeys(pairs, [half]))
+    lift = F.col("frequency") * total / (F.col("_all_first_word") * F.col("_all_second_word"))
     return margins.select(*pairs.columns, lift.alias("lift"))

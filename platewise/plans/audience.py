@@ -7,7 +7,7 @@ from platewise.functions.reactions import COUNTS, reaction_counts
 from platewise.functions.time import month_number, month_start
 from platewise.operators.components import component_roots
 from platewise.operators.overlap import shared_audiences
-from platewise.operators.skew import lookup_join
+from platewise.operators.skew import HotKeys, lookup_join
 from platewise.plans.views import read_current_reviews, read_valid_reviews
 from platewise.sources.scratch import materialize
 
@@ -24,7 +24,11 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
             "restaurant_name",
             "date",
         )
-        .agg(*reaction_counts(), F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+        .agg(
+            *reaction_counts(),
+            F.min("created_at").alias("first"),
+            F.max("created_at").alias("last"),
+        )
     )
     is_day = F.col("date").isNotNull()
     likes = F.col("positive_reviews")
@@ -94,7 +98,8 @@ def restaurant_audience_groups(
         .withColumn("group_name", F.coalesce("group_name", "restaurant_name"))
     )
     sizes = followers.groupBy("group_name").agg((F.count("*") + 1).alias("group_size"))
-    return lookup_join(members, sizes, ["group_name"], "left", weigh=followers).select(
+    large_groups = HotKeys(followers, ["group_name"])
+    return lookup_join(members, sizes, ["group_name"], "left", hot=large_groups).select(
         "restaurant_name", "group_name", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 

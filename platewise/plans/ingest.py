@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewise import schemas
 from platewise.operators.merge import unmatched_rows
+from platewise.operators.profile import row_counts
 from platewise.sources.catalog import create_if_absent, read_table
 from platewise.sources.inputs import continue_log, locate, read_input
 from platewise.sources.jdbc import Database, extract_table
@@ -45,11 +46,15 @@ class BronzeLoad:
             self._merge(scratch.materialize(extract), target)
 
     def run_in_folder(self, spark: SparkSession, data_dir: str, out_dir: str) -> StoredTable:
-        """Load the source in ``data_dir`` into the continuation, in ``out_dir``, of its log."""
-        log = continue_log(spark, data_dir, self.target, out_dir)
+        """Load the source in ``data_dir`` into the log in ``out_dir``, and return that log."""
+        log = self.open_log(spark, data_dir, out_dir)
         self.run(spark, locate(spark, data_dir, self.source), str(log.path))
         return log
 
+    def open_log(self, spark: SparkSession, data_dir: str, out_dir: str) -> StoredTable:
+        """The log in ``out_dir``. A new one starts with the rows of the log in ``data_dir``."""
+        return continue_log(spark, data_dir, out_dir, self.target, self.schema)
+
     def _merge(self, source: DataFrame, target: str) -> None:
         table = create_if_absent(source.sparkSession, target, self.schema)
         new_rows = unmatched_rows(
@@ -69,26 +74,46 @@ REVIEW_LOAD = BronzeLoad(
 LOADS = (MENU_LOAD, REVIEW_LOAD)
 
 
-def ingest_menus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_menus(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str = MENU_LOAD.source,
+    target: str = MENU_LOAD.target,
+) -> DataFrame:
     """Append new and changed menus to the bronze log, and return the log."""
-    return MENU_LOAD.run_in_folder(spark, data_dir, output_folder(spark, out_dir)).read()
+    load = replace(MENU_LOAD, source=source, target=target)
+    return load.run_in_folder(spark, data_dir, output_folder(spark, out_dir)).read()
 
 
-def ingest_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_reviews(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str = REVIEW_LOAD.source,
+    target: str = REVIEW_LOAD.target,
+) -> DataFrame:
     """Append new and changed reactions to the bronze log, and return the log."""
-    return REVIEW_LOAD.run_in_folder(spark, data_dir, output_folder(spark, out_dir)).read()
+    load = replace(REVIEW_LOAD, source=source, target=target)
+    return load.run_in_folder(spark, data_dir, output_folder(spark, out_dir)).read()
 
 
 def ingest_reviews_idempotent(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    nulls_match: bool = True,
+    deduplicate: bool = True,
+    runs: int = 2,
 ) -> DataFrame:
     """Load reactions so that retries are harmless, and return what the log gained in all runs.
 
     Null keys match, and source rows that share a key collapse, so only the first run adds rows.
     """
     out_dir = output_folder(spark, out_dir)
-    load = replace(REVIEW_LOAD, nulls_match=True, deduplicate_by=schemas.REVIEW_TIE_BREAK)
-    log = continue_log(spark, data_dir, load.target, out_dir)
+    deduplicate_by = schemas.REVIEW_TIE_BREAK if deduplicate else None
+    load = replace(REVIEW_LOAD, nulls_match=nulls_match, deduplicate_by=deduplicate_by)
+    log = load.open_log(spark, data_dir, out_dir)
     earlier_commits = len(log.commits())
     for _ in range(runs):
         load.run_in_folder(spark, data_dir, out_dir)
@@ -103,22 +128,17 @@ def ingest_first_load_and_rerun(
     A rerun inserts the rows with a null in their key once more, since null matches nothing.
     """
     out_dir = output_folder(spark, out_dir)
-
-    def count(rows: DataFrame) -> Column:
-        return rows.agg(F.count("*")).scalar()
-
     reports = []
     for load in LOADS:
         target = f"{out_dir}/{load.target}"
         for run_number in range(1, runs + 1):
             load.run(spark, locate(spark, data_dir, load.source), target)
             log = StoredTable(spark, target)
-            report = spark.range(1, numPartitions=1).select(
-                F.lit(load.source).alias("source_table"),
-                F.lit(run_number).alias("run_number"),
-                count(read_input(spark, data_dir, load.source)).alias("source_rows"),
-                count(log.read(log.commits()[-1:])).alias("inserted_rows"),
-                count(log.read()).alias("target_rows"),
+            counts = row_counts(
+                source_rows=read_input(spark, data_dir, load.source),
+                inserted_rows=log.read(log.commits()[-1:]),
+                target_rows=log.read(),
             )
-            reports.append(report)
+            run = F.lit(load.source).alias("source_table"), F.lit(run_number).alias("run_number")
+            reports.append(counts.select(*run, "*"))
     return reduce(DataFrame.unionByName, reports)

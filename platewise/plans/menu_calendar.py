@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.menus import STATUSES, menu_status
+from platewise.functions.text import digest
 from platewise.functions.time import date_parts
 from platewise.operators.latest import latest_per_key
 from platewise.operators.menus import (
@@ -51,14 +52,14 @@ def menu_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often, and after how many days, each restaurant repeats a set of words."""
     days = latest_per_key(keep_open(read_menu_log(spark, data_dir)), MENU_DAY, MENU_SEQUENCE)
-    # A digest stands in for the set, so that the words themselves aren't shuffled.
-    digest = F.unhex(F.sha2(F.to_json(F.sort_array(F.array_distinct("words"))), 256))
+    word_set = digest(F.to_json(F.sort_array(F.array_distinct("words"))))
+    # From here on, even the busiest restaurant has one row per calendar day.
     servings = Window.partitionBy("restaurant_name", "word_set").orderBy("menu_date")
     return (
         read_lexicon(spark, data_dir)
         .with_word_list(use_all_cores(days))
         .where(F.size("words") > 0)
-        .select(*MENU_DAY, digest.alias("word_set"))
+        .select(*MENU_DAY, word_set.alias("word_set"))
         .repartition("restaurant_name")
         .withColumn("gap", F.datediff("menu_date", F.lag("menu_date").over(servings)))
         .groupBy("restaurant_name")
@@ -83,7 +84,7 @@ def menu_availability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_closure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each unbroken run of closed days. Dates without a menu, like weekends, don't break it."""
+    """Find each unbroken run of closed days. Unlisted dates, like weekends, don't break it."""
     calendar = Window.partitionBy("restaurant_name").orderBy("menu_date")
     is_closed = F.col("status") == "closed"
     return (

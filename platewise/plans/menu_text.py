@@ -52,7 +52,8 @@ def menu_tokens_user_lemmatizer(
 
     ``load_lemmatizer`` is called once per task, so it can afford to load a model.
     """
-    lexicon = Lexicon(read_input(spark, data_dir, "stop_words"), read_parquet(spark, [], WORD_FORMS))
+    no_dictionary = read_parquet(spark, [], WORD_FORMS)
+    lexicon = Lexicon(read_input(spark, data_dir, "stop_words"), no_dictionary)
     menus = read_menu_texts(spark, data_dir)
     return lexicon.with_lemmatized_list(menus, load_lemmatizer, "menus_tokenized").drop("menu_raw")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.menus import is_listed
 from platewise.functions.reactions import REVIEW_RULES
-from platewise.functions.text import fold_name
+from platewise.functions.text import digest, fold_name
 from platewise.operators import expectations
 from platewise.operators.menus import is_complete
 from platewise.operators.profile import column_profile
@@ -40,11 +40,11 @@ def review_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows without a time form one more group, with a null date.
     """
     is_dropped = expectations.breaks(expectations.passes_all(REVIEW_RULES))
-    counts = [*expectations.failure_counts(REVIEW_RULES), F.count_if(is_dropped).alias("dropped_rows")]
+    dropped_rows = F.count_if(is_dropped).alias("dropped_rows")
     return (
         read_review_log(spark, data_dir)
         .groupBy(F.to_date("created_at").alias("date"))
-        .agg(*counts)
+        .agg(*expectations.failure_counts(REVIEW_RULES), dropped_rows)
         .withColumnsRenamed({rule: rule.replace("valid_", "failed_") for rule in REVIEW_RULES})
         .withColumn("dropped_share", F.col("dropped_rows") / F.col("total_rows"))
     )
@@ -57,7 +57,7 @@ def bronze_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def conflicts(load: BronzeLoad) -> DataFrame:
-        log = read_input(spark, data_dir, load.target).where(is_complete(load.keys))
+        log = _comparable(read_input(spark, data_dir, load.target), load)
         record, time = load.keys
         return (
             log.groupBy(log.columns)
@@ -80,15 +80,17 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def findings(load: BronzeLoad) -> DataFrame:
-        source = read_input(spark, data_dir, load.source).withColumn("is_source", F.lit(True))
-        log = read_input(spark, data_dir, load.target).withColumn("is_source", F.lit(False))
+        def read(name: str) -> DataFrame:
+            origin = {"in_source": F.lit(name == load.source), "in_log": F.lit(name == load.target)}
+            return _comparable(read_input(spark, data_dir, name), load).withColumns(origin)
+
         in_source, in_log = F.col("in_source"), F.col("in_log")
         sides = [F.bool_or(in_source).alias("in_source"), F.bool_or(in_log).alias("in_log")]
         records = (
-            source.unionByName(log)
-            .where(is_complete(load.keys))
+            read(load.source)
+            .unionByName(read(load.target))
             .groupBy(load.schema.names)
-            .agg(F.bool_or("is_source").alias("in_source"), (~F.bool_and("is_source")).alias("in_log"))
+            .agg(*sides)
             .groupBy(*load.keys)
             .agg(*sides, F.bool_or(~in_log).alias("has_unlogged_row"))
             .groupBy("id")
@@ -137,3 +139,9 @@ def menus_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "non_null_open": is_listed() & is_complete(menus.columns),
     }
     return column_profile(menus, subsets)
+
+
+def _comparable(rows: DataFrame, load: BronzeLoad) -> DataFrame:
+    """The rows that have a merge key, with a digest in place of any menu text."""
+    keyed = rows.where(is_complete(load.keys))
+    return keyed.withColumn("menu_raw", digest("menu_raw")) if "menu_raw" in rows.columns else keyed

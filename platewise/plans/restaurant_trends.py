@@ -20,14 +20,15 @@ def restaurant_monthly_ranking(
     spark: SparkSession, data_dir: str, min_reviews: int = 10
 ) -> DataFrame:
     """Rank the restaurants with enough reviews in each month by their share of likes."""
+    month = ["year", "month"]
     contenders = (
         _monthly_stats(spark, data_dir)
         .where(F.col("total_reviews") >= min_reviews)
-        .select("year", "month", "restaurant_name", "positive_reviews", "total_reviews", "like_share")
+        .select(*month, "restaurant_name", "positive_reviews", "total_reviews", "like_share")
     )
     band = -F.floor(F.col("like_share") * _SHARE_BANDS)
     order = [F.desc("like_share"), F.desc("total_reviews"), "restaurant_name"]
-    ranked = rank_all(contenders, ["year", "month"], band, order, "month_rank")
+    ranked = rank_all(contenders, month, band, order, "month_rank")
     return ranked.withColumn("month_rank", F.col("month_rank").cast("int"))
 
 

@@ -10,7 +10,8 @@ pairs AS (
 combinations AS (
     SELECT word_set, 2 AS set_size FROM pairs
     UNION ALL
-    SELECT word_set || ' ' || word, 3 FROM pairs JOIN items USING (menu_number) WHERE last_word < word
+    SELECT word_set || ' ' || word, 3
+    FROM pairs JOIN items USING (menu_number) WHERE last_word < word
 )
 SELECT word_set, set_size, count(*) AS menu_count,
     count(*) / (SELECT count(*) FROM worded_menus) AS support

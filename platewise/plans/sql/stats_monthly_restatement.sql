@@ -11,5 +11,7 @@ at_close AS (
     WHERE created_at >= first_day
     GROUP BY ALL
 )
-SELECT at_close.*, coalesce(total_reviews, 0) AS total_now, coalesce(positive_reviews, 0) AS positive_now
+SELECT at_close.*,
+    coalesce(total_reviews, 0) AS total_now,
+    coalesce(positive_reviews, 0) AS positive_now
 FROM at_close LEFT JOIN period_stats USING (restaurant_name, year, month)

@@ -1,4 +1,4 @@
-"""What each restaurant's menus talk about: the data behind its bar chart and its word cloud."""
+"""What each restaurant's menus talk about: its top words, bar chart and word cloud."""
 
 import logging
 from dataclasses import dataclass
@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.text import chart_title
+from platewise.operators.charts import bar_charts, word_clouds
 from platewise.operators.corpus import corpus_parts, whole_corpus
 from platewise.operators.lexicon import Lexicon
 from platewise.operators.menus import keep_open
 from platewise.operators.ranking import top_k
 from platewise.operators.sizing import use_all_cores
-from platewise.operators.words import cloud_weights, most_frequent, tf_idf, word_frequencies
+from platewise.operators.words import most_frequent, tf_idf, weighted_top_words, word_frequencies
 from platewise.plans.ingest import MENU_LOAD
 from platewise.plans.views import (
     read_lexicon,
@@ -83,7 +84,7 @@ def menu_word_report(
 def menus_source_to_words(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 50
 ) -> DataFrame:
-    """Run one menu cycle: load new menus, then give the top words and what the load added to them."""
+    """Run one menu cycle: load new menus, then give the top words and what the load added."""
     bronze = MENU_LOAD.run_in_folder(spark, data_dir, output_folder(spark, out_dir))
     *earlier, this_load = bronze.commits()
     added = bronze.read([this_load]).withColumn("is_added", F.lit(True))
@@ -101,9 +102,18 @@ def menus_source_to_words(
 
 def menu_word_cloud(spark: SparkSession, data_dir: str, top: int = 200) -> DataFrame:
     """Give the words and relative sizes of each restaurant's word cloud."""
-    title = chart_title(CLOUD_TITLE, "restaurant_name").alias("title")
-    weights = cloud_weights(word_frequencies(read_menu_words(spark, data_dir)), top)
-    return weights.select("restaurant_name", title, "word", "frequency", "weight")
+    words = _chart_words(spark, data_dir, CLOUD_TITLE, top)
+    return words.select("restaurant_name", "title", "word", "frequency", "weight")
+
+
+def menu_word_cloud_pictures(spark: SparkSession, data_dir: str, top: int = 200) -> DataFrame:
+    """Draw each restaurant's word cloud, as the text of an SVG file."""
+    return word_clouds(_chart_words(spark, data_dir, CLOUD_TITLE, top))
+
+
+def menu_word_bar_charts(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
+    """Draw each restaurant's most frequent words as a bar chart, as the text of an SVG file."""
+    return bar_charts(_chart_words(spark, data_dir, BAR_CHART_TITLE, top))
 
 
 def menu_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +158,8 @@ def restaurant_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     ``restaurant_corpus_parts``, or draw its cloud from ``menu_word_cloud``.
     """
     return whole_corpus(read_menu_texts(spark, data_dir), read_lexicon(spark, data_dir))
+
+
+def _chart_words(spark: SparkSession, data_dir: str, title: str, top: int) -> DataFrame:
+    words = weighted_top_words(word_frequencies(read_menu_words(spark, data_dir)), top)
+    return words.withColumn("title", chart_title(title, "restaurant_name"))

@@ -13,7 +13,8 @@ _DEFAULTS = {
 
 def build_session(name: str = "platewise", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and partitions are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 def local_session(cores: int | str = "*", conf: Mapping[str, str] | None = None) -> SparkSession:

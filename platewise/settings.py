@@ -29,3 +29,7 @@ REWRITE_BYTES = Setting("spark.platewise.rewriteBytes", 256 * _MIB)
 
 # Input read per micro-batch, which is also the most work that a stopped stream has to redo.
 BATCH_BYTES = Setting("spark.platewise.batchBytes", 512 * 1024 * _MIB)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

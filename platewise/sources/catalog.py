@@ -7,6 +7,7 @@ view or a table of the Spark catalog, such as ``lunch.menus_bronze``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from platewise.sources.files import SharedPath
 from platewise.sources.parquet import conform, read_parquet, stream_parquet
 from platewise.sources.tables import StoredTable
 
@@ -35,9 +36,12 @@ def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     """The table's current rows, with the declared schema."""
     if not is_path(table):
         return conform(spark.table(table), schema)
-    if StoredTable.exists(spark, table):
-        return conform(StoredTable(spark, table).read(), schema)
-    return read_parquet(spark, [table], schema)
+    if not StoredTable.exists(spark, table):
+        return read_parquet(spark, [table], schema)
+    stored = StoredTable(spark, table)
+    if _takes_upserts(stored):
+        raise ValueError(f"{table} takes upserts, which only its KeyedTable can merge for reading")
+    return conform(stored.read(), schema)
 
 
 def stream_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -56,3 +60,23 @@ def create_if_absent(
     if is_path(table):
         return StoredTable.create(spark, table, schema)
     return CatalogTable(spark, table, schema)
+
+
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Make the folder's stored tables, as they are now, temporary views; return their names.
+
+    Tables that take upserts are left out: they are read through their ``KeyedTable``.
+    """
+    views = []
+    for name in SharedPath(spark, folder).names():
+        location = f"{folder}/{name}"
+        if StoredTable.exists(spark, location):
+            table = StoredTable(spark, location)
+            if not _takes_upserts(table):
+                table.read().createOrReplaceTempView(f"`{name}`")
+                views.append(name)
+    return views
+
+
+def _takes_upserts(table: StoredTable) -> bool:
+    return "keys" in table.properties

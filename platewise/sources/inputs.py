@@ -5,6 +5,7 @@ otherwise the Parquet file or folder ``<data_dir>/<name>.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from platewise.schemas import INPUT_TABLES
 from platewise.sources.catalog import read_table, stream_table
@@ -25,8 +26,10 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, locate(spark, data_dir, name), INPUT_TABLES[name])
 
 
-def continue_log(spark: SparkSession, data_dir: str, name: str, out_dir: str) -> StoredTable:
+def continue_log(
+    spark: SparkSession, data_dir: str, out_dir: str, name: str, schema: StructType
+) -> StoredTable:
     """The writable log ``name`` in ``out_dir``. A new one starts from the log in ``data_dir``."""
     existing = locate(spark, data_dir, name)
     adopt = existing if SharedPath(spark, existing).exists() else None
-    return StoredTable.create(spark, f"{out_dir}/{name}", INPUT_TABLES[name], adopt)
+    return StoredTable.create(spark, f"{out_dir}/{name}", schema, adopt=adopt)

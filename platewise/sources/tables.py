@@ -3,7 +3,7 @@
 Every write goes to a hidden folder and is then renamed into place::
 
     reviews/
-      _table.json                       schema, and the existing files that it started from
+      _table.json                       schema, properties, and the files that it started from
       rows-00000001-00000001/           an append
       rows-00000002-00000002-bronze-7/  an append by micro-batch 7 of the feed "bronze"
       rows-00000003-00000000/           a replacement of everything from write 0 on
@@ -15,8 +15,9 @@ Replaced rows are never deleted here, so running queries can finish; see ``super
 from __future__ import annotations
 
 import json
+import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from platewise.sources.files import SharedPath, TemporaryFolder
 from platewise.sources.parquet import conform, read_parquet, stream_parquet
 
+log = logging.getLogger(__name__)
+
 _DESCRIPTION = "_table.json"
 _COMMIT_NAME = re.compile(r"rows-(?P<number>\d+)-(?P<first>\d+)(-(?P<feed>\w+)-(?P<batch>\d+))?")
 
@@ -56,6 +59,7 @@ class StoredTable:
         self.path = SharedPath(spark, location)
         description = json.loads((self.path / _DESCRIPTION).read_text())
         self.schema = StructType.fromJson(description["schema"])
+        self.properties = description["properties"]
         self._adopted = description["adopted"]
 
     @staticmethod
@@ -64,13 +68,21 @@ class StoredTable:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, location: str, schema: StructType | str, adopt: str | None = None
+        cls,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        *,
+        adopt: str | None = None,
+        properties: Mapping[str, object] | None = None,
     ) -> StoredTable:
         """Open the table, creating it first if it is absent.
 
         A new table starts with the rows of the Parquet data at ``adopt``, if given. They are read
-        where they lie, never copied or changed, so they must stay as they are.
+        where they lie, never copied or changed, so they must stay as they are. An existing table
+        must have been created with the same schema and the same ``properties``.
         """
+        properties = dict(properties or {})
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         if not cls.exists(spark, location):
@@ -81,6 +93,7 @@ class StoredTable:
                 raise ValueError(f"{adopt} is a stored table already; write to it directly")
             description = {
                 "schema": schema.toNullable().jsonValue(),
+                "properties": properties,
                 "adopted": adopt and SharedPath(spark, adopt).absolute(),
             }
             with TemporaryFolder(path / "_staging") as staging:
@@ -89,6 +102,8 @@ class StoredTable:
         table = cls(spark, location)
         if table.schema.simpleString() != schema.simpleString():
             raise ValueError(f"{location} has another schema: {table.schema.simpleString()}")
+        if table.properties != properties:
+            raise ValueError(f"{location} was made with {table.properties}, not {properties}")
         return table
 
     def history(self) -> list[Commit]:
@@ -145,6 +160,7 @@ class StoredTable:
     ) -> Commit:
         """Store ``rows`` in place of the ``newest`` commits, unless ``batch`` is stored already."""
         if batch and (stored := self.commit_of(batch)):
+            log.info("%s holds this batch already", stored.location)
             return stored
         before = self._last_number()
         number = before + 1
@@ -157,6 +173,7 @@ class StoredTable:
             if self._last_number() != before:
                 raise RuntimeError(f"{self.path} was changed by another writer; run the job again")
             (staging / "rows").rename(self.path / name)
+        log.info("stored %s/%s", self.path, name)
         return Commit(number, first, f"{self.path}/{name}", batch)
 
     def _last_number(self) -> int:

@@ -1,5 +1,7 @@
 """Users who flood the reaction buttons."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,7 @@ class ReactionBursts:
     """Runs of at least ``min_presses`` presses, each within ``gap_seconds`` of the one before.
 
     A batch looks only at its own users' presses around its own time span, and stores the bursts
-    that it started, extended or joined. The limits must stay the same for one ``out_dir``.
+    that it started, extended or joined. Other limits need another ``out_dir``.
     """
 
     def __init__(
@@ -33,8 +35,15 @@ class ReactionBursts:
     ):
         self.gap_seconds, self.min_presses = gap_seconds, min_presses
         self.presses = StoredTable.create(spark, f"{out_dir}/reaction_presses", _PRESSES)
-        bursts = StoredTable.create(spark, f"{out_dir}/reaction_bursts", _BURSTS)
-        self.bursts = KeyedTable(bursts, ["user_id"], _outermost)
+        self.bursts = KeyedTable(
+            spark,
+            f"{out_dir}/reaction_bursts",
+            _BURSTS,
+            ["user_id"],
+            _outermost,
+            gap_seconds=gap_seconds,
+            min_presses=min_presses,
+        )
 
     def start(self, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
         presses = valid_reviews(bronze).select(*PRESS)
@@ -76,9 +85,9 @@ class ReactionBursts:
         return F.col("created_at").between(F.least(first, earliest), F.greatest(last, latest))
 
 
-def _outermost(bursts: DataFrame) -> DataFrame:
+def _outermost(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the bursts that lie within another. Bursts only grow, so those are earlier states."""
-    in_order = Window.partitionBy("user_id").orderBy("started_at", F.desc("presses"))
+    in_order = Window.partitionBy(*keys).orderBy("started_at", F.desc("presses"))
     covered_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_covered = (F.col("started_at") <= covered_until).eqNullSafe(True)
     return bursts.withColumn("is_covered", is_covered).where("NOT is_covered").drop("is_covered")

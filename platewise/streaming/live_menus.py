@@ -44,7 +44,8 @@ class MenuIngest:
         has_key = is_complete(MENU_VERSION_KEY)
         keyed = rows.where(has_key)
         stored = within_range_of(self.bronze.read(), keyed, "menu_timestamp")
-        self.bronze.append(unmatched_rows(keyed, stored, MENU_VERSION_KEY, deduplicate_by=()), batch)
+        unseen = unmatched_rows(keyed, stored, MENU_VERSION_KEY, deduplicate_by=())
+        self.bronze.append(unseen, batch)
         self.quarantine.append(rows.where(~has_key), batch)
 
 
@@ -59,7 +60,9 @@ class MenuReactions:
         self.arrivals = StoredTable.create(spark, f"{out_dir}/menu_reactions_arrivals", _PAIRS)
         self.pairs = StoredTable.create(spark, f"{out_dir}/menu_reactions", _PAIRS)
 
-    def start(self, menus: DataFrame, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, menus: DataFrame, reviews: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         menus = keep_open(menus).withColumnRenamed("id", "menu_id").select(*_MENU_SIDE)
         reviews = (
             valid_reviews(reviews)
@@ -90,7 +93,7 @@ def stream_ingest_menus(
 ) -> DataFrame:
     """Load menus into bronze continuously, each version once, and return the rows gained."""
     out_dir = output_folder(spark, out_dir)
-    ingest = MenuIngest(continue_log(spark, data_dir, "menus_bronze", out_dir), out_dir)
+    ingest = MenuIngest(continue_log(spark, data_dir, out_dir, "menus_bronze", MENUS), out_dir)
     ingest.start(stream_input(spark, data_dir, "menus")).awaitTermination()
     return ingest.gained()
 

@@ -1,41 +1,48 @@
 """Review statistics and word counts that are kept current as rows arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platewise.functions.reactions import COUNTS, summed_counts, tally
+from platewise.functions.reactions import COUNTS, percentages, summed_counts, tally
 from platewise.functions.time import date_parts
 from platewise.operators.lexicon import Lexicon
 from platewise.operators.menus import keep_open
-from platewise.operators.reviews import GRAINS, period_stats, review_changes, roll_up, valid_reviews
+from platewise.operators.reviews import GRAINS, period_stats, review_changes, valid_reviews
 from platewise.operators.sizing import use_all_cores
 from platewise.plans.views import read_lexicon
 from platewise.sources.inputs import stream_input
 from platewise.sources.scratch import Scratch, output_folder
-from platewise.sources.tables import Batch, StoredTable
+from platewise.sources.tables import Batch
 from platewise.streaming.feeds import start_feed, within_range_of
 from platewise.streaming.review_tables import silver_table
-from platewise.streaming.upserts import KeyedTable
+from platewise.streaming.upserts import KeyedTable, keep_totals
 
-_WORD_COUNTS = "restaurant_name string, word string, frequency long, first_date date, last_date date"
+_DAILY_ACTIVITY = """
+    restaurant_name string, window_start timestamp_ntz, window_end timestamp_ntz,
+    positive_reviews long, neutral_reviews long, negative_reviews long, total_reviews long
+"""
+_WORD_COUNTS = """
+    restaurant_name string, word string, frequency long, first_date date, last_date date
+"""
 
 
 class DailyActivity:
     """Reactions per restaurant and day. Every valid row counts, old versions and repeats too."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        window = "restaurant_name string, window_start timestamp_ntz, window_end timestamp_ntz"
-        schema = ", ".join([window, *(f"{count} long" for count in COUNTS)])
-        table = StoredTable.create(spark, f"{out_dir}/daily_activity", schema)
         keys = ["restaurant_name", "window_start", "window_end"]
-        self.counts = KeyedTable.of_totals(table, keys, summed_counts())
+        self.counts = KeyedTable(
+            spark, f"{out_dir}/daily_activity", _DAILY_ACTIVITY, keys, keep_totals(summed_counts())
+        )
 
     def start(self, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
         windowed = valid_reviews(bronze).withColumn("day", F.window("created_at", "1 day"))
         bounds = [F.col("day.start").alias("window_start"), F.col("day.end").alias("window_end")]
         tallies = windowed.select("restaurant_name", *bounds, *tally(F.lit(1)))
-        return self.counts.start_upserts(tallies, "bronze", every)
+        return self.counts.start(tallies, "bronze", every)
 
 
 class MonthlyStats:
@@ -48,29 +55,33 @@ class MonthlyStats:
     def __init__(self, spark: SparkSession, out_dir: str):
         self.reviews = silver_table(spark, f"{out_dir}/monthly_stats_reviews")
         schema = period_stats(self.reviews.table.read([]), "restaurant_month").schema
-        self.stats = StoredTable.create(spark, f"{out_dir}/monthly_stats", schema)
+        keys = GRAINS["restaurant_month"]
+        self.stats = KeyedTable(spark, f"{out_dir}/monthly_stats", schema, keys, _net_stats)
 
     def start(self, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_feed(valid_reviews(bronze), "bronze", self.stats, self._store, every)
+        return start_feed(valid_reviews(bronze), "bronze", self.stats.table, self._store, every)
 
     def _store(self, rows: DataFrame, batch: Batch) -> None:
-        with Scratch(self.stats.spark) as scratch:
-            arrived = scratch.materialize(rows)
-            known = within_range_of(self.reviews.table.read(), arrived, "id")
+        known = within_range_of(self.reviews.table.read(), rows, "id")
+        with Scratch(known.sparkSession) as scratch:
+            changes = scratch.materialize(review_changes(known, rows))
             signed = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new"))
             corrections = (
-                review_changes(known, arrived)
-                .select(signed.alias("sign", "version"))
+                changes.select(signed.alias("sign", "version"))
                 .where(F.col("version").isNotNull())
                 .select("sign", "version.*")
                 .withColumns(date_parts("created_at"))
-                .select(*GRAINS["restaurant_month"], *tally(F.col("sign")))
+                .select(*self.stats.keys, *tally(F.col("sign")))
             )
-            before = self.stats.read().select(corrections.columns)
-            after = roll_up(before.unionByName(corrections), "restaurant_month")
             # The corrections need the reviews as they were, so those are stored last.
-            self.stats.replace(after.where(F.col("total_reviews") > 0), batch)
-            self.reviews.upsert(arrived, batch)
+            self.stats.upsert(corrections, batch)
+            self.reviews.upsert(changes.select("id", "new.*"), batch)
+
+
+def _net_stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up counts and corrections. A group in which they all cancel out is gone."""
+    totals = counts.groupBy(*keys).agg(*summed_counts())
+    return totals.where(F.greatest(*map(F.abs, COUNTS)) > 0).withColumns(percentages())
 
 
 class WordCounts:
@@ -82,8 +93,10 @@ class WordCounts:
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         ]
-        table = StoredTable.create(spark, f"{out_dir}/word_counts", _WORD_COUNTS)
-        self.counts = KeyedTable.of_totals(table, ["restaurant_name", "word"], totals)
+        keys = ["restaurant_name", "word"]
+        self.counts = KeyedTable(
+            spark, f"{out_dir}/word_counts", _WORD_COUNTS, keys, keep_totals(totals)
+        )
         self.lexicon = lexicon
 
     def start(self, bronze: DataFrame, every: str | None = None) -> StreamingQuery:

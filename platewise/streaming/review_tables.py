@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from platewise.functions.reactions import COUNT_OF, REVIEW_RULES, reaction_counts
 from platewise.operators.expectations import keep_valid
-from platewise.operators.reviews import REVIEW_SEQUENCE, valid_reviews
+from platewise.operators.reviews import valid_reviews
 from platewise.plans.gold import rebuild_gold
 from platewise.plans.ingest import REVIEW_LOAD
-from platewise.schemas import REVIEWS
-from platewise.sources.inputs import continue_log, stream_input
+from platewise.schemas import REVIEW_TIE_BREAK, REVIEWS
+from platewise.sources.inputs import stream_input
 from platewise.sources.scratch import output_folder
 from platewise.sources.tables import StoredTable
-from platewise.streaming.upserts import KeyedTable
+from platewise.streaming.upserts import KeyedTable, keep_latest
 from platewise.streaming.validation import RULE_METRICS, start_validation
 
 # The reaction that the source writes when someone takes theirs back.
@@ -22,11 +22,15 @@ WITHDRAWN = "reaction_type = 'removed'"
 
 
 def silver_table(
-    spark: SparkSession, location: str, delete_when: Column | None = None
+    spark: SparkSession,
+    location: str,
+    key: str = "id",
+    sequence_by: str = "created_at",
+    delete_when: Column | None = None,
 ) -> KeyedTable:
     """The table of each review's latest version, created if absent."""
-    table = StoredTable.create(spark, location, REVIEWS)
-    return KeyedTable.of_latest(table, ["id"], REVIEW_SEQUENCE, delete_when)
+    latest = keep_latest([sequence_by, *REVIEW_TIE_BREAK])
+    return KeyedTable(spark, location, REVIEWS, [key], latest, delete_when, sequence_by=sequence_by)
 
 
 def update_clean(bronze: DataFrame, out_dir: str) -> StoredTable:
@@ -41,7 +45,7 @@ def refresh(bronze: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Bring all eight review tables up to date with the bronze stream, and return them by name."""
     clean = update_clean(bronze, out_dir)
     silver = silver_table(bronze.sparkSession, f"{out_dir}/reviews_silver")
-    silver.start_upserts(clean.stream(), "clean").awaitTermination()
+    silver.start(clean.stream(), "clean").awaitTermination()
     current = silver.read()
     gold = rebuild_gold(current, out_dir)
     return {"reviews_bronze_clean": clean.read(), "reviews_silver": current, **gold}
@@ -57,18 +61,27 @@ def reviews_bronze_clean(
 def reviews_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the bronze stream's valid rows straight into the silver table, and return it."""
     silver = silver_table(spark, f"{output_folder(spark, out_dir)}/reviews_silver")
-    silver.start_upserts(valid_reviews(_bronze(spark, data_dir)), "bronze").awaitTermination()
+    silver.start(valid_reviews(_bronze(spark, data_dir)), "bronze").awaitTermination()
     return silver.read()
 
 
 def reviews_silver_with_deletes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, delete_when: str = WITHDRAWN
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    key: str = "id",
+    sequence_by: str = "created_at",
+    delete_when: str = WITHDRAWN,
 ) -> DataFrame:
-    """Keep a silver table that a review leaves when its latest change meets ``delete_when``."""
+    """Keep a silver table that a review leaves when its latest change is a delete.
+
+    ``delete_when`` is the SQL condition that marks a delete. A newer change revives the review; an
+    older one doesn't, however late it comes.
+    """
     rules = {**REVIEW_RULES, "valid_review": f"{REVIEW_RULES['valid_review']} OR ({delete_when})"}
     location = f"{output_folder(spark, out_dir)}/reviews_silver_with_deletes"
-    silver = silver_table(spark, location, F.expr(delete_when))
-    silver.start_upserts(keep_valid(_bronze(spark, data_dir), rules), "bronze").awaitTermination()
+    silver = silver_table(spark, location, key, sequence_by, F.expr(delete_when))
+    silver.start(keep_valid(_bronze(spark, data_dir), rules), "bronze").awaitTermination()
     return silver.read()
 
 
@@ -88,7 +101,7 @@ def reviews_source_to_gold(
     The very first cycle begins by building the tables from the existing log.
     """
     out_dir = output_folder(spark, out_dir)
-    bronze = continue_log(spark, data_dir, REVIEW_LOAD.target, out_dir)
+    bronze = REVIEW_LOAD.open_log(spark, data_dir, out_dir)
     if not StoredTable.exists(spark, f"{out_dir}/reviews_silver"):
         refresh(bronze.stream(), out_dir)
     REVIEW_LOAD.run_in_folder(spark, data_dir, out_dir)

@@ -1,13 +1,11 @@
 """Upserts into a stored table, at a cost that follows the batch and not the table."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from platewise.operators.latest import drop_deleted, latest_per_key
 from platewise.operators.sizing import is_small
@@ -16,63 +14,69 @@ from platewise.sources.files import SharedPath
 from platewise.sources.tables import Batch, Commit, StoredTable
 from platewise.streaming.feeds import start_feed
 
+Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def keep_latest(sequence_by: Sequence[str]) -> Merge:
+    """A merge that keeps each key's greatest row by ``sequence_by``, whenever it arrives."""
+    return lambda rows, keys: latest_per_key(rows, keys, sequence_by)
+
+
+def keep_totals(totals: Sequence[Column]) -> Merge:
+    """A merge that keeps aggregates of aggregates, such as sums of counts."""
+    return lambda rows, keys: rows.groupBy(*keys).agg(*totals)
+
 
-@dataclass(frozen=True)
 class KeyedTable:
     """A stored table in which rows with the same non-null ``keys`` are combined by ``merge``.
 
-    ``merge`` must not care how its input is grouped or ordered, as with sums, or latest-wins. A
-    batch is merged with the table's recent, smaller commits only, so that a row is rewritten a
-    logarithmic number of times. Reading merges what is left.
+    ``merge`` must not care how its input is grouped or ordered. A batch is merged with the table's
+    recent, smaller commits only, so that a row is rewritten a logarithmic number of times. Reading
+    merges what is left.
 
-    Rows that meet ``delete_when`` aren't read but stay stored, to outrank older rows that come late.
+    Rows that meet ``delete_when`` aren't read, but stay stored to outrank older rows that come
+    late. ``settings`` are those of the job's parameters that the stored rows depend on; the table
+    can't be reopened with others.
     """
 
-    table: StoredTable
-    keys: Sequence[str]
-    merge: Callable[[DataFrame], DataFrame]
-    delete_when: Column | None = None
-
-    @classmethod
-    def of_latest(
-        cls,
-        table: StoredTable,
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
         keys: Sequence[str],
-        sequence_by: Sequence[str],
+        merge: Merge,
         delete_when: Column | None = None,
-    ) -> KeyedTable:
-        """A table that keeps each key's greatest row by ``sequence_by``, whenever it arrives."""
-        return cls(table, keys, lambda rows: latest_per_key(rows, keys, sequence_by), delete_when)
-
-    @classmethod
-    def of_totals(
-        cls, table: StoredTable, keys: Sequence[str], totals: Sequence[Column]
-    ) -> KeyedTable:
-        """A table that keeps aggregates of aggregates, such as sums of counts."""
-        return cls(table, keys, lambda rows: rows.groupBy(*keys).agg(*totals))
+        **settings: object,
+    ):
+        self.keys, self.merge, self.delete_when = list(keys), merge, delete_when
+        properties = {"keys": self.keys, **settings}
+        self.table = StoredTable.create(spark, location, schema, properties=properties)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Merge rows in. They may lack the columns that ``merge`` derives."""
         recent = self._worth_rewriting(self.table.commits())
-        merged = self.merge(self.table.read(recent).unionByName(rows))
-        self.table.rewrite(recent, merged, batch)
+        both = self.table.read(recent).select(rows.columns).unionByName(rows)
+        self.table.rewrite(recent, self.merge(both, self.keys), batch)
 
-    def start_upserts(self, stream: DataFrame, feed: str, every: str | None = None) -> StreamingQuery:
-        """Upsert a stream of rows that have the table's columns."""
+    def start(self, stream: DataFrame, feed: str, every: str | None = None) -> StreamingQuery:
+        """Upsert each micro-batch of a stream; see ``start_feed``."""
         return start_feed(stream, feed, self.table, self.upsert, every)
 
     def read(self) -> DataFrame:
-        return drop_deleted(self._merged(self.table.commits()), self.delete_when)
+        return drop_deleted(self._merged(), self.delete_when)
 
-    def _merged(self, commits: list[Commit]) -> DataFrame:
-        bulk, recent = self.table.read(commits[:1]), self.table.read(commits[1:])
+    def _merged(self) -> DataFrame:
+        commits = self.table.commits()
         if len(commits) <= 1:
-            return bulk
-        keys = list(self.keys)
-        if not is_small(recent.select(keys)):
-            return self.merge(bulk.unionByName(recent))
-        touched = F.broadcast(recent.select(keys))
-        merged = self.merge(bulk.join(touched, keys, "left_semi").unionByName(recent))
-        return bulk.join(touched, keys, "left_anti").unionByName(merged).select(bulk.columns)
+            return self.table.read(commits)
+        bulk, recent = self.table.read(commits[:1]), self.table.read(commits[1:])
+        if not is_small(recent.select(self.keys)):
+            return self.merge(bulk.unionByName(recent), self.keys)
+        touched = F.broadcast(recent.select(self.keys))
+        untouched = bulk.join(touched, self.keys, "left_anti").select(bulk.columns)
+        contested = bulk.join(touched, self.keys, "left_semi").unionByName(recent)
+        return untouched.unionByName(self.merge(contested, self.keys))
 
     def _worth_rewriting(self, commits: list[Commit]) -> list[Commit]:
         """The commits from the oldest one on that is small, or outweighed by those after it."""

@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from platewise.session import local_session
-from platewise.settings import BATCH_BYTES, BROADCAST_BYTES, HOT_KEY_ROWS, REWRITE_BYTES
 from tests import awkward
-from tests.support import configured, write_tables
+from tests.support import AS_IF_LARGE, configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,15 +42,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send small inputs down the paths that large and skewed ones take."""
-    limits = {
-        BROADCAST_BYTES.key: 0,
-        HOT_KEY_ROWS.key: 20,
-        REWRITE_BYTES.key: 0,
-        BATCH_BYTES.key: 1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with configured(spark, limits):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

@@ -15,9 +15,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from platewise.definitions import sql_definitions, with_shared_views
 from platewise.schemas import INPUT_TABLES
+from platewise.settings import BATCH_BYTES, BROADCAST_BYTES, HOT_KEY_ROWS, REWRITE_BYTES
 
 DEFINITIONS = sql_definitions()
 
+# These send small inputs down the paths that large and skewed ones take.
+AS_IF_LARGE = {
+    BROADCAST_BYTES.key: 0,
+    HOT_KEY_ROWS.key: 20,
+    REWRITE_BYTES.key: 0,
+    BATCH_BYTES.key: 1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -45,11 +55,11 @@ def menu(text="keitto", id=1, day="2023-05-02", restaurant="aino", time="2023-05
 def add_rows(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
     """Add one file of rows to an input table."""
     schema = to_arrow_schema(INPUT_TABLES[name])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     location = Path(folder, f"{name}.parquet")
     location.mkdir(parents=True, exist_ok=True)
     # A running stream must not see the file half written.
-    pq.write_table(table, location / "_unfinished")
+    pq.write_table(pa.Table.from_pylist(records, schema), location / "_unfinished")
     (location / "_unfinished").rename(location / f"{uuid.uuid4().hex}.parquet")
 
 

@@ -31,6 +31,20 @@ def test_a_rerun_supersedes_the_stored_table(spark, awkward_dir, tmp_path, capsy
     assert capsys.readouterr().out.split() == [table.history()[0].location]
 
 
+def test_sql_sees_the_stored_tables(spark, awkward_dir, tmp_path):
+    tables, saved = str(tmp_path / "tables"), str(tmp_path / "result")
+    main(["run", "stats_total_yearly", awkward_dir, "--out-dir", tables])
+    main(["sql", tables, "SELECT * FROM stats_total_yearly", "--save", saved])
+    assert_as_defined(spark.read.parquet(saved), "stats_total_yearly", awkward_dir)
+
+
+def test_switches_reach_the_job(spark, tmp_path):
+    data_dir = write_tables(tmp_path, user_reactions=[review(), review()])
+    saved = str(tmp_path / "result")
+    main(["run", "ingest_reviews_idempotent", data_dir, "--no-deduplicate", "--save", saved])
+    assert_same_rows(spark.read.parquet(saved), [review(), review()])
+
+
 def test_load_takes_source_and_target(spark, tmp_path):
     data_dir, target = write_tables(tmp_path, menus=[menu()]), str(tmp_path / "bronze")
     main(["load", "menus", f"{data_dir}/menus.parquet", target])

@@ -1,20 +1,38 @@
 """Every job with an exact result returns what its plain SQL definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from platewise.jobs import JOBS
-from tests.support import DEFINITIONS, assert_as_defined, rows_of
+from tests.support import AS_IF_LARGE, DEFINITIONS, assert_as_defined, configured, rows_of
+
+
+@pytest.fixture(scope="class", params=["sample", "awkward", "awkward_as_if_large", "empty"])
+def comparisons(request, spark, sample_data, awkward_dir, empty_dir):
+    """The selected jobs' comparisons, run side by side: on such small tables they mostly wait."""
+    data_dir = {"sample": str(sample_data / "sf0.01"), "empty": empty_dir}.get(
+        request.param, awkward_dir
+    )
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [test.callspec.params for test in tests]
+    jobs = [case["job"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(job: str) -> None:
+        assert_as_defined(JOBS[job](spark, data_dir), job, data_dir)
+
+    settings = AS_IF_LARGE if request.param == "awkward_as_if_large" else {}
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(compare, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_definition(spark, any_dir, job):
-    assert_as_defined(JOBS[job](spark, any_dir), job, any_dir)
+class TestExactJobs:
+    @pytest.mark.parametrize("job", DEFINITIONS)
+    def test_job_matches_its_definition(self, comparisons, job):
+        comparisons[job].result()
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_empty_tables(spark, empty_dir, job):
-    result = JOBS[job](spark, empty_dir)
-    if job in DEFINITIONS:
-        assert_as_defined(result, job, empty_dir)
-    else:
-        assert rows_of(result) == []
+@pytest.mark.parametrize("job", [job for job in JOBS if job not in DEFINITIONS])
+def test_other_jobs_give_no_rows_for_empty_tables(spark, empty_dir, job):
+    assert rows_of(JOBS[job](spark, empty_dir)) == []

@@ -17,7 +17,8 @@ def assert_vocabulary_estimated(spark, data_dir):
         " GROUP BY ROLLUP (restaurant_name)",
         data_dir,
     ).fetchall()
-    found = {name: rest for name, *rest in rows_of(estimates.approx_vocabulary_size(spark, data_dir))}
+    sizes = rows_of(estimates.approx_vocabulary_size(spark, data_dir))
+    found = {name: rest for name, *rest in sizes}
     assert len(found) == len(truth)
     for name, total, distinct in truth:
         assert found[name] == [total, pytest.approx(distinct, rel=0.05, abs=2)]
@@ -82,11 +83,9 @@ def test_sketches_hold_when_they_overflow(spark, tmp_path):
         rare = [f"w{number}x{place}" for place in range(100)]
         return " ".join(rare + [f"every{step}" for step in range(1, 12) if number % step == 0])
 
-    data_dir = write_tables(
-        tmp_path,
-        menus_bronze=[menu(text(n), n, restaurant=f"r{n % 2}") for n in range(2000)],
-        user_reviews_bronze=[review(n, user=n // 2, restaurant=f"r{n % 2}") for n in range(120_000)],
-    )
+    menus = [menu(text(n), n, restaurant=f"r{n % 2}") for n in range(2000)]
+    reviews = [review(n, user=n // 2, restaurant=f"r{n % 2}") for n in range(120_000)]
+    data_dir = write_tables(tmp_path, menus_bronze=menus, user_reviews_bronze=reviews)
     assert_vocabulary_estimated(spark, data_dir)
     assert_frequent_words_found(spark, data_dir)
     assert_users_estimated(spark, data_dir)

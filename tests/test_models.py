@@ -1,5 +1,6 @@
 """Models beat their naive rivals on held-out data, and learn nothing from that data."""
 
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -93,7 +94,8 @@ def test_recommendations_beat_the_most_liked(spark, sample_dir):
     picks = picks.groupby("user_id").restaurant_name.agg(list)
 
     def hits(recommend) -> int:
-        return sum(not liked[user].isdisjoint(recommend(user)) for user in liked.index if user in seen)
+        users = liked.index.intersection(seen.index)
+        return sum(not liked[user].isdisjoint(recommend(user)) for user in users)
 
     naive = hits(lambda user: [name for name in popular if name not in seen[user]][:5])
     assert hits(lambda user: picks[user]) > 1.5 * naive
@@ -206,8 +208,8 @@ def test_every_unknown_and_held_out_form_is_guessed(spark, any_dir):
     forms = exactly("SELECT form FROM word_forms", any_dir).fetchall()
     held_out = [(form, "held_out") for (form,) in forms if sum(map(ord, form)) % 5 == 0]
     unknown = exactly(
-        "SELECT DISTINCT token, 'unknown' FROM cleaned_tokens JOIN cleaned_menus USING (menu_number)"
-        " WHERE is_loaded AND NOT is_known",
+        "SELECT DISTINCT token, 'unknown' FROM cleaned_tokens"
+        " JOIN cleaned_menus USING (menu_number) WHERE is_loaded AND NOT is_known",
         any_dir,
     )
     found = rows_of(guess_lemmas(spark, any_dir))
@@ -235,8 +237,37 @@ def test_words_in_the_same_company_are_related(spark, tmp_path, either_size):
     texts += [f"{how} {what} kerma" for how in ("tuore", "sokeroitu") for what in berries]
     data_dir = write_tables(tmp_path, menus_bronze=[menu(text) for text in texts * 3])
 
-    found = rows_of(related_menu_words(spark, data_dir))
+    found = {word: rest for word, *rest in rows_of(related_menu_words(spark, data_dir))}
 
     for kin in (fish, berries):
         for word in kin:
-            assert {row[2] for row in found if row[0] == word} == set(kin) - {word}
+            assert found[word] == [6, min(kin), sorted(set(kin) - {word})]
+
+
+def test_every_word_gets_a_group_led_by_its_most_frequent_word(spark, any_dir):
+    found = rows_of(related_menu_words(spark, any_dir))
+    frequencies = exactly("SELECT word, count(*) FROM menu_words GROUP BY 1", any_dir).fetchall()
+    assert_same_rows([row[:2] for row in found], frequencies)
+    members = defaultdict(list)
+    for word, _, group, _ in sorted(found, key=lambda row: (-row[1], row[0])):
+        members[group].append(word)
+    for word, _, group, related in found:
+        assert group == members[group][0]
+        assert related == [other for other in members[group] if other != word][:5]
+
+
+def test_two_spellings_of_one_word_end_up_together(spark, sample_data, tmp_path):
+    """Every other menu spells its common words differently. Only their use can reunite them."""
+    sample = sample_data / "sf0.1"
+    common = exactly("SELECT word FROM menu_words GROUP BY 1 HAVING count(*) >= 200", sample)
+    respelt = {word: f"{word}q" for (word,) in sorted(common.fetchall())[::5]}
+    lists = exactly("SELECT words FROM worded_menus ORDER BY id, words", sample).fetchall()
+    menus = [
+        menu(" ".join(respelt.get(word, word) if number % 2 else word for word in words))
+        for number, (words,) in enumerate(lists)
+    ]
+
+    found = related_menu_words(spark, write_tables(tmp_path, menus_bronze=menus))
+
+    group = dict(rows_of(found.select("word", "group_name")))
+    assert np.mean([group[word] == group[other] for word, other in respelt.items()]) >= 0.8

@@ -12,7 +12,7 @@ from platewise.operators.components import component_roots
 from platewise.operators.itemsets import frequent_sets
 from platewise.operators.latest import apply_changes
 from platewise.operators.overlap import shared_audiences
-from platewise.operators.skew import hot_key_lanes, lookup_join, many_to_many_join
+from platewise.operators.skew import HotKeys, lookup_join, many_to_many_join
 from platewise.operators.timeline import as_of_join, version_timeline
 from platewise.settings import HOT_KEY_ROWS
 from platewise.sources.scratch import materialize
@@ -44,10 +44,10 @@ def largest_share(rows) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def test_only_hot_keys_get_lanes(skewed):
-    lanes = hot_key_lanes(skewed, ["key"])
-    assert rows_of(skewed.where(lanes > 1).select("key").distinct()) == [(0,)]
-    assert hot_key_lanes(skewed, ["id"]) is None
+def test_only_heavy_keys_are_hot(skewed):
+    _, hot = HotKeys(skewed, ["key"]).split(skewed)
+    assert rows_of(hot.select("key").distinct()) == [(0,)]
+    assert not HotKeys(skewed, ["id"]).exist()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -105,10 +105,11 @@ def test_overlaps_count_wide_ranging_users_exactly(spark, either_size, min_share
     reaches = [70, 70, 60, 50, 45, 40, 33, *[4] * 150]
     visits = [(user, f"r{n}") for user, k in enumerate(reaches) for n in rng.sample(range(70), k)]
     audiences = {name: {user for user, other in visits if other == name} for _, name in visits}
-    shared = [(a, b, len(audiences[a] & audiences[b])) for a, b in combinations(sorted(audiences), 2)]
+    pairs = combinations(sorted(audiences), 2)
+    shared = [(a, b, len(audiences[a] & audiences[b])) for a, b in pairs]
 
     rows = materialize(spark.createDataFrame(visits, "user_id long, restaurant_name string"))
-    found = shared_audiences(rows, min_shared).select("restaurant_a", "restaurant_b", "shared_users")
+    found = shared_audiences(rows, min_shared).drop("users_a", "users_b", "overlap")
 
     assert_same_rows(found, [pair for pair in shared if pair[2] >= min_shared])
 

@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from platewise.jobs import JOBS
 from platewise.schemas import REVIEWS
 from platewise.settings import REWRITE_BYTES
+from platewise.sources.catalog import read_table, register_views
 from platewise.sources.inputs import stream_input
 from platewise.sources.tables import Batch, StoredTable
-from platewise.streaming.bursts import stream_reaction_bursts
+from platewise.streaming.bursts import ReactionBursts, stream_reaction_bursts
 from platewise.streaming.live_menus import stream_ingest_menus
 from platewise.streaming.live_stats import DailyActivity, stream_stats_monthly
 from platewise.streaming.review_tables import (
@@ -145,7 +146,8 @@ def test_a_cycle_streams_only_what_it_loaded(spark, tmp_path, out_dir):
 
     for _ in range(2):
         daily = reviews_source_to_gold(spark, data_dir, out_dir)
-        assert_same_rows(daily.select("restaurant_name", "month", "total_reviews"), [("eino", 2, 1)])
+        assert rows_of(daily.select("restaurant_name", "month")) == [("eino", 2)]
+        assert daily.first().total_reviews == 1
 
     clean = StoredTable(spark, f"{out_dir}/reviews_bronze_clean")
     batches = [rows_of(clean.read([commit])) for commit in clean.commits()]
@@ -162,7 +164,8 @@ def test_streamed_menus_are_stored_once(spark, data_dir, out_dir, with_crashes,
     def keys(rows):
         return [(row[0], row[4]) for row in rows if row[0] is not None and row[4] is not None]
 
-    assert sorted(keys(gained)) == sorted({*keys(tables["menus"])} - {*keys(tables["menus_bronze"])})
+    unseen = set(keys(tables["menus"])) - set(keys(tables["menus_bronze"]))
+    assert sorted(keys(gained)) == sorted(unseen)
     assert len(keys(gained)) == len(gained) and set(gained) <= set(tables["menus"])
     bronze = StoredTable(spark, f"{out_dir}/menus_bronze").read()
     assert_same_rows(bronze, tables["menus_bronze"] + gained)
@@ -182,7 +185,27 @@ def test_a_delete_outlasts_older_changes_but_not_newer(spark, data_dir, out_dir,
     assert after(revived) == [revived]
 
 
-def test_a_month_that_loses_its_last_review_vanishes(spark, data_dir, out_dir):
+def test_key_and_sequence_can_be_chosen(spark, data_dir, out_dir):
+    older, newer = review(1, "2023-05-01", message=8), review(2, "2023-05-02", message=7)
+    add_rows(data_dir, LOG, [older, newer, review(3, user=2, reaction="spam")])
+    options = {"key": "user_id", "sequence_by": "message_id", "delete_when": "user_id = 2"}
+    assert rows_of(reviews_silver_with_deletes(spark, data_dir, out_dir, **options)) == [older]
+
+
+def test_a_stream_cannot_resume_with_other_settings(spark, awkward_dir, out_dir):
+    ReactionBursts(spark, out_dir, gap_seconds=300)
+    with pytest.raises(ValueError, match="was made with"):
+        stream_reaction_bursts(spark, awkward_dir, out_dir, gap_seconds=60)
+
+
+def test_a_table_that_takes_upserts_is_never_read_unmerged(spark, out_dir):
+    silver_table(spark, f"{out_dir}/silver")
+    assert register_views(spark, out_dir) == []
+    with pytest.raises(ValueError, match="takes upserts"):
+        read_table(spark, f"{out_dir}/silver", REVIEWS)
+
+
+def test_a_month_that_loses_its_last_review_vanishes(spark, data_dir, out_dir, either_size):
     def after(row):
         add_rows(data_dir, LOG, [row])
         return rows_of(stream_stats_monthly(spark, data_dir, out_dir))
@@ -233,7 +256,7 @@ def test_a_running_stream_picks_up_new_files(spark, data_dir, out_dir):
 
 
 def test_a_table_without_its_checkpoint_is_refused(spark, awkward_dir, out_dir):
-    table = StoredTable.create(spark, f"{out_dir}/reviews_silver", REVIEWS)
+    table = silver_table(spark, f"{out_dir}/reviews_silver").table
     table.append(table.read(), Batch("bronze", 0))
     with pytest.raises(RuntimeError, match="is gone"):
         reviews_silver(spark, awkward_dir, out_dir)

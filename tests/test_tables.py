@@ -95,7 +95,7 @@ def test_a_log_continues_from_files_that_stay_untouched(spark, tmp_path):
     data_dir = write_tables(tmp_path, user_reviews_bronze=[review(1)])
     original = files_in(tmp_path / "user_reviews_bronze.parquet")
 
-    log = continue_log(spark, data_dir, "user_reviews_bronze", data_dir)
+    log = continue_log(spark, data_dir, data_dir, "user_reviews_bronze", REVIEWS)
     log.append(spark.createDataFrame([review(2)], REVIEWS))
 
     assert_same_rows(read_input(spark, data_dir, "user_reviews_bronze"), [review(1), review(2)])

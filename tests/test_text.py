@@ -50,15 +50,23 @@ def test_clean_text(spark, raw, clean):
 @given(st.lists(st.lists(st.sampled_from(PIECES), min_size=8).map("".join), min_size=40))
 def test_fast_patterns_agree_with_cleaning_step_by_step(spark, texts):
     def cleaned(raw: str) -> str:
-        steps = {text.LINK: "", rf"\s*{text.BRACKETED_NOTE}": " ", text.SPECIAL_CHARACTER: " "}
+        steps = {text.LINK: "", text.BRACKETED_NOTE: " ", text.SPECIAL_CHARACTER: " "}
         for pattern, replacement in steps.items():
             raw = re.sub(pattern, replacement, raw)
         return raw.lower()
 
     expected = [cleaned(raw) for raw in texts]
     assert evaluate(spark, text.clean_text, texts) == expected
-    for tokens, clean in zip(evaluate(spark, text.cased_tokens, texts), expected, strict=True):
-        assert [t.lower() for t in tokens] == [t for t in clean.split() if not t.isdecimal()]
+    for tokens, clean in zip(evaluate(spark, text.tokenize, texts), expected, strict=True):
+        assert tokens == [piece for piece in clean.split() if not piece.isdecimal()]
+
+
+def test_tokens_agree_with_the_clean_text_on_every_character(spark):
+    characters = spark.range(0x110000).where("id NOT BETWEEN 55296 AND 57343")
+    character = F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32")
+    raw = F.concat(F.lit("a"), character, F.lit("B"))
+    differs = text.tokenize(raw) != F.split(text.clean_text(raw), " ")
+    assert rows_of(characters.where(differs)) == []
 
 
 def test_clean_words(spark):
@@ -74,7 +82,7 @@ def test_only_the_first_character_of_a_name_is_upper_case(spark):
 @pytest.mark.parametrize(
     ("raw", "words"),
     [
-        pytest.param("ja 12 sekä 180g", ["ja", "180g"], id="stop words and numbers go before lookup"),
+        pytest.param("ja 12 sekä 180g", ["ja", "180g"], id="stop words and numbers go first"),
         pytest.param("Burgerit sulo brgr", ["suloinen"], id="house words go after lookup"),
         pytest.param("kalaa kala kalaa", ["kala", "kalanen", "kala"], id="lookup happens once"),
         pytest.param("tyhjä väli", [], id="blank lemmas go"),
@@ -90,7 +98,8 @@ def test_order_of_the_word_steps(spark, lexicon, either_size, raw, words):
 def test_long_texts_are_processed_whole(spark, lexicon):
     raw = "keittoa " * 20_000 + " " * 100_000 + "7" * 100_000 + "(" * 100_000 + "loppu"
     menus = spark.range(1).select(F.lit(raw).alias("menu_raw"))
-    ((words, clean),) = rows_of(lexicon.with_word_list(menus).select("words", text.clean_text("menu_raw")))
+    both = lexicon.with_word_list(menus).select("words", text.clean_text("menu_raw"))
+    ((words, clean),) = rows_of(both)
     assert words == ["keitto"] * 20_000 + ["loppu"]
     assert clean == raw.replace("(", " ")
 
@@ -109,9 +118,9 @@ def test_a_callers_lemmatizer_is_loaded_once_per_task(spark, tmp_path):
 
     data_dir = write_tables(tmp_path, menus_bronze=[menu("Keitto piffi vesi muu")] * 200)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        found = rows_of(menu_tokens_user_lemmatizer(spark, data_dir, load).select("menus_tokenized"))
+        found = rows_of(menu_tokens_user_lemmatizer(spark, data_dir, load))
 
-    assert found == [(["soup"],)] * 200
+    assert [row[-1] for row in found] == [["soup"]] * 200
     assert loads.value <= spark.sparkContext.defaultParallelism
 
 
@@ -121,7 +130,8 @@ def test_the_word_report_runs_on_a_named_table(spark, awkward_dir, lexicon, tmp_
     report = build_word_report(spark, "bronze", lexicon, str(tmp_path))
 
     vocabulary, menus = exactly(
-        "SELECT count(DISTINCT word), (SELECT count(*) FROM worded_menus) FROM menu_words", awkward_dir
+        "SELECT count(DISTINCT word), (SELECT count(*) FROM worded_menus) FROM menu_words",
+        awkward_dir,
     ).fetchone()
     assert report.vocabulary_size == vocabulary
     assert report.non_null_counts == dict.fromkeys(spark.table("bronze").columns, menus)
