@@ -53,11 +53,11 @@ def restaurant_adjusted_scores(
         def multiply(effects: DataFrame) -> DataFrame:
             values = effects.select(*RESTAURANT, "value")
             user_sums = (
-                lookup_join(links, values, RESTAURANT, hot=busy_restaurants)
+                lookup_join(links, values, RESTAURANT, hot_keys=busy_restaurants)
                 .groupBy(USER)
                 .agg(F.sum(n * F.col("value")).alias("user_sum"))
             )
-            through_users = lookup_join(links, user_sums, USER, hot=busy_users).select(
+            through_users = lookup_join(links, user_sums, USER, hot_keys=busy_users).select(
                 *RESTAURANT, (-share * F.col("user_sum")).alias("term")
             )
             own = (F.col("total_reviews") + shrinkage) * F.col("value")
@@ -93,12 +93,12 @@ def predict_user_reactions(
         effect = F.sum("surplus") / (F.sum("reviews") + shrinkage * len(keys))
         effects = materialize(unexplained.groupBy(keys).agg(effect.alias("effect")))
         unexplained = (
-            lookup_join(unexplained, effects, keys, hot=HotKeys(cells, keys))
+            lookup_join(unexplained, effects, keys, hot_keys=HotKeys(cells, keys))
             .withColumn("surplus", F.col("surplus") - F.col("reviews") * F.col("effect"))
             .drop("effect")
         )
         predictions = (
-            lookup_join(predictions, effects, keys, "left", hot=HotKeys(later, keys))
+            lookup_join(predictions, effects, keys, "left", hot_keys=HotKeys(later, keys))
             .withColumn("predicted_score", F.col("predicted_score") + F.zeroifnull("effect"))
             .drop("effect")
         )

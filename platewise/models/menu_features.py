@@ -1,9 +1,12 @@
 """Models of what a day's menu says: its style of cooking, and how well it will be liked."""
 
 from datetime import date
+from functools import cache
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +14,17 @@ from pyspark.sql import functions as F
 
 from platewise.models.holdout import DEFAULT_CUTOFF, is_before
 from platewise.operators.menus import MENU_DAY
+from platewise.operators.sizing import one_task_per_core
 from platewise.operators.skew import lookup_join
 from platewise.plans.views import read_menu_day_reviews, read_menu_word_lists
 from platewise.sources.scratch import materialize
 
-# Words are hashed into this many features, so no model and no day's row grows with the data.
-_FEATURES = 2**16
+# Words are hashed, so that neither a day's row nor a model grows with the data.
+_TERMS = 2**18
+_STYLE_FEATURES = 2**14
+_LIKE_FEATURES = 2**16
+
+_CLUSTERS_PER_STYLE = 4
 
 # How many reviews it takes for the evidence on a restaurant, or on a word, to count half.
 _RESTAURANT_SHRINKAGE = 50
@@ -26,18 +34,24 @@ _WORD_SHRINKAGE = 200
 def menu_style_clusters(
     spark: SparkSession, data_dir: str, styles: int = 8, seed: int = 0
 ) -> DataFrame:
-    """Sort the days' menus into styles of cooking, by k-means on the words they use."""
+    """Sort the days' menus into styles of cooking, by the words they use.
+
+    With just one centre per style, k-means often splits one style and lumps two others together.
+    So it is asked for more clusters, which are then merged.
+    """
     days = materialize(_menu_days(spark, data_dir).where(F.col("word_count") > 0))
     if days.isEmpty():
         return days.select(*MENU_DAY, "word_count", F.lit(0).alias("style"))
+    clusters = styles * _CLUSTERS_PER_STYLE
     stages = [
-        _hashing(),
+        _hashing(_STYLE_FEATURES),
         IDF(inputCol="features", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="direction"),
-        KMeans(featuresCol="direction", predictionCol="style", k=styles, seed=seed, solver="row"),
+        KMeans(featuresCol="direction", k=clusters, maxIter=10, seed=seed, solver="row"),
     ]
-    styled = Pipeline(stages=stages).fit(days).transform(days)
-    return styled.select(*MENU_DAY, "word_count", "style")
+    model = Pipeline(stages=stages).fit(one_task_per_core(days))
+    style = F.lit(_style_of_cluster(model.stages[-1], styles))[F.col("prediction")]
+    return model.transform(days).select(*MENU_DAY, "word_count", style.alias("style"))
 
 
 def predict_menu_likes(
@@ -58,11 +72,11 @@ def predict_menu_likes(
     all_likes, all_reviews = past.agg(F.sum(likes), F.sum(reviews)).first()
     pooled = all_likes / all_reviews if all_reviews else 0.5
     shrunk = pooled + F.sum(likes - pooled * reviews) / (F.sum(reviews) + _RESTAURANT_SHRINKAGE)
-    usual = past.groupBy("restaurant_name").agg(shrunk.alias("usual_share"))
+    usual = materialize(past.groupBy("restaurant_name").agg(shrunk.alias("usual_share")))
 
     def prepared(days: DataFrame) -> DataFrame:
         known = lookup_join(days, usual, ["restaurant_name"], "left")
-        return _hashing().transform(known.fillna({"usual_share": pooled}))
+        return _hashing(_LIKE_FEATURES).transform(known.fillna({"usual_share": pooled}))
 
     training = prepared(past).withColumn("label", likes / reviews - F.col("usual_share"))
     later = _with_word_effect(prepared(days.where(~is_before("menu_date", cutoff))), training)
@@ -70,6 +84,27 @@ def predict_menu_likes(
     return later.select(*MENU_DAY, reviews, likes, share.alias("predicted_share"))
 
 
+def _style_of_cluster(means: KMeansModel, styles: int) -> list[int]:
+    """Merge clusters down to ``styles``, each time the two that lose least information on words."""
+    centres, sizes = means.clusterCenters(), means.summary.clusterSizes
+
+    @cache
+    def entropy(clusters: tuple[int, ...]) -> float:
+        weights = sum(centres[cluster] * sizes[cluster] for cluster in clusters)
+        weights = weights[weights > 0]
+        return -np.sum(weights * np.log(weights / weights.sum()))
+
+    def loss(pair: tuple[tuple[int, ...], ...]) -> float:
+        return entropy(pair[0] + pair[1]) - entropy(pair[0]) - entropy(pair[1])
+
+    groups = [(cluster,) for cluster in range(len(centres))]
+    while len(groups) > styles:
+        closest = min(combinations(groups, 2), key=loss)
+        groups = [group for group in groups if group not in closest] + [closest[0] + closest[1]]
+    style_of = {cluster: style for style, group in enumerate(groups) for cluster in group}
+    return [style_of[cluster] for cluster in range(len(centres))]
+
+
 def _with_word_effect(later: DataFrame, training: DataFrame) -> DataFrame:
     """Fit the ridge regression of ``label`` on ``features`` and add its ``word_effect``."""
     weight, spread = training.agg(F.sum("total_reviews"), F.stddev_pop("label")).first()
@@ -83,12 +118,12 @@ def _with_word_effect(later: DataFrame, training: DataFrame) -> DataFrame:
         standardization=False,
         maxIter=30,
     )
-    return regression.fit(training).transform(later)
+    return regression.fit(one_task_per_core(training)).transform(later)
 
 
 def _menu_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per restaurant and date with an open menu: ``word_count`` and its hashed ``terms``."""
-    term = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(_FEATURES)))
+    """Per restaurant and date with an open menu: ``word_count`` and its set of hashed ``terms``."""
+    term = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(_TERMS)))
     return (
         read_menu_word_lists(spark, data_dir)
         .select(*MENU_DAY, F.explode_outer("words").alias("word"))
@@ -97,5 +132,5 @@ def _menu_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _hashing() -> HashingTF:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
+def _hashing(features: int) -> HashingTF:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)

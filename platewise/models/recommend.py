@@ -84,5 +84,4 @@ def _charts(visits: DataFrame, followed: DataFrame) -> DataFrame:
     # Sums of doubles differ from run to run in their last digits, so they are fixed before ranking.
     score = (F.col("appeal") / F.col("following")).cast("float").alias("score")
     scored = materialize(appeal.join(following, "chart").select("chart", "restaurant_name", score))
-    band = F.floor(-16 * F.log(F.col("score") + 1e-30))
-    return rank_all(scored, ["chart"], band, [F.desc("score"), "restaurant_name"], "place")
+    return rank_all(scored, ["chart"], [F.desc("score"), "restaurant_name"], "place")

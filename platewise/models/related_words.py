@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators.ranking import top_k
+from platewise.operators.sizing import one_task_per_core
 from platewise.operators.words import neighbour_pairs, with_lift
 from platewise.plans.views import read_menu_word_lists
 from platewise.sources.scratch import Scratch, materialize
@@ -85,4 +86,4 @@ def _with_group(vectors: DataFrame, groups: int, seed: int) -> DataFrame:
     means = KMeans(
         k=groups, seed=seed, distanceMeasure="cosine", weightCol="weight", predictionCol="group"
     )
-    return means.fit(weighted).transform(vectors)
+    return means.fit(one_task_per_core(weighted)).transform(vectors)

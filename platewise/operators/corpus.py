@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.time import time_slot
 from platewise.operators.lexicon import Lexicon
 from platewise.operators.ranking import rank_all
 
-_ORDER_IN_MINUTE = ("menu_timestamp", "id", "menu_raw")
+_ORDER_IN_DAY = ("menu_timestamp", "id", "menu_raw")
 
 
 def corpus_parts(menus: DataFrame, lexicon: Lexicon, menus_per_part: int) -> DataFrame:
@@ -17,7 +17,7 @@ def corpus_parts(menus: DataFrame, lexicon: Lexicon, menus_per_part: int) -> Dat
 
     No task holds more than one part in memory, however much text a restaurant has.
     """
-    numbered = rank_all(menus, ["restaurant_name"], _minute(), _ORDER_IN_MINUTE, "number")
+    numbered = rank_all(menus, ["restaurant_name"], ["menu_date", *_ORDER_IN_DAY], "number")
     parts = numbered.withColumn("part", F.ceil(F.col("number") / menus_per_part))
     return _join_in_order(_texts(parts, lexicon), ["restaurant_name", "part"], ["number"])
 
@@ -28,15 +28,12 @@ def whole_corpus(menus: DataFrame, lexicon: Lexicon) -> DataFrame:
     Tokenizing, ordering and joining are spread over the minutes in which menus were saved. The
     task that writes a restaurant's row only puts these finished pieces end to end.
     """
-    texts = _texts(menus, lexicon).withColumn("minute", _minute())
-    pieces = _join_in_order(texts, ["restaurant_name", "minute"], _ORDER_IN_MINUTE)
+    minute = F.struct("menu_date", time_slot("menu_timestamp", 60).alias("saved"))
+    texts = _texts(menus, lexicon).withColumn("minute", minute)
+    pieces = _join_in_order(texts, ["restaurant_name", "minute"], _ORDER_IN_DAY)
     return _join_in_order(pieces, ["restaurant_name"], ["minute"])
 
 
-def _minute() -> Column:
-    return F.struct("menu_date", time_slot("menu_timestamp", 60).alias("saved"))
-
-
 def _texts(menus: DataFrame, lexicon: Lexicon) -> DataFrame:
     columns = {"corpus": F.array_join("words", " "), "word_count": F.size("words")}
     return lexicon.with_word_list(menus).withColumns(columns)

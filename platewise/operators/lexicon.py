@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from platewise.functions.lemmas import Lemmatizer, map_tokens
 from platewise.functions.text import HOUSE_WORDS, is_kept_word, tokenize
-from platewise.operators.sizing import is_small
+from platewise.operators.sizing import estimated_bytes
 from platewise.operators.skew import lookup_join
+from platewise.settings import LEXICON_BYTES
 from platewise.sources.scratch import materialize
 
 
@@ -36,18 +37,18 @@ class Lexicon:
         """One row per token: the menu's other columns, ``position`` and ``token``."""
         pieces = menus.select("*", F.posexplode(tokenize(text)).alias("position", "token"))
         stop_words = self.stop_words.select(F.col("word").alias("token"))
-        return lookup_join(pieces.drop(text), stop_words, ["token"], "left_anti")
+        return self._look_up(pieces.drop(text), stop_words, "left_anti")
 
     def unknown_tokens(self, menus: DataFrame, text: str = "menu_raw") -> DataFrame:
         """The ``tokens`` that the dictionary doesn't list as a form."""
         forms = self.word_forms.select(F.col("form").alias("token"))
-        return lookup_join(self.tokens(menus, text), forms, ["token"], "left_anti")
+        return self._look_up(self.tokens(menus, text), forms, "left_anti")
 
     def words(self, menus: DataFrame, text: str = "menu_raw") -> DataFrame:
         """One row per word: the menu's other columns, ``position`` and ``word``."""
         lemmas = self.word_forms.select("form", F.lower("lemma")).toDF("token", "word")
         return (
-            lookup_join(self.tokens(menus, text), lemmas, ["token"], "left")
+            self._look_up(self.tokens(menus, text), lemmas, "left")
             .withColumn("word", F.coalesce("word", "token"))
             .where(is_kept_word(F.col("word"), self.house_words))
             .drop("token")
@@ -57,7 +58,7 @@ class Lexicon:
         self, menus: DataFrame, name: str = "words", text: str = "menu_raw"
     ) -> DataFrame:
         """Add each menu's words, in text order, as the list column ``name``."""
-        if not (is_small(self.stop_words) and is_small(self.word_forms)):
+        if not self._is_small:
             return self._with_joined_word_list(menus, name, text)
         dictionary = self._dictionary
 
@@ -78,7 +79,7 @@ class Lexicon:
 
         ``load_lemmatizer`` runs once per task and returns a function from token to lemma.
         """
-        if is_small(self.stop_words):
+        if self._is_small:
             tokens, stop_set = tokenize(text), self._stop_set
         else:
             tokens_only = replace(self, word_forms=self.word_forms.limit(0), house_words=())
@@ -98,6 +99,11 @@ class Lexicon:
 
         return menus.withColumn(name, map_tokens(tokens, load))
 
+    def _look_up(self, tokens: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return tokens.join(F.broadcast(table), "token", how)
+        return lookup_join(tokens, table, ["token"], how)
+
     def _with_joined_word_list(self, menus: DataFrame, name: str, text: str) -> DataFrame:
         # Row numbers are written down before use: a retried task might number its rows otherwise.
         numbered = materialize(menus.withColumn("_menu", F.monotonically_increasing_id()))
@@ -108,6 +114,11 @@ class Lexicon:
             *menus.columns, F.coalesce(name, F.array()).alias(name)
         )
 
+    @cached_property
+    def _is_small(self) -> bool:
+        size = estimated_bytes(self.stop_words) + estimated_bytes(self.word_forms)
+        return size <= LEXICON_BYTES.get(self.word_forms.sparkSession)
+
     @cached_property
     def _stop_set(self) -> Broadcast:
         words = self.stop_words.toArrow()["word"].to_pylist()

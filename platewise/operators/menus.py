@@ -67,11 +67,12 @@ def pair_with_days_reactions(menus: DataFrame, reviews: DataFrame) -> DataFrame:
         .withColumn("_bundle", F.ceil(position / _REACTIONS_PER_BUNDLE))
         .groupBy(*split_day, "_bundle")
         .agg(F.collect_list("reaction").alias("reactions"))
-        .select("menu_date", "reactions")
     )
     return (
         many_to_many_join(use_all_cores(menus), bundles, ["menu_date"])
-        .orderBy(F.desc_nulls_last("menu_timestamp"), "menu_id")
+        # The further sort keys only spread the pairs of one timestamp over several tasks.
+        .withColumn("_origin", F.spark_partition_id())
+        .orderBy(F.desc_nulls_last("menu_timestamp"), "menu_id", "_origin", "_split", "_bundle")
         .select(*menus.columns, F.inline("reactions"))
     )
 

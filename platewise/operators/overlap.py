@@ -40,7 +40,7 @@ def shared_audiences(visits: DataFrame, min_shared: int) -> DataFrame:
     sizes = visits.groupBy("restaurant_name").count()
     sized = pairs
     for side, users in (("restaurant_a", "users_a"), ("restaurant_b", "users_b")):
-        sized = lookup_join(sized, sizes.toDF(side, users), [side], hot=HotKeys(pairs, [side]))
+        sized = lookup_join(sized, sizes.toDF(side, users), [side], hot_keys=HotKeys(pairs, [side]))
     either = F.col("users_a") + F.col("users_b") - F.col("shared_users")
     return sized.select(
         "restaurant_a",

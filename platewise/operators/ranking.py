@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.operators.sizing import broadcast_if_small
+from platewise.sources.scratch import materialize
+
 
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
@@ -18,23 +21,25 @@ def top_k(
 
 
 def rank_all(
-    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str], rank: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str
 ) -> DataFrame:
-    """Number all rows of each group from 1, by ``band`` and then by ``order``.
+    """Number all rows of each group from 1, by ``order``. Keys must not be null.
 
-    Bands are ranked apart, by different tasks, and shifted by the sizes of the bands before them.
-    Neither the keys nor the band may be null.
+    A window would sort a group in one task. A global sort cuts it into even ranges instead, and
+    each range's numbers are then shifted by the group's rows in the ranges before it.
     """
-    banded = rows.withColumn("_band", band)
-    earlier = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        banded.groupBy(*keys, "_band")
-        .count()
-        .select(*keys, "_band", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+    # The partition that rows come from is the last sort key, so that even identical rows can part.
+    ranges = materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .orderBy(*keys, *order, "_origin")
+        .drop("_origin")
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    in_band = F.row_number().over(Window.partitionBy(*keys, "_band").orderBy(*order))
-    return (
-        banded.withColumn(rank, in_band)
-        .join(offsets, [*keys, "_band"])
-        .select(*rows.columns, (F.col(rank) + F.col("_offset")).alias(rank))
+    rows_so_far = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = (
+        ranges.groupBy(*keys, "_range")
+        .agg(F.count("*").alias("rows"), F.max("_row").alias("last_row"))
+        .select(*keys, "_range", (rows_so_far - F.col("last_row")).alias("_shift"))
     )
+    numbered = ranges.join(broadcast_if_small(shifts), [*keys, "_range"])
+    return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(rank))

@@ -4,41 +4,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.time import seconds_between, time_slot
+from platewise.operators.skew import HotKeys, lookup_join, reduce_per_key
+from platewise.sources.scratch import Scratch
 
 PRESS = ("user_id", "id", "created_at")
 
 
-def burst_slots(presses: DataFrame, gap_seconds: int, min_presses: int) -> DataFrame:
-    """One row per ``slot`` of each burst, with its ``started_at``, ``ended_at`` and ``presses``.
+def find_bursts(
+    presses: DataFrame, gap_seconds: int, min_presses: int, scratch: Scratch
+) -> DataFrame:
+    """Runs of at least ``min_presses`` distinct presses of a user, at most ``gap_seconds`` apart.
 
-    A burst is a run of at least ``min_presses`` distinct presses of a user, neighbours at most
-    ``gap_seconds`` apart. Only bursts with a press marked ``is_new`` are returned.
+    Only bursts with a press marked ``is_new`` are returned, to be read while ``scratch`` lasts.
 
     Time is cut into slots as long as the gap, so the presses of a slot always belong together and
     can be aggregated first. Runs are then found among slots, of which even the busiest user has no
-    more than the calendar.
+    more than the calendar. Repeats are told apart last, in the few runs that have enough rows.
     """
+    slotted = presses.withColumn("slot", time_slot("created_at", gap_seconds))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     run = Window.partitionBy("user_id", "run")
-    pause = seconds_between(F.lag("last_at").over(in_order), "first_at")
+
+    def slots_of_long_runs(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("user_id", "slot")
+            .agg(
+                F.min("created_at").alias("first_at"),
+                F.max("created_at").alias("last_at"),
+                F.count("*").alias("slot_rows"),
+                F.bool_or("is_new").alias("slot_is_new"),
+            )
+            .withColumn("pause", seconds_between(F.lag("last_at").over(in_order), "first_at"))
+            .withColumn("run", F.count_if(F.col("pause") > gap_seconds).over(in_order))
+            .withColumns(
+                {
+                    "started_at": F.min("first_at").over(run),
+                    "run_rows": F.sum("slot_rows").over(run),
+                    "run_is_new": F.bool_or("slot_is_new").over(run),
+                }
+            )
+            .where(F.col("run_is_new") & (F.col("run_rows") >= min_presses))
+            .select("user_id", "slot", "started_at")
+        )
+
+    users = HotKeys(presses, ["user_id"])
+    slots = scratch.materialize(reduce_per_key(slotted, users, slots_of_long_runs))
     return (
-        presses.groupBy("user_id", time_slot("created_at", gap_seconds).alias("slot"))
+        lookup_join(slotted, slots, ["user_id", "slot"])
+        .select(*PRESS, "started_at")
+        .distinct()
+        .groupBy("user_id", "started_at")
         .agg(
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.count("*").alias("slot_presses"),
-            F.bool_or("is_new").alias("slot_is_new"),
-        )
-        .withColumn("pause", pause)
-        .withColumn("run", F.count_if(F.col("pause") > gap_seconds).over(in_order))
-        .select(
-            "user_id",
-            "slot",
-            F.min("first_at").over(run).alias("started_at"),
-            F.max("last_at").over(run).alias("ended_at"),
-            F.sum("slot_presses").over(run).alias("presses"),
-            F.bool_or("slot_is_new").over(run).alias("is_new"),
+            F.max("created_at").alias("ended_at"),
+            F.count("*").alias("presses"),
+            F.count_distinct("id").alias("review_count"),
         )
-        .where(F.col("is_new") & (F.col("presses") >= min_presses))
-        .drop("is_new")
+        .where(F.col("presses") >= min_presses)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platewise.operators.ranking import top_k
 from platewise.operators.sizing import broadcast_if_small
 from platewise.operators.skew import lookup_join
-from platewise.settings import shuffle_partitions
+from platewise.settings import SHUFFLE_PARTITIONS
 from platewise.sources.scratch import Scratch, materialize
 
 _DEPTH_GROWTH = 4
@@ -61,7 +61,7 @@ def _search(queries: DataFrame, unit: DataFrame, k: int, depth: int, scratch: Sc
     nobody.
     """
     # While the other tables can be broadcast, all that an item meets is summed where the item is.
-    queries = queries.repartition(shuffle_partitions(queries.sparkSession), "item")
+    queries = queries.repartition(SHUFFLE_PARTITIONS.get(queries.sparkSession), "item")
     candidates = scratch.materialize(_candidates(queries, _lists(unit, depth), k))
     theirs = unit.toDF("neighbour", "feature", "their_weight")
     by_item = Window.partitionBy("item")

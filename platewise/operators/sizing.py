@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.settings import BROADCAST_BYTES
-
 # Spark doesn't cut files into pieces smaller than this.
 _SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
 
@@ -17,8 +15,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every task can afford its own copy of ``rows``."""
-    return estimated_bytes(rows) <= BROADCAST_BYTES.get(rows.sparkSession)
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -43,3 +41,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     has_few_splits = estimated_bytes(rows) < cores * _SMALLEST_FILE_SPLIT
     return rows.repartition(cores) if has_few_splits else rows
+
+
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Join splits, without a shuffle, for training: each task sends a whole model in each pass."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold much of the data.
+"""Joins and reductions that stay balanced when a few keys hold much of the data.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
 judges by input bytes. These joins also cover a side that is an aggregate, and keys whose output
@@ -8,34 +8,32 @@ salt. Other keys pay nothing.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.sizing import is_small
-from platewise.settings import HOT_KEY_ROWS, shuffle_partitions
+from platewise.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # A key that isn't among this many heaviest holds under 0.01% of the rows and needs no splitting.
 _MOST_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_SALT = 32
-_MOST_SALTS_PER_PARTITION = 4
 
-# Where both sides repeat a key, a task yields the product of its shares, so these must be smaller.
-_MANY_TO_MANY_SPLIT = 32
+# The sample holds about this many rows of the lightest key that can count as hot.
+_SAMPLED_ROWS_PER_KEY = 32
 
 
 class HotKeys:
-    """The keys of ``rows`` that are too heavy for one task.
+    """The keys of ``rows`` that would each fill more than ``task_share`` of an average task.
 
     They are looked for on first use, in a sample of the key columns. The sample only routes rows:
-    every row is processed, and the result is the same, whichever keys count as hot.
+    every row is processed, and the result is the same, whichever keys count as hot. So ``rows`` can
+    be any table whose keys are spread alike, best one that is read without filters or shuffles.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None):
-        self._rows, self._keys = rows, keys
-        self._rows_per_salt = rows_per_salt or HOT_KEY_ROWS.get(rows.sparkSession)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], task_share: float = 1 / 4):
+        self.keys, self._rows, self._task_share = list(keys), rows.select(*keys), task_share
         self._key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
 
     def exist(self) -> bool:
@@ -70,45 +68,59 @@ class HotKeys:
     @cached_property
     def _hashes_by_salts(self) -> dict[int, list[int]]:
         """The hot keys' hashes by their number of salts: a power of two, so that there are few."""
-        if is_small(self._rows):
-            return {}
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / self._rows_per_salt)
-        heaviest = (
-            self._rows.select(*self._keys)
-            .sample(fraction, seed=0)
-            .groupBy(F.expr(self._key_hash))
-            .agg((F.count("*") / fraction / self._rows_per_salt).alias("salts"))
-            .where(F.col("salts") > 1)
-            .orderBy(F.desc("salts"))
+        spark = self._rows.sparkSession
+        fewest_rows = HOT_KEY_ROWS.get(spark)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / fewest_rows)
+        heaviest = dict(
+            self._rows.sample(fraction, seed=0)
+            .rollup(F.expr(self._key_hash))
+            .agg((F.count("*") / fraction).alias("rows"))
+            .where(F.col("rows") > fewest_rows)
+            .orderBy(F.desc("rows"))
             .take(_MOST_HOT_KEYS)
         )
-        most_salts = _MOST_SALTS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        task_rows = heaviest.pop(None, 0) / SHUFFLE_PARTITIONS.get(spark)
+        rows_per_salt = max(fewest_rows, self._task_share * task_rows)
         hashes = defaultdict(list)
-        for key_hash, salts in heaviest:
-            hashes[2 ** math.ceil(math.log2(min(salts, most_salts)))].append(key_hash)
+        for key_hash, rows in heaviest.items():
+            if rows > rows_per_salt:
+                hashes[2 ** math.ceil(math.log2(rows / rows_per_salt))].append(key_hash)
         return hashes
 
 
+def reduce_per_key(
+    rows: DataFrame, hot_keys: HotKeys, steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``steps(rows)`` in one shuffle, for a chain of aggregates whose groups lie within one key.
+
+    Ordinary keys are brought together once, and every step then runs where they are. Hot keys keep
+    the shuffle of each step, because each of those is preceded by a partial aggregate.
+    """
+    ordinary, hot = hot_keys.split(rows)
+    result = steps(ordinary.repartition(*hot_keys.keys))
+    return result.unionByName(steps(hot)) if hot_keys.exist() else result
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
-    hot: HotKeys | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a table with few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. A small ``lookup`` is broadcast. Pass ``hot``
-    to share one search for hot keys between joins, or to search a cheaper table than ``rows``.
+    ``how`` is inner, left, left_semi or left_anti. A small ``lookup`` is broadcast. Pass
+    ``hot_keys`` to share one search between joins, or to search a cheaper table than ``rows``.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     _require_same_key_types(rows, lookup, keys)
-    hot = hot or HotKeys(rows, keys)
-    if not hot.exist():
+    hot_keys = hot_keys or HotKeys(rows, keys)
+    if not hot_keys.exist():
         return rows.join(lookup, list(keys), how)
-    rows, lookup = hot.salt(rows, "_salt"), hot.replicate(lookup, "_salt")
+    rows, lookup = hot_keys.salt(rows, "_salt"), hot_keys.replicate(lookup, "_salt")
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -119,8 +131,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     if is_small(left):
         return F.broadcast(left).join(right, list(keys))
     _require_same_key_types(left, right, keys)
-    rows_per_salt = max(1, HOT_KEY_ROWS.get(left.sparkSession) // _MANY_TO_MANY_SPLIT)
-    hot_left, hot_right = (HotKeys(side, keys, rows_per_salt) for side in (left, right))
+    # A task yields the product of its two sides, so keys are cut much finer than for a lookup.
+    hot_left, hot_right = (HotKeys(side, keys, task_share=1 / 64) for side in (left, right))
     salts = []
     if hot_left.exist():
         salts.append("_left_salt")

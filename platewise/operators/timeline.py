@@ -21,7 +21,7 @@ _BAND_SECONDS = 16
 
 def version_timeline(
     log: DataFrame,
-    keys: Sequence[str],
+    hot_keys: HotKeys,
     time: str,
     tie_break: Sequence[str] = (),
     carry: Sequence[str] = (),
@@ -42,7 +42,7 @@ def version_timeline(
             }
         )
 
-    hot_keys = HotKeys(log, keys)
+    keys = hot_keys.keys
     ordinary, hot = hot_keys.split(log)
     timeline = link(latest_per_key(ordinary.repartition(*keys), [*keys, time], tie_break), keys)
     if not hot_keys.exist():
@@ -76,31 +76,25 @@ def version_timeline(
 
 
 def as_of_join(
-    events: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    event_time: str,
-    version_time: str,
-    *,
-    hot: HotKeys | None = None,
+    events: DataFrame, versions: DataFrame, hot_keys: HotKeys, event_time: str, version_time: str
 ) -> DataFrame:
     """Give each event the columns of its key's latest version at or before it; nulls if none.
 
     Versions of the same instant are ordered by their other columns. Null keys and times match
     nothing. Events and versions are merged into one sequence, never paired, so the work is the
-    sum of the two sides. ``hot`` are the keys that are hot on either side, if already known.
+    sum of the two sides.
     """
-    hot = hot or HotKeys(events.select(*keys).union(versions.select(*keys)), keys)
+    keys = hot_keys.keys
     payload = [version_time, *versions.drop(*keys, version_time).columns]
     result = [*events.columns, "_version.*"]
-    events, hot_events = hot.split(events.withColumn("_at", F.col(event_time)))
-    versions, hot_versions = hot.split(
+    events, hot_events = hot_keys.split(events.withColumn("_at", F.col(event_time)))
+    versions, hot_versions = hot_keys.split(
         versions.dropna(subset=[*keys, version_time]).select(
             *keys, F.col(version_time).alias("_at"), F.struct(*payload).alias("_version")
         )
     )
     joined = _as_of_by_window(events, versions, keys).select(result)
-    if not hot.exist():
+    if not hot_keys.exist():
         return joined
     return joined.unionByName(_as_of_by_bands(hot_events, hot_versions, keys).select(result))
 

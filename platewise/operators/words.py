@@ -57,6 +57,6 @@ def with_lift(pairs: DataFrame) -> DataFrame:
     margins = pairs
     for half in ("first_word", "second_word"):
         sums = pairs.groupBy(half).agg(F.sum("frequency").cast("double").alias(f"_all_{half}"))
-        margins = lookup_join(margins, sums, [half], hot=HotKeys(pairs, [half]))
+        margins = lookup_join(margins, sums, [half], hot_keys=HotKeys(pairs, [half]))
     lift = F.col("frequency") * total / (F.col("_all_first_word") * F.col("_all_second_word"))
     return margins.select(*pairs.columns, lift.alias("lift"))

@@ -99,7 +99,7 @@ def restaurant_audience_groups(
     )
     sizes = followers.groupBy("group_name").agg((F.count("*") + 1).alias("group_size"))
     large_groups = HotKeys(followers, ["group_name"])
-    return lookup_join(members, sizes, ["group_name"], "left", hot=large_groups).select(
+    return lookup_join(members, sizes, ["group_name"], "left", hot_keys=large_groups).select(
         "restaurant_name", "group_name", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 

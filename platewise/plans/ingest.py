@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from platewise import schemas
 from platewise.operators.merge import unmatched_rows
 from platewise.operators.profile import row_counts
+from platewise.operators.sizing import is_small
 from platewise.sources.catalog import create_if_absent, read_table
 from platewise.sources.inputs import continue_log, locate, read_input
 from platewise.sources.jdbc import Database, extract_table
@@ -57,14 +58,16 @@ class BronzeLoad:
 
     def _merge(self, source: DataFrame, target: str) -> None:
         table = create_if_absent(source.sparkSession, target, self.schema)
+        stored = table.read()
         new_rows = unmatched_rows(
             source,
-            table.read(),
+            stored,
             self.keys,
             nulls_match=self.nulls_match,
             deduplicate_by=self.deduplicate_by,
         )
-        table.append(new_rows)
+        # Few rows are new to a large log, and each task would write a tiny file of them.
+        table.append(new_rows if is_small(stored) else new_rows.hint("rebalance"))
 
 
 MENU_LOAD = BronzeLoad("menus", "menus_bronze", schemas.MENUS, schemas.MENU_VERSION_KEY)

@@ -16,7 +16,7 @@ from platewise.operators.menus import (
 )
 from platewise.operators.sizing import use_all_cores
 from platewise.operators.timeline import version_timeline
-from platewise.plans.views import read_lexicon, read_menu_log
+from platewise.plans.views import hot_menu_keys, read_lexicon, read_menu_log
 from platewise.schemas import MENU_VERSION_KEY
 from platewise.sources.scratch import output_folder
 from platewise.sources.tables import publish
@@ -33,9 +33,10 @@ def menus_current(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def menu_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which words each edit of an open menu added and removed."""
     versions = keep_open(read_menu_log(spark, data_dir)).select(*MENU_VERSION_KEY, "menu_raw")
+    ids = hot_menu_keys(spark, data_dir, ["id"])
     # Most menus are never edited, so texts are paired first and only the pairs are tokenized.
     edits = (
-        version_timeline(versions, ["id"], "menu_timestamp", carry=["menu_raw"])
+        version_timeline(versions, ids, "menu_timestamp", carry=["menu_raw"])
         .where(F.col("previous").isNotNull())
         .withColumn("previous_raw", F.col("previous.menu_raw"))
     )

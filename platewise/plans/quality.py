@@ -11,6 +11,7 @@ from platewise.functions.text import digest, fold_name
 from platewise.operators import expectations
 from platewise.operators.menus import is_complete
 from platewise.operators.profile import column_profile
+from platewise.operators.skew import HotKeys, reduce_per_key
 from platewise.plans.ingest import LOADS, BronzeLoad
 from platewise.plans.views import read_menu_log, read_review_log
 from platewise.sources.inputs import read_input
@@ -57,13 +58,14 @@ def bronze_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def conflicts(load: BronzeLoad) -> DataFrame:
+        def count_variants(log: DataFrame) -> DataFrame:
+            versions = log.groupBy(log.columns).count().groupBy(*load.keys)
+            return versions.agg(F.sum("count"), F.count("*"))
+
         log = _comparable(read_input(spark, data_dir, load.target), load)
-        record, time = load.keys
         return (
-            log.groupBy(log.columns)
-            .count()
-            .groupBy(record, F.col(time).alias("version_time"))
-            .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
+            reduce_per_key(log, HotKeys(log, load.keys), count_variants)
+            .toDF("id", "version_time", "row_count", "variants")
             .where(F.col("row_count") > 1)
             .select(F.lit(load.target).alias("table_name"), "*")
         )
@@ -78,28 +80,30 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     time that the log lacks, and ``lost_edit`` for a row changed under its old time, which an
     insert-only load can never pick up.
     """
+    in_source, in_log = F.col("in_source"), F.col("in_log")
 
     def findings(load: BronzeLoad) -> DataFrame:
         def read(name: str) -> DataFrame:
             origin = {"in_source": F.lit(name == load.source), "in_log": F.lit(name == load.target)}
             return _comparable(read_input(spark, data_dir, name), load).withColumns(origin)
 
-        in_source, in_log = F.col("in_source"), F.col("in_log")
-        sides = [F.bool_or(in_source).alias("in_source"), F.bool_or(in_log).alias("in_log")]
-        records = (
-            read(load.source)
-            .unionByName(read(load.target))
-            .groupBy(load.schema.names)
-            .agg(*sides)
-            .groupBy(*load.keys)
-            .agg(*sides, F.bool_or(~in_log).alias("has_unlogged_row"))
-            .groupBy("id")
-            .agg(
-                *sides,
-                F.bool_or(~in_log).alias("has_unlogged_time"),
-                F.bool_or(in_log & F.col("has_unlogged_row")).alias("has_lost_edit"),
+        def summarize_ids(rows: DataFrame) -> DataFrame:
+            sides = [F.bool_or(in_source).alias("in_source"), F.bool_or(in_log).alias("in_log")]
+            return (
+                rows.groupBy(load.schema.names)
+                .agg(*sides)
+                .groupBy(*load.keys)
+                .agg(*sides, F.bool_or(~in_log).alias("has_unlogged_row"))
+                .groupBy("id")
+                .agg(
+                    *sides,
+                    F.bool_or(~in_log).alias("has_unlogged_time"),
+                    F.bool_or(in_log & F.col("has_unlogged_row")).alias("has_lost_edit"),
+                )
             )
-        )
+
+        both = read(load.source).unionByName(read(load.target))
+        records = reduce_per_key(both, HotKeys(both, ["id"]), summarize_ids)
         found = F.array(
             F.when(~in_log, "not_loaded"),
             F.when(~in_source, "deleted"),

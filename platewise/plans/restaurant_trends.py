@@ -13,8 +13,6 @@ from platewise.operators.ranking import rank_all
 from platewise.operators.reviews import daily_stats, period_stats
 from platewise.plans.views import read_current_reviews
 
-_SHARE_BANDS = 1000
-
 
 def restaurant_monthly_ranking(
     spark: SparkSession, data_dir: str, min_reviews: int = 10
@@ -26,9 +24,8 @@ def restaurant_monthly_ranking(
         .where(F.col("total_reviews") >= min_reviews)
         .select(*month, "restaurant_name", "positive_reviews", "total_reviews", "like_share")
     )
-    band = -F.floor(F.col("like_share") * _SHARE_BANDS)
     order = [F.desc("like_share"), F.desc("total_reviews"), "restaurant_name"]
-    ranked = rank_all(contenders, month, band, order, "month_rank")
+    ranked = rank_all(contenders, month, order, "month_rank")
     return ranked.withColumn("month_rank", F.col("month_rank").cast("int"))
 
 

@@ -8,8 +8,9 @@ from platewise.functions.time import date_parts, month_start, seconds_between
 from platewise.operators.latest import latest_per_key
 from platewise.operators.merge import unmatched_rows
 from platewise.operators.reviews import REVIEW_SEQUENCE, review_changes, valid_reviews
+from platewise.operators.skew import reduce_per_key
 from platewise.operators.timeline import version_timeline
-from platewise.plans.views import read_review_log, read_valid_reviews
+from platewise.plans.views import hot_review_keys, read_review_log, read_valid_reviews
 from platewise.schemas import REVIEW_TIE_BREAK, REVIEW_VERSION_KEY
 from platewise.sources.inputs import read_input
 from platewise.sources.scratch import materialize, output_folder
@@ -74,12 +75,17 @@ def stats_monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     A review counted at a month's close if its last version by then fell in that month. It still
     counts there unless it has a version in a later month.
     """
-    log = read_valid_reviews(spark, data_dir)
-    by_month = log.withColumn("month_start", month_start("created_at"))
-    at_close = latest_per_key(by_month, ["id", "month_start"], REVIEW_SEQUENCE)
-    later_month = F.lead("month_start").over(Window.partitionBy("id").orderBy("month_start"))
+
+    def closing_versions(log: DataFrame) -> DataFrame:
+        by_month = log.withColumn("month_start", month_start("created_at"))
+        at_close = latest_per_key(by_month, ["id", "month_start"], REVIEW_SEQUENCE)
+        later_month = F.lead("month_start").over(Window.partitionBy("id").orderBy("month_start"))
+        return at_close.withColumn("stands", later_month.isNull())
+
+    log, ids = read_valid_reviews(spark, data_dir), hot_review_keys(spark, data_dir, ["id"])
     return (
-        at_close.withColumns({"stands": later_month.isNull(), **date_parts("month_start")})
+        reduce_per_key(log, ids, closing_versions)
+        .withColumns(date_parts("month_start"))
         .groupBy("restaurant_name", "year", "month")
         .agg(
             F.count("*").alias("total_at_close"),
@@ -91,5 +97,5 @@ def stats_monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_valid_reviews(spark, data_dir)
-    return version_timeline(log, ["id"], "created_at", REVIEW_TIE_BREAK, carry=["reaction_type"])
+    log, ids = read_valid_reviews(spark, data_dir), hot_review_keys(spark, data_dir, ["id"])
+    return version_timeline(log, ids, "created_at", REVIEW_TIE_BREAK, carry=["reaction_type"])

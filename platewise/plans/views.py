@@ -1,5 +1,7 @@
 """The views of a data folder that many jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions.reactions import COUNTS
@@ -7,8 +9,15 @@ from platewise.operators.lexicon import Lexicon
 from platewise.operators.menus import MENU_DAY, keep_open
 from platewise.operators.reviews import current_reviews, daily_stats, valid_reviews
 from platewise.operators.sizing import use_all_cores
+from platewise.operators.skew import HotKeys
+from platewise.schemas import REVIEWS
+from platewise.sources.catalog import read_table
 from platewise.sources.inputs import read_input
 
+# If true, jobs take the current reviews from the folder's gold table, as of its last refresh. That
+# spares each of them its largest shuffle: reducing the whole log again.
+READ_GOLD = "spark.platewise.readGold"
+
 
 def read_review_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "user_reviews_bronze")
@@ -19,6 +28,8 @@ def read_valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    if spark.conf.get(READ_GOLD, "false").lower() == "true":
+        return read_table(spark, f"{data_dir}/reviews_gold", REVIEWS)
     return current_reviews(read_review_log(spark, data_dir))
 
 
@@ -50,3 +61,13 @@ def read_menu_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_menu_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open menus, each with the list of its ``words``."""
     return read_lexicon(spark, data_dir).with_word_list(read_menu_texts(spark, data_dir))
+
+
+def hot_review_keys(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> HotKeys:
+    """The review log's hot keys, found without reading its other columns."""
+    return HotKeys(read_review_log(spark, data_dir).dropna(subset=keys), keys)
+
+
+def hot_menu_keys(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> HotKeys:
+    """The menu log's hot keys, found without reading its texts."""
+    return HotKeys(read_menu_log(spark, data_dir).dropna(subset=keys), keys)

@@ -18,11 +18,11 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Largest input, measured as Parquet, that is sent to every executor instead of being shuffled.
-BROADCAST_BYTES = Setting("spark.platewise.broadcastBytes", 8 * _MIB)
+# Largest size of the two word tables, as Parquet, at which every task gets its own copy.
+LEXICON_BYTES = Setting("spark.platewise.lexiconBytes", 8 * _MIB)
 
-# A key with more rows than this is split over several tasks.
-HOT_KEY_ROWS = Setting("spark.platewise.hotKeyRows", 100_000)
+# A key with no more rows than this is never split, however large its share of the table.
+HOT_KEY_ROWS = Setting("spark.platewise.hotKeyRows", 2_000)
 
 # An upsert rewrites the stored rows outright while they take less room than this.
 REWRITE_BYTES = Setting("spark.platewise.rewriteBytes", 256 * _MIB)
@@ -30,6 +30,4 @@ REWRITE_BYTES = Setting("spark.platewise.rewriteBytes", 256 * _MIB)
 # Input read per micro-batch, which is also the most work that a stopped stream has to redo.
 BATCH_BYTES = Setting("spark.platewise.batchBytes", 512 * 1024 * _MIB)
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

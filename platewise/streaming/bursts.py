@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platewise.functions.time import time_slot
 from platewise.operators.reviews import valid_reviews
-from platewise.operators.sessions import PRESS, burst_slots
+from platewise.operators.sessions import PRESS, find_bursts
 from platewise.operators.sizing import narrow_to
-from platewise.operators.skew import lookup_join
 from platewise.sources.inputs import stream_input
 from platewise.sources.scratch import Scratch, output_folder
 from platewise.sources.tables import Batch, StoredTable
@@ -56,15 +54,8 @@ class ReactionBursts:
         if earlier := [c for c in self.presses.commits() if c.number < commit.number]:
             old = narrow_to(self.presses.read(earlier).where(self._in_reach(new)), new, ["user_id"])
             presses = presses.unionByName(old.withColumn("is_new", F.lit(False)))
-        distinct = presses.groupBy(*PRESS).agg(F.bool_and("is_new").alias("is_new"))
         with Scratch(self.presses.spark) as scratch:
-            slots = scratch.materialize(burst_slots(distinct, self.gap_seconds, self.min_presses))
-            slotted = presses.withColumn("slot", time_slot("created_at", self.gap_seconds))
-            bursts = (
-                lookup_join(slotted, slots, ["user_id", "slot"])
-                .groupBy("user_id", "started_at", "ended_at", "presses")
-                .agg(F.count_distinct("id").alias("review_count"))
-            )
+            bursts = find_bursts(presses, self.gap_seconds, self.min_presses, scratch)
             self.bursts.upsert(bursts, batch)
 
     def _in_reach(self, new: DataFrame) -> Column:

@@ -15,13 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from platewise.definitions import sql_definitions, with_shared_views
 from platewise.schemas import INPUT_TABLES
-from platewise.settings import BATCH_BYTES, BROADCAST_BYTES, HOT_KEY_ROWS, REWRITE_BYTES
+from platewise.settings import BATCH_BYTES, HOT_KEY_ROWS, LEXICON_BYTES, REWRITE_BYTES
 
 DEFINITIONS = sql_definitions()
 
 # These send small inputs down the paths that large and skewed ones take.
 AS_IF_LARGE = {
-    BROADCAST_BYTES.key: 0,
+    LEXICON_BYTES.key: 0,
     HOT_KEY_ROWS.key: 20,
     REWRITE_BYTES.key: 0,
     BATCH_BYTES.key: 1,

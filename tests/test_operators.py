@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platewise.functions.reactions import percentage
@@ -12,11 +13,12 @@ from platewise.operators.components import component_roots
 from platewise.operators.itemsets import frequent_sets
 from platewise.operators.latest import apply_changes
 from platewise.operators.overlap import shared_audiences
-from platewise.operators.skew import HotKeys, lookup_join, many_to_many_join
+from platewise.operators.ranking import rank_all
+from platewise.operators.skew import HotKeys, lookup_join, many_to_many_join, reduce_per_key
 from platewise.operators.timeline import as_of_join, version_timeline
 from platewise.settings import HOT_KEY_ROWS
 from platewise.sources.scratch import materialize
-from tests.support import assert_same_rows, configured, rows_of
+from tests.support import assert_same_rows, configured, plan_of, rows_of
 
 ROWS = 30_000
 
@@ -72,8 +74,26 @@ def test_keys_of_different_types_are_refused(spark, skewed):
         lookup_join(skewed, spark.range(9).selectExpr("int(id) AS key"), ["key"])
 
 
+def test_a_chain_of_aggregates_shuffles_ordinary_keys_once(skewed):
+    def days(rows):
+        return rows.select("key", F.to_date("time")).distinct().groupBy("key").count()
+
+    assert_same_rows(reduce_per_key(skewed, HotKeys(skewed, ["key"]), days), rows_of(days(skewed)))
+    even = skewed.where("key > 0")
+    assert plan_of(reduce_per_key(even, HotKeys(even, ["key"]), days)).count("Exchange") == 1
+
+
+def test_identical_rows_of_a_hot_key_are_ranked_by_many_tasks(skewed):
+    rows = skewed.selectExpr("key", "id % 2 AS value")
+    ranked = rank_all(rows, ["key"], [F.desc("value")], "rank")
+    in_one_task = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("value")))
+    assert_same_rows(ranked, rows_of(rows.withColumn("rank", in_one_task)))
+    assert largest_share(ranked) < 0.2
+
+
 def test_a_hot_keys_versions_are_linked_across_tasks(skewed):
-    timeline = version_timeline(skewed.union(skewed), ["key"], "time", carry=["id"])
+    twice = skewed.union(skewed)
+    timeline = version_timeline(twice, HotKeys(twice, ["key"]), "time", carry=["id"])
     hot = timeline.where("key = 0")
     times = dict(rows_of(skewed.select("id", "time")))
     expected = [(n, n // 3 + 1, n - 3 if n else None, times.get(n + 3)) for n in range(0, ROWS, 3)]
@@ -83,7 +103,7 @@ def test_a_hot_keys_versions_are_linked_across_tasks(skewed):
 
 def test_a_hot_keys_events_find_versions_from_long_before(skewed):
     versions = skewed.where("id IN (300, 303, 21000)").toDF("version", "key", "since")
-    joined = as_of_join(skewed, versions, ["key"], "time", "since")
+    joined = as_of_join(skewed, versions, HotKeys(skewed, ["key"]), "time", "since")
     expected = [
         (n, max((v for v in (300, 303, 21000) if v <= n and n % 3 == 0), default=None))
         for n in range(ROWS)

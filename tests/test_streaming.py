@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from platewise.jobs import JOBS
+from platewise.plans.views import READ_GOLD
 from platewise.schemas import REVIEWS
 from platewise.settings import REWRITE_BYTES
 from platewise.sources.catalog import read_table, register_views
@@ -140,6 +141,12 @@ def test_refresh_stores_all_gold_tables(spark, awkward_dir, out_dir):
         assert_as_defined(StoredTable(spark, f"{out_dir}/{name}").read(), name, awkward_dir)
 
 
+def test_jobs_can_start_from_the_refreshed_gold_table(spark, awkward_dir, out_dir):
+    refresh_review_tables(spark, awkward_dir, out_dir)
+    with configured(spark, {READ_GOLD: True}):
+        assert_as_defined(JOBS["user_profiles"](spark, out_dir), "user_profiles", awkward_dir)
+
+
 def test_a_cycle_streams_only_what_it_loaded(spark, tmp_path, out_dir):
     old, moved = review(1, "2023-01-31 12:00"), review(1, "2023-02-01 12:00", restaurant="eino")
     data_dir = write_tables(tmp_path, user_reviews_bronze=[old], user_reactions=[old, moved])
