@@ -1,4 +1,4 @@
-"""What a menu's text says about whether the restaurant served lunch."""
+"""What a menu's text says outright: whether lunch was served, for which diets, at what price."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,19 @@ NOT_FOUND_MARKER = "Lounaslistaa ei löytynyt tälle päivälle"
 
 STATUSES = ("open", "closed", "not_found", "missing")
 
+# The abbreviations that Finnish menus mark dishes with.
+DIET_CODES = {
+    "lactose_free": "L",
+    "low_lactose": "VL",
+    "dairy_free": "M",
+    "gluten_free": "G",
+    "vegan": "VEG",
+}
+
+# An amount with two decimals, before a euro mark or at the end of a dish. Dates such as 12.10. and
+# opening hours such as 10.30-13.30 don't match.
+_PRICE = r"(?md)(?:^|[\t\p{Zs}])([0-9]{1,3}[.,][0-9]{2})\p{Zs}?(?:[€e|\r]|$)"
+
 
 def is_listed(column: str = "menu_raw") -> Column:
     """Whether there is text and it holds neither marker. Markers are case-sensitive."""
@@ -25,3 +38,15 @@ def menu_status(column: str = "menu_raw") -> Column:
         .when(text.contains(NOT_FOUND_MARKER), "not_found")
         .otherwise("open")
     )
+
+
+def diet_codes(column: str = "menu_raw") -> Column:
+    """The codes in all the text's bracketed lists of capitals, such as "(L, G)"."""
+    code_lists = F.regexp_extract_all(column, F.lit(r"\(([A-Z, ]+)\)"))
+    return F.regexp_extract_all(F.array_join(code_lists, ","), F.lit("[A-Z]+"), 0)
+
+
+def prices_in_cents(column: str = "menu_raw") -> Column:
+    """The prices that the text names, in order."""
+    amounts = F.regexp_extract_all(column, F.lit(_PRICE))
+    return F.transform(amounts, lambda amount: F.translate(amount, ".,", "").cast("int"))

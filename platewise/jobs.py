@@ -21,6 +21,7 @@ from platewise.plans import (
     ingest,
     menu_calendar,
     menu_feedback,
+    menu_offer,
     menu_text,
     quality,
     restaurant_trends,
@@ -39,6 +40,7 @@ _MODULES = (
     restaurant_trends,
     audience,
     menu_calendar,
+    menu_offer,
     menu_text,
     word_report,
     vocabulary,

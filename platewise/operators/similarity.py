@@ -1,117 +1,156 @@
 """Nearest neighbours by cosine among sparse vectors, with a guaranteed error.
 
-Items that share a feature are not all paired. Each feature lists only the few items that weigh it
-most, and an item meets the listed items of its own features. The weight at which each list was
-cut bounds what any other item could score, as in the threshold algorithm (Fagin, Lotem and Naor,
-2001). An item is done when nothing unchecked can beat its neighbours by more than the tolerance.
-The others are searched again with longer lists, which in the end is exact.
+Items that share a feature are not all paired. Each feature lists only the items that weigh it most,
+and an item meets the listed items of its own features. The weight at which each list was *cut*
+bounds what any other item could score, as in the threshold algorithm (Fagin, Lotem and Naor, 2001):
+with the cut weight in every feature it would score the item's *slack*, and each list that it is on
+adds its *excess* over the cut.
+
+The items with the most excess are compared exactly. An item is done when nothing unchecked can beat
+its neighbours by more than the tolerance. The others are searched again with longer lists, which in
+the end is exact.
 """
 
+import math
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.ranking import top_k
-from platewise.operators.sizing import broadcast_if_small
+from platewise.operators.sizing import broadcast_if_small, use_all_cores
 from platewise.operators.skew import lookup_join
 from platewise.settings import SHUFFLE_PARTITIONS
 from platewise.sources.scratch import Scratch, materialize
 
+# A task meets this many items with this many entries of each of their features' lists.
+_ITEMS_PER_BLOCK = 512
+_LISTED_PER_SHARD = 256
+
 _DEPTH_GROWTH = 4
 _CHECKED_PER_NEIGHBOUR = 3
 _ROUNDING_ERROR = 1e-9
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, tolerance: float, first_depth: int = 48
+    vectors: DataFrame, k: int, tolerance: float, first_depth: int = _LISTED_PER_SHARD
 ) -> DataFrame:
     """Up to ``k`` rows of ``item``, ``rank``, ``neighbour`` and ``similarity`` for each item.
 
     ``vectors`` has one positive ``weight`` per ``item`` and ``feature``. Similarities are exact.
     The one at each rank is at most ``tolerance`` below the best possible at that rank, a missing
-    neighbour counting as 0.
+    neighbour counting as 0. With a tolerance of 1 there is a single search, in linear time.
     """
+    kth_best = F.zeroifnull(F.get("nearest", k - 1)["similarity"])
+    is_done = F.col("unchecked_best") <= kth_best + tolerance + _ROUNDING_ERROR
     with Scratch(vectors.sparkSession) as scratch:
-        vectors = scratch.materialize(vectors)
-        norms = vectors.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-        unit = scratch.materialize(
-            lookup_join(vectors, norms, ["item"]).select(
-                "item", "feature", (F.col("weight") / F.col("norm")).alias("weight")
-            )
-        )
-        is_done = F.col("unchecked_best") <= F.col("kth_best") + tolerance + _ROUNDING_ERROR
-        pending, depth, done = unit, first_depth, []
+        unit = scratch.materialize(_normalized(scratch.materialize(vectors)))
+        pending, items = unit, unit.select("item").distinct().count()
+        depth, done = first_depth, []
         while True:
-            found = scratch.materialize(_search(pending, unit, k, depth, scratch))
+            found = scratch.materialize(_search(pending, items, unit, k, depth, scratch))
             done.append(found.where(is_done))
-            unsure = found.where(~is_done).select("item").distinct()
-            if unsure.isEmpty():
+            unsure = found.where(~is_done).select("item")
+            if not (items := unsure.count()):
                 break
             pending = scratch.materialize(lookup_join(pending, unsure, ["item"], "left_semi"))
             depth *= _DEPTH_GROWTH
-        neighbours = reduce(DataFrame.unionByName, done).where(F.col("item") != F.col("neighbour"))
-        return materialize(neighbours.select("item", "rank", "neighbour", "similarity"))
+        nearest = reduce(DataFrame.unionByName, done).select("item", F.posexplode("nearest"))
+        rank = (F.col("pos") + 1).alias("rank")
+        return materialize(nearest.select("item", rank, "col.neighbour", "col.similarity"))
 
 
-def _search(queries: DataFrame, unit: DataFrame, k: int, depth: int, scratch: Scratch) -> DataFrame:
-    """The best neighbours that lists of ``depth`` items reveal, and how sure they are.
+def _normalized(vectors: DataFrame) -> DataFrame:
+    norms = vectors.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    weight = (F.col("weight") / F.col("norm")).alias("weight")
+    return lookup_join(vectors, norms, ["item"]).select("item", "feature", weight)
 
-    Every item also gets a row with itself, at rank 0, so that it has a verdict even if it met
-    nobody.
-    """
-    # While the other tables can be broadcast, all that an item meets is summed where the item is.
-    queries = queries.repartition(SHUFFLE_PARTITIONS.get(queries.sparkSession), "item")
-    candidates = scratch.materialize(_candidates(queries, _lists(unit, depth), k))
-    theirs = unit.toDF("neighbour", "feature", "their_weight")
-    by_item = Window.partitionBy("item")
-    best_first = by_item.orderBy(
-        F.col("item") != F.col("neighbour"), F.desc("similarity"), "neighbour"
-    )
-    kth_best = F.max(F.when(F.col("rank") == k, F.col("similarity")).otherwise(0.0)).over(by_item)
-    # Sums of doubles depend on their order in the last digits, which must not decide ties.
-    cosine = F.round(F.sum(F.col("weight") * F.col("their_weight")), 12)
+
+def _search(
+    queries: DataFrame, items: int, unit: DataFrame, k: int, depth: int, scratch: Scratch
+) -> DataFrame:
+    """Per item, the ``nearest`` that lists of ``depth`` reveal, and the ``unchecked_best``."""
+    checked = _CHECKED_PER_NEIGHBOUR * k
+    lists = scratch.materialize(_lists(unit, depth))
+    met = scratch.materialize(_most_promising(queries, items, lists, checked + 1))
+    nearest = _nearest_among(met.where(F.col("place") <= checked), queries, unit, k)
+
+    cuts = lookup_join(queries, lists.select("feature", "cut").distinct(), ["feature"])
+    slack = cuts.select("item", (F.col("weight") * F.col("cut")).alias("bound"))
+    best_left_out = met.where(F.col("place") > checked).select("item", "excess")
     return (
-        lookup_join(queries, candidates, ["item"])
-        .join(broadcast_if_small(theirs), ["neighbour", "feature"])
-        .groupBy("item", "neighbour", "unchecked_best")
-        .agg(cosine.alias("similarity"))
-        .withColumn("rank", F.row_number().over(best_first) - 1)
-        .where(F.col("rank") <= k)
-        .withColumn("kth_best", kth_best)
+        slack.union(best_left_out)
+        .groupBy("item")
+        .agg(F.least(F.sum("bound"), F.lit(1.0)).alias("unchecked_best"))
+        .join(nearest, "item", "left")
     )
 
 
 def _lists(unit: DataFrame, depth: int) -> DataFrame:
-    """Per feature its heaviest items as ``listed``, and ``cut``: the most that any other weighs."""
-    heaviest = top_k(unit, ["feature"], [F.desc("weight"), "item"], depth, "place")
-    return heaviest.groupBy("feature").agg(
-        F.collect_list(F.struct("item", "weight")).alias("listed"),
-        F.when(F.count("*") == depth, F.min("weight")).otherwise(0.0).alias("cut"),
+    """Each feature's ``cut``, and by ``shard`` its ``listed`` items with their ``excesses``."""
+    feature = Window.partitionBy("feature")
+    cut = F.when(F.count("*").over(feature) == depth, F.min("weight").over(feature)).otherwise(0.0)
+    shard = F.pmod(F.xxhash64("item"), math.ceil(depth / _LISTED_PER_SHARD)).alias("shard")
+    # A trace of excess lets the items that lie right at the cut be met too.
+    entry = F.struct("item", (F.col("weight") - F.col("cut") + 1e-15).alias("excess"))
+    return (
+        top_k(unit, ["feature"], [F.desc("weight"), "item"], depth, "place")
+        .withColumn("cut", cut)
+        .groupBy("feature", "cut", shard)
+        .agg(F.collect_list(entry).alias("entries"))
+        .withColumns({"listed": F.col("entries.item"), "excesses": F.col("entries.excess")})
+        .drop("entries")
     )
 
 
-def _candidates(queries: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """Each item's most promising ``neighbour`` rows, and the ``unchecked_best`` any other can do.
+def _most_promising(queries: DataFrame, items: int, lists: DataFrame, count: int) -> DataFrame:
+    """For each item, by ``place``, the ``count`` listed others with the most ``excess``."""
 
-    If another item had the cut weight in every feature, it would score the item's *slack*. Each
-    list that it is on adds its *excess* over the cut. The sum bounds its similarity from above.
-    """
-    itself = F.struct("item", (2 * F.col("cut")).alias("weight"))
+    def meet(features: pd.DataFrame) -> pd.DataFrame:
+        codes, others = pd.factorize(np.concatenate(features.listed), sort=True)
+        listed = np.split(codes, features.listed.map(len).cumsum()[:-1])
+        excesses, met = features.excesses.to_list(), []
+        for item, own in features[["item", "weight"]].explode(["item", "weight"]).groupby("item"):
+            sums = np.bincount(
+                np.concatenate([listed[row] for row in own.index]),
+                np.concatenate([weight * excesses[row] for row, weight in own.weight.items()]),
+            )
+            partners = np.flatnonzero(sums)
+            # One more than asked for, since the item may meet itself.
+            best = partners[np.argsort(-sums[partners], kind="stable")[: count + 1]]
+            met += [(item, others[partner], sums[partner]) for partner in best]
+        return pd.DataFrame(met, columns=["item", "neighbour", "excess"])
+
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    block = F.pmod(F.hash("item"), max(cores, math.ceil(items / _ITEMS_PER_BLOCK))).alias("block")
+    item_type = queries.schema["item"].dataType.simpleString()
     met = (
-        lookup_join(queries, lists, ["feature"])
-        .select("*", F.posexplode(F.array_prepend("listed", itself)).alias("place", "other"))
-        .where((F.col("place") == 0) | (F.col("other.item") != F.col("item")))
-        .groupBy("item", F.col("other.item").alias("neighbour"))
-        .agg(F.sum(F.col("weight") * (F.col("other.weight") - F.col("cut"))).alias("excess"))
+        queries.groupBy("feature", block)
+        .agg(F.collect_list(F.struct("item", "weight")).alias("entries"))
+        .select("feature", "block", "entries.item", "entries.weight")
+        .join(lists, "feature")
+        # The rows are small for the work that they cause, so their partitions must not be merged.
+        .repartition(max(cores, SHUFFLE_PARTITIONS.get(queries.sparkSession)), "block", "shard")
+        .groupBy("block", "shard")
+        .applyInPandas(meet, f"item {item_type}, neighbour {item_type}, excess double")
+        .where(F.col("item") != F.col("neighbour"))
     )
-    # The item's own row, whose excess is the slack, comes first; the last is the best left out.
-    last = _CHECKED_PER_NEIGHBOUR * k + 2
-    order = [F.col("item") != F.col("neighbour"), F.desc("excess"), "neighbour"]
-    bound = F.sum(F.when(F.col("place").isin(1, last), F.col("excess")))
+    return top_k(met, ["item"], [F.desc("excess"), "neighbour"], count, "place")
+
+
+def _nearest_among(candidates: DataFrame, queries: DataFrame, unit: DataFrame, k: int) -> DataFrame:
+    """Each item's ``k`` ``nearest`` candidates by exact cosine, best first."""
+    theirs = unit.toDF("neighbour", "feature", "their_weight")
+    # Sums of doubles depend on their order in the last digits, which must not decide ties.
+    cosine = F.round(F.sum(F.col("weight") * F.col("their_weight")), 12)
+    entry = F.struct((-F.col("similarity")).alias("order"), "neighbour", "similarity")
     return (
-        top_k(met, ["item"], order, last, "place")
-        .withColumn("unchecked_best", F.least(bound.over(Window.partitionBy("item")), F.lit(1.0)))
-        .where(F.col("place") < last)
-        .select("item", "neighbour", "unchecked_best")
+        lookup_join(use_all_cores(queries), candidates.select("item", "neighbour"), ["item"])
+        .join(broadcast_if_small(theirs), ["neighbour", "feature"])
+        .groupBy("item", "neighbour")
+        .agg(cosine.alias("similarity"))
+        .groupBy("item")
+        .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k).alias("nearest"))
     )

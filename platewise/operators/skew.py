@@ -20,20 +20,23 @@ from platewise.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 # A key that isn't among this many heaviest holds under 0.01% of the rows and needs no splitting.
 _MOST_HOT_KEYS = 10_000
 
-# The sample holds about this many rows of the lightest key that can count as hot.
+# The sample holds about this many rows of a key that has ``HOT_KEY_ROWS``.
 _SAMPLED_ROWS_PER_KEY = 32
 
+# A key is hot if it would fill more than this share of an average task.
+_TASK_SHARE = 1 / 4
+
 
 class HotKeys:
-    """The keys of ``rows`` that would each fill more than ``task_share`` of an average task.
+    """The keys of ``rows`` that are too heavy for one task; ``finer`` lowers that limit.
 
     They are looked for on first use, in a sample of the key columns. The sample only routes rows:
     every row is processed, and the result is the same, whichever keys count as hot. So ``rows`` can
     be any table whose keys are spread alike, best one that is read without filters or shuffles.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], task_share: float = 1 / 4):
-        self.keys, self._rows, self._task_share = list(keys), rows.select(*keys), task_share
+    def __init__(self, rows: DataFrame, keys: Sequence[str], finer: int = 1):
+        self.keys, self._rows, self._finer = list(keys), rows.select(*keys), finer
         self._key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
 
     def exist(self) -> bool:
@@ -75,15 +78,15 @@ class HotKeys:
             self._rows.sample(fraction, seed=0)
             .rollup(F.expr(self._key_hash))
             .agg((F.count("*") / fraction).alias("rows"))
-            .where(F.col("rows") > fewest_rows)
+            .where(F.col("rows") > fewest_rows / self._finer)
             .orderBy(F.desc("rows"))
             .take(_MOST_HOT_KEYS)
         )
         task_rows = heaviest.pop(None, 0) / SHUFFLE_PARTITIONS.get(spark)
-        rows_per_salt = max(fewest_rows, self._task_share * task_rows)
+        rows_per_salt = max(fewest_rows, _TASK_SHARE * task_rows) / self._finer
         hashes = defaultdict(list)
         for key_hash, rows in heaviest.items():
-            if rows > rows_per_salt:
+            if rows > max(rows_per_salt, 1):
                 hashes[2 ** math.ceil(math.log2(rows / rows_per_salt))].append(key_hash)
         return hashes
 
@@ -132,7 +135,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         return F.broadcast(left).join(right, list(keys))
     _require_same_key_types(left, right, keys)
     # A task yields the product of its two sides, so keys are cut much finer than for a lookup.
-    hot_left, hot_right = (HotKeys(side, keys, task_share=1 / 64) for side in (left, right))
+    hot_left, hot_right = (HotKeys(side, keys, finer=32) for side in (left, right))
     salts = []
     if hot_left.exist():
         salts.append("_left_salt")

@@ -96,7 +96,11 @@ def approx_reaction_time_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def approx_similar_restaurants(
     spark: SparkSession, data_dir: str, neighbours: int = 5, tolerance: float = 0.05
 ) -> DataFrame:
-    """Find for each restaurant the others whose menus are most alike, by cosine of TF-IDF."""
+    """Find for each restaurant the others whose menus are most alike, by cosine of TF-IDF.
+
+    Each neighbour is proven to be within ``tolerance`` of the best at its rank. The looser that is,
+    the sooner the search stops; at 1 it takes linear time.
+    """
     weights = tf_idf(word_frequencies(read_menu_words(spark, data_dir)))
     vectors = weights.select("restaurant_name", "word", "score").toDF("item", "feature", "weight")
     return nearest_neighbours(vectors, neighbours, tolerance).toDF(

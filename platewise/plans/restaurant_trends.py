@@ -40,6 +40,31 @@ def restaurant_rolling_stats(spark: SparkSession, data_dir: str, days: int = 28)
     )
 
 
+def restaurant_bad_days(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 28,
+    min_dislikes: int = 5,
+    min_deviations: float = 3.0,
+) -> DataFrame:
+    """Flag the days on which a restaurant was disliked far more than in the days before.
+
+    ``usual_share`` is the share of dislikes in those days, as if there had been one more review of
+    either kind. ``deviations`` says by how many standard deviations the day's dislikes exceed it.
+    """
+    calendar = Window.partitionBy("restaurant_name").orderBy(F.unix_date("date"))
+    before = calendar.rangeBetween(-days, -1)
+    dislikes, reviews, usual = map(F.col, ["negative_reviews", "total_reviews", "usual_share"])
+    usual_share = (F.sum(dislikes).over(before) + 1) / (F.sum(reviews).over(before) + 2)
+    deviations = (dislikes - reviews * usual) / F.sqrt(reviews * usual * (1 - usual))
+    return (
+        daily_stats(read_current_reviews(spark, data_dir))
+        .select("restaurant_name", "date", reviews, dislikes, usual_share.alias("usual_share"))
+        .withColumn("deviations", deviations)
+        .where((dislikes >= min_dislikes) & (F.round("deviations", 6) >= min_deviations))
+    )
+
+
 def restaurant_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each month's volume and like share beside the previous month's and last year's."""
     months = Window.partitionBy("restaurant_name").orderBy("month_number")
