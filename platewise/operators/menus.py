@@ -17,7 +17,8 @@ MENU_DAY = ("restaurant_name", "menu_date")
 # The order of the menus saved for one day; the greatest is the one that stands.
 MENU_SEQUENCE = ("menu_timestamp", "id", "menu_raw")
 
-_REACTIONS_PER_BUNDLE = 256
+# Small enough for several copies of a bundle to share a compressed block of the shuffle.
+_REACTIONS_PER_BUNDLE = 48
 
 
 def is_complete(columns: Sequence[str]) -> Column:
@@ -69,7 +70,7 @@ def pair_with_days_reactions(menus: DataFrame, reviews: DataFrame) -> DataFrame:
         .agg(F.collect_list("reaction").alias("reactions"))
     )
     return (
-        many_to_many_join(use_all_cores(menus), bundles, ["menu_date"])
+        many_to_many_join(use_all_cores(bundles), menus, ["menu_date"])
         # The further sort keys only spread the pairs of one timestamp over several tasks.
         .withColumn("_origin", F.spark_partition_id())
         .orderBy(F.desc_nulls_last("menu_timestamp"), "menu_id", "_origin", "_split", "_bundle")

@@ -34,6 +34,8 @@ def stream_parquet(spark: SparkSession, location: str, schema: StructType) -> Da
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick the schema's columns by name and cast them to its types. Other columns are left out."""
+    if all(dict(rows.dtypes).get(field.name) == field.dataType.simpleString() for field in schema):
+        return rows.select(schema.names)
     types = {field.name.lower(): field.dataType for field in rows.schema}
 
     def column(field: StructField) -> Column:
