@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.sizing import broadcast_if_small
-from platewise.sources.scratch import materialize
+from platewise.operators.skew import cut_into_ranges
 
 
 def top_k(
@@ -28,13 +28,7 @@ def rank_all(
     A window would sort a group in one task. A global sort cuts it into even ranges instead, and
     each range's numbers are then shifted by the group's rows in the ranges before it.
     """
-    # The partition that rows come from is the last sort key, so that even identical rows can part.
-    ranges = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*keys, *order, "_origin")
-        .drop("_origin")
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
+    ranges = cut_into_ranges(rows, [*keys, *order])
     rows_so_far = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_range"))
     shifts = (
         ranges.groupBy(*keys, "_range")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators.sizing import is_small
 from platewise.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from platewise.sources.scratch import materialize
 
 # A key that isn't among this many heaviest holds under 0.01% of the rows and needs no splitting.
 _MOST_HOT_KEYS = 10_000
@@ -104,6 +105,20 @@ def reduce_per_key(
     return result.unionByName(steps(hot)) if hot_keys.exist() else result
 
 
+def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort into even parts, and give each row its part's ``_range`` and a running ``_row`` in it.
+
+    The result is written down, since sorting again might cut it elsewhere.
+    """
+    # The partition that rows come from is the last sort key, so that even identical rows can part.
+    return materialize(
+        rows.withColumn("_origin", F.spark_partition_id())
+        .orderBy(*order, "_origin")
+        .drop("_origin")
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    )
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,8 +1,9 @@
 """Operators that walk through each key's rows in time order: version history and as-of join.
 
 Ordinary keys take one shuffle and one window. A window would put a hot key in a single task, so
-hot keys are first reduced to one row per instant and then cut into short bands of time. Each band
-is walked on its own, and one summary row per band carries context from one band to the next.
+hot keys are cut into even ranges of time. Each range is walked on its own, and one summary row per
+range carries context to the next. Those rows are broadcast: there are no more of them than hot
+keys and shuffle partitions together.
 """
 
 from collections.abc import Sequence
@@ -10,13 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.time import time_slot
 from platewise.operators.latest import latest_per_key
-from platewise.operators.skew import HotKeys, lookup_join
-from platewise.sources.scratch import materialize
-
-# This bounds both levels: 16 million microseconds in a band, 2 million bands in a year.
-_BAND_SECONDS = 16
+from platewise.operators.skew import HotKeys, cut_into_ranges
 
 
 def version_timeline(
@@ -29,7 +25,8 @@ def version_timeline(
     """One row per key and instant, the greatest by ``tie_break``, linked to its neighbours.
 
     Adds ``version_number`` (from 1), ``next_time``, and ``previous``: a struct of the preceding
-    version's time and ``carry`` columns. Keys and times must not be null.
+    version's time and ``carry`` columns. The key is that of ``hot_keys``; neither it nor the time
+    may be null.
     """
 
     def link(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
@@ -43,36 +40,35 @@ def version_timeline(
         )
 
     keys = hot_keys.keys
+    instant, key_range = [*keys, time], [*keys, "_range"]
     ordinary, hot = hot_keys.split(log)
-    timeline = link(latest_per_key(ordinary.repartition(*keys), [*keys, time], tie_break), keys)
+    timeline = link(latest_per_key(ordinary.repartition(*keys), instant, tie_break), keys)
     if not hot_keys.exist():
         return timeline
 
-    band = [*keys, "_band"]
-    hot = materialize(latest_per_key(hot, [*keys, time], tie_break))
-    hot = hot.withColumn("_band", time_slot(time, _BAND_SECONDS))
-    bands = Window.partitionBy(*keys).orderBy("_band")
+    hot = cut_into_ranges(latest_per_key(hot, instant, tie_break), instant)
+    ranges = Window.partitionBy(*keys).orderBy("_range")
     context = (
-        hot.groupBy(*band)
+        hot.groupBy(*key_range)
         .agg(
             F.count("*").alias("versions"),
             F.min(time).alias("first_time"),
             F.max(F.struct(time, *carry)).alias("last"),
         )
         .select(
-            *band,
-            (F.sum("versions").over(bands) - F.col("versions")).alias("_versions_before"),
-            F.lag("last").over(bands).alias("_before"),
-            F.lead("first_time").over(bands).alias("_after"),
+            *key_range,
+            (F.sum("versions").over(ranges) - F.col("versions")).alias("_versions_before"),
+            F.lag("last").over(ranges).alias("_before"),
+            F.lead("first_time").over(ranges).alias("_after"),
         )
     )
-    across_bands = {
+    in_context = {
         "version_number": F.col("version_number") + F.col("_versions_before"),
         "previous": F.coalesce("previous", "_before"),
         "next_time": F.coalesce("next_time", "_after"),
     }
-    hot_timeline = link(hot, band).join(context, band).withColumns(across_bands)
-    return timeline.unionByName(hot_timeline.select(timeline.columns))
+    hot_timeline = link(hot, key_range).join(F.broadcast(context), key_range)
+    return timeline.unionByName(hot_timeline.withColumns(in_context).select(timeline.columns))
 
 
 def as_of_join(
@@ -80,57 +76,43 @@ def as_of_join(
 ) -> DataFrame:
     """Give each event the columns of its key's latest version at or before it; nulls if none.
 
-    Versions of the same instant are ordered by their other columns. Null keys and times match
-    nothing. Events and versions are merged into one sequence, never paired, so the work is the
-    sum of the two sides.
+    The key is that of ``hot_keys``. Versions of the same instant are ordered by their other
+    columns. Null keys and times match nothing. Events and versions are merged into one sequence,
+    never paired, so the work is the sum of the two sides.
     """
     keys = hot_keys.keys
-    payload = [version_time, *versions.drop(*keys, version_time).columns]
+    # A version's null flag sorts first, so it applies to events of its own instant.
+    order, key_range = ["_at", "_is_event"], [*keys, "_range"]
     result = [*events.columns, "_version.*"]
-    events, hot_events = hot_keys.split(events.withColumn("_at", F.col(event_time)))
-    versions, hot_versions = hot_keys.split(
-        versions.dropna(subset=[*keys, version_time]).select(
-            *keys, F.col(version_time).alias("_at"), F.struct(*payload).alias("_version")
+
+    def fill_forward(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("_version", F.max("_version").over(so_far)).where("_is_event")
+
+    version = F.struct(version_time, *versions.drop(*keys, version_time).columns)
+    ordinary, hot = hot_keys.split(
+        versions.dropna(subset=[*keys, version_time])
+        .select(*keys, F.col(version_time).alias("_at"), version.alias("_version"))
+        .unionByName(
+            events.withColumns({"_at": F.col(event_time), "_is_event": F.lit(True)}),
+            allowMissingColumns=True,
         )
     )
-    joined = _as_of_by_window(events, versions, keys).select(result)
+    joined = fill_forward(ordinary, keys).select(result)
     if not hot_keys.exist():
         return joined
-    return joined.unionByName(_as_of_by_bands(hot_events, hot_versions, keys).select(result))
-
-
-def _as_of_by_window(events: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # A version's null flag sorts first, so it applies to events of its own instant.
-    in_order = Window.partitionBy(*keys).orderBy("_at", "_is_event")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        events.withColumn("_is_event", F.lit(True))
-        .unionByName(versions, allowMissingColumns=True)
-        .withColumn("_version", F.max("_version").over(so_far))
-        .where("_is_event")
-    )
-
 
-def _as_of_by_bands(events: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Find the version of each distinct instant, band by band, and look the events up there."""
-    events, band = materialize(events), [*keys, "_band"]
-    instants = (
-        events.select(*keys, "_at")
-        .unionByName(versions, allowMissingColumns=True)
-        .groupBy(*keys, "_at")
-        .agg(F.max("_version").alias("_version"))
-        .withColumn("_band", time_slot("_at", _BAND_SECONDS))
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    hot = cut_into_ranges(hot, [*keys, *order])
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     context = (
-        instants.groupBy(*band)
+        hot.groupBy(*key_range)
         .agg(F.max("_version").alias("_version"))
-        .select(*band, F.max("_version").over(earlier).alias("_before"))
+        .select(*key_range, F.max("_version").over(earlier).alias("_before"))
     )
-    in_band = F.max("_version").over(Window.partitionBy(*band).orderBy("_at"))
-    showing = (
-        instants.withColumn("_version", in_band)
-        .join(context, band)
-        .select(*keys, "_at", F.coalesce("_version", "_before").alias("_version"))
+    hot_joined = (
+        fill_forward(hot, key_range)
+        .join(F.broadcast(context), key_range, "left")
+        .withColumn("_version", F.greatest("_version", "_before"))
     )
-    return lookup_join(events, showing, [*keys, "_at"], "left")
+    return joined.unionByName(hot_joined.select(result))

@@ -112,6 +112,13 @@ def test_a_hot_keys_events_find_versions_from_long_before(skewed):
     assert largest_share(joined) < 0.1
 
 
+def test_a_hot_instant_gets_its_greatest_version_wherever_it_is_cut(skewed):
+    events = skewed.withColumn("time", F.expr("TIMESTAMP_NTZ '2023-03-12 00:00'"))
+    versions = events.where("key = 0").select(-F.col("id"), "key", "time").toDF("v", "key", "since")
+    joined = as_of_join(events, versions, HotKeys(events, ["key"]), "time", "since")
+    assert_same_rows(joined.select("id", "v"), [(n, None if n % 3 else 0) for n in range(ROWS)])
+
+
 def test_changes_apply_in_sequence_and_a_null_condition_deletes_nothing(spark):
     log = [(1, 2, "gone"), (1, 1, "a"), (2, 1, "gone"), (2, 2, "b"), (3, None, "c"), (3, 0, None)]
     changes = spark.createDataFrame(log, "key int, sequence int, value string")
