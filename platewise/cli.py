@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--url", help=f"JDBC address; the password is read from ${PASSWORD_VARIABLE}")
     load.add_argument("--user", default="")
     load.add_argument("--slices", type=int, default=8, help="parallel database connections")
+    load.add_argument("--slice-by", default="id", help="an evenly spread number or time column")
     load.add_argument("--nulls-match", action="store_true", help="let null equal null in the key")
     load.set_defaults(action=_load)
 
@@ -99,7 +100,8 @@ def _load(options: argparse.Namespace) -> None:
     load = replace(_LOADS[options.kind], nulls_match=options.nulls_match)
     if options.url:
         database = Database(options.url, options.user, os.environ.get(PASSWORD_VARIABLE, ""))
-        load.run_from_database(spark, database, options.source, options.target, options.slices)
+        slicing = {"slices": options.slices, "slice_by": options.slice_by}
+        load.run_from_database(spark, database, options.source, options.target, **slicing)
     else:
         load.run(spark, options.source, options.target)
 
@@ -119,4 +121,4 @@ def _deliver(result: DataFrame, save: str | None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show()
+        result.show(truncate=40)

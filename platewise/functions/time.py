@@ -32,6 +32,11 @@ def utc_wall_clock(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
+def utc_instant(time: Column | str) -> Column:
+    """The reverse of ``utc_wall_clock``."""
+    return F.timestamp_seconds(seconds_between(_epoch(), time))
+
+
 def local_date(time: Column | str, zone: str) -> Column:
     """The calendar date in ``zone`` at a UTC time."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), time).cast("date")

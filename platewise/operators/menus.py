@@ -67,7 +67,7 @@ def pair_with_days_reactions(menus: DataFrame, reviews: DataFrame) -> DataFrame:
         )
         .withColumn("_bundle", F.ceil(position / _REACTIONS_PER_BUNDLE))
         .groupBy(*split_day, "_bundle")
-        .agg(F.collect_list("reaction").alias("reactions"))
+        .agg(F.sort_array(F.collect_list("reaction")).alias("reactions"))
     )
     return (
         many_to_many_join(use_all_cores(bundles), menus, ["menu_date"])

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,14 @@ class BronzeLoad:
         self._merge(read_table(spark, source, self.schema), target)
 
     def run_from_database(
-        self, spark: SparkSession, database: Database, table: str, target: str, slices: int = 8
+        self, spark: SparkSession, database: Database, table: str, target: str, **slicing: Any
     ) -> None:
-        """Load a database table. It is landed first, so that the database is read only once."""
+        """Load a database table, with the ``slicing`` options of ``extract_table``.
+
+        The table is landed first, so that the database is read only once.
+        """
         with Scratch(spark) as scratch:
-            extract = extract_table(spark, database, table, self.schema, slices=slices)
+            extract = extract_table(spark, database, table, self.schema, **slicing)
             self._merge(scratch.materialize(extract), target)
 
     def run_in_folder(self, spark: SparkSession, data_dir: str, out_dir: str) -> StoredTable:

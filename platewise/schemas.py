@@ -34,6 +34,9 @@ INPUT_TABLES = {
     "stop_words": STOP_WORDS,
 }
 
+# Columns that go by another name in the service's database, and in tables copied from it.
+DATABASE_NAMES = {"menu_date": "date", "menu_timestamp": "timestamp"}
+
 # What identifies one version of a record in the bronze logs.
 MENU_VERSION_KEY = ("id", "menu_timestamp")
 REVIEW_VERSION_KEY = ("id", "created_at")

@@ -56,10 +56,14 @@ def stream_table(spark: SparkSession, table: str, schema: StructType) -> DataFra
 def create_if_absent(
     spark: SparkSession, table: str, schema: StructType
 ) -> StoredTable | CatalogTable:
-    """A table to append to. An existing one keeps its rows."""
-    if is_path(table):
-        return StoredTable.create(spark, table, schema)
-    return CatalogTable(spark, table, schema)
+    """A table to append to. An existing one keeps its rows.
+
+    A new stored table takes the place of ``<path>.parquet``, so it starts with any rows there.
+    """
+    if not is_path(table):
+        return CatalogTable(spark, table, schema)
+    plain = SharedPath(spark, f"{table.rstrip('/')}.parquet")
+    return StoredTable.create(spark, table, schema, adopt=str(plain) if plain.exists() else None)
 
 
 def register_views(spark: SparkSession, folder: str) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from platewise.schemas import INPUT_TABLES
 from platewise.sources.catalog import read_table, stream_table
 from platewise.sources.files import SharedPath
-from platewise.sources.tables import StoredTable
+from platewise.sources.tables import StoredTable, stream_appends
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -23,7 +23,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, locate(spark, data_dir, name), INPUT_TABLES[name])
+    stored, schema = f"{data_dir}/{name}", INPUT_TABLES[name]
+    if StoredTable.exists(spark, stored):
+        return stream_table(spark, stored, schema)
+    # A checkpoint fixes a stream's sources, so the appends of a future load are one from the start.
+    return stream_appends(spark, stored, schema, adopted=f"{stored}.parquet")
 
 
 def continue_log(

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platewise.sources.parquet import conform
 
-# Columns of the service's database that go by another name in the bronze tables.
-BRONZE_COLUMN_NAMES = {"date": "menu_date", "timestamp": "menu_timestamp"}
-
 
 @dataclass(frozen=True)
 class Database:
     """How to reach a database.
 
-    The password travels only as the JDBC option of that name, which Spark redacts in plans and
+    The password travels only as the JDBC option of that name, which Spark keeps out of plans and
     logs. ``options`` are passed on to Spark's JDBC source.
     """
 
@@ -32,11 +31,12 @@ class Database:
         url = f"jdbc:postgresql://{host}:{port}/{name}"
         return cls(url, user, password, {"driver": "org.postgresql.Driver"})
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
+    def read(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
+        """A table or a bracketed query, over one connection per SQL condition in ``slices``."""
         # Without a fetch size, PostgreSQL's client holds a slice's whole result in memory.
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        reader = spark.read.format("jdbc").options(**options)
-        return reader.options(url=self.url, user=self.user, password=self.password)
+        login = {"user": self.user, "password": self.password}
+        return spark.read.jdbc(self.url, table, predicates=slices, properties=options | login)
 
 
 def extract_table(
@@ -48,30 +48,31 @@ def extract_table(
     view: str | None = None,
     slice_by: str = "id",
     slices: int = 8,
-    bounds: tuple[object, object] | None = None,
+    bounds: tuple | None = None,
 ) -> DataFrame:
     """Read a whole table over ``slices`` connections at once, mapped by name onto ``schema``.
 
-    Slices are equal ranges of the number, date or timestamp column ``slice_by`` between
-    ``bounds``, by default its smallest and greatest value. The outer slices are open-ended and
-    the first also takes the nulls, so slicing affects only speed. If ``view`` is given, the result
-    is also registered as a temporary view of that name.
+    Slices are equal ranges of the integer, date or timestamp column ``slice_by`` between
+    ``bounds``, by default its smallest and greatest value. Slicing affects only speed. If ``view``
+    is given, the result is also registered as a temporary view of that name.
     """
-    reader = database.reader(spark).option("dbtable", table)
-    lower, upper = bounds or _value_range(spark, database, table, slice_by)
-    if lower is not None:
-        reader = reader.options(
-            partitionColumn=slice_by, lowerBound=lower, upperBound=upper, numPartitions=slices
-        )
-    rows = reader.load()
-    renames = {old: new for old, new in BRONZE_COLUMN_NAMES.items() if new in schema.names}
-    rows = conform(rows.withColumnsRenamed(renames), schema)
+    extremes = f"(SELECT MIN({slice_by}) AS low, MAX({slice_by}) AS high FROM {table}) extremes"
+    lower, upper = bounds or database.read(spark, extremes).first()
+    conditions = None if lower is None else _slice_conditions(slice_by, lower, upper, slices)
+    rows = conform(database.read(spark, table, conditions), schema)
     if view:
         rows.createOrReplaceTempView(view)
     return rows
 
 
-def _value_range(spark: SparkSession, database: Database, table: str, column: str) -> tuple:
-    """The column's extremes, computed by the database; nulls if it has no value."""
-    query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-    return tuple(database.reader(spark).option("query", query).load().first())
+def _slice_conditions(column: str, lower: int | date, upper: int | date, slices: int) -> list[str]:
+    """Conditions of which every row meets exactly one, nulls and rows out of bounds too.
+
+    Spark's own ``partitionColumn`` does the same, but refuses timestamps without a zone.
+    """
+    values = [lower + (upper - lower) * number // slices for number in range(1, slices)]
+    cuts = [f"'{value}'" if isinstance(value, date) else str(value) for value in sorted(values)]
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
-from platewise.functions.time import utc_wall_clock
+from platewise.functions.time import utc_instant, utc_wall_clock
+from platewise.schemas import DATABASE_NAMES
 from platewise.settings import BATCH_BYTES
 from platewise.sources.files import SharedPath
 
+_SYNONYMS = DATABASE_NAMES | {theirs: ours for ours, theirs in DATABASE_NAMES.items()}
+
 
 def read_parquet(spark: SparkSession, locations: list[str], schema: StructType) -> DataFrame:
     """The rows of some files or folders; an empty table if there are none."""
@@ -33,15 +36,21 @@ def stream_parquet(spark: SparkSession, location: str, schema: StructType) -> Da
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Pick the schema's columns by name and cast them to its types. Other columns are left out."""
-    if all(dict(rows.dtypes).get(field.name) == field.dataType.simpleString() for field in schema):
-        return rows.select(schema.names)
-    types = {field.name.lower(): field.dataType for field in rows.schema}
+    """Pick the schema's columns by name and cast them to its types. Other columns are left out.
 
-    def column(field: StructField) -> Column:
-        is_instant = types.get(field.name.lower()) == TimestampType()
-        if is_instant and field.dataType == TimestampNTZType():
-            return utc_wall_clock(field.name)
-        return F.col(field.name).cast(field.dataType)
+    A column may go by either of its ``DATABASE_NAMES``. Zoneless timestamps are taken as UTC.
+    """
+    types = {field.name.lower(): field.dataType for field in rows.schema}
 
-    return rows.select([column(field).alias(field.name) for field in schema])
+    def column(field: StructField) -> Column | str:
+        name = field.name if field.name.lower() in types else _SYNONYMS.get(field.name, field.name)
+        given, wanted = types.get(name.lower()), field.dataType
+        if name == field.name and given == wanted:
+            return name
+        if (given, wanted) == (TimestampType(), TimestampNTZType()):
+            return utc_wall_clock(name).alias(field.name)
+        if (given, wanted) == (TimestampNTZType(), TimestampType()):
+            return utc_instant(name).alias(field.name)
+        return F.col(name).cast(wanted).alias(field.name)
+
+    return rows.select([column(field) for field in schema])

@@ -142,10 +142,7 @@ class StoredTable:
         """All rows, present and future, as a stream. The table must only ever be appended to."""
         if any(commit.first != commit.number for commit in self.history()):
             raise ValueError(f"{self.path} is not append-only, so it cannot be read as a stream")
-        appended = stream_parquet(self.spark, f"{self.path}/rows-*", self.schema)
-        if not self._adopted:
-            return appended
-        return stream_parquet(self.spark, self._adopted, self.schema).unionByName(appended)
+        return stream_appends(self.spark, str(self.path), self.schema, self._adopted)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Add rows, mapping their columns by name."""
@@ -180,6 +177,14 @@ class StoredTable:
         return max((commit.number for commit in self.history()), default=0)
 
 
+def stream_appends(
+    spark: SparkSession, location: str, schema: StructType, adopted: str | None
+) -> DataFrame:
+    """A stream of the ``adopted`` rows and of a table's appends. The table needn't exist yet."""
+    appended = stream_parquet(spark, f"{location}/rows-*", schema)
+    return stream_parquet(spark, adopted, schema).unionByName(appended) if adopted else appended
+
+
 def publish(rows: DataFrame, location: str) -> DataFrame:
     """Replace the table at ``location`` by ``rows``, creating it if absent, and read it back."""
     table = StoredTable.create(rows.sparkSession, location, rows.schema)

@@ -53,6 +53,16 @@ def test_matching_nulls_and_deduplicating_make_retries_harmless(spark, target):
         assert_same_rows(run(spark, load, SENT, target), [*STORED, NEWER, NEW])
 
 
+def test_an_existing_table_may_keep_the_databases_names_and_types(spark):
+    table = f"bronze_{uuid.uuid4().hex}"
+    columns = "id INT, date DATE, menu_raw STRING, restaurant_name STRING, timestamp TIMESTAMP"
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet")
+    # This time doesn't exist in the session's zone.
+    rows = [menu(time="2023-03-12 02:30:00.000001")]
+    for _ in range(2):
+        assert_same_rows(run(spark, MENU_LOAD, rows, table), rows)
+
+
 @pytest.mark.parametrize(
     "slicing",
     [{"slices": 1}, {"slices": 5}, {"slices": 3, "bounds": (10, 20)}, {"slice_by": "message_id"}],
@@ -70,6 +80,14 @@ def test_every_row_comes_back_however_the_table_is_sliced(spark, slicing):
     assert PASSWORD not in repr(database) + extract._jdf.queryExecution().toString()
 
 
+def test_a_hot_id_is_spread_by_slicing_on_time(spark):
+    rows = [review(1, f"2023-05-{day:02} 11:00:00.5") for day in range(1, 30)]
+    database = database_with(spark.createDataFrame(rows, REVIEWS))
+    extract = extract_table(spark, database, "source", REVIEWS, slice_by="created_at", slices=4)
+    assert_same_rows(extract, rows)
+    assert extract.rdd.glom().map(len).collect() == [7, 7, 7, 8]
+
+
 @pytest.mark.parametrize("rows", [[], [menu(id=None)], [menu(id=1), menu(id=2, text=None)]])
 def test_menus_load_from_a_database_with_its_own_column_names(spark, tmp_path, rows):
     source = spark.createDataFrame(rows, MENUS).withColumnsRenamed(

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from platewise.jobs import JOBS
+from platewise.plans.ingest import REVIEW_LOAD
 from platewise.plans.views import READ_GOLD
 from platewise.schemas import REVIEWS
 from platewise.settings import REWRITE_BYTES
 from platewise.sources.catalog import read_table, register_views
-from platewise.sources.inputs import stream_input
+from platewise.sources.inputs import read_input, stream_input
 from platewise.sources.tables import Batch, StoredTable
 from platewise.streaming.bursts import ReactionBursts, stream_reaction_bursts
 from platewise.streaming.live_menus import stream_ingest_menus
@@ -161,6 +162,14 @@ def test_a_cycle_streams_only_what_it_loaded(spark, tmp_path, out_dir):
     assert [rows for rows in batches if rows] == [[old], [moved]]
 
 
+def test_a_refresh_resumes_after_a_load_has_taken_over_the_log(spark, tmp_path):
+    folder = write_tables(tmp_path, user_reviews_bronze=[review(1)], user_reactions=[review(2)])
+    reviews_bronze_clean(spark, folder, folder)
+    REVIEW_LOAD.run(spark, f"{folder}/user_reactions.parquet", f"{folder}/{LOG}")
+    assert_same_rows(read_input(spark, folder, LOG), [review(1), review(2)])
+    assert_same_rows(reviews_bronze_clean(spark, folder, folder), [review(1), review(2)])
+
+
 def test_streamed_menus_are_stored_once(spark, data_dir, out_dir, with_crashes, either_size):
     tables = awkward.tables()
     add_rows(data_dir, "menus_bronze", tables["menus_bronze"])
