@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Spark doesn't cut files into pieces smaller than this.
 _SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
 
+# Nor can it cut a Parquet row group, which is commonly up to this large.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: from the files behind ``rows``, and huge if it can't tell."""
@@ -38,8 +41,10 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
     Larger inputs come in enough splits as they are and aren't shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    has_few_splits = estimated_bytes(rows) < cores * _SMALLEST_FILE_SPLIT
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    has_few_splits = size < cores * _SMALLEST_FILE_SPLIT or (
+        size < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores
+    )
     return rows.repartition(cores) if has_few_splits else rows
 
 
