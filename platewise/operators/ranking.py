@@ -14,7 +14,8 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit before the shuffle too, so a task passes on at most ``k`` rows a group.
+    Spark applies a limit of up to 1000 before the shuffle too, so that a task passes on at most
+    ``k`` rows of a group.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)

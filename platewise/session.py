@@ -8,6 +8,12 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One refresh generates more classes than the default 100, and would compile them all again in
+    # the next. Without isolation, streaming queries share those classes too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each column expression was written costs several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -2,5 +2,8 @@
 
 No row is ever too late for these jobs, so no watermark could evict anything from a state store.
 Their state is therefore kept in stored tables, where it can be pruned, inspected and joined with
-the same skew handling as batch data. Running a job again with the same ``out_dir`` resumes it.
+the same skew handling as batch data.
+
+A job returns once it has caught up, and resumes when it is run again with the same ``out_dir``.
+Given an interval such as "10 minutes" as ``every``, it keeps running until it is stopped.
 """

@@ -88,10 +88,11 @@ def stream_reaction_bursts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    every: str | None = None,
     gap_seconds: int = 300,
     min_presses: int = 10,
 ) -> DataFrame:
     """Flag runs of rapid reactions by one user as they arrive, and return them."""
     detector = ReactionBursts(spark, output_folder(spark, out_dir), gap_seconds, min_presses)
-    detector.start(stream_input(spark, data_dir, "user_reviews_bronze")).awaitTermination()
+    detector.start(stream_input(spark, data_dir, "user_reviews_bronze"), every).awaitTermination()
     return detector.bursts.read()

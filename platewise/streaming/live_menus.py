@@ -89,20 +89,21 @@ def _pair(menus_from: DataFrame, reviews_from: DataFrame) -> DataFrame:
 
 
 def stream_ingest_menus(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load menus into bronze continuously, each version once, and return the rows gained."""
     out_dir = output_folder(spark, out_dir)
     ingest = MenuIngest(continue_log(spark, data_dir, out_dir, "menus_bronze", MENUS), out_dir)
-    ingest.start(stream_input(spark, data_dir, "menus")).awaitTermination()
+    ingest.start(stream_input(spark, data_dir, "menus"), every).awaitTermination()
     return ingest.gained()
 
 
 def stream_menu_reactions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Match arriving reactions to arriving menus of their restaurant and day; return the pairs."""
     matcher = MenuReactions(spark, output_folder(spark, out_dir))
     menus = stream_input(spark, data_dir, "menus_bronze")
-    matcher.start(menus, stream_input(spark, data_dir, "user_reviews_bronze")).awaitTermination()
+    reviews = stream_input(spark, data_dir, "user_reviews_bronze")
+    matcher.start(menus, reviews, every).awaitTermination()
     return matcher.pairs.read()

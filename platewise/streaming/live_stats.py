@@ -114,25 +114,27 @@ class WordCounts:
 
 
 def stream_daily_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count reaction activity per restaurant and day as rows arrive, and return the counts."""
     activity = DailyActivity(spark, output_folder(spark, out_dir))
-    activity.start(stream_input(spark, data_dir, "user_reviews_bronze")).awaitTermination()
+    activity.start(stream_input(spark, data_dir, "user_reviews_bronze"), every).awaitTermination()
     return activity.counts.read()
 
 
 def stream_stats_monthly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the monthly restaurant statistics current as reviews arrive, and return them."""
     monthly = MonthlyStats(spark, output_folder(spark, out_dir))
-    monthly.start(stream_input(spark, data_dir, "user_reviews_bronze")).awaitTermination()
+    monthly.start(stream_input(spark, data_dir, "user_reviews_bronze"), every).awaitTermination()
     return monthly.stats.read()
 
 
-def stream_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_word_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each restaurant's word counts current as menus arrive, and return them."""
     words = WordCounts(spark, output_folder(spark, out_dir), read_lexicon(spark, data_dir))
-    words.start(stream_input(spark, data_dir, "menus_bronze")).awaitTermination()
+    words.start(stream_input(spark, data_dir, "menus_bronze"), every).awaitTermination()
     return words.counts.read()

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and restarts."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from pathlib import Path
 
@@ -13,11 +15,11 @@ from platewise.plans.views import READ_GOLD
 from platewise.schemas import REVIEWS
 from platewise.settings import REWRITE_BYTES
 from platewise.sources.catalog import read_table, register_views
-from platewise.sources.inputs import read_input, stream_input
+from platewise.sources.inputs import read_input
 from platewise.sources.tables import Batch, StoredTable
 from platewise.streaming.bursts import ReactionBursts, stream_reaction_bursts
 from platewise.streaming.live_menus import stream_ingest_menus
-from platewise.streaming.live_stats import DailyActivity, stream_stats_monthly
+from platewise.streaming.live_stats import stream_daily_windows, stream_stats_monthly
 from platewise.streaming.review_tables import (
     refresh_review_tables,
     reviews_bronze_clean,
@@ -260,15 +262,18 @@ def test_a_file_written_long_ago_is_not_skipped(spark, data_dir, out_dir):
 
 def test_a_running_stream_picks_up_new_files(spark, data_dir, out_dir):
     add_rows(data_dir, LOG, [review(1)])
-    activity = DailyActivity(spark, out_dir)
-    query = activity.start(stream_input(spark, data_dir, LOG), every="200 milliseconds")
-    try:
-        query.processAllAvailable()
-        add_rows(data_dir, LOG, [review(2)])
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    assert rows_of(activity.counts.read().select("total_reviews")) == [(2,)]
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_daily_windows, spark, data_dir, out_dir, every="200 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_rows(data_dir, LOG, [review(2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result().select("total_reviews")) == [(2,)]
 
 
 def test_a_table_without_its_checkpoint_is_refused(spark, awkward_dir, out_dir):
