@@ -17,6 +17,9 @@ _HALF_LIFE_DAYS = 60
 # A visit without a like still shows that the place is open and within reach.
 _PLAIN_VISIT = 0.5
 
+# The chart over all users, and what the name of every other chart starts with.
+_OVERALL, _REGULARS_OF = "overall", "regulars of "
+
 
 def recommend_restaurants(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, picks: int = 5
@@ -45,7 +48,9 @@ def recommend_restaurants(
 
     places = followed.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen") + picks)))
     entries = lookup_join(places, charts, ["chart", "place"])
-    strength = F.struct(~F.col("chart.is_overall"), F.col("loyalty") * F.col("score"))
+    # Entries of the overall chart are negative, so they come after all others.
+    on_own_chart = F.col("loyalty") * F.col("score")
+    strength = F.when(F.col("chart") == _OVERALL, -F.col("place")).otherwise(on_own_chart)
     unseen = (
         entries.select("user_id", "restaurant_name", strength.alias("strength"))
         .unionByName(visits.select("user_id", "restaurant_name"), allowMissingColumns=True)
@@ -62,14 +67,11 @@ def _followed_charts(visits: DataFrame) -> DataFrame:
     most_first = [F.desc("reviews"), "restaurant_name"]
     haunts = top_k(visits, ["user_id"], most_first, _HAUNTS_PER_USER, "place").select(
         "user_id",
-        F.struct(F.lit(False).alias("is_overall"), F.col("restaurant_name").alias("haunt")).alias(
-            "chart"
-        ),
+        F.concat(F.lit(_REGULARS_OF), "restaurant_name").alias("chart"),
         (F.col("reviews") / F.sum("reviews").over(Window.partitionBy("user_id"))).alias("loyalty"),
     )
     users = visits.groupBy("user_id").agg(F.count("*").alias("seen"))
-    overall = F.struct(F.lit(True).alias("is_overall"), F.lit("").alias("haunt"))
-    everyone = users.withColumns({"chart": overall, "loyalty": F.lit(1.0)})
+    everyone = users.withColumns({"chart": F.lit(_OVERALL), "loyalty": F.lit(1.0)})
     return haunts.join(users, "user_id").unionByName(everyone)
 
 

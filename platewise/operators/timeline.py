@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators.latest import latest_per_key
 from platewise.operators.skew import HotKeys, cut_into_ranges
+from platewise.sources.scratch import materialize
 
 
 def version_timeline(
@@ -91,7 +92,7 @@ def as_of_join(
         return rows.withColumn("_version", F.max("_version").over(so_far)).where("_is_event")
 
     version = F.struct(version_time, *versions.drop(*keys, version_time).columns)
-    ordinary, hot = hot_keys.split(
+    merged = (
         versions.dropna(subset=[*keys, version_time])
         .select(*keys, F.col(version_time).alias("_at"), version.alias("_version"))
         .unionByName(
@@ -99,10 +100,10 @@ def as_of_join(
             allowMissingColumns=True,
         )
     )
-    joined = fill_forward(ordinary, keys).select(result)
     if not hot_keys.exist():
-        return joined
+        return fill_forward(merged, keys).select(result)
 
+    ordinary, hot = hot_keys.split(materialize(merged))
     hot = cut_into_ranges(hot, [*keys, *order])
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     context = (
@@ -115,4 +116,4 @@ def as_of_join(
         .join(F.broadcast(context), key_range, "left")
         .withColumn("_version", F.greatest("_version", "_before"))
     )
-    return joined.unionByName(hot_joined.select(result))
+    return fill_forward(ordinary, keys).select(result).unionByName(hot_joined.select(result))
