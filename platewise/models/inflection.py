@@ -1,6 +1,6 @@
 """Base forms for tokens that the dictionary lacks, by analogy with the endings that it has."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators.sizing import use_all_cores
@@ -8,8 +8,6 @@ from platewise.operators.skew import lookup_join
 from platewise.plans.views import read_lexicon, read_menu_texts
 from platewise.sources.scratch import materialize
 
-# A rule looks at no more than this many letters at the end of a form.
-_LONGEST_ENDING = 6
 # One dictionary entry in this many is kept from training, to measure the guesses against.
 _HOLD_OUT_ONE_IN = 5
 
@@ -17,7 +15,8 @@ _HOLD_OUT_ONE_IN = 5
 def learn_rules(dictionary: DataFrame) -> DataFrame:
     """Rules like "a form with this ``ending`` loses ``cut`` letters and gains ``addition``".
 
-    ``support`` is the number of entries of ``form`` and ``lemma`` that follow the rule.
+    Every ending that covers an entry's change gives a rule, up to the whole form. ``support`` is
+    the number of entries of ``form`` and ``lemma`` that follow the rule.
     """
     lengths = F.sequence(F.lit(0), F.least(F.length("form"), F.length("lemma")))
     stem = F.array_max(F.filter(lengths, lambda n: F.startswith("form", F.left("lemma", n))))
@@ -27,7 +26,7 @@ def learn_rules(dictionary: DataFrame) -> DataFrame:
         F.substr("lemma", F.col("stem") + 1).alias("addition"),
     )
     return (
-        _with_endings(changes)
+        _with_endings(changes, F.length("form"))
         .where(F.length("ending") >= F.col("cut"))
         .groupBy("ending", "cut", "addition")
         .agg(F.count("*").alias("support"))
@@ -42,7 +41,9 @@ def guess(forms: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     rules = materialize(learn_rules(use_all_cores(dictionary)))
     rewritten = F.concat(F.left("form", F.length("form") - F.col("cut")), "addition")
-    proposals = lookup_join(_with_endings(forms), rules, ["ending"], "left").withColumn(
+    (longest,) = rules.agg(F.zeroifnull(F.max(F.length("ending")))).first()
+    endings = _with_endings(forms, F.least(F.length("form"), F.lit(longest)))
+    proposals = lookup_join(endings, rules, ["ending"], "left").withColumn(
         "lemma", F.nullif(rewritten, F.lit(""))
     )
     known = dictionary.select("lemma", F.lit(True).alias("is_known")).distinct()
@@ -75,8 +76,7 @@ def guess_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     return guess(materialize(held_out.unionByName(unknown)), training)
 
 
-def _with_endings(forms: DataFrame) -> DataFrame:
-    """One row for each ``ending`` of each form, from its last letter up."""
-    lengths = F.sequence(F.lit(1), F.lit(_LONGEST_ENDING))
-    endings = F.array_distinct(F.transform(lengths, lambda n: F.right("form", n)))
-    return forms.withColumn("ending", F.explode(endings))
+def _with_endings(forms: DataFrame, longest: Column) -> DataFrame:
+    """One row for each ``ending`` of each form, from its last letter up to ``longest`` letters."""
+    lengths = F.sequence(F.lit(1), F.greatest(longest, F.lit(1)))
+    return forms.withColumn("ending", F.explode(F.transform(lengths, lambda n: F.right("form", n))))

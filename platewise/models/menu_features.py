@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.models.holdout import DEFAULT_CUTOFF, is_before
-from platewise.operators.menus import MENU_DAY
+from platewise.operators.menus import MENU_DAY, keep_open
 from platewise.operators.sizing import one_task_per_core
 from platewise.operators.skew import lookup_join
-from platewise.plans.views import read_menu_day_reviews, read_menu_word_lists
+from platewise.plans.views import read_menu_day_reviews, read_menu_log, read_menu_words
 from platewise.sources.scratch import materialize
 
 # Words are hashed, so that neither a day's row nor a model grows with the data.
@@ -26,18 +26,22 @@ _LIKE_FEATURES = 2**16
 
 _CLUSTERS_PER_STYLE = 4
 
+# MLlib insists on a limit. With this one, only convergence ends the training.
+_UNLIMITED_PASSES = 2**31 - 1
+
 # How many reviews it takes for the evidence on a restaurant, or on a word, to count half.
 _RESTAURANT_SHRINKAGE = 50
 _WORD_SHRINKAGE = 200
 
 
 def menu_style_clusters(
-    spark: SparkSession, data_dir: str, styles: int = 8, seed: int = 0
+    spark: SparkSession, data_dir: str, styles: int = 8, seed: int = 0, tolerance: float = 1e-4
 ) -> DataFrame:
     """Sort the days' menus into styles of cooking, by the words they use.
 
     With just one centre per style, k-means often splits one style and lumps two others together.
-    So it is asked for more clusters, which are then merged.
+    So it is asked for more clusters, which are then merged. It runs until no centre moves by more
+    than ``tolerance``.
     """
     days = materialize(_menu_days(spark, data_dir).where(F.col("word_count") > 0))
     if days.isEmpty():
@@ -47,7 +51,14 @@ def menu_style_clusters(
         _hashing(_STYLE_FEATURES),
         IDF(inputCol="features", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="direction"),
-        KMeans(featuresCol="direction", k=clusters, maxIter=10, seed=seed, solver="row"),
+        KMeans(
+            featuresCol="direction",
+            k=clusters,
+            maxIter=_UNLIMITED_PASSES,
+            tol=tolerance,
+            seed=seed,
+            solver="row",
+        ),
     ]
     model = Pipeline(stages=stages).fit(one_task_per_core(days))
     style = F.lit(_style_of_cluster(model.stages[-1], styles))[F.col("prediction")]
@@ -55,12 +66,13 @@ def menu_style_clusters(
 
 
 def predict_menu_likes(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, tolerance: float = 1e-6
 ) -> DataFrame:
     """Predict the share of likes of every menu day from the cutoff on, from the days before it.
 
     The prediction starts from the restaurant's usual share. A ridge regression on the day's words,
-    weighted by reviews, then says how far the day will lie above or below that.
+    weighted by reviews, then says how far the day will lie above or below that. It is trained until
+    its loss improves by less than the share ``tolerance``.
     """
     days = materialize(
         _menu_days(spark, data_dir)
@@ -79,7 +91,8 @@ def predict_menu_likes(
         return _hashing(_LIKE_FEATURES).transform(known.fillna({"usual_share": pooled}))
 
     training = prepared(past).withColumn("label", likes / reviews - F.col("usual_share"))
-    later = _with_word_effect(prepared(days.where(~is_before("menu_date", cutoff))), training)
+    later = prepared(days.where(~is_before("menu_date", cutoff)))
+    later = _with_word_effect(later, training, tolerance)
     share = F.least(F.greatest(F.col("usual_share") + F.col("word_effect"), F.lit(0.0)), F.lit(1.0))
     return later.select(*MENU_DAY, reviews, likes, share.alias("predicted_share"))
 
@@ -105,7 +118,7 @@ def _style_of_cluster(means: KMeansModel, styles: int) -> list[int]:
     return [style_of[cluster] for cluster in range(len(centres))]
 
 
-def _with_word_effect(later: DataFrame, training: DataFrame) -> DataFrame:
+def _with_word_effect(later: DataFrame, training: DataFrame, tolerance: float) -> DataFrame:
     """Fit the ridge regression of ``label`` on ``features`` and add its ``word_effect``."""
     weight, spread = training.agg(F.sum("total_reviews"), F.stddev_pop("label")).first()
     if not spread:
@@ -116,7 +129,8 @@ def _with_word_effect(later: DataFrame, training: DataFrame) -> DataFrame:
         # MLlib averages the loss over the weights, and divides the penalty by the label's spread.
         regParam=_WORD_SHRINKAGE * spread / weight,
         standardization=False,
-        maxIter=30,
+        maxIter=_UNLIMITED_PASSES,
+        tol=tolerance,
     )
     return regression.fit(one_task_per_core(training)).transform(later)
 
@@ -124,9 +138,12 @@ def _with_word_effect(later: DataFrame, training: DataFrame) -> DataFrame:
 def _menu_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per restaurant and date with an open menu: ``word_count`` and its set of hashed ``terms``."""
     term = F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(_TERMS)))
+    # A day whose menus have no word gets its row from these.
+    open_days = keep_open(read_menu_log(spark, data_dir)).select(*MENU_DAY)
     return (
-        read_menu_word_lists(spark, data_dir)
-        .select(*MENU_DAY, F.explode_outer("words").alias("word"))
+        read_menu_words(spark, data_dir)
+        .select(*MENU_DAY, "word")
+        .unionByName(open_days, allowMissingColumns=True)
         .groupBy(*MENU_DAY)
         .agg(F.count("word").alias("word_count"), F.collect_set(term).alias("terms"))
     )

@@ -1,8 +1,8 @@
-"""Restaurant recommendations: where the regulars of your own usual places like to eat."""
+"""Restaurant recommendations: where people go just before and after your own places."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.reactions import is_like
@@ -12,13 +12,12 @@ from platewise.operators.skew import lookup_join
 from platewise.plans.views import read_current_reviews
 from platewise.sources.scratch import materialize
 
-_HAUNTS_PER_USER = 3
 _HALF_LIFE_DAYS = 60
 # A visit without a like still shows that the place is open and within reach.
 _PLAIN_VISIT = 0.5
 
 # The chart over all users, and what the name of every other chart starts with.
-_OVERALL, _REGULARS_OF = "overall", "regulars of "
+_OVERALL, _AROUND = "overall", "around "
 
 
 def recommend_restaurants(
@@ -26,30 +25,27 @@ def recommend_restaurants(
 ) -> DataFrame:
     """Recommend to each user restaurants that they hadn't reviewed by the cutoff.
 
-    A user is described by their *haunts*, the few restaurants they review most. Each haunt has a
-    chart of the restaurants that its regulars liked lately, and there is one chart over all users.
-    A user's picks are the unseen restaurants that score best on any of their haunts' charts, filled
-    up from the overall chart.
+    Each restaurant has a chart of where its visitors ate, and liked it lately, the time before and
+    the time after. Every review thus counts on two charts, however long its user's history is. A
+    user's picks are the unseen restaurants that score best on the chart of any restaurant they have
+    reviewed, weighted by how often they did, and filled up from the chart over all users.
 
     Users are never paired with all restaurants. The best unseen entries of a chart must be among
     its first (restaurants seen + ``picks``), so only those are looked at, and none is missed.
     """
-    appeal = F.when(is_like(), 1.0).otherwise(_PLAIN_VISIT) * recency(
-        "created_at", cutoff, _HALF_LIFE_DAYS
-    )
-    visits = materialize(
-        read_current_reviews(spark, data_dir)
-        .where(is_before("created_at", cutoff))
-        .groupBy("user_id", "restaurant_name")
-        .agg(F.count("*").alias("reviews"), F.max(appeal).alias("appeal"))
-    )
-    followed = materialize(_followed_charts(visits))
-    charts = materialize(_charts(visits, followed))
+    liking = F.when(is_like(), 1.0).otherwise(_PLAIN_VISIT)
+    appeal = (liking * recency("created_at", cutoff, _HALF_LIFE_DAYS)).alias("appeal")
+    reviews = read_current_reviews(spark, data_dir).where(is_before("created_at", cutoff))
+    reviews = materialize(reviews.select("user_id", "created_at", "id", "restaurant_name", appeal))
+    visits = materialize(reviews.groupBy("user_id", "restaurant_name").count())
+    charts, lengths = _charts(reviews)
 
-    places = followed.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen") + picks)))
+    depth = F.least(F.col("seen") + picks, "length")
+    followed = lookup_join(materialize(_followed_charts(visits)), lengths, ["chart"])
+    places = followed.withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
     entries = lookup_join(places, charts, ["chart", "place"])
     # Entries of the overall chart are negative, so they come after all others.
-    on_own_chart = F.col("loyalty") * F.col("score")
+    on_own_chart = F.col("count") * F.col("score")
     strength = F.when(F.col("chart") == _OVERALL, -F.col("place")).otherwise(on_own_chart)
     unseen = (
         entries.select("user_id", "restaurant_name", strength.alias("strength"))
@@ -63,27 +59,42 @@ def recommend_restaurants(
 
 
 def _followed_charts(visits: DataFrame) -> DataFrame:
-    """Each ``chart`` that a user follows, their ``loyalty`` to it, and the restaurants ``seen``."""
-    most_first = [F.desc("reviews"), "restaurant_name"]
-    haunts = top_k(visits, ["user_id"], most_first, _HAUNTS_PER_USER, "place").select(
-        "user_id",
-        F.concat(F.lit(_REGULARS_OF), "restaurant_name").alias("chart"),
-        (F.col("reviews") / F.sum("reviews").over(Window.partitionBy("user_id"))).alias("loyalty"),
-    )
+    """Each ``chart`` that a user follows, with their ``count`` of reviews there and all ``seen``."""
     users = visits.groupBy("user_id").agg(F.count("*").alias("seen"))
-    everyone = users.withColumns({"chart": F.lit(_OVERALL), "loyalty": F.lit(1.0)})
-    return haunts.join(users, "user_id").unionByName(everyone)
+    own = lookup_join(visits, users, ["user_id"]).select(
+        "user_id", "seen", F.concat(F.lit(_AROUND), "restaurant_name").alias("chart"), "count"
+    )
+    return own.unionByName(users.withColumn("chart", F.lit(_OVERALL)), allowMissingColumns=True)
 
 
-def _charts(visits: DataFrame, followed: DataFrame) -> DataFrame:
-    """Each chart's restaurants by ``place``; ``score`` is their mean appeal to its followers."""
-    following = followed.groupBy("chart").agg((F.sum("loyalty") + 1).alias("following"))
-    appeal = (
-        lookup_join(visits, followed, ["user_id"])
+def _charts(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each chart's restaurants by ``place`` and their appeal per vote; and each one's ``length``."""
+    overall = reviews.select(F.lit(_OVERALL).alias("chart"), "restaurant_name", "appeal")
+    entries = materialize(
+        overall.unionByName(_votes_of_adjacent_reviews(reviews))
         .groupBy("chart", "restaurant_name")
-        .agg(F.sum(F.col("loyalty") * F.col("appeal")).alias("appeal"))
+        .agg(F.sum("appeal").alias("appeal"), F.count("*").alias("votes"))
     )
+    sizes = entries.groupBy("chart").agg(F.count("*"), F.sum("votes") + 1)
+    sizes = materialize(sizes.toDF("chart", "length", "all_votes"))
+    sized = lookup_join(entries, sizes, ["chart"])
     # Sums of doubles differ from run to run in their last digits, so they are fixed before ranking.
-    score = (F.col("appeal") / F.col("following")).cast("float").alias("score")
-    scored = materialize(appeal.join(following, "chart").select("chart", "restaurant_name", score))
-    return rank_all(scored, ["chart"], [F.desc("score"), "restaurant_name"], "place")
+    score = (F.col("appeal") / F.col("all_votes")).cast("float").alias("score")
+    scored = sized.select("chart", "restaurant_name", score)
+    charts = rank_all(scored, ["chart"], [F.desc("score"), "restaurant_name"], "place")
+    return materialize(charts), sizes.drop("all_votes")
+
+
+def _votes_of_adjacent_reviews(reviews: DataFrame) -> DataFrame:
+    """Each review, on the ``chart`` of the restaurant before it and on that of the one after."""
+    steps = rank_all(reviews, ["user_id"], ["created_at", "id"], "step")
+    beside = steps.select(
+        "user_id",
+        F.col("restaurant_name").alias("neighbour"),
+        F.explode(F.array(F.col("step") - 1, F.col("step") + 1)).alias("step"),
+    )
+    return (
+        steps.join(beside, ["user_id", "step"])
+        .where(F.col("neighbour") != F.col("restaurant_name"))
+        .select(F.concat(F.lit(_AROUND), "neighbour").alias("chart"), "restaurant_name", "appeal")
+    )

@@ -84,6 +84,17 @@ def test_a_user_who_has_been_nearly_everywhere_gets_what_is_left(spark, tmp_path
     assert_same_rows(found, [(2, 1, "g"), (2, 2, "h")])
 
 
+def test_even_the_least_visited_restaurant_shapes_the_picks(spark, tmp_path):
+    def first_pick(fourth):
+        histories = {1: "aabbcc" + fourth, 2: "dx", 3: "dx", 4: "ey", 5: "ey", 6: "zzzzzz"}
+        visits = [(user, name) for user, names in histories.items() for name in names]
+        log = [review(n, user=user, restaurant=name) for n, (user, name) in enumerate(visits)]
+        found = recommend_restaurants(spark, write_tables(tmp_path / fourth, user_reviews_bronze=log))
+        return found.where("user_id = 1 AND pick_rank = 1").first().restaurant_name
+
+    assert (first_pick("d"), first_pick("e")) == ("x", "y")
+
+
 def test_recommendations_beat_the_most_liked(spark, sample_dir):
     past, future = past_and_future(sample_dir)
     seen = past.groupby("user_id").restaurant_name.agg(set)
@@ -231,6 +242,13 @@ def test_guesses_follow_a_change_in_the_stem(spark):
     assert_same_rows(found, [("katon", "katto"), ("palan", "pala"), ("n", "n"), ("xyz", "xyz")])
 
 
+def test_an_ending_of_any_length_is_learnt(spark):
+    entries = [(f"{lemma}ssammekin", lemma) for lemma in ("kala", "liha", "muna")]
+    forms = spark.createDataFrame([("palassammekin",), ("",)], "form string")
+    found = guess(forms, spark.createDataFrame(entries, "form string, lemma string"))
+    assert_same_rows(found, [("palassammekin", "pala"), ("", "")])
+
+
 def test_words_in_the_same_company_are_related(spark, tmp_path, either_size):
     fish, berries = ["lohi", "siika", "kuha"], ["mansikka", "mustikka", "vadelma"]
     texts = [f"{how} {what} tilli" for how in ("paistettu", "savustettu") for what in fish]
