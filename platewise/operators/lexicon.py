@@ -46,9 +46,8 @@ class Lexicon:
 
     def words(self, menus: DataFrame, text: str = "menu_raw") -> DataFrame:
         """One row per word: the menu's other columns, ``position`` and ``word``."""
-        lemmas = self.word_forms.select("form", F.lower("lemma")).toDF("token", "word")
         return (
-            self._look_up(self.tokens(menus, text), lemmas, "left")
+            self._look_up(self.tokens(menus, text), self._lemmas, "left")
             .withColumn("word", F.coalesce("word", "token"))
             .where(is_kept_word(F.col("word"), self.house_words))
             .drop("token")
@@ -66,7 +65,7 @@ class Lexicon:
             lemmas = dictionary.value
             return lambda token: lemmas.get(token, token)
 
-        return self.with_lemmatized_list(menus, load_dictionary, name, text)
+        return self._with_mapped_list(menus, load_dictionary, name, text)
 
     def with_lemmatized_list(
         self,
@@ -79,6 +78,17 @@ class Lexicon:
 
         ``load_lemmatizer`` runs once per task and returns a function from token to lemma.
         """
+
+        def load_lower_case() -> Lemmatizer:
+            lemma_of = load_lemmatizer()
+            return lambda token: (lemma_of(token) or "").lower()
+
+        return self._with_mapped_list(menus, load_lower_case, name, text)
+
+    def _with_mapped_list(
+        self, menus: DataFrame, load_lemmatizer: Callable[[], Lemmatizer], name: str, text: str
+    ) -> DataFrame:
+        """The lemmatizer must give lower-case lemmas, never None."""
         if self._is_small:
             tokens, stop_set = tokenize(text), self._stop_set
         else:
@@ -92,7 +102,7 @@ class Lexicon:
             stop_words = stop_set.value if stop_set else ()
 
             def word_of(token: str) -> str | None:
-                word = "" if token in stop_words else (lemma_of(token) or "").lower()
+                word = "" if token in stop_words else lemma_of(token)
                 return word if word.strip(" ") and word not in house_words else None
 
             return word_of
@@ -114,6 +124,11 @@ class Lexicon:
             *menus.columns, F.coalesce(name, F.array()).alias(name)
         )
 
+    @property
+    def _lemmas(self) -> DataFrame:
+        """Lower-cased here for all paths, since Python's Unicode version may not be Spark's."""
+        return self.word_forms.select("form", F.lower("lemma")).toDF("token", "word")
+
     @cached_property
     def _is_small(self) -> bool:
         size = estimated_bytes(self.stop_words) + estimated_bytes(self.word_forms)
@@ -126,6 +141,6 @@ class Lexicon:
 
     @cached_property
     def _dictionary(self) -> Broadcast:
-        entries = self.word_forms.toArrow().to_pydict()
-        lemmas = dict(zip(entries["form"], entries["lemma"], strict=True))
+        entries = self._lemmas.toArrow().to_pydict()
+        lemmas = dict(zip(entries["token"], entries["word"], strict=True))
         return self.word_forms.sparkSession.sparkContext.broadcast(lemmas)

@@ -95,6 +95,14 @@ def test_order_of_the_word_steps(spark, lexicon, either_size, raw, words):
     assert [word for _, word in sorted(rows_of(lexicon.words(menus)))] == words
 
 
+def test_a_lemma_is_lower_cased_alike_on_every_path(spark, tmp_path, either_size):
+    """Spark knows the lower case of this letter, and some versions of Python don't."""
+    data_dir = write_tables(tmp_path, menus_bronze=[menu("kala")], word_forms=[("kala", "\ua7cb")])
+    lexicon, menus = read_lexicon(spark, data_dir), read_menu_log(spark, data_dir)
+    assert rows_of(lexicon.with_word_list(menus).select("words")) == [(["\u0264"],)]
+    assert rows_of(lexicon.words(menus).select("word")) == [("\u0264",)]
+
+
 def test_long_texts_are_processed_whole(spark, lexicon):
     raw = "keittoa " * 20_000 + " " * 100_000 + "7" * 100_000 + "(" * 100_000 + "loppu"
     menus = spark.range(1).select(F.lit(raw).alias("menu_raw"))
