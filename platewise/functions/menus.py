@@ -18,9 +18,22 @@ DIET_CODES = {
     "vegan": "VEG",
 }
 
-# An amount with two decimals, before a euro mark or at the end of a dish. Dates such as 12.10. and
-# opening hours such as 10.30-13.30 don't match.
-_PRICE = r"(?md)(?:^|[\t\p{Zs}])([0-9]{1,3}[.,][0-9]{2})\p{Zs}?(?:[€e|\r]|$)"
+# Hours look like prices: a range without a euro mark after it, or a time after "klo" (o'clock).
+_TIME = r"(?:[01]?[0-9]|2[0-4])(?:[.:][0-5][0-9])?"
+_RANGE = rf"{_TIME}\p{{Zs}}*[-–—]\p{{Zs}}*{_TIME}"
+_EURO_MARK = r"\p{Zs}?(?:€|(?i:e|eur|euroa)(?![\p{L}\p{N}]))"
+_NUMBER_ENDS = r"(?![.,]?[0-9])"
+_HOURS = rf"(?:(?i:klo)\p{{Zs}}*(?:{_RANGE}|{_TIME})|{_RANGE}){_NUMBER_ENDS}(?!{_EURO_MARK})"
+
+# A price has a euro mark. Without one it needs two decimals, and a tab before it or the end of a
+# dish after it; dates such as 12.10. and volumes such as 0,33l have neither.
+_CENTS = r"[0-9]{1,3}[.,][0-9]{2}"
+_PRICES = (
+    rf"[0-9]{{1,3}}(?:[.,][0-9]{{1,2}})?(?={_EURO_MARK})",
+    rf"(?<=\t){_CENTS}{_NUMBER_ENDS}",
+    rf"(?<![^\n\p{{Zs}}]){_CENTS}(?=\p{{Zs}}*(?:[|\r\n]|\z))",
+)
+_HOURS_OR_PRICE = rf"(?<![0-9])(?<![0-9][.,])(?:{_HOURS}|({'|'.join(_PRICES)}))"
 
 
 def is_listed(column: str = "menu_raw") -> Column:
@@ -48,5 +61,9 @@ def diet_codes(column: str = "menu_raw") -> Column:
 
 def prices_in_cents(column: str = "menu_raw") -> Column:
     """The prices that the text names, in order."""
-    amounts = F.regexp_extract_all(column, F.lit(_PRICE))
-    return F.transform(amounts, lambda amount: F.translate(amount, ".,", "").cast("int"))
+    amounts = F.array_remove(F.regexp_extract_all(column, F.lit(_HOURS_OR_PRICE)), "")
+
+    def cents(amount: Column) -> Column:
+        return (100 * F.translate(amount, ",", ".").cast("decimal(5, 2)")).cast("int")
+
+    return F.transform(amounts, cents)

@@ -2,9 +2,11 @@
 
 from datetime import date
 
+import pytest
+
 from platewise.plans.menu_offer import menu_diets_monthly, menu_prices_monthly
 from platewise.plans.restaurant_trends import restaurant_bad_days
-from tests.support import assert_same_rows, menu, review, write_tables
+from tests.support import assert_as_defined, assert_same_rows, menu, review, write_tables
 
 
 def test_prices_are_told_from_dates_hours_and_volumes(spark, tmp_path):
@@ -14,6 +16,21 @@ def test_prices_are_told_from_dates_hours_and_volumes(spark, tmp_path):
     assert_same_rows(menu_prices_monthly(spark, data_dir), [("aino", 2023, 5, 3, 9.5, 12.3, 15.4)])
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Lounas klo 10.30 - 13.30\nKeitto 9,50 €", (1, 9.5, 9.5, 9.5)),
+        ("Auki\t10.30 – 13.30\n11 - 14.00\nklo 11.00\n8.10", (1, 8.1, 8.1, 8.1)),
+        ("Pihvi 16,00E, kala 12 € tai 9,5 €\nKeitto\t12.50 (L, G)", (4, 9.5, 12.5, 16.0)),
+        ("12 eri lajia, 3 ETANAA\t12.10.2023 1000 € 9.50 - 12.50 euroa", (1, 12.5, 12.5, 12.5)),
+    ],
+)
+def test_prices_in_every_spelling_and_no_hours(spark, tmp_path, text, expected):
+    data_dir = write_tables(tmp_path, menus_bronze=[menu(text)])
+    assert_same_rows(menu_prices_monthly(spark, data_dir), [("aino", 2023, 5, *expected)])
+    assert_as_defined(menu_prices_monthly(spark, data_dir), "menu_prices_monthly", data_dir)
+
+
 def test_a_diet_counts_once_a_day_and_only_as_a_whole_code(spark, tmp_path):
     texts = ["a (VL, G) b (G)", "a (VEG,G)", "L (Lisää M) (M", "SULJETTU (L)"]
     menus = [menu(text, day=f"2023-05-0{day}") for day, text in enumerate(texts, 1)]
