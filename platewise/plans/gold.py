@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.functions.reactions import percentages, reaction_counts, summed_counts
 from platewise.functions.time import local_date
 from platewise.operators import reviews
-from platewise.plans.views import read_current_reviews
+from platewise.plans.views import read_current_reviews, read_review_log
 from platewise.sources.scratch import output_folder
 from platewise.sources.tables import publish
 
@@ -39,7 +39,8 @@ def rebuild_gold(silver: DataFrame, out_dir: str) -> dict[str, DataFrame]:
 
 def reviews_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the table of current reviews, each with its year, month and day."""
-    gold = reviews.dated_reviews(read_current_reviews(spark, data_dir))
+    # Other jobs may start from this table, but it has to come from the log itself.
+    gold = reviews.dated_reviews(reviews.current_reviews(read_review_log(spark, data_dir)))
     return publish(gold, f"{output_folder(spark, out_dir)}/reviews_gold")
 
 

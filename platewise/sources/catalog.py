@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platewise.sources.files import SharedPath
-from platewise.sources.parquet import conform, read_parquet, stream_parquet
+from platewise.sources.parquet import conform, read_foreign, stream_foreign
 from platewise.sources.tables import StoredTable
 
 
@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     if not is_path(table):
         return conform(spark.table(table), schema)
     if not StoredTable.exists(spark, table):
-        return read_parquet(spark, [table], schema)
+        return read_foreign(spark, table, schema)
     stored = StoredTable(spark, table)
     if _takes_upserts(stored):
         raise ValueError(f"{table} takes upserts, which only its KeyedTable can merge for reading")
@@ -50,7 +50,7 @@ def stream_table(spark: SparkSession, table: str, schema: StructType) -> DataFra
         return conform(spark.readStream.table(table), schema)
     if StoredTable.exists(spark, table):
         return conform(StoredTable(spark, table).stream(), schema)
-    return stream_parquet(spark, table, schema)
+    return stream_foreign(spark, table, schema)
 
 
 def create_if_absent(

@@ -1,5 +1,6 @@
 """Parquet files read with a declared schema, and rows mapped onto such a schema."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
@@ -13,13 +14,23 @@ _SYNONYMS = DATABASE_NAMES | {theirs: ours for ours, theirs in DATABASE_NAMES.it
 
 
 def read_parquet(spark: SparkSession, locations: list[str], schema: StructType) -> DataFrame:
-    """The rows of some files or folders; an empty table if there are none."""
+    """The rows of files or folders that were written with ``schema``; none if there are none."""
     if not locations:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return spark.range(1).select(nulls).limit(0)
     return spark.read.schema(schema).parquet(*locations).select(schema.names)
 
 
+def read_foreign(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Parquet that something else wrote, mapped onto ``schema``. An absent column is an error."""
+    return conform(read_parquet(spark, [location], _own_schema(spark, location, schema)), schema)
+
+
+def stream_foreign(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The same as a stream."""
+    return conform(stream_parquet(spark, location, _own_schema(spark, location, schema)), schema)
+
+
 def stream_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """A file, folder or glob as a stream that delivers each file once."""
     if SharedPath(spark, location).is_file():
@@ -54,3 +65,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         return F.col(name).cast(wanted).alias(field.name)
 
     return rows.select([column(field) for field in schema])
+
+
+def _own_schema(spark: SparkSession, location: str, declared: StructType) -> StructType:
+    """The schema in the files, or the declared one while the folder has none."""
+    try:
+        return spark.read.parquet(location).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared

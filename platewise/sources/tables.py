@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platewise.sources.files import SharedPath, TemporaryFolder
-from platewise.sources.parquet import conform, read_parquet, stream_parquet
+from platewise.sources.parquet import (
+    conform,
+    read_foreign,
+    read_parquet,
+    stream_foreign,
+    stream_parquet,
+)
 
 log = logging.getLogger(__name__)
 
@@ -135,8 +141,12 @@ class StoredTable:
 
     def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
         """The rows stored now, or those of some commits. Later writes don't change the result."""
-        commits = self.commits() if commits is None else commits
-        return read_parquet(self.spark, [commit.location for commit in commits], self.schema)
+        commits = self.commits() if commits is None else list(commits)
+        own = [commit.location for commit in commits if commit.number]
+        if len(own) == len(commits):
+            return read_parquet(self.spark, own, self.schema)
+        adopted = read_foreign(self.spark, self._adopted, self.schema)
+        return adopted.union(read_parquet(self.spark, own, self.schema)) if own else adopted
 
     def stream(self) -> DataFrame:
         """All rows, present and future, as a stream. The table must only ever be appended to."""
@@ -182,7 +192,7 @@ def stream_appends(
 ) -> DataFrame:
     """A stream of the ``adopted`` rows and of a table's appends. The table needn't exist yet."""
     appended = stream_parquet(spark, f"{location}/rows-*", schema)
-    return stream_parquet(spark, adopted, schema).unionByName(appended) if adopted else appended
+    return stream_foreign(spark, adopted, schema).unionByName(appended) if adopted else appended
 
 
 def publish(rows: DataFrame, location: str) -> DataFrame:

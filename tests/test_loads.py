@@ -4,10 +4,11 @@ import uuid
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from platewise.plans.ingest import MENU_LOAD, REVIEW_LOAD
 from platewise.schemas import MENUS, REVIEW_TIE_BREAK, REVIEWS
-from platewise.sources.catalog import read_table
+from platewise.sources.catalog import read_table, stream_table
 from platewise.sources.jdbc import Database, extract_table
 from tests.support import assert_same_rows, menu, review
 
@@ -63,6 +64,29 @@ def test_an_existing_table_may_keep_the_databases_names_and_types(spark):
         assert_same_rows(run(spark, MENU_LOAD, rows, table), rows)
 
 
+def test_parquet_is_mapped_by_its_own_column_names(spark, tmp_path):
+    rows = spark.createDataFrame([menu()], MENUS)
+    rows = rows.withColumnsRenamed({"menu_date": "date", "menu_timestamp": "timestamp"})
+    source = str(tmp_path / "adopted.parquet")
+    rows.write.parquet(source)
+
+    for target in (str(tmp_path / "bronze"), str(tmp_path / "adopted")):
+        for _ in range(2):
+            MENU_LOAD.run(spark, source, target)
+            assert_same_rows(read_table(spark, target, MENUS), [menu()])
+
+    sink = stream_table(spark, source, MENUS).writeStream.format("memory").queryName("mapped")
+    sink.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(spark.table("mapped"), [menu()])
+
+
+@pytest.mark.parametrize("read", [read_table, stream_table])
+def test_parquet_that_lacks_a_column_is_refused(spark, tmp_path, read):
+    spark.createDataFrame([menu()], MENUS).drop("menu_date").write.parquet(f"{tmp_path}/menus")
+    with pytest.raises(AnalysisException, match="date"):
+        read(spark, f"{tmp_path}/menus", MENUS)
+
+
 @pytest.mark.parametrize(
     "slicing",
     [{"slices": 1}, {"slices": 5}, {"slices": 3, "bounds": (10, 20)}, {"slice_by": "message_id"}],

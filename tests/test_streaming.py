@@ -150,6 +150,13 @@ def test_jobs_can_start_from_the_refreshed_gold_table(spark, awkward_dir, out_di
         assert_as_defined(JOBS["user_profiles"](spark, out_dir), "user_profiles", awkward_dir)
 
 
+def test_gold_itself_is_never_rebuilt_from_gold(spark, data_dir):
+    with configured(spark, {READ_GOLD: True}):
+        for number in (1, 2):
+            add_rows(data_dir, LOG, [review(number)])
+            assert JOBS["reviews_gold"](spark, data_dir, data_dir).count() == number
+
+
 def test_a_cycle_streams_only_what_it_loaded(spark, tmp_path, out_dir):
     old, moved = review(1, "2023-01-31 12:00"), review(1, "2023-02-01 12:00", restaurant="eino")
     data_dir = write_tables(tmp_path, user_reviews_bronze=[old], user_reactions=[old, moved])
