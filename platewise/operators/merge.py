@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.operators.latest import latest_per_key
-from platewise.operators.sizing import is_small
 from platewise.operators.skew import lookup_join
 
 
@@ -31,6 +30,5 @@ def unmatched_rows(
         # Nulls inside a struct compare as equal.
         key = F.struct(*keys).alias("_key")
         source, target, on = source.select("*", key), target.select(key), ["_key"]
-    stored_keys = target if is_small(target) else target.distinct()
-    new = lookup_join(source, stored_keys, on, "left_anti").select(columns)
+    new = lookup_join(source, target.distinct(), on, "left_anti").select(columns)
     return new if deduplicate_by is None else latest_per_key(new, keys, deduplicate_by)

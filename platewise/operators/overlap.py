@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.ranking import top_k
+from platewise.operators.ranking import rank_all, top_k
 from platewise.operators.skew import HotKeys, lookup_join, many_to_many_join
 from platewise.sources.scratch import Scratch, materialize
 
@@ -11,25 +11,23 @@ from platewise.sources.scratch import Scratch, materialize
 ORDINARY_REACH = 32
 
 
-def shared_audiences(visits: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs of restaurants with at least ``min_shared`` users in common, and their overlap.
+def shared_audiences(visits: DataFrame, min_shared: int, min_overlap: float = 0.0) -> DataFrame:
+    """Pairs of restaurants with at least ``min_shared`` users in common, and their ``overlap``.
 
+    That is those users' share of both audiences together, and must be at least ``min_overlap``.
     ``visits`` holds distinct ``user_id`` and ``restaurant_name``, and is read several times.
 
-    A user with n restaurants links n * n / 2 pairs, nearly all of them below the limit if n is
-    large. So each restaurant sets aside up to ``min_shared - 1`` of its widest-ranging users. A
-    pair that reaches the limit still meets through the least wide-ranging of its common users,
+    A user with n restaurants links n * n / 2 pairs, nearly all of them below the limits if n is
+    large. So each restaurant sets aside its widest-ranging users, one fewer than it must share. A
+    pair that reaches the limits still meets through the least wide-ranging of its common users,
     whom neither side can have set aside (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
     Those set aside are then looked up for the pairs that met, so every user is counted.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
+    sizes = visits.groupBy("restaurant_name").count()
     with Scratch(visits.sparkSession) as scratch:
-        reach = visits.groupBy("user_id").agg(F.count("*").alias("reach"))
-        wide = lookup_join(visits, reach.where(F.col("reach") > ORDINARY_REACH), ["user_id"])
-        widest_first = [F.desc("reach"), "user_id"]
-        aside = top_k(wide, ["restaurant_name"], widest_first, min_shared - 1, "place")
-        aside = scratch.materialize(aside.select(visits.columns))
+        aside = scratch.materialize(_set_aside(visits, sizes, min_shared, min_overlap))
         if aside.isEmpty():
             shared = _count_meetings(visits)
         else:
@@ -37,7 +35,6 @@ def shared_audiences(visits: DataFrame, min_shared: int) -> DataFrame:
             shared = _add_set_aside(scratch.materialize(_count_meetings(kept)), kept, aside)
         pairs = materialize(shared.where(F.col("shared_users") >= min_shared))
 
-    sizes = visits.groupBy("restaurant_name").count()
     sized = pairs
     for side, users in (("restaurant_a", "users_a"), ("restaurant_b", "users_b")):
         sized = lookup_join(sized, sizes.toDF(side, users), [side], hot_keys=HotKeys(pairs, [side]))
@@ -49,7 +46,20 @@ def shared_audiences(visits: DataFrame, min_shared: int) -> DataFrame:
         "users_b",
         "shared_users",
         (F.col("shared_users") / either).alias("overlap"),
-    )
+    ).where(F.col("overlap") >= min_overlap)
+
+
+def _set_aside(
+    visits: DataFrame, sizes: DataFrame, min_shared: int, min_overlap: float
+) -> DataFrame:
+    reach = visits.groupBy("user_id").agg(F.count("*").alias("reach"))
+    wide = lookup_join(visits, reach.where(F.col("reach") > ORDINARY_REACH), ["user_id"])
+    restaurant, widest_first = ["restaurant_name"], [F.desc("reach"), "user_id"]
+    if min_overlap <= 0:
+        return top_k(wide, restaurant, widest_first, min_shared - 1, "place").select(visits.columns)
+    ranked = lookup_join(rank_all(wide, restaurant, widest_first, "place"), sizes, restaurant)
+    too_few = (F.col("place") < min_shared) | (F.col("place") / F.col("count") < min_overlap)
+    return ranked.where(too_few).select(visits.columns)
 
 
 def _as(side: str, visits: DataFrame) -> DataFrame:

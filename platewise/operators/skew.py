@@ -27,6 +27,9 @@ _SAMPLED_ROWS_PER_KEY = 32
 # A key is hot if it would fill more than this share of an average task.
 _TASK_SHARE = 1 / 4
 
+# A task of a many-to-many join yields the product of its two sides, so keys are cut much finer.
+_FINER_FOR_PRODUCTS = 32
+
 
 class HotKeys:
     """The keys of ``rows`` that are too heavy for one task; ``finer`` lowers that limit.
@@ -34,10 +37,12 @@ class HotKeys:
     They are looked for on first use, in a sample of the key columns. The sample only routes rows:
     every row is processed, and the result is the same, whichever keys count as hot. So ``rows`` can
     be any table whose keys are spread alike, best one that is read without filters or shuffles.
+    ``exact`` counts all rows instead, which suits a small table.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], finer: int = 1):
-        self.keys, self._rows, self._finer = list(keys), rows.select(*keys), finer
+    def __init__(self, rows: DataFrame, keys: Sequence[str], finer: int = 1, exact: bool = False):
+        self.keys, self._rows = list(keys), rows.select(*keys)
+        self._finer, self._exact = finer, exact
         self._key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
 
     def exist(self) -> bool:
@@ -74,7 +79,7 @@ class HotKeys:
         """The hot keys' hashes by their number of salts: a power of two, so that there are few."""
         spark = self._rows.sparkSession
         fewest_rows = HOT_KEY_ROWS.get(spark)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / fewest_rows)
+        fraction = 1.0 if self._exact else min(1.0, _SAMPLED_ROWS_PER_KEY / fewest_rows)
         heaviest = dict(
             self._rows.sample(fraction, seed=0)
             .rollup(F.expr(self._key_hash))
@@ -144,13 +149,12 @@ def lookup_join(
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both."""
+    _require_same_key_types(left, right, keys)
     if is_small(right):
-        return left.join(F.broadcast(right), list(keys))
+        return _spread_for(right, left, keys).join(F.broadcast(right), list(keys))
     if is_small(left):
-        return F.broadcast(left).join(right, list(keys))
-    _require_same_key_types(left, right, keys)
-    # A task yields the product of its two sides, so keys are cut much finer than for a lookup.
-    hot_left, hot_right = (HotKeys(side, keys, finer=32) for side in (left, right))
+        return F.broadcast(left).join(_spread_for(left, right, keys), list(keys))
+    hot_left, hot_right = (HotKeys(side, keys, _FINER_FOR_PRODUCTS) for side in (left, right))
     salts = []
     if hot_left.exist():
         salts.append("_left_salt")
@@ -161,6 +165,15 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
+def _spread_for(small: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out evenly the ``rows`` that will each meet many rows of a broadcast side."""
+    hot_keys = HotKeys(small, keys, _FINER_FOR_PRODUCTS, exact=True)
+    if not hot_keys.exist():
+        return rows
+    ordinary, hot = hot_keys.split(rows)
+    return ordinary.unionByName(hot.repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession)))
+
+
 def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, so their salts would not line up."""
     for key in keys:

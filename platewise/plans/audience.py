@@ -88,7 +88,7 @@ def restaurant_audience_groups(
     A group is named after the first of its restaurants in alphabetical order.
     """
     visits = _visits(spark, data_dir)
-    links = shared_audiences(visits, min_shared).where(F.col("overlap") >= min_overlap)
+    links = shared_audiences(visits, min_shared, min_overlap)
     roots = component_roots(links.select("restaurant_a", "restaurant_b"))
     followers = roots.toDF("restaurant_name", "group_name")
     members = (

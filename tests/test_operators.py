@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platewise.functions.reactions import percentage
+from platewise.operators import overlap
 from platewise.operators.components import component_roots
 from platewise.operators.itemsets import frequent_sets
 from platewise.operators.latest import apply_changes
@@ -69,6 +70,20 @@ def test_a_key_that_is_hot_on_both_sides_is_tiled(skewed):
     assert largest_share(joined) < 0.1
 
 
+@pytest.mark.parametrize("small_side_first", [False, True])
+def test_a_busy_keys_pairs_are_spread_when_one_side_is_broadcast(spark, small_side_first):
+    def side(rows, name):
+        return spark.range(rows, numPartitions=1).selectExpr("id * sign(id % 3) key", f"id {name}")
+
+    sides = [side(900, "a"), side(600, "b")]
+    if small_side_first:
+        sides[1] = sides[1].union(side(10**7, "b").where("key < 0"))
+    joined = many_to_many_join(*sides, ["key"])
+    assert "BroadcastHashJoin" in plan_of(joined)
+    assert_same_rows(joined, rows_of(sides[0].join(sides[1], "key")))
+    assert largest_share(joined) < 0.3
+
+
 def test_keys_of_different_types_are_refused(spark, skewed):
     with pytest.raises(TypeError, match="same type"):
         lookup_join(skewed, spark.range(9).selectExpr("int(id) AS key"), ["key"])
@@ -126,17 +141,18 @@ def test_changes_apply_in_sequence_and_a_null_condition_deletes_nothing(spark):
     assert_same_rows(state, [(2, 2, "b"), (3, 0, None)])
 
 
-@pytest.mark.parametrize("min_shared", [1, 3, 6])
-def test_overlaps_count_wide_ranging_users_exactly(spark, either_size, min_shared):
+@pytest.mark.parametrize(("min_shared", "min_overlap"), [(1, 0), (3, 0), (6, 0), (2, 0.25), (5, 0.3)])
+def test_overlaps_count_wide_ranging_users_exactly(spark, either_size, min_shared, min_overlap):
     rng = random.Random(min_shared)
     reaches = [70, 70, 60, 50, 45, 40, 33, *[4] * 150]
     visits = [(user, f"r{n}") for user, k in enumerate(reaches) for n in rng.sample(range(70), k)]
     audiences = {name: {user for user, other in visits if other == name} for _, name in visits}
     pairs = combinations(sorted(audiences), 2)
     shared = [(a, b, len(audiences[a] & audiences[b])) for a, b in pairs]
+    shared = [(a, b, n) for a, b, n in shared if n / len(audiences[a] | audiences[b]) >= min_overlap]
 
     rows = materialize(spark.createDataFrame(visits, "user_id long, restaurant_name string"))
-    found = shared_audiences(rows, min_shared).drop("users_a", "users_b", "overlap")
+    found = shared_audiences(rows, min_shared, min_overlap).drop("users_a", "users_b", "overlap")
 
     assert_same_rows(found, [pair for pair in shared if pair[2] >= min_shared])
 
@@ -149,6 +165,21 @@ def test_accounts_that_review_everything_are_not_paired_up(spark):
     assert rows_of(shared_audiences(visits, 5)) == [("0", "1", 5, 5, 5, 1.0)]
 
 
+def test_shared_accounts_too_few_for_a_link_make_no_pair(spark, monkeypatch):
+    own = spark.range(2000 * 30).selectExpr("id + 5", "string(id DIV 30)")
+    everywhere = spark.range(2000 * 5).selectExpr("id % 5", "string(id DIV 5)")
+    visits = materialize(own.union(everywhere).toDF("user_id", "restaurant_name"))
+    met, count_meetings = [], overlap._count_meetings
+
+    def counted(rows):
+        met.append(count_meetings(rows).count())
+        return count_meetings(rows)
+
+    monkeypatch.setattr(overlap, "_count_meetings", counted)
+    assert shared_audiences(visits, 5, 0.25).isEmpty()
+    assert met == [0]
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = random.Random(1).sample(range(1000), 500)
     chain, star, ring = nodes[:300], nodes[300:490], nodes[490:]
