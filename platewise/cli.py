@@ -16,6 +16,7 @@ from platewise.session import build_session
 from platewise.sources.catalog import register_views
 from platewise.sources.jdbc import Database
 from platewise.sources.tables import StoredTable
+from platewise.streaming.review_tables import silver_table
 
 # Read from the environment so that it appears neither in process lists nor in shell histories.
 PASSWORD_VARIABLE = "PLATEWISE_DB_PASSWORD"
@@ -109,6 +110,8 @@ def _load(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session()
     register_views(spark, options.folder)
+    if StoredTable.exists(spark, silver := f"{options.folder}/reviews_silver"):
+        silver_table(spark, silver).read().createOrReplaceTempView("reviews_silver")
     _deliver(spark.sql(options.query), options.save)
 
 

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
@@ -29,12 +30,13 @@ from platewise.plans import (
     vocabulary,
     word_report,
 )
-from platewise.streaming import bursts, live_menus, live_stats, review_tables
+from platewise.streaming import bursts, live_menus, live_stats, maintenance, review_tables
 
 _MODULES = (
     ingest,
     quality,
     review_tables,
+    maintenance,
     gold,
     review_changes,
     restaurant_trends,
@@ -55,7 +57,7 @@ _MODULES = (
     menu_features,
     inflection,
     related_words,
-    language_model,
+    *([language_model] if find_spec("spacy") else []),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

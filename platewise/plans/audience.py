@@ -61,6 +61,36 @@ def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def return_after_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how soon people come back to a restaurant after a like, a neutral or a dislike.
+
+    A user's last review of a restaurant on a day is a visit. One without a next visit is known to
+    have waited only until anyone last visited that restaurant. ``return_share`` allows for this: it
+    is the Kaplan-Meier estimate of the share who are back within ``wait_days``.
+    """
+    last_reaction = F.max_by("reaction_type", F.struct("created_at", "id"))
+    later = Window.partitionBy("user_id", "restaurant_name").orderBy("date")
+    visits = materialize(
+        read_current_reviews(spark, data_dir)
+        .groupBy("user_id", "restaurant_name", F.to_date("created_at").alias("date"))
+        .agg(last_reaction.alias("reaction_type"))
+        .select("restaurant_name", "date", "reaction_type", F.lead("date").over(later).alias("next"))
+    )
+    last_dates = visits.groupBy("restaurant_name").agg(F.max("date").alias("last"))
+    wait = F.datediff(F.coalesce("next", "last"), "date").alias("wait_days")
+    reaction = Window.partitionBy("reaction_type")
+    still_away = F.product(1 - F.col("returned") / F.col("at_risk"))
+    return (
+        lookup_join(visits, last_dates, ["restaurant_name"])
+        .groupBy("reaction_type", wait)
+        .agg(F.count("*").alias("visits"), F.count("next").alias("returned"))
+        .withColumn("at_risk", F.sum("visits").over(reaction.orderBy(F.desc("wait_days"))))
+        .where(F.col("returned") > 0)
+        .withColumn("return_share", 1 - still_away.over(reaction.orderBy("wait_days")))
+        .select("reaction_type", "wait_days", "at_risk", "returned", "return_share")
+    )
+
+
 def message_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tally the votes on each message. Of a person's several reviews only the last is a vote."""
     last_reaction = F.max_by("reaction_type", F.struct("created_at", "id"))

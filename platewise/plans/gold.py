@@ -7,7 +7,7 @@ from platewise.functions.time import local_date
 from platewise.operators import reviews
 from platewise.plans.views import read_current_reviews, read_review_log
 from platewise.sources.scratch import output_folder
-from platewise.sources.tables import publish
+from platewise.sources.tables import Batch, publish
 
 TABLE_OF_GRAIN = {
     "restaurant_month": "stats_restaurant_monthly",
@@ -17,15 +17,18 @@ TABLE_OF_GRAIN = {
 }
 
 
-def rebuild_gold(silver: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def rebuild_gold(
+    silver: DataFrame, out_dir: str, version: Batch | None = None
+) -> dict[str, DataFrame]:
     """Replace all six gold tables from one state of silver, and return them by name.
 
-    Silver is read once. Every further table is summed from a stored, finer one.
+    Silver is read once. Every further table is summed from a stored, finer one. A table that has
+    been built from this ``version`` of silver already isn't written again.
     """
     tables = {}
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        tables[name] = publish(rows, f"{out_dir}/{name}")
+        tables[name] = publish(rows, f"{out_dir}/{name}", version)
         return tables[name]
 
     gold = store("reviews_gold", reviews.dated_reviews(silver))

@@ -13,7 +13,8 @@ from platewise import schemas
 from platewise.operators.merge import unmatched_rows
 from platewise.operators.profile import row_counts
 from platewise.operators.sizing import is_small
-from platewise.sources.catalog import create_if_absent, read_table
+from platewise.operators.skew import lookup_join
+from platewise.sources.catalog import create_if_absent, is_path, read_table
 from platewise.sources.inputs import continue_log, locate, read_input
 from platewise.sources.jdbc import Database, extract_table
 from platewise.sources.scratch import Scratch, output_folder
@@ -64,7 +65,7 @@ class BronzeLoad:
         table = create_if_absent(source.sparkSession, target, self.schema)
         stored = table.read()
         new_rows = unmatched_rows(
-            source,
+            _without_erased(source, target),
             stored,
             self.keys,
             nulls_match=self.nulls_match,
@@ -81,6 +82,21 @@ REVIEW_LOAD = BronzeLoad(
 LOADS = (MENU_LOAD, REVIEW_LOAD)
 
 
+def erasures_of(log: str) -> str:
+    """Where a stored review log lists each ``user_id`` whose rows were ``erased_before`` a time."""
+    return f"{log}/_erasures"
+
+
+def _without_erased(source: DataFrame, log: str) -> DataFrame:
+    """Keep a load from restoring erased rows. What such a user does later is loaded as usual."""
+    spark = source.sparkSession
+    if not (is_path(log) and StoredTable.exists(spark, erasures_of(log))):
+        return source
+    marked = lookup_join(source, StoredTable(spark, erasures_of(log)).read(), ["user_id"], "left")
+    limit = F.col("erased_before")
+    return marked.where(limit.isNull() | (F.col("created_at") >= limit)).select(source.columns)
+
+
 def ingest_menus(
     spark: SparkSession,
     data_dir: str,

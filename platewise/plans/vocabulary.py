@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from platewise.functions.time import month_start
 from platewise.operators.itemsets import frequent_sets
 from platewise.operators.menus import keep_open
+from platewise.operators.skew import lookup_join
+from platewise.operators.spelling import nearest_forms, split_compounds
 from platewise.operators.words import neighbour_pairs, with_lift
 from platewise.plans.views import (
     read_lexicon,
@@ -42,6 +44,38 @@ def unknown_word_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def menu_spelling_corrections(
+    spark: SparkSession, data_dir: str, max_distance: int = 2
+) -> DataFrame:
+    """Propose a dictionary spelling for each unknown token that is within a few edits of one.
+
+    Of equally near forms, the one that menus use most wins, and then the first by code point.
+    """
+    lexicon = read_lexicon(spark, data_dir)
+    tokens = lexicon.tokens(read_menu_texts(spark, data_dir))
+    counts = materialize(tokens.groupBy("token").agg(F.count("*").alias("frequency")))
+    unknown = counts.join(lexicon.word_forms.toDF("token", "lemma"), "token", "left_anti")
+    forms = lexicon.word_forms.join(counts.toDF("form", "uses"), "form", "left").fillna(0)
+    return nearest_forms(unknown, materialize(forms), max_distance).select(
+        "token",
+        "frequency",
+        F.col("form").alias("suggested_form"),
+        F.lower("lemma").alias("suggested_lemma"),
+        "distance",
+    )
+
+
+def menu_compound_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split compound words in two, so that dishes can be counted by their head, such as soup."""
+    words = read_menu_words(spark, data_dir).groupBy("word").agg(F.count("*").alias("frequency"))
+    dictionary = read_lexicon(spark, data_dir).word_forms
+    compounds = materialize(split_compounds(materialize(words), dictionary))
+    heads = compounds.groupBy("head").agg(F.sum("frequency").alias("head_frequency"))
+    return lookup_join(compounds, heads, ["head"]).select(
+        "word", "modifier", "head", "frequency", "head_frequency"
+    )
+
+
 def word_trends_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each word's use month by month, to see seasonal and new dishes."""
     monthly = materialize(

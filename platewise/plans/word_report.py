@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.text import chart_title
@@ -23,10 +23,10 @@ from platewise.plans.views import (
     read_menu_words,
 )
 from platewise.schemas import MENUS
-from platewise.sources.catalog import read_table
+from platewise.sources.catalog import open_schema, publish_view, read_table, select_from
 from platewise.sources.inputs import locate
 from platewise.sources.scratch import output_folder
-from platewise.sources.tables import publish
+from platewise.sources.tables import StoredTable, publish
 
 log = logging.getLogger(__name__)
 
@@ -74,13 +74,57 @@ def build_word_report(
 
 
 def menu_word_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    top: int = 50,
+    bronze_table: str | None = None,
 ) -> DataFrame:
-    """Run the whole menu text job and give each restaurant's most frequent words."""
-    bronze, lexicon = locate(spark, data_dir, "menus_bronze"), read_lexicon(spark, data_dir)
+    """Run the whole menu text job and give each restaurant's most frequent words.
+
+    ``bronze_table``, a catalog name or a path, takes the place of the data folder's log.
+    """
+    bronze = bronze_table or locate(spark, data_dir, MENU_LOAD.target)
+    lexicon = read_lexicon(spark, data_dir)
     return build_word_report(spark, bronze, lexicon, output_folder(spark, out_dir), top).top_words
 
 
+def publish_menu_report(
+    spark: SparkSession,
+    data_dir: str,
+    bronze_table: str | None = None,
+    schema: str | None = None,
+    out_dir: str | None = None,
+    top: int = 50,
+) -> DataFrame:
+    """Load menus into a catalog table, run the text job on it, and publish its results by name.
+
+    ``menus_tokenized``, ``menu_word_frequencies`` and ``menu_top_words`` become views in
+    ``schema``. The result is read through those names: a summary of each restaurant.
+    """
+    schema, out_dir = open_schema(spark, schema, out_dir)
+    bronze_table = bronze_table or f"{schema}.{MENU_LOAD.target}"
+    MENU_LOAD.run(spark, locate(spark, data_dir, MENU_LOAD.source), bronze_table)
+    report = build_word_report(spark, bronze_table, read_lexicon(spark, data_dir), out_dir, top)
+    publish(report.top_words, f"{out_dir}/menu_top_words")
+
+    def published(name: str) -> GroupedData:
+        publish_view(spark, f"{schema}.{name}", select_from(StoredTable(spark, f"{out_dir}/{name}")))
+        return spark.table(f"{schema}.{name}").groupBy("restaurant_name")
+
+    menus = published("menus_tokenized").agg(F.count("*").alias("menu_count"))
+    words = published("menu_word_frequencies").agg(
+        F.sum("frequency").alias("total_words"), F.count("*").alias("vocabulary_size")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("word_rank", "word")))["word"]
+    top_words = published("menu_top_words").agg(in_order.alias("top_words"))
+    return (
+        menus.join(words.join(top_words, "restaurant_name"), "restaurant_name", "left")
+        .fillna(0)
+        .withColumn("top_words", F.coalesce("top_words", F.array()))
+    )
+
+
 def menus_source_to_words(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 50
 ) -> DataFrame:

@@ -30,4 +30,7 @@ REWRITE_BYTES = Setting("spark.platewise.rewriteBytes", 256 * _MIB)
 # Input read per micro-batch, which is also the most work that a stopped stream has to redo.
 BATCH_BYTES = Setting("spark.platewise.batchBytes", 512 * 1024 * _MIB)
 
+# How many consecutive review ids share a partition, in tables that are looked up by id.
+IDS_PER_PARTITION = Setting("spark.platewise.idsPerPartition", 2**24)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

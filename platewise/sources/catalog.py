@@ -4,12 +4,16 @@ Anything with a slash in it is a path: a stored table or plain Parquet. Everythi
 view or a table of the Spark catalog, such as ``lunch.menus_bronze``.
 """
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platewise.sources.files import SharedPath
 from platewise.sources.parquet import conform, read_foreign, stream_foreign
-from platewise.sources.tables import StoredTable
+from platewise.sources.scratch import output_folder
+from platewise.sources.tables import Commit, StoredTable
 
 
 class CatalogTable:
@@ -82,5 +86,37 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
     return views
 
 
+def open_schema(spark: SparkSession, schema: str | None, out_dir: str | None) -> tuple[str, str]:
+    """A catalog schema to publish in, created if absent, and the folder for its stored tables.
+
+    That folder is ``out_dir``, or else lies inside the schema's own, so that the schema's name is
+    enough to resume. Without a name there is a new schema, in ``out_dir`` or a scratch folder.
+    """
+    create = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)"
+    if schema:
+        spark.sql(create, {"name": schema})
+        return schema, out_dir or f"{spark.catalog.getDatabase(schema).locationUri}/stored-tables"
+    schema, out_dir = f"platewise_{uuid.uuid4().hex}", output_folder(spark, out_dir)
+    location = SharedPath(spark, f"{out_dir}/{schema}").absolute()
+    spark.sql(f"{create} LOCATION :location", {"name": schema, "location": location})
+    return schema, f"{location}/stored-tables"
+
+
+def select_from(table: StoredTable, commits: Sequence[Commit] | None = None) -> str:
+    """SQL for the rows that a table has written itself, as they are now, or for some commits."""
+    commits = table.commits() if commits is None else commits
+    if not commits:
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    folders = ",".join(commit.location.rpartition("/")[2] for commit in commits)
+    files = f"{table.path.absolute()}/{{{folders}}}".replace("`", "``")
+    return f"SELECT {', '.join(table.schema.names)} FROM parquet.`{files}`"
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Point a catalog view at ``query`` in one step. Reading it takes nothing but Spark SQL."""
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:name) AS {query}", {"name": name})
+
+
 def _takes_upserts(table: StoredTable) -> bool:
     return "keys" in table.properties

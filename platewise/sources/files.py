@@ -39,6 +39,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def matches_any(self) -> bool:
+        """Whether this path, read as a glob, matches something."""
+        return bool(self._fs.globStatus(self._path))
+
     def size(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 

@@ -17,11 +17,13 @@ from __future__ import annotations
 import json
 import logging
 import re
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from platewise.sources.files import SharedPath, TemporaryFolder
 from platewise.sources.parquet import (
@@ -35,6 +37,7 @@ from platewise.sources.parquet import (
 log = logging.getLogger(__name__)
 
 _DESCRIPTION = "_table.json"
+_PARTITION = StructField("part", LongType())
 _COMMIT_NAME = re.compile(r"rows-(?P<number>\d+)-(?P<first>\d+)(-(?P<feed>\w+)-(?P<batch>\d+))?")
 
 
@@ -66,7 +69,9 @@ class StoredTable:
         description = json.loads((self.path / _DESCRIPTION).read_text())
         self.schema = StructType.fromJson(description["schema"])
         self.properties = description["properties"]
+        self.partition_by: str | None = description.get("partition_by")
         self._adopted = description["adopted"]
+        self._identity = description.get("identity", "")
 
     @staticmethod
     def exists(spark: SparkSession, location: str) -> bool:
@@ -81,12 +86,15 @@ class StoredTable:
         *,
         adopt: str | None = None,
         properties: Mapping[str, object] | None = None,
+        partition_by: str | None = None,
     ) -> StoredTable:
         """Open the table, creating it first if it is absent.
 
         A new table starts with the rows of the Parquet data at ``adopt``, if given. They are read
         where they lie, never copied or changed, so they must stay as they are. An existing table
         must have been created with the same schema and the same ``properties``.
+
+        ``partition_by`` is SQL for a number, by which a new table's writes are cut into folders.
         """
         properties = dict(properties or {})
         if isinstance(schema, str):
@@ -101,6 +109,8 @@ class StoredTable:
                 "schema": schema.toNullable().jsonValue(),
                 "properties": properties,
                 "adopted": adopt and SharedPath(spark, adopt).absolute(),
+                "partition_by": partition_by,
+                "identity": uuid.uuid4().hex[:8],
             }
             with TemporaryFolder(path / "_staging") as staging:
                 (staging / _DESCRIPTION).write_text(json.dumps(description))
@@ -123,35 +133,56 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table now, oldest first."""
-        live: list[Commit] = []
-        for commit in self.history():
-            while live and live[-1].number >= commit.first:
-                live.pop()
-            live.append(commit)
-        return live
+        return _live(self.history())
 
     def superseded(self) -> list[str]:
         """The table's own folders that no new query reads, for a retention job to expire."""
-        live = set(self.commits())
-        return [c.location for c in self.history() if c.number > 0 and c not in live]
+        history = self.history()
+        live = set(_live(history))
+        return [commit.location for commit in history if commit.number and commit not in live]
 
     def commit_of(self, batch: Batch) -> Commit | None:
         """The write that stored ``batch``, if it has been stored."""
-        return next((commit for commit in self.history() if commit.batch == batch), None)
+        return _storing(batch, self.history())
+
+    def version(self) -> Batch:
+        """The table's present state as a batch, so that what derives from it is stored once."""
+        return Batch(f"from_{self._identity}", _last_number(self.history()))
+
+    def last_replacement(self) -> Commit | None:
+        return next((c for c in reversed(self.history()) if c.first != c.number), None)
+
+    def read(
+        self, commits: Iterable[Commit] | None = None, partitions: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The rows stored now, or those of some commits. Later writes don't change the result.
 
-    def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
-        """The rows stored now, or those of some commits. Later writes don't change the result."""
+        If the table is partitioned, files outside the given ``partitions`` are never opened.
+        """
         commits = self.commits() if commits is None else list(commits)
         own = [commit.location for commit in commits if commit.number]
+        if own and self.partition_by:
+            reader = self.spark.read.schema(StructType([*self.schema, _PARTITION]))
+            # Without this, Spark refuses partitions that lie under several commits.
+            rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*own)
+            if partitions is not None:
+                rows = rows.where(F.col(_PARTITION.name).isin(list(partitions)))
+            rows = rows.select(self.schema.names)
+        else:
+            rows = read_parquet(self.spark, own, self.schema)
         if len(own) == len(commits):
-            return read_parquet(self.spark, own, self.schema)
-        adopted = read_foreign(self.spark, self._adopted, self.schema)
-        return adopted.union(read_parquet(self.spark, own, self.schema)) if own else adopted
+            return rows
+        return read_foreign(self.spark, self._adopted, self.schema).union(rows)
+
+    def stream(self, after: Commit | None = None) -> DataFrame:
+        """All rows, present and future, as a stream. The table must only ever be appended to.
 
-    def stream(self) -> DataFrame:
-        """All rows, present and future, as a stream. The table must only ever be appended to."""
-        if any(commit.first != commit.number for commit in self.history()):
+        Once it has been replaced, only the appends ``after`` its last replacement can be streamed.
+        """
+        if self.last_replacement() != after:
             raise ValueError(f"{self.path} is not append-only, so it cannot be read as a stream")
+        if after:
+            return stream_parquet(self.spark, f"{self.path}/{_later_than(after)}", self.schema)
         return stream_appends(self.spark, str(self.path), self.schema, self._adopted)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
@@ -160,31 +191,37 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Commit:
         """Replace the table's contents. ``rows`` may be computed from them."""
-        return self.rewrite(self.commits(), rows, batch)
+        return self.rewrite(None, rows, batch)
 
     def rewrite(
-        self, newest: Sequence[Commit], rows: DataFrame, batch: Batch | None = None
+        self, newest: Sequence[Commit] | None, rows: DataFrame, batch: Batch | None = None
     ) -> Commit:
-        """Store ``rows`` in place of the ``newest`` commits, unless ``batch`` is stored already."""
-        if batch and (stored := self.commit_of(batch)):
+        """Store ``rows`` in place of the ``newest`` commits or of all, unless ``batch`` is stored."""
+        history = self.history()
+        if batch and (stored := _storing(batch, history)):
             log.info("%s holds this batch already", stored.location)
             return stored
-        before = self._last_number()
-        number = before + 1
+        newest = _live(history) if newest is None else newest
+        number = _last_number(history) + 1
         first = newest[0].number if newest else number
         name = f"rows-{number:08}-{first:08}" + (f"-{batch.feed}-{batch.number}" if batch else "")
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"a feed's name may hold only letters, digits and _: {batch.feed!r}")
         with TemporaryFolder(self.path / "_staging") as staging:
-            conform(rows, self.schema).write.parquet(f"{staging}/rows")
-            if self._last_number() != before:
+            self._write(conform(rows, self.schema), f"{staging}/rows")
+            if (self.path / f"rows-{number:08}-*").matches_any():
                 raise RuntimeError(f"{self.path} was changed by another writer; run the job again")
             (staging / "rows").rename(self.path / name)
         log.info("stored %s/%s", self.path, name)
         return Commit(number, first, f"{self.path}/{name}", batch)
 
-    def _last_number(self) -> int:
-        return max((commit.number for commit in self.history()), default=0)
+    def _write(self, rows: DataFrame, location: str) -> None:
+        if not self.partition_by:
+            rows.write.parquet(location)
+            return
+        # Rebalancing gives a small partition one file, and still splits a large one.
+        rows = rows.withColumn(_PARTITION.name, F.expr(self.partition_by))
+        rows.hint("rebalance", _PARTITION.name).write.parquet(location, partitionBy=_PARTITION.name)
 
 
 def stream_appends(
@@ -195,7 +232,35 @@ def stream_appends(
     return stream_foreign(spark, adopted, schema).unionByName(appended) if adopted else appended
 
 
-def publish(rows: DataFrame, location: str) -> DataFrame:
-    """Replace the table at ``location`` by ``rows``, creating it if absent, and read it back."""
+def publish(rows: DataFrame, location: str, version: Batch | None = None) -> DataFrame:
+    """Replace the table at ``location`` by ``rows``, creating it if absent, and read it back.
+
+    If it has been written from this ``version`` of its source before, it is left as it is.
+    """
     table = StoredTable.create(rows.sparkSession, location, rows.schema)
-    return table.read([table.replace(rows)])
+    commit = table.replace(rows, version)
+    return table.read(None if version else [commit])
+
+
+def _live(history: Iterable[Commit]) -> list[Commit]:
+    live: list[Commit] = []
+    for commit in history:
+        while live and live[-1].number >= commit.first:
+            live.pop()
+        live.append(commit)
+    return live
+
+
+def _storing(batch: Batch, history: Iterable[Commit]) -> Commit | None:
+    return next((commit for commit in history if commit.batch == batch), None)
+
+
+def _last_number(history: Sequence[Commit]) -> int:
+    return history[-1].number if history else 0
+
+
+def _later_than(commit: Commit) -> str:
+    """A glob for all later commits: their number is greater at the first digit that differs."""
+    digits = f"{commit.number:08}"
+    greater = (f"{digits[:i]}[{int(d) + 1}-9]" for i, d in enumerate(digits) if d != "9")
+    return "rows-{" + ",".join(greater) + "}*"

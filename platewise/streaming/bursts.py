@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.operators.reviews import valid_reviews
 from platewise.operators.sessions import PRESS, find_bursts
 from platewise.operators.sizing import narrow_to
+from platewise.operators.skew import lookup_join
 from platewise.sources.inputs import stream_input
 from platewise.sources.scratch import Scratch, output_folder
 from platewise.sources.tables import Batch, StoredTable
-from platewise.streaming.feeds import start_feed, value_range
+from platewise.streaming.feeds import by_month, read_touched, start_feed
 from platewise.streaming.upserts import KeyedTable
 
+_SPAN = ("started_at", "ended_at")
 _PRESSES = "user_id long, id long, created_at timestamp_ntz"
 _BURSTS = """
     user_id long, started_at timestamp_ntz, ended_at timestamp_ntz, presses long, review_count long
@@ -24,7 +26,7 @@ _BURSTS = """
 class ReactionBursts:
     """Runs of at least ``min_presses`` presses, each within ``gap_seconds`` of the one before.
 
-    A batch looks only at its own users' presses around its own time span, and stores the bursts
+    A batch looks only at its own users' presses around its own times, and stores the bursts
     that it started, extended or joined. Other limits need another ``out_dir``.
     """
 
@@ -32,7 +34,9 @@ class ReactionBursts:
         self, spark: SparkSession, out_dir: str, gap_seconds: int = 300, min_presses: int = 10
     ):
         self.gap_seconds, self.min_presses = gap_seconds, min_presses
-        self.presses = StoredTable.create(spark, f"{out_dir}/reaction_presses", _PRESSES)
+        self.presses = StoredTable.create(
+            spark, f"{out_dir}/reaction_presses", _PRESSES, partition_by=by_month("created_at")
+        )
         self.bursts = KeyedTable(
             spark,
             f"{out_dir}/reaction_bursts",
@@ -52,28 +56,28 @@ class ReactionBursts:
         new = self.presses.read([commit])
         presses = new.withColumn("is_new", F.lit(True))
         if earlier := [c for c in self.presses.commits() if c.number < commit.number]:
-            old = narrow_to(self.presses.read(earlier).where(self._in_reach(new)), new, ["user_id"])
+            spans = self._spans_in_reach(new)
+            near = read_touched(self.presses, "created_at", spans, earlier, between=_SPAN)
+            old = narrow_to(near, new, ["user_id"])
             presses = presses.unionByName(old.withColumn("is_new", F.lit(False)))
         with Scratch(self.presses.spark) as scratch:
             bursts = find_bursts(presses, self.gap_seconds, self.min_presses, scratch)
             self.bursts.upsert(bursts, batch)
 
-    def _in_reach(self, new: DataFrame) -> Column:
-        """Whether a stored press could be in one run with a new one.
+    def _spans_in_reach(self, new: DataFrame) -> DataFrame:
+        """Spans of time that hold every stored press that could be in one run with a new one.
 
-        If so, it is part of a stored burst that touches the batch, or of a run too short for a
+        Such a press is part of a stored burst that touches the batch, or of a run too short for a
         burst, which cannot last ``min_presses`` gaps.
         """
         reach = F.make_dt_interval(secs=F.lit(self.gap_seconds * self.min_presses))
-        first, last = value_range(new, "created_at")
-        first, last = first - reach, last + reach
-        touching = (
-            narrow_to(self.bursts.table.read(), new, ["user_id"])
-            .where((F.col("ended_at") >= first) & (F.col("started_at") <= last))
-            .select(F.explode(F.array("started_at", "ended_at")).alias("time"))
+        around = new.groupBy("user_id", F.expr(by_month("created_at")).alias("month")).agg(
+            (F.min("created_at") - reach).alias("first"), (F.max("created_at") + reach).alias("last")
+        )
+        touching = lookup_join(self.bursts.table.read(), around, ["user_id"]).where(
+            (F.col("ended_at") >= F.col("first")) & (F.col("started_at") <= F.col("last"))
         )
-        earliest, latest = value_range(touching, "time")
-        return F.col("created_at").between(F.least(first, earliest), F.greatest(last, latest))
+        return touching.select(*_SPAN).union(around.select("first", "last"))
 
 
 def _outermost(bursts: DataFrame, keys: Sequence[str]) -> DataFrame:

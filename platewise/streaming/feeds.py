@@ -6,14 +6,18 @@ can therefore stop anywhere, provided that it writes no table before those that
 that table's earlier state.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platewise.operators.sizing import is_small
-from platewise.sources.tables import Batch, StoredTable
+from platewise.sources.tables import Batch, Commit, StoredTable
+
+# With more ranges than this, testing every row against them would cost more than it saves.
+_MOST_RANGE_FILTERS = 64
 
 
 def start_feed(
@@ -41,16 +45,66 @@ def start_feed(
     return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
-def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The column's smallest and greatest value as literals, which filters can push into a scan."""
-    # As text, a timestamp passes through Python untouched by the machine's time zone.
-    low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    data_type = rows.schema[column].dataType
-    return F.lit(low).cast(data_type), F.lit(high).cast(data_type)
+def follow(
+    source: StoredTable, feed: str, restart: Callable[[DataFrame, Batch], object]
+) -> tuple[DataFrame, str]:
+    """A stream of a table that may have been replaced, and the name to feed it under.
+
+    After a replacement, ``restart`` gets the new contents to rebuild its own table from, and a feed
+    of a new name takes the appends from there on.
+    """
+    replacement = source.last_replacement()
+    if not replacement:
+        return source.stream(), feed
+    restart(source.read([replacement]), restart_batch(replacement))
+    return source.stream(after=replacement), f"{feed}_after_{replacement.number}"
+
+
+def restart_batch(replacement: Commit) -> Batch:
+    """The batch with which a table catches up with a replacement of the one that it follows."""
+    return Batch("restart", replacement.number)
 
 
-def within_range_of(stored: DataFrame, arrived: DataFrame, column: str) -> DataFrame:
-    """Skip the files of a large table whose ``column`` lies outside the arrived rows' range."""
-    if is_small(stored):
-        return stored
-    return stored.where(F.col(column).between(*value_range(arrived, column)))
+def by_month(column: str) -> str:
+    """SQL that partitions a stored table by the month of a date or zoneless time."""
+    return f"12 * year({column}) + month({column})"
+
+
+def read_touched(
+    table: StoredTable,
+    column: str,
+    arrived: DataFrame,
+    commits: Sequence[Commit] | None = None,
+    between: tuple[str, str] | None = None,
+) -> DataFrame:
+    """At least those rows of a table partitioned by ``column`` that share a value with ``arrived``.
+
+    With ``between``, each arrived row stands for the range between two of its columns instead. Only
+    the partitions in question are read. One range is collected for each, which lets Parquet skip
+    files and row groups within it too. So a late row opens its own partition and none in between.
+    """
+    commits = table.commits() if commits is None else commits
+    if not commits:
+        return table.read([])
+    partition = F.expr(table.partition_by or "0")
+    ranges = (
+        arrived.select(*(between or (column, column)))
+        .toDF("low", "high")
+        .withColumn(column, F.col("low"))
+        .withColumn("first", partition)
+        .withColumn(column, F.col("high"))
+        .groupBy("first")
+        # As text, a timestamp passes through Python untouched by the machine's time zone.
+        .agg(F.max(partition), F.min("low").cast("string"), F.max("high").cast("string"))
+        .collect()
+    )
+    partitions = {number for first, last, *_ in ranges for number in range(first, last + 1)}
+    rows = table.read(commits, partitions)
+    if len(ranges) > _MOST_RANGE_FILTERS:
+        return rows
+    data_type = table.schema[column].dataType
+    inside = (
+        F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
+        for *_, low, high in ranges
+    )
+    return rows.where(reduce(or_, inside, F.lit(False)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from platewise.operators.menus import MENU_DAY, is_complete, keep_open
 from platewise.operators.merge import unmatched_rows
@@ -12,7 +13,7 @@ from platewise.schemas import MENU_VERSION_KEY, MENUS
 from platewise.sources.inputs import continue_log, stream_input
 from platewise.sources.scratch import output_folder
 from platewise.sources.tables import Batch, StoredTable
-from platewise.streaming.feeds import start_feed, within_range_of
+from platewise.streaming.feeds import by_month, read_touched, start_feed
 
 _MENU_SIDE = (*MENU_DAY, "menu_id", "menu_timestamp")
 _REVIEW_SIDE = (*MENU_DAY, "review_id", "user_id", "reaction_type", "created_at")
@@ -25,13 +26,18 @@ _PAIRS = """
 class MenuIngest:
     """Appends each menu version to bronze once, however often and late the source sends it.
 
-    Bronze itself is the record of what has been seen. Rows with a null in their key could never be
+    The keys in bronze, whoever loaded them, are copied to a table that is partitioned by month, and
+    a batch reads only its own months of that. Rows with a null in their key could never be
     recognized again, so they go to a quarantine table instead.
     """
 
     def __init__(self, bronze: StoredTable, out_dir: str):
+        spark, key = bronze.spark, StructType([MENUS[name] for name in MENU_VERSION_KEY])
         self.bronze = bronze
-        self.quarantine = StoredTable.create(bronze.spark, f"{out_dir}/menus_quarantine", MENUS)
+        self.quarantine = StoredTable.create(spark, f"{out_dir}/menus_quarantine", MENUS)
+        self.keys = StoredTable.create(
+            spark, f"{bronze.path}/_keys", key, partition_by=by_month("menu_timestamp")
+        )
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_feed(source, "source", self.bronze, self._store, every)
@@ -43,21 +49,30 @@ class MenuIngest:
     def _store(self, rows: DataFrame, batch: Batch) -> None:
         has_key = is_complete(MENU_VERSION_KEY)
         keyed = rows.where(has_key)
-        stored = within_range_of(self.bronze.read(), keyed, "menu_timestamp")
+        self._copy_new_keys()
+        stored = read_touched(self.keys, "menu_timestamp", keyed)
         unseen = unmatched_rows(keyed, stored, MENU_VERSION_KEY, deduplicate_by=())
         self.bronze.append(unseen, batch)
         self.quarantine.append(rows.where(~has_key), batch)
 
+    def _copy_new_keys(self) -> None:
+        copied = max((commit.batch.number for commit in self.keys.history()), default=-1)
+        if new := [commit for commit in self.bronze.commits() if commit.number > copied]:
+            keyed = self.bronze.read(new).where(is_complete(MENU_VERSION_KEY))
+            self.keys.append(keyed, Batch("bronze", new[-1].number))
+
 
 class MenuReactions:
     """Pairs open menus with valid reactions of the same restaurant and day, whichever comes first.
 
     Spark's stream-stream join would keep both sides in its state store for good, a busy day's rows
-    in one partition. Here they are kept in a table, of which a batch reads only its own dates.
+    in one partition. Here they are kept in a table, of which a batch reads only its own months.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.arrivals = StoredTable.create(spark, f"{out_dir}/menu_reactions_arrivals", _PAIRS)
+        self.arrivals = StoredTable.create(
+            spark, f"{out_dir}/menu_reactions_arrivals", _PAIRS, partition_by=by_month("menu_date")
+        )
         self.pairs = StoredTable.create(spark, f"{out_dir}/menu_reactions", _PAIRS)
 
     def start(
@@ -75,8 +90,8 @@ class MenuReactions:
     def _store(self, rows: DataFrame, batch: Batch) -> None:
         commit = self.arrivals.append(rows, batch)
         new = self.arrivals.read([commit])
-        old = self.arrivals.read(c for c in self.arrivals.commits() if c.number < commit.number)
-        old = within_range_of(old, new, "menu_date")
+        earlier = [c for c in self.arrivals.commits() if c.number < commit.number]
+        old = read_touched(self.arrivals, "menu_date", new, earlier)
         # A pair is made by the batch that brings its later half.
         pairs = _pair(new, old.unionByName(new)).unionByName(_pair(old, new))
         self.pairs.append(pairs, batch)

@@ -13,13 +13,17 @@ from platewise.operators.menus import keep_open
 from platewise.operators.reviews import GRAINS, period_stats, review_changes, valid_reviews
 from platewise.operators.sizing import use_all_cores
 from platewise.plans.views import read_lexicon
+from platewise.settings import IDS_PER_PARTITION
 from platewise.sources.inputs import stream_input
 from platewise.sources.scratch import Scratch, output_folder
 from platewise.sources.tables import Batch
-from platewise.streaming.feeds import start_feed, within_range_of
+from platewise.streaming.feeds import read_touched, start_feed
 from platewise.streaming.review_tables import silver_table
 from platewise.streaming.upserts import KeyedTable, keep_totals
 
+# Ranges of ids wrap around after this many, so that widely scattered ids make no more folders.
+_MOST_ID_PARTITIONS = 4096
+
 _DAILY_ACTIVITY = """
     restaurant_name string, window_start timestamp_ntz, window_end timestamp_ntz,
     positive_reviews long, neutral_reviews long, negative_reviews long, total_reviews long
@@ -49,11 +53,13 @@ class MonthlyStats:
     """Statistics of current reviews per restaurant and month, corrected as reviews change.
 
     The reviews are never counted again. A batch takes each version that it displaces out of its
-    group and adds the new one to its own.
+    group and adds the new one to its own. Reviews are stored by ranges of ids, and a batch reads
+    only those that its own ids fall in.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.reviews = silver_table(spark, f"{out_dir}/monthly_stats_reviews")
+        by_id = f"pmod(id DIV {IDS_PER_PARTITION.get(spark)}, {_MOST_ID_PARTITIONS})"
+        self.reviews = silver_table(spark, f"{out_dir}/monthly_stats_reviews", partition_by=by_id)
         schema = period_stats(self.reviews.table.read([]), "restaurant_month").schema
         keys = GRAINS["restaurant_month"]
         self.stats = KeyedTable(spark, f"{out_dir}/monthly_stats", schema, keys, _net_stats)
@@ -62,7 +68,7 @@ class MonthlyStats:
         return start_feed(valid_reviews(bronze), "bronze", self.stats.table, self._store, every)
 
     def _store(self, rows: DataFrame, batch: Batch) -> None:
-        known = within_range_of(self.reviews.table.read(), rows, "id")
+        known = read_touched(self.reviews.table, "id", rows)
         with Scratch(known.sparkSession) as scratch:
             changes = scratch.materialize(review_changes(known, rows))
             signed = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new"))

@@ -1,19 +1,22 @@
 """The review refresh: bronze, clean, silver and the six gold tables."""
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.reactions import COUNT_OF, REVIEW_RULES, reaction_counts
 from platewise.operators.expectations import keep_valid
-from platewise.operators.reviews import valid_reviews
+from platewise.operators.reviews import REVIEW_SEQUENCE, valid_reviews
 from platewise.plans.gold import rebuild_gold
 from platewise.plans.ingest import REVIEW_LOAD
 from platewise.schemas import REVIEW_TIE_BREAK, REVIEWS
-from platewise.sources.inputs import stream_input
+from platewise.sources.catalog import is_path, open_schema, publish_view, select_from, stream_table
+from platewise.sources.files import SharedPath
+from platewise.sources.inputs import locate, read_input, stream_input
 from platewise.sources.scratch import output_folder
-from platewise.sources.tables import StoredTable
+from platewise.sources.tables import Batch, StoredTable
+from platewise.streaming.feeds import follow
 from platewise.streaming.upserts import KeyedTable, keep_latest
 from platewise.streaming.validation import RULE_METRICS, start_validation
 
@@ -27,35 +30,86 @@ def silver_table(
     key: str = "id",
     sequence_by: str = "created_at",
     delete_when: Column | None = None,
+    partition_by: str | None = None,
 ) -> KeyedTable:
     """The table of each review's latest version, created if absent."""
     latest = keep_latest([sequence_by, *REVIEW_TIE_BREAK])
-    return KeyedTable(spark, location, REVIEWS, [key], latest, delete_when, sequence_by=sequence_by)
+    return KeyedTable(
+        spark, location, REVIEWS, [key], latest, delete_when, partition_by, sequence_by=sequence_by
+    )
 
 
-def update_clean(bronze: DataFrame, out_dir: str) -> StoredTable:
-    """Validate the rows of the bronze stream that no earlier run has seen."""
-    clean = StoredTable.create(bronze.sparkSession, f"{out_dir}/reviews_bronze_clean", REVIEWS)
-    metrics = StoredTable.create(bronze.sparkSession, f"{out_dir}/rule_metrics", RULE_METRICS)
-    start_validation(bronze, REVIEW_RULES, clean, metrics).awaitTermination()
-    return clean
+class ReviewTables:
+    """The clean, silver and six gold tables in ``out_dir``, and the bronze log that they follow.
 
+    That is ``bronze_table``, a catalog name or a path, and by default the log in ``data_dir``.
+    """
 
-def refresh(bronze: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Bring all eight review tables up to date with the bronze stream, and return them by name."""
-    clean = update_clean(bronze, out_dir)
-    silver = silver_table(bronze.sparkSession, f"{out_dir}/reviews_silver")
-    silver.start(clean.stream(), "clean").awaitTermination()
-    current = silver.read()
-    gold = rebuild_gold(current, out_dir)
-    return {"reviews_bronze_clean": clean.read(), "reviews_silver": current, **gold}
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str, bronze_table: str | None = None
+    ):
+        self.spark, self.out_dir = spark, out_dir
+        self._data_dir, self._bronze_table = data_dir, bronze_table
+        self.clean = StoredTable.create(spark, f"{out_dir}/reviews_bronze_clean", REVIEWS)
+
+    @cached_property
+    def silver(self) -> KeyedTable:
+        return silver_table(self.spark, f"{self.out_dir}/reviews_silver")
+
+    def refresh(self) -> dict[str, DataFrame]:
+        """Bring all eight tables up to date, and return them by name."""
+        self.update_clean()
+        self.update_silver()
+        upstream = {"reviews_bronze_clean": self.clean.read(), "reviews_silver": self.silver.read()}
+        return upstream | self.update_gold()
+
+    def update_clean(self) -> None:
+        """Validate the bronze rows that no earlier run has seen."""
+        metrics = StoredTable.create(self.spark, f"{self.out_dir}/rule_metrics", RULE_METRICS)
+        bronze, feed = self._follow_bronze()
+        start_validation(bronze, REVIEW_RULES, self.clean, metrics, feed=feed).awaitTermination()
+
+    def update_silver(self) -> None:
+        self.silver.start(*follow(self.clean, "clean", self.silver.replace)).awaitTermination()
+
+    def update_gold(self) -> dict[str, DataFrame]:
+        """Rebuild gold unless silver is unchanged, and move the published names on."""
+        gold = rebuild_gold(self.silver.read(), self.out_dir, self.silver.table.version())
+        for schema in filter(self.spark.catalog.databaseExists, self._published_in().names()):
+            publish_view(self.spark, f"{schema}.reviews_silver", _merged_sql(self.silver.table))
+            for name in ("reviews_bronze_clean", *gold):
+                table = StoredTable(self.spark, f"{self.out_dir}/{name}")
+                publish_view(self.spark, f"{schema}.{name}", select_from(table))
+        return gold
+
+    def publish_in(self, schema: str) -> None:
+        """From the next update of gold on, keep all eight tables readable as views of ``schema``."""
+        marker = self._published_in() / schema
+        if not marker.exists():
+            marker.write_text("")
+
+    def _published_in(self) -> SharedPath:
+        return SharedPath(self.spark, f"{self.out_dir}/_published_in")
+
+    def _follow_bronze(self) -> tuple[DataFrame, str]:
+        def restart(rows: DataFrame, batch: Batch) -> None:
+            self.clean.replace(valid_reviews(rows), batch)
+
+        table = self._bronze_table or locate(self.spark, self._data_dir, REVIEW_LOAD.target)
+        if is_path(table) and StoredTable.exists(self.spark, table):
+            return follow(StoredTable(self.spark, table), "validation", restart)
+        if self._bronze_table:
+            return stream_table(self.spark, table, REVIEWS), "validation"
+        return _bronze(self.spark, self._data_dir), "validation"
 
 
 def reviews_bronze_clean(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Validate the bronze stream, append the rows that pass to the clean table, and return it."""
-    return update_clean(_bronze(spark, data_dir), output_folder(spark, out_dir)).read()
+    tables = ReviewTables(spark, data_dir, output_folder(spark, out_dir))
+    tables.update_clean()
+    return tables.clean.read()
 
 
 def reviews_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,10 +140,13 @@ def reviews_silver_with_deletes(
 
 
 def refresh_review_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, bronze_table: str | None = None
 ) -> DataFrame:
-    """Run the whole review refresh, and give each table's rows and reactions as a cross-check."""
-    tables = refresh(_bronze(spark, data_dir), output_folder(spark, out_dir))
+    """Run the whole review refresh, and give each table's rows and reactions as a cross-check.
+
+    ``bronze_table``, a catalog name or a path, takes the place of the data folder's log.
+    """
+    tables = ReviewTables(spark, data_dir, output_folder(spark, out_dir), bronze_table).refresh()
     return reduce(DataFrame.unionByName, (_totals(name, rows) for name, rows in tables.items()))
 
 
@@ -102,22 +159,71 @@ def reviews_source_to_gold(
     """
     out_dir = output_folder(spark, out_dir)
     bronze = REVIEW_LOAD.open_log(spark, data_dir, out_dir)
-    if not StoredTable.exists(spark, f"{out_dir}/reviews_silver"):
-        refresh(bronze.stream(), out_dir)
+    tables = ReviewTables(spark, data_dir, out_dir, str(bronze.path))
+    if not tables.silver.table.commits():
+        tables.refresh()
     REVIEW_LOAD.run_in_folder(spark, data_dir, out_dir)
-    return refresh(bronze.stream(), out_dir)["stats_daily"]
+    return tables.refresh()["stats_daily"]
+
+
+def publish_review_tables(
+    spark: SparkSession,
+    data_dir: str,
+    bronze_table: str | None = None,
+    schema: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load reactions into a catalog table, refresh from it, and publish all eight tables by name.
+
+    An absent ``bronze_table`` starts as a copy of the data folder's log. The tables become views in
+    ``schema``, which every later refresh keeps current. The result is read through those names:
+    each table's rows and reactions per year.
+    """
+    schema, out_dir = open_schema(spark, schema, out_dir)
+    bronze_table = bronze_table or f"{schema}.{REVIEW_LOAD.target}"
+    if not spark.catalog.tableExists(bronze_table):
+        read_input(spark, data_dir, REVIEW_LOAD.target).write.saveAsTable(bronze_table)
+    REVIEW_LOAD.run(spark, locate(spark, data_dir, REVIEW_LOAD.source), bronze_table)
+    tables = ReviewTables(spark, data_dir, out_dir, bronze_table)
+    tables.publish_in(schema)
+
+    def yearly_totals(name: str) -> DataFrame:
+        rows = spark.table(f"{schema}.{name}")
+        dated = rows if "year" in rows.columns else rows.withColumn("year", F.year("created_at"))
+        return _totals(name, dated, "year")
+
+    return reduce(DataFrame.unionByName, map(yearly_totals, tables.refresh()))
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_input(spark, data_dir, "user_reviews_bronze")
+    return stream_input(spark, data_dir, REVIEW_LOAD.target)
+
+
+def _merged_sql(silver: StoredTable) -> str:
+    """What ``KeyedTable.read`` does for silver, as SQL that a view can hold."""
+    commits = silver.commits()
+    if len(commits) <= 1:
+        return select_from(silver, commits)
+    bulk, recent = select_from(silver, commits[:1]), select_from(silver, commits[1:])
+    columns, sequence = ", ".join(REVIEWS.names), ", ".join(REVIEW_SEQUENCE)
+    return f"""
+        WITH bulk AS ({bulk}), recent AS ({recent}),
+        contested AS (SELECT * FROM bulk SEMI JOIN recent USING (id) UNION ALL TABLE recent)
+        SELECT * FROM bulk ANTI JOIN recent USING (id)
+        UNION ALL
+        SELECT latest.* FROM (
+            SELECT max_by(struct({columns}), struct({sequence})) AS latest
+            FROM contested GROUP BY id
+        )
+    """
 
 
-def _totals(name: str, table: DataFrame) -> DataFrame:
-    """One row: the table's size, and the reactions that it holds or has counted."""
+def _totals(name: str, table: DataFrame, *groups: str) -> DataFrame:
+    """The table's size and the reactions that it holds or has counted, in all or per group."""
     counts = list(COUNT_OF.values())
     if "reaction_type" in table.columns:
         reactions = reaction_counts()
     else:
         reactions = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts]
-    totals = table.agg(F.count("*").alias("row_count"), *reactions)
-    return totals.select(F.lit(name).alias("table_name"), "row_count", *counts)
+    totals = table.groupBy(*groups).agg(F.count("*").alias("row_count"), *reactions)
+    return totals.select(F.lit(name).alias("table_name"), *groups, "row_count", *counts)

@@ -47,11 +47,14 @@ class KeyedTable:
         keys: Sequence[str],
         merge: Merge,
         delete_when: Column | None = None,
+        partition_by: str | None = None,
         **settings: object,
     ):
         self.keys, self.merge, self.delete_when = list(keys), merge, delete_when
         properties = {"keys": self.keys, **settings}
-        self.table = StoredTable.create(spark, location, schema, properties=properties)
+        self.table = StoredTable.create(
+            spark, location, schema, properties=properties, partition_by=partition_by
+        )
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows in. They may lack the columns that ``merge`` derives."""
@@ -59,9 +62,18 @@ class KeyedTable:
         both = self.table.read(recent).select(rows.columns).unionByName(rows)
         self.table.rewrite(recent, self.merge(both, self.keys), batch)
 
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Start over with these rows, whatever has been stored."""
+        self.table.replace(self.merge(rows, self.keys), batch)
+
     def start(self, stream: DataFrame, feed: str, every: str | None = None) -> StreamingQuery:
-        """Upsert each micro-batch of a stream; see ``start_feed``."""
-        return start_feed(stream, feed, self.table, self.upsert, every)
+        """Upsert each micro-batch of a stream; see ``start_feed``. An empty one rewrites nothing."""
+
+        def store(rows: DataFrame, batch: Batch) -> None:
+            if not (self.table.commits() and rows.isEmpty()):
+                self.upsert(rows, batch)
+
+        return start_feed(stream, feed, self.table, store, every)
 
     def read(self) -> DataFrame:
         return drop_deleted(self._merged(), self.delete_when)

@@ -30,6 +30,7 @@ def start_validation(
     clean: StoredTable,
     metrics: StoredTable,
     every: str | None = None,
+    feed: str = "validation",
 ) -> StreamingQuery:
     """Append valid rows to ``clean``, and each batch's ``RULE_METRICS`` to ``metrics``."""
 
@@ -44,4 +45,4 @@ def start_validation(
             counted = metrics_by_rule(clean.spark.range(1, numPartitions=1).select(counts), rules)
         metrics.append(counted.withColumn("batch", F.lit(batch.number)), batch)
 
-    return start_feed(stream, "validation", clean, store, every)
+    return start_feed(stream, feed, clean, store, every)

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -54,8 +56,10 @@ def either_size(request):
 
 
 @pytest.fixture(params=["sample", "awkward", "awkward_as_if_large"])
-def any_dir(request, sample_data, awkward_dir) -> str:
+def any_dir(request, awkward_dir) -> str:
     """Run a test on the sample tables, and on the awkward rows down either path."""
     if request.param == "awkward_as_if_large":
         request.getfixturevalue("as_if_large")
-    return str(sample_data / "sf0.01") if request.param == "sample" else awkward_dir
+    if request.param == "sample":
+        return str(request.getfixturevalue("sample_data") / "sf0.01")
+    return awkward_dir

@@ -9,11 +9,11 @@ from tests.support import AS_IF_LARGE, DEFINITIONS, assert_as_defined, configure
 
 
 @pytest.fixture(scope="class", params=["sample", "awkward", "awkward_as_if_large", "empty"])
-def comparisons(request, spark, sample_data, awkward_dir, empty_dir):
+def comparisons(request, spark, awkward_dir, empty_dir):
     """The selected jobs' comparisons, run side by side: on such small tables they mostly wait."""
-    data_dir = {"sample": str(sample_data / "sf0.01"), "empty": empty_dir}.get(
-        request.param, awkward_dir
-    )
+    data_dir = empty_dir if request.param == "empty" else awkward_dir
+    if request.param == "sample":
+        data_dir = str(request.getfixturevalue("sample_data") / "sf0.01")
     tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
     cases = [test.callspec.params for test in tests]
     jobs = [case["job"] for case in cases if case["comparisons"] == request.param]

@@ -83,7 +83,7 @@ def out_dir(tmp_path) -> str:
 
 @pytest.fixture
 def with_crashes(monkeypatch):
-    """Runs a job that dies right after each write of a micro-batch, until it gets through."""
+    """Runs a job that dies right after each write of a batch, until it gets through."""
     write = StoredTable.rewrite
 
     def write_and_die(table, newest, rows, batch=None):
@@ -95,7 +95,7 @@ def with_crashes(monkeypatch):
 
     def run(job, *arguments):
         for _ in range(10):
-            with suppress(StreamingQueryException):
+            with suppress(StreamingQueryException, InterruptedError):
                 return job(*arguments)
         return job(*arguments)
 
