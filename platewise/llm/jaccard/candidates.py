@@ -11,19 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from platewise.llm.arrays import (
-    TextBlock,
-    flat,
-    list_lengths,
-    lists,
-    mix,
-    owners,
-    runs,
-    text_blocks,
-)
+from platewise.llm.arrays import TextBlock, flat, lists, mix, owners, runs, text_blocks
+from platewise.llm.bundles import Bundles, bucket_count
 from platewise.llm.documents import total
 from platewise.llm.jaccard.segments import (
     Entries,
@@ -34,7 +26,7 @@ from platewise.llm.jaccard.segments import (
     empty_signature,
     shingle_sets,
 )
-from platewise.llm.postings import bucket_count, bucket_of, bundle, repeated_postings
+from platewise.llm.postings import repeated_postings
 
 # The shingles of the sets that are indexed together, and the signatures that a shingle gives.
 _SHARD_SHINGLES = 150_000
@@ -105,35 +97,32 @@ def index_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     holds a list, so one that has a third of all sets costs no more than a row per shard.
     """
     spark, shingles = sets.sparkSession, total(sets, "n_shingles")
-    shards = bucket_count(spark, shingles, _SHARD_SHINGLES)
+    counts = dict.fromkeys(("keys", "sizes", "names"), "long")
     buckets = bucket_count(spark, _SIGNATURES_PER_SHINGLE * shingles)
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
+    reports = Bundles(buckets, counts | {"shards": "long"})
+    shards = bucket_count(spark, shingles, _SHARD_SHINGLES)
+    answers = Bundles(shards, counts | {"twin_sizes": "long", "twin_names": "long"})
+
+    def by_shard() -> GroupedData:
+        return sets.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).groupBy("shard")
 
     def report(own: pa.Table) -> pa.Table:
-        index = _index(own, similarity)
+        index, shard = _index(own, similarity), own["shard"][0].as_py()
         keys, sizes, names, _ = _add_up(index.key, np.ones_like(index.key), _name(index.doc_id))
-        bundles = bundle("bucket", bucket_of(keys, buckets), keys=keys, sizes=sizes, names=names)
-        sender = pa.repeat(own["shard"][0], len(bundles))
-        return pa.table(bundles).append_column("shard", sender)
+        columns = {"keys": keys, "sizes": sizes, "names": names, "shards": np.full_like(keys, shard)}
+        return reports.pack(shard, reports.bucket_of(keys), **columns)
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        shard, told = _totals(bucket)
+        return answers.pack(bucket["bucket"][0].as_py(), shard, **told)
 
     def probe(own: pa.Table, totals: pa.Table) -> pa.Table:
         return _probe(_index(own, similarity), totals)
 
-    counts = "keys array<long>, sizes array<long>, names array<long>"
-    twins = "twin_sizes array<long>, twin_names array<long>"
-    totals = (
-        sets.select("doc_id", "text", shard)
-        .groupBy("shard")
-        .applyInArrow(report, f"bucket long, {counts}, shard long")
-        .groupBy("bucket")
-        .applyInArrow(_answer, f"shard long, {counts}, {twins}")
-    )
-    return (
-        sets.select("doc_id", "text", shard)
-        .groupBy("shard")
-        .cogroup(totals.groupBy("shard"))
-        .applyInArrow(probe, "doc_id long, centrality double, list long, member boolean, cost long")
-    )
+    reported = reports.deliver(by_shard().applyInArrow(report, reports.schema))
+    answered = answers.deliver(reported.applyInArrow(answer, answers.schema))
+    schema = "doc_id long, centrality double, list long, member boolean, cost long"
+    return by_shard().cogroup(answered).applyInArrow(probe, schema)
 
 
 def _name(doc_ids: np.ndarray) -> np.ndarray:
@@ -174,21 +163,21 @@ def _add_up(keys: np.ndarray, sizes: np.ndarray, names: np.ndarray) -> tuple[np.
     return keys[order[firsts]], *sums, place
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    """Tell each shard about the lists of its keys and of their twins, unless they lead nowhere.
+def _totals(bucket: pa.Table) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The shards to tell about the lists of their keys and of those keys' twins, and what to tell.
 
-    The twin of a subset is the deletion with the same signature, and the other way round.
+    The twin of a subset is the deletion with the same signature, and the other way round. Keys
+    that lead to no other set are left out.
     """
     keys, sizes, names, own = _add_up(*(flat(bucket, c) for c in ("keys", "sizes", "names")))
     is_deletion = keys & 1
     twin = np.clip(np.arange(len(keys)) + 1 - 2 * is_deletion, 0, len(keys) - 1)
     has_twin = keys[twin] == keys ^ 1
     matters = (has_twin | ((is_deletion == 0) & (sizes > 1)))[own]
-    shard = np.repeat(bucket["shard"].to_numpy(), list_lengths(bucket, "keys"))
     columns = {"keys": keys, "sizes": sizes, "names": names}
     columns |= {"twin_sizes": sizes[twin] * has_twin, "twin_names": names[twin] * has_twin}
     told = {name: values[own[matters]] for name, values in columns.items()}
-    return pa.table(bundle("shard", shard[matters], **told))
+    return flat(bucket, "shards")[matters], told
 
 
 def _probe(index: _Index, totals: pa.Table) -> pa.Table:

@@ -1,60 +1,36 @@
-"""Finding which of very many small hashes occur more than once in a corpus.
+"""Finding which of very many small hashes occur more than once in a corpus."""
 
-There is a hash for every few bytes of text, and a Spark row for each would cost many times the
-hash itself. So tasks bundle them into one row of arrays per bucket, and Spark shuffles the bundles.
-"""
-
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from platewise.llm.arrays import TextBlock, flat, lists, mix, runs, text_blocks
+from pyspark.sql import DataFrame
 
-# The hashes that a task gathers before it bundles them, and that a bucket holds on average.
-_BUCKET_HASHES = 500_000
+from platewise.llm.arrays import TextBlock, flat, mix, text_blocks
+from platewise.llm.bundles import BUCKET_ENTRIES, Bundles, bucket_count
 
 # From a block of texts: hashes, and for each the row that it comes from and a tag.
 Postings = Callable[[TextBlock], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def bucket_count(spark: SparkSession, items: float, per_bucket: int = _BUCKET_HASHES) -> int:
-    """Enough buckets to keep each one small and every core busy."""
-    return max(math.ceil(items / per_bucket), 2 * spark.sparkContext.defaultParallelism)
-
-
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket by the upper half of the hash."""
-    return (hashes.view(np.uint64) >> np.uint64(32)).astype(np.int64) % buckets
-
-
-def bundle(name: str, groups: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per group, with its number in the column ``name`` and its entries as lists."""
-    narrow = groups.astype(np.min_scalar_type(groups.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    firsts, counts = runs(narrow[order])
-    bundles = {column: lists(values[order], counts) for column, values in columns.items()}
-    return pa.record_batch({name: groups[order[firsts]], **bundles})
-
-
 def repeated_postings(texts: DataFrame, postings: Postings, expected: float) -> DataFrame:
     """The ``doc_id`` and ``tag`` of every posting whose hash occurs again, of about ``expected``.
 
     Within a bucket only 32 bits are compared, so one in ten thousand of the other postings is
-    returned too. However common a hash is, each gathering sends it to its bucket once: its other
-    postings are then known to be repeated, and are spread over all buckets.
+    returned too. However common a hash is, each gathering of postings sends it to its bucket once:
+    its other postings are then known to be repeated, and are spread over all buckets.
     """
-    buckets = bucket_count(texts.sparkSession, expected)
+    columns = {"key": "int", "doc_id": "long", "tag": "int", "known": "boolean"}
+    bundles = Bundles(bucket_count(texts.sparkSession, expected), columns)
 
-    def send(gathered: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        hashes, doc_ids, tags = map(np.concatenate, zip(*gathered, strict=True))
+    def send(gathered: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
+        hashes, doc_id, tag = map(np.concatenate, zip(*gathered, strict=True))
         repeated, surplus = _repeats(hashes)
-        bucket = bucket_of(hashes, buckets)
-        bucket[surplus] = bucket_of(mix(doc_ids[surplus]), buckets)
-        keys, tags = hashes.astype(np.int32), tags.astype(np.int32)
-        return bundle("bucket", bucket, keys=keys, doc_ids=doc_ids, tags=tags, known=repeated)
+        bucket = bundles.bucket_of(hashes)
+        bucket[surplus] = bundles.bucket_of(mix(doc_id[surplus]))
+        sender, key, tag = mix(doc_id[:1]).item(), hashes.astype(np.int32), tag.astype(np.int32)
+        packed = bundles.pack(sender, bucket, key=key, doc_id=doc_id, tag=tag, known=repeated)
+        return packed.to_batches()
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
@@ -62,21 +38,20 @@ def repeated_postings(texts: DataFrame, postings: Postings, expected: float) ->
             hashes, rows, tags = postings(block)
             gathered.append((hashes, block.doc_ids(rows), tags))
             size += len(hashes)
-            if size >= _BUCKET_HASHES:
-                yield send(gathered)
+            if size >= BUCKET_ENTRIES:
+                yield from send(gathered)
                 gathered, size = [], 0
         if size:
-            yield send(gathered)
+            yield from send(gathered)
 
     def pick(bucket: pa.Table) -> pa.Table:
-        repeated = flat(bucket, "known") | _repeats(flat(bucket, "keys"))[0]
-        return pa.table({name: flat(bucket, f"{name}s")[repeated] for name in ("doc_id", "tag")})
+        repeated = flat(bucket, "known") | _repeats(flat(bucket, "key"))[0]
+        return pa.table({name: flat(bucket, name)[repeated] for name in ("doc_id", "tag")})
 
-    bundles = texts.mapInArrow(
-        scatter,
-        "bucket long, keys array<int>, doc_ids array<long>, tags array<int>, known array<boolean>",
-    )
-    return bundles.groupBy("bucket").applyInArrow(pick, "doc_id long, tag int")
+    # Where a posting goes depends on those gathered with it, and a retried task must send it the
+    # same way, so the rows are given a fixed order.
+    packed = texts.sortWithinPartitions("doc_id").mapInArrow(scatter, bundles.schema)
+    return bundles.deliver(packed).applyInArrow(pick, "doc_id long, tag int")
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

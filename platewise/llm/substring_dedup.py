@@ -32,8 +32,9 @@ from platewise.llm.arrays import (
     text_blocks,
 )
 from platewise.llm.bloom import join_few
+from platewise.llm.bundles import bucket_count
 from platewise.llm.documents import identified, let, total, utf8_texts
-from platewise.llm.postings import bucket_count, repeated_postings
+from platewise.llm.postings import repeated_postings
 from platewise.llm.prefix_free import TRIGGER_BYTES, TRIGGER_SPACING, suffix_order, triggers
 from platewise.llm.staging import Workspace, staged
 from platewise.operators.skew import lookup_join

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from platewise.llm import bundles
 from platewise.llm.jaccard import (
     drop_near_copies,
     join,
@@ -77,7 +78,8 @@ def test_groups_equal_brute_force(spark):
     assert by_id(found, *COLUMNS) == brute_force(texts)
 
 
-def test_small_tiles_and_salted_joins_lose_no_link(spark, as_if_large, monkeypatch):
+def test_small_tiles_relays_and_salted_joins_lose_no_link(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(bundles, "MAX_FAN_OUT", 1)
     monkeypatch.setattr(verification, "TILE_SHINGLES", 1500)
     found = similar_groups(documents(spark, corpus(1)), threshold=0.85, width=3)
     assert by_id(found, *COLUMNS) == brute_force(corpus(1), 0.85, 3)
