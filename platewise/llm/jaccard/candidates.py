@@ -86,6 +86,26 @@ def possibly_linked(texts: DataFrame, described: DataFrame, similarity: Similari
     )
 
 
+def with_size_limits(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``size_limit`` that no partner of a set can exceed, and drop sets that none can meet.
+
+    A set can have in common with another only shingles that occur twice. Pages of one template all
+    meet in the index, and this tells apart those with too much of their own without pairing them.
+    """
+
+    def shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, sizes = shingle_sets(block, similarity.width)
+        return hashes, owners(sizes), np.zeros_like(hashes)
+
+    repeated = repeated_postings(sets, shingles, total(sets, "n_shingles"))
+    part, whole = similarity.threshold.as_integer_ratio()
+    return (
+        sets.join(repeated.groupBy("doc_id").count(), "doc_id")
+        .where(F.col("count") * whole >= F.col("n_shingles") * part)
+        .selectExpr(*sets.columns, f"count * {whole + part} DIV {part} - n_shingles AS size_limit")
+    )
+
+
 def index_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``doc_id`` and ``list``: if it is a ``member``, and the ``cost`` of its probes there.
 
@@ -117,11 +137,13 @@ def index_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
         return answers.pack(bucket["bucket"][0].as_py(), shard, **told)
 
     def probe(own: pa.Table, totals: pa.Table) -> pa.Table:
-        return _probe(_index(own, similarity), totals)
+        sizes = own.select(["doc_id", "n_shingles", "size_limit"])
+        return _probe(_index(own, similarity), totals).join(sizes, "doc_id", use_threads=False)
 
     reported = reports.deliver(by_shard().applyInArrow(report, reports.schema))
     answered = answers.deliver(reported.applyInArrow(answer, answers.schema))
-    schema = "doc_id long, centrality double, list long, member boolean, cost long"
+    of_set = "doc_id long, n_shingles long, size_limit long, centrality double"
+    schema = f"{of_set}, list long, member boolean, cost long"
     return by_shard().cogroup(answered).applyInArrow(probe, schema)
 
 

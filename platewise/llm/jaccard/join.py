@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from platewise.llm.bloom import join_few
 from platewise.llm.documents import identified, utf8_texts
-from platewise.llm.jaccard.candidates import describe_sets, index_lists, possibly_linked
+from platewise.llm.jaccard.candidates import (
+    describe_sets,
+    index_lists,
+    possibly_linked,
+    with_size_limits,
+)
 from platewise.llm.jaccard.segments import Similarity
 from platewise.llm.jaccard.verification import (
     choose_hubs,
@@ -91,6 +96,7 @@ def _search(docs: DataFrame, similarity: Similarity, workspace: Workspace) -> _S
     class_ids = firsts.select("digest", F.col("doc_id").alias("class_id"))
     classes = lookup_join(suspects, class_ids, ["digest"]).select("doc_id", "class_id")
     sets = workspace.materialize(join_few(texts, firsts.drop("digest"), "inner"))
+    sets = workspace.materialize(with_size_limits(sets, similarity))
     lists = probed_lists(workspace.materialize(index_lists(sets, similarity)), workspace)
     sizes = described.select("doc_id", "n_shingles")
     return _Search(sizes, workspace.materialize(classes), sets, lists)

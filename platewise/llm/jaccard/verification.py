@@ -26,18 +26,23 @@ _LINK_COLUMNS = ("doc_id", "other_id", "n_common", "n_union")
 
 
 def probed_lists(lists: DataFrame, workspace: Workspace) -> DataFrame:
-    """The rows of the lists that some set probes, each with the list's ``hub``."""
+    """The rows of the lists that some set probes, each with the list's ``hub``.
+
+    A set leaves a list in which everyone is too large for it.
+    """
     standing = F.struct("centrality", F.bitwise_not("doc_id"))
     hubs = (
         lists.groupBy("list")
         .agg(
             F.max_by("doc_id", F.when(F.col("member"), standing)).alias("hub"),
             F.max("cost").alias("cost"),
+            F.min("n_shingles").alias("smallest"),
         )
         .where(F.col("cost") > 0)
         .drop("cost")
     )
-    return workspace.materialize(lookup_join(lists, hubs, ["list"]).drop("centrality"))
+    rows = lookup_join(lists, hubs, ["list"]).where(F.col("smallest") <= F.col("size_limit"))
+    return workspace.materialize(rows.select("list", "doc_id", "member", "cost", "hub"))
 
 
 def choose_hubs(lists: DataFrame) -> DataFrame:

@@ -98,10 +98,13 @@ def test_pairs_are_all_links_between_classes(spark, monkeypatch, threshold, cram
     assert sorted(rows_of(pairs)) == all_links(sets, threshold)
 
 
-def test_a_crowd_of_near_copies_is_settled_by_its_hub(spark, monkeypatch):
+def test_crowds_are_settled_without_comparing_their_members(spark, monkeypatch):
+    """Near copies all link to their hub, and pages of one template have too much of their own."""
     rng = random.Random(3)
-    original = prose(rng, 200)
-    docs = made_awkward(documents(spark, [edited(rng, original, 2) for _ in range(1500)] + [None]))
+    original, template = prose(rng, 200), prose(rng, 160)
+    copies = [edited(rng, original, 2) for _ in range(1500)]
+    pages = [f"{template} {prose(rng, rng.randint(32, 45))}" for _ in range(1500)]
+    docs = made_awkward(documents(spark, [*copies, *pages, None]))
     meetings, find_meetings = [], verification._meetings
 
     def counted(contacts):
@@ -111,7 +114,7 @@ def test_a_crowd_of_near_copies_is_settled_by_its_hub(spark, monkeypatch):
     monkeypatch.setattr(verification, "_meetings", counted)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted(by_id(kept)) == [0, 1500]
+    assert sorted(by_id(kept)) == [0, *range(1500, 3001)]
     assert meetings == [0]
 
 
