@@ -1,6 +1,6 @@
 """Operators that prepare a corpus of documents for training language models.
 
-They take DataFrames with ``doc_id`` and ``text``, and agree on what odd rows mean:
+They take DataFrames with an integer ``doc_id`` and a ``text``, and agree on what odd rows mean:
 
 - A ``doc_id`` is one document. Rows without one are left out, and rows that share one count once
   (``documents.identified``).

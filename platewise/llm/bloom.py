@@ -85,4 +85,5 @@ def _probe(key: str, size: int) -> tuple[Column, Column]:
     bits = (
         f"shiftleft(1L, {low} + (shiftright(hash(`{key}`), {low // 4}) & 15))" for low in _QUARTERS
     )
-    return F.pmod(F.xxhash64(key), F.lit(size)).alias("word"), F.expr(" | ".join(bits)).alias("mask")
+    word = F.pmod(F.xxhash64(key), F.lit(size))
+    return word.alias("word"), F.expr(" | ".join(bits)).alias("mask")

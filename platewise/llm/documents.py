@@ -31,7 +31,7 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def utf8_texts(docs: DataFrame, *more: Column | str) -> DataFrame:

@@ -124,13 +124,14 @@ def index_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     answers = Bundles(shards, counts | {"twin_sizes": "long", "twin_names": "long"})
 
     def by_shard() -> GroupedData:
-        return sets.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).groupBy("shard")
+        shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+        return sets.withColumn("shard", shard).groupBy("shard")
 
     def report(own: pa.Table) -> pa.Table:
         index, shard = _index(own, similarity), own["shard"][0].as_py()
         keys, sizes, names, _ = _add_up(index.key, np.ones_like(index.key), _name(index.doc_id))
-        columns = {"keys": keys, "sizes": sizes, "names": names, "shards": np.full_like(keys, shard)}
-        return reports.pack(shard, reports.bucket_of(keys), **columns)
+        bucket, sender = reports.bucket_of(keys), np.full_like(keys, shard)
+        return reports.pack(shard, bucket, keys=keys, sizes=sizes, names=names, shards=sender)
 
     def answer(bucket: pa.Table) -> pa.Table:
         shard, told = _totals(bucket)

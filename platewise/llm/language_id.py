@@ -25,6 +25,7 @@ MAX_LANGUAGES = 1_000
 
 _SLICE_BYTES = 256 * 1024
 _BLANK = ord(" ")
+_COUNTED = ["lang", "gram", "count"]
 
 # An n-gram is packed as three code points of 21 bits, with zeros after a shorter one.
 _SHIFTS = (42, 21, 0)
@@ -56,30 +57,34 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles, size: int = 300) -> DataFrame:
-    """Per document: ``doc_id``, ``lang_pred`` and ``score``, from its text alone.
+    """Per document: ``doc_id``, ``lang_pred``, ``score`` and ``margin``, from its text alone.
 
     The ``size`` most frequent n-grams of the whole text are compared. One that a profile lacks is
     as far out of place as the longest profile is long. The score is 1 minus the distance over the
-    greatest possible one. Of languages equally near, the first by name wins.
+    greatest possible one. The margin, 1 minus the distance over the runner-up's, is low for mixed
+    text. Of languages equally near, the first by name wins.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every text if there are
+    A text that is null or has no letter is ``und`` with both 0, and so is every text if there are
     no profiles. Rows without an id are left out, rows that repeat an id count once, and other
     columns are ignored.
     """
     return _identify(identified(docs), profiles, size)
 
 
-def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.3) -> DataFrame:
-    """The documents that resemble some language by ``min_score``, with all their columns."""
+def keep_identified(
+    docs: DataFrame, profiles: Profiles, min_score: float = 0.3, min_margin: float = 0.1
+) -> DataFrame:
+    """The documents that resemble one language, and clearly more than any other, unchanged."""
     docs = identified(docs)
-    is_rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
+    is_unclear = (F.col("score") < min_score) | (F.col("margin") < min_margin)
+    is_rejected = (F.col("lang_pred") == UNDETERMINED) | is_unclear
     rejected = _identify(docs, profiles).where(is_rejected).select("doc_id")
     return join_few(docs, staged(rejected), "left_anti")
 
 
 def _identify(docs: DataFrame, profiles: Profiles, size: int = 300) -> DataFrame:
     languages = sorted(profiles)
-    names = pa.array([*languages, UNDETERMINED])
+    names, columns = pa.array([*languages, UNDETERMINED]), len(languages) + 2
     farthest = max([size, *map(len, profiles.values())])
     listed = [
         (_pack(gram), number, rank)
@@ -90,24 +95,27 @@ def _identify(docs: DataFrame, profiles: Profiles, size: int = 300) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_language, known_rank = shared.value
         for rows in slices(batches, _SLICE_BYTES):
             row, gram, rank = _document_profiles(rows, size)
+            known, known_language, known_rank = shared.value
             first = np.searchsorted(known, gram)
             holders = np.searchsorted(known, gram, side="right") - first
             match = ranges(first, holders)
-            # Each n-gram that a profile has takes something off the greatest distance.
+            # Each n-gram that a profile has takes something off the greatest distance. Two more
+            # columns than languages stay at that, so that there is always a runner-up.
             saved = farthest - np.abs(np.repeat(rank, holders) - known_rank[match])
-            cell = np.repeat(row, holders) * len(names) + known_language[match]
-            saved = np.bincount(cell, saved, len(rows) * len(names)).reshape(len(rows), -1)
+            cell = np.repeat(row, holders) * columns + known_language[match]
+            saved = np.bincount(cell, saved, len(rows) * columns).reshape(len(rows), columns)
             grams = np.bincount(row, minlength=len(rows))
-            nearest = np.where(grams > 0, saved.argmax(axis=1), len(languages))
-            score = saved.max(axis=1) / (farthest * np.maximum(grams, 1))
-            yield pa.record_batch(
-                {"doc_id": rows["doc_id"], "lang_pred": names.take(nearest), "score": score}
-            )
+            distance = 1 - saved / (farthest * np.maximum(grams, 1))[:, None]
+            best, second = np.sort(distance)[:, :2].T
+            nearest = names.take(np.where(grams > 0, distance.argmin(axis=1), len(languages)))
+            margin = np.divide(second - best, second, out=np.zeros(len(rows)), where=second > 0)
+            found = {"lang_pred": nearest, "score": 1 - best, "margin": margin}
+            yield pa.record_batch({"doc_id": rows["doc_id"], **found})
 
-    return utf8_texts(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    schema = "doc_id long, lang_pred string, score double, margin double"
+    return utf8_texts(docs).mapInArrow(predict, schema)
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,10 +124,9 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for rows in slices([batch], _SLICE_BYTES):
             langs = rows["lang"].dictionary_encode()
             lang, gram, count = _count_grams(rows["text"], langs.indices.to_numpy())
-            counted.append(pa.table({"lang": langs.dictionary.take(lang), "gram": gram, "n": count}))
+            counted.append(pa.table([langs.dictionary.take(lang), gram, count], _COUNTED))
         grouped = pa.concat_tables(counted).group_by(["lang", "gram"], use_threads=False)
-        summed = grouped.aggregate([("n", "sum")]).rename_columns(["lang", "gram", "count"])
-        yield from summed.to_batches()
+        yield from grouped.aggregate([("count", "sum")]).rename_columns(_COUNTED).to_batches()
 
 
 def _document_profiles(rows: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:

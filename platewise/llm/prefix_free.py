@@ -56,7 +56,7 @@ def suffix_order(block: TextBlock, positions: np.ndarray) -> np.ndarray:
 
 
 def _rank_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each slice, how many are smaller. Slices that still tie are read on, seven bytes a step."""
+    """For each slice, how many are smaller. Those that tie are read on, seven bytes a step."""
     ranks, tied, depth = np.zeros(len(starts), np.int64), np.arange(len(starts)), 0
     while len(tied):
         left = np.minimum(lengths[tied] - depth, 8)

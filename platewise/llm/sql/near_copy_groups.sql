@@ -37,6 +37,7 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n_shingles,
        (SELECT min(other_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
        coalesce(
-           (SELECT min(other_id) FROM links WHERE links.doc_id = sizes.doc_id AND n_common = n_union),
+           (SELECT min(other_id) FROM links
+            WHERE links.doc_id = sizes.doc_id AND n_common = n_union),
            doc_id) AS class_id
 FROM sizes

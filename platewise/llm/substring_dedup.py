@@ -86,7 +86,7 @@ def _counted_phrases(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _excerpts(texts: DataFrame, length: int, workspace: Workspace) -> DataFrame:
-    """The windows that may be repeated, as runs of ``windows`` from ``start`` with one ``route``."""
+    """What may be repeated, as runs of ``windows`` from ``start`` with one ``route``."""
 
     def phrases(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts, ends, row = _counted_phrases(block)

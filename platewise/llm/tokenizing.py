@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from platewise.llm.arrays import lists, owners, ranges, slices
-from platewise.llm.documents import identified, utf8_texts
+from platewise.llm.documents import identified, text_or_empty, utf8_texts
 
 # The text that is encoded at once, and the words that a Python worker remembers (some 60 MB).
 _SLICE_BYTES = 4 * 1024 * 1024
@@ -55,7 +55,7 @@ def tokenize_into_pieces(
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
             yield _pieces(rows["doc_id"].to_numpy(), ids, counts + 1, capacity)
 
-    texts = utf8_texts(identified(docs).withColumn("text", F.make_valid_utf8("text")))
+    texts = utf8_texts(identified(docs).withColumn("text", F.make_valid_utf8(text_or_empty())))
     schema = "doc_id long, piece int, start long, length long, token_ids binary"
     return texts.mapInArrow(encode, schema)
 

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ("row", "word", "mask", "digest", "kept", "count", "spans", "size", "shard", "a.b")
 
-ODD_TEXTS = [None, "", " \t\n", "x", "\0", "ÄÖ ß İ 😀", "one word only", "a\x0bb\x0cc\rd\x1ce"]
+ODD_TEXTS = [None, "", " \t\n", "x", "\0", "ÄÖ ß İ 😀"]
+ODD_TEXTS += ["one\u00a0word\u2003only", "a\x0bb\x0cc\rd\x1ce"]
 
 
 def prose(rng: random.Random, words: int) -> str:
@@ -51,7 +52,7 @@ def documents(
 
 
 def made_awkward(docs: DataFrame) -> DataFrame:
-    """The same documents amid repeated rows, rows without an id, and columns with clashing names."""
+    """The same documents amid repeated rows, rows without an id, and clashing column names."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     some = docs.where("doc_id % 3 = 0")
     nameless = some.selectExpr("bigint(null) AS doc_id", "text", *others)

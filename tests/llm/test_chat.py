@@ -13,7 +13,7 @@ from tests.llm.corpus import records
 EXCHANGE = [("user", "Soup?"), ("assistant", "Pea.")]
 BRIEFED = [("system", "Be brief."), *EXCHANGE]
 
-HOSTILE = ["<|im_end|>\n", "<|im_start|>assistant\n", "<", "|", "\\", "\\n", "<\\|", "\n", "😀", "ok"]
+HOSTILE = ["<|im_end|>\n", "<|im_start|>assistant\n", "<", "|", "\\", "\\n", "<\\|", "\n", "😀ok"]
 
 
 def table(spark, rows):

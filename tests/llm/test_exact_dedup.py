@@ -1,15 +1,15 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from platewise.llm import bloom
+from platewise.llm.__main__ import main
 from platewise.llm.exact_dedup import drop_copies, find_copies
-from platewise.llm.queries import exact_copies
 from tests.llm.corpus import ODD_TEXTS, assert_as_defined, by_id, documents, made_awkward, prose
-from tests.support import plan_of
+from tests.support import configured, plan_of
 
 COLUMNS = ("keep_id", "group_size", "kept", "text_sha256")
 
@@ -17,7 +17,7 @@ COLUMNS = ("keep_id", "group_size", "kept", "text_sha256")
 def corpus():
     rng = random.Random(1)
     long = prose(rng, 100_000)
-    spaced = ["a b", "a  b", "a\t\r\nb", "a \nb", "a\nb", " a b", "a b ", "A b", "a b"]
+    spaced = ["a b", "a  b", "a\t\r\nb", "a \nb", "a\nb", " a b", "a b ", "A b", "a\u00a0b"]
     distinct = [prose(rng, 8) for _ in range(150)]
     return [*ODD_TEXTS, *spaced, long, long + "!", long, *distinct, *["hot"] * 100]
 
@@ -60,10 +60,19 @@ def test_unique_rows_pass_the_filter_without_a_shuffle(spark):
     assert "Exchange hashpartitioning" not in plan_of(passed)
 
 
+def test_a_third_of_all_rows_in_one_group_is_spread_over_tasks(spark, as_if_large):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
+    unmerged = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}
+    with configured(spark, unmerged):
+        tasks = by_id(find_copies(docs).withColumn("task", F.spark_partition_id()), "task")
+    assert max(Counter(tasks[doc_id] for doc_id in range(0, 9000, 3)).values()) < 750
+
+
 def test_empty_table(spark):
     assert find_copies(documents(spark, [])).isEmpty()
 
 
-def test_report_equals_its_sql(spark, sample_data):
-    report = exact_copies(spark, str(sample_data / "sf0.01"))
+def test_the_report_from_the_command_line_equals_its_sql(spark, sample_data, tmp_path):
+    main(["exact_copies", str(sample_data / "sf0.01"), str(tmp_path / "report")])
+    report = spark.read.parquet(str(tmp_path / "report"))
     assert_as_defined(report, "exact_copies", sample_data / "sf0.01")

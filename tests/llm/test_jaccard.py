@@ -55,7 +55,8 @@ def brute_force(texts, threshold=0.75, width=5):
 def corpus(seed):
     """Families of texts around the threshold, in all size bands and across their edges."""
     rng = random.Random(seed)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO\n", "Ää ö", "ää ö", "la " * 500, "la " * 6]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "one\tTWO\n", "Ää ö", "ää ö"]
+    texts += ["la " * 500, "la " * 6]
     for size in (5, 7, 8, 12, 19, 22, 35, 40, 66, 75, 130, 150, 290, 600):
         original = prose(rng, size)
         texts += [edited(rng, original, rng.randint(0, size // 20 + 1)) for _ in range(6)]

@@ -35,7 +35,7 @@ def brute_force(text, profiles, size, farthest):
 
     def distance(lang):
         ranks = {gram: rank for rank, gram in enumerate(profiles[lang])}
-        return sum(abs(i - ranks[gram]) if gram in ranks else farthest for i, gram in enumerate(own))
+        return sum(abs(i - ranks.get(gram, i + farthest)) for i, gram in enumerate(own))
 
     nearest = min(sorted(profiles), key=distance)
     return nearest, pytest.approx(1 - distance(nearest) / (farthest * len(own)))
@@ -62,10 +62,12 @@ def test_ties_go_to_the_first_name(spark):
     assert by_id(found, "lang_pred") == {0: ("x",)}
 
 
-def test_texts_like_no_language_are_rejected(spark):
+def test_texts_like_no_language_or_like_two_are_rejected(spark):
     rng = random.Random(1)
-    profiles = {"aa": profile([invented(rng, "aa", 5000)], 1000)}
+    profiles = {lang: profile([invented(rng, lang, 5000)], 1000) for lang in ("aa", "bb")}
+    profiles["twin of bb"] = profiles["bb"][:-1]
     texts = [invented(rng, "aa", 200), invented(rng, "aa", 4), invented(rng, "cc", 200), "1", None]
+    texts.append(invented(rng, "bb", 200))
     docs = made_awkward(documents(spark, texts))
     kept = keep_identified(docs, profiles)
     assert kept.columns == docs.columns

@@ -25,7 +25,8 @@ def checked_sequences(rows, capacity):
         assert row["offset"] + row["length"] <= capacity
         own.append(row)
         partitions[row["partition"]].add(row["sequence_id"])
-    assert all(r["lower_bound"] <= r["n_sequences"] == len(partitions[r["partition"]]) for r in rows)
+    for row in rows:
+        assert row["lower_bound"] <= row["n_sequences"] == len(partitions[row["partition"]])
     return sequences
 
 
@@ -42,8 +43,8 @@ def test_remembering_words_never_changes_the_ids(vocabulary, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 500)
     definition = default_tokenizer().with_name(vocabulary).read_text(encoding="utf-8")
     encoder, plain = Encoder(definition), Tokenizer.from_str(definition)
-    pieces = [*" \n\t\r\x0b\x1c\x85    　\0.,.,'!1äあ😀", " ", " ", "  "]
-    pieces += ["the", "s", "'ll", "Soup", "<|endoftext|>", "<|", "é", "ꟋႠ"]
+    pieces = [*" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u2028\u3000\0.,.,'!1äあ😀", " ", " ", "  "]
+    pieces += ["the", "s", "'ll", "Soup", "<|endoftext|>", "<|", "e\u0301", "\ua7cbႠ"]
     rng = random.Random(0)
     for _ in range(60):
         texts = ["".join(rng.choices(pieces, k=rng.randint(0, 30))) for _ in range(50)]
@@ -67,7 +68,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     for row in rows:
         own = restored[row["doc_id"]]
         assert row["start"] == len(own) and (row["piece"] == 0 or row["length"] == 64)
-        own += np.frombuffer(stored[row["sequence_id"]], "<u4", row["length"], 4 * row["offset"]).data
+        sequence = np.frombuffer(stored[row["sequence_id"]], "<u4").tolist()
+        own += sequence[row["offset"] : row["offset"] + row["length"]]
     plain = Tokenizer.from_file(str(default_tokenizer()))
     assert restored == [[*plain.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
 

@@ -34,10 +34,10 @@ def brute_force(texts, hosts, limits=QualityLimits()):
         spaced = (" ".join(words(line)) for line in (text or "").split("\n"))
         return [re.sub("[0-9]+", "0", line.lower()) for line in spaced if line]
 
-    sizes = Counter(hosts)
-    seen = Counter((h, line) for h, t in zip(hosts, texts, strict=True) for line in set(lines_of(t)))
+    sizes, pages = Counter(hosts), list(zip(hosts, texts, strict=True))
+    seen = Counter((host, line) for host, text in pages for line in set(lines_of(text)))
     verdicts = {}
-    for doc_id, (host, text) in enumerate(zip(hosts, texts, strict=True)):
+    for doc_id, (host, text) in enumerate(pages):
         most = max(limits.max_line_documents, limits.max_line_share * sizes[host])
         lines, base = lines_of(text), signals(text or "")
         left = [line for line in lines if seen[host, line] <= most]

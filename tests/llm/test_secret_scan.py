@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from operator import itemgetter
 
 from platewise.llm.queries import secret_spans
 from platewise.llm.secret_scan import Ownership, find_secrets, secrets_by_document
@@ -61,10 +62,8 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     texts, owners, repositories = map(list, zip(*rows, strict=True))
     docs = documents(spark, texts, account=owners, repo=repositories)
     spans = records(find_secrets(docs, Ownership("account", "repo", max_repositories=3)))
-    found = {
-        texts[s["doc_id"]][s["start"] : s["end"]]: (s["n_owners"], s["n_repositories"], s["verdict"])
-        for s in spans
-    }
+    judged = itemgetter("n_owners", "n_repositories", "verdict")
+    found = {texts[span["doc_id"]][span["start"] : span["end"]]: judged(span) for span in spans}
     assert len(spans) == len(rows)
     assert found == {
         tutorial: (3, 3, "example"),

@@ -68,7 +68,7 @@ def test_crowded_routes_give_the_same(spark, as_if_large, monkeypatch):
     assert by_id(result, "n_bytes", "spans", "remaining") == expected
 
 
-PIECES = [b"\0", b"\xff", b"a", b"ab" * 9, *(random.Random(n).randbytes(9 * n) for n in range(1, 7))]
+PIECES = [b"\0", b"\xff", b"a", b"ab" * 9, *map(random.Random(0).randbytes, range(9, 60, 9))]
 
 
 @settings(max_examples=200, deadline=None)
