@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.reactions import is_like
@@ -16,6 +16,9 @@ _HALF_LIFE_DAYS = 60
 # A visit without a like still shows that the place is open and within reach.
 _PLAIN_VISIT = 0.5
 
+# How much of every chart is read at first. It changes the work, not the picks.
+_FIRST_DEPTH = 32
+
 # The chart over all users, and what the name of every other chart starts with.
 _OVERALL, _AROUND = "overall", "around "
 
@@ -31,7 +34,8 @@ def recommend_restaurants(
     reviewed, weighted by how often they did, and filled up from the chart over all users.
 
     Users are never paired with all restaurants. The best unseen entries of a chart must be among
-    its first (restaurants seen + ``picks``), so only those are looked at, and none is missed.
+    its first (restaurants seen + ``picks``). The tops of all a user's charts are read first, and a
+    chart is read on to that depth only if its next entry could still be picked, so none is missed.
     """
     liking = F.when(is_like(), 1.0).otherwise(_PLAIN_VISIT)
     appeal = (liking * recency("created_at", cutoff, _HALF_LIFE_DAYS)).alias("appeal")
@@ -40,26 +44,48 @@ def recommend_restaurants(
     visits = materialize(reviews.groupBy("user_id", "restaurant_name").count())
     charts, lengths = _charts(reviews)
 
-    depth = F.least(F.col("seen") + picks, "length")
     followed = lookup_join(materialize(_followed_charts(visits)), lengths, ["chart"])
+    needed = F.least(F.col("seen") + picks, "length")
+    tops = _entries(followed, charts, F.least(needed, F.lit(_FIRST_DEPTH)))
+    found = materialize(_best_unseen(tops, visits, picks))
+
+    next_entries = charts.where(F.col("place") == _FIRST_DEPTH + 1)
+    longer = lookup_join(followed.where(needed > _FIRST_DEPTH), next_entries, ["chart"])
+    bars = found.where(F.col("pick_rank") == picks).selectExpr("user_id", "strength AS bar")
+    promising = (
+        lookup_join(materialize(longer), bars, ["user_id"], "left")
+        .where(F.col("bar").isNull() | (_strength() >= F.col("bar")))
+        .select(followed.columns)
+    )
+    entries = _entries(promising, charts, needed).unionByName(found.drop("pick_rank"))
+    return _best_unseen(entries, visits, picks).select("user_id", "pick_rank", "restaurant_name")
+
+
+def _strength() -> Column:
+    """Entries of the overall chart are negative, so they come after all others."""
+    on_own_chart = F.col("count") * F.col("score")
+    return F.when(F.col("chart") == _OVERALL, -F.col("place")).otherwise(on_own_chart)
+
+
+def _entries(followed: DataFrame, charts: DataFrame, depth: Column) -> DataFrame:
     places = followed.withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
     entries = lookup_join(places, charts, ["chart", "place"])
-    # Entries of the overall chart are negative, so they come after all others.
-    on_own_chart = F.col("count") * F.col("score")
-    strength = F.when(F.col("chart") == _OVERALL, -F.col("place")).otherwise(on_own_chart)
+    return entries.select("user_id", "restaurant_name", _strength().alias("strength"))
+
+
+def _best_unseen(entries: DataFrame, visits: DataFrame, picks: int) -> DataFrame:
     unseen = (
-        entries.select("user_id", "restaurant_name", strength.alias("strength"))
-        .unionByName(visits.select("user_id", "restaurant_name"), allowMissingColumns=True)
+        entries.unionByName(visits.select("user_id", "restaurant_name"), allowMissingColumns=True)
         .groupBy("user_id", "restaurant_name")
         .agg(F.max("strength").alias("best"), F.bool_or(F.isnull("strength")).alias("is_seen"))
         .where("NOT is_seen")
+        .select("user_id", "restaurant_name", F.col("best").alias("strength"))
     )
-    best = top_k(unseen, ["user_id"], [F.desc("best"), "restaurant_name"], picks, "pick_rank")
-    return best.select("user_id", "pick_rank", "restaurant_name")
+    return top_k(unseen, ["user_id"], [F.desc("strength"), "restaurant_name"], picks, "pick_rank")
 
 
 def _followed_charts(visits: DataFrame) -> DataFrame:
-    """Each ``chart`` that a user follows, with their ``count`` of reviews there and all ``seen``."""
+    """Each ``chart`` that a user follows, their ``count`` of reviews there, and all ``seen``."""
     users = visits.groupBy("user_id").agg(F.count("*").alias("seen"))
     own = lookup_join(visits, users, ["user_id"]).select(
         "user_id", "seen", F.concat(F.lit(_AROUND), "restaurant_name").alias("chart"), "count"
@@ -68,7 +94,7 @@ def _followed_charts(visits: DataFrame) -> DataFrame:
 
 
 def _charts(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each chart's restaurants by ``place`` and their appeal per vote; and each one's ``length``."""
+    """Each chart's restaurants by ``place``, scored by appeal per vote; and its ``length``."""
     overall = reviews.select(F.lit(_OVERALL).alias("chart"), "restaurant_name", "appeal")
     entries = materialize(
         overall.unionByName(_votes_of_adjacent_reviews(reviews))

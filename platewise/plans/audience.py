@@ -74,7 +74,8 @@ def return_after_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
         read_current_reviews(spark, data_dir)
         .groupBy("user_id", "restaurant_name", F.to_date("created_at").alias("date"))
         .agg(last_reaction.alias("reaction_type"))
-        .select("restaurant_name", "date", "reaction_type", F.lead("date").over(later).alias("next"))
+        .withColumn("next", F.lead("date").over(later))
+        .drop("user_id")
     )
     last_dates = visits.groupBy("restaurant_name").agg(F.max("date").alias("last"))
     wait = F.datediff(F.coalesce("next", "last"), "date").alias("wait_days")

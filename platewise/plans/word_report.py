@@ -109,7 +109,8 @@ def publish_menu_report(
     publish(report.top_words, f"{out_dir}/menu_top_words")
 
     def published(name: str) -> GroupedData:
-        publish_view(spark, f"{schema}.{name}", select_from(StoredTable(spark, f"{out_dir}/{name}")))
+        table = StoredTable(spark, f"{out_dir}/{name}")
+        publish_view(spark, f"{schema}.{name}", select_from(table))
         return spark.table(f"{schema}.{name}").groupBy("restaurant_name")
 
     menus = published("menus_tokenized").agg(F.count("*").alias("menu_count"))

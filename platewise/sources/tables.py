@@ -196,7 +196,10 @@ class StoredTable:
     def rewrite(
         self, newest: Sequence[Commit] | None, rows: DataFrame, batch: Batch | None = None
     ) -> Commit:
-        """Store ``rows`` in place of the ``newest`` commits or of all, unless ``batch`` is stored."""
+        """Store ``rows`` in place of the ``newest`` commits, unless ``batch`` is stored already.
+
+        None stands for all commits.
+        """
         history = self.history()
         if batch and (stored := _storing(batch, history)):
             log.info("%s holds this batch already", stored.location)

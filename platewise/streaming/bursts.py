@@ -72,7 +72,8 @@ class ReactionBursts:
         """
         reach = F.make_dt_interval(secs=F.lit(self.gap_seconds * self.min_presses))
         around = new.groupBy("user_id", F.expr(by_month("created_at")).alias("month")).agg(
-            (F.min("created_at") - reach).alias("first"), (F.max("created_at") + reach).alias("last")
+            (F.min("created_at") - reach).alias("first"),
+            (F.max("created_at") + reach).alias("last"),
         )
         touching = lookup_join(self.bursts.table.read(), around, ["user_id"]).where(
             (F.col("ended_at") >= F.col("first")) & (F.col("started_at") <= F.col("last"))

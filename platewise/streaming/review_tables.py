@@ -83,7 +83,7 @@ class ReviewTables:
         return gold
 
     def publish_in(self, schema: str) -> None:
-        """From the next update of gold on, keep all eight tables readable as views of ``schema``."""
+        """From the next update of gold on, keep all eight tables as views in ``schema``."""
         marker = self._published_in() / schema
         if not marker.exists():
             marker.write_text("")

@@ -9,7 +9,9 @@ remaining AS (
 reloaded AS (
     FROM remaining
     UNION ALL BY NAME
-    FROM user_reactions ANTI JOIN inactive USING (user_id) ANTI JOIN remaining USING (id, created_at)
+    FROM user_reactions
+    ANTI JOIN inactive USING (user_id)
+    ANTI JOIN remaining USING (id, created_at)
 ),
 both_states AS (
     SELECT restaurant_name, created_at, reaction_type FROM reloaded

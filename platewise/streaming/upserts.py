@@ -67,7 +67,7 @@ class KeyedTable:
         self.table.replace(self.merge(rows, self.keys), batch)
 
     def start(self, stream: DataFrame, feed: str, every: str | None = None) -> StreamingQuery:
-        """Upsert each micro-batch of a stream; see ``start_feed``. An empty one rewrites nothing."""
+        """Upsert each micro-batch of a stream that isn't empty; see ``start_feed``."""
 
         def store(rows: DataFrame, batch: Batch) -> None:
             if not (self.table.commits() and rows.isEmpty()):

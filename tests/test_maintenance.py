@@ -57,7 +57,8 @@ def test_plain_sql_sees_all_eight_tables_after_every_refresh(spark, tmp_path, sc
 
 def test_plain_sql_sees_the_word_report(spark, tmp_path, schema):
     menus = [menu("kala kala keitto"), menu("123", 2, restaurant="eino"), menu("SULJETTU", 3)]
-    report = publish_menu_report(spark, write_tables(tmp_path, menus=menus), f"{schema}.log", schema)
+    data_dir = write_tables(tmp_path, menus=menus)
+    report = publish_menu_report(spark, data_dir, f"{schema}.log", schema)
     assert_same_rows(report, [("aino", 1, 3, 2, ["kala", "keitto"]), ("eino", 1, 0, 0, [])])
     assert_same_rows(spark.table(f"{schema}.log"), menus)
     top_words = spark.sql(f"SELECT word_rank, word, frequency FROM {schema}.menu_top_words")
@@ -123,11 +124,10 @@ def test_the_source_overrules_silver_and_a_refresh_does_not_undo_it(spark, tmp_p
 
 def test_erased_users_stay_erased_until_they_come_back(spark, tmp_path):
     overwritten, anonymous = review(1, "2022-01-05", user=1), review(2, "2022-01-05", user=None)
-    erased = [review(1, "2022-02-01", user=7), review(3, "2022-02-02", user=7), review(4, None, user=7)]
+    erased = [review(*row, user=7) for row in ((1, "2022-02-01"), (3, "2022-02-02"), (4, None))]
     kept = [overwritten, review(5, "2023-01-01 00:00", user=1)]
-    folder = write_tables(
-        tmp_path, user_reviews_bronze=[overwritten, anonymous, *erased], user_reactions=kept + erased
-    )
+    log = [overwritten, anonymous, *erased]
+    folder = write_tables(tmp_path, user_reviews_bronze=log, user_reactions=kept + erased)
 
     months = erase_inactive_users(spark, folder, folder)
     counts = [(2022, 1, 0, 1), (2022, 2, 2, 0), (2023, 1, 0, 1)]

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from platewise.models import recommend
 from platewise.models.effects import predict_user_reactions, restaurant_adjusted_scores
 from platewise.models.forecast import forecast_daily_reviews
 from platewise.models.inflection import guess, guess_lemmas
@@ -89,12 +90,21 @@ def test_even_the_least_visited_restaurant_shapes_the_picks(spark, tmp_path):
         histories = {1: "aabbcc" + fourth, 2: "dx", 3: "dx", 4: "ey", 5: "ey", 6: "zzzzzz"}
         visits = [(user, name) for user, names in histories.items() for name in names]
         log = [review(n, user=user, restaurant=name) for n, (user, name) in enumerate(visits)]
-        found = recommend_restaurants(spark, write_tables(tmp_path / fourth, user_reviews_bronze=log))
+        data_dir = write_tables(tmp_path / fourth, user_reviews_bronze=log)
+        found = recommend_restaurants(spark, data_dir)
         return found.where("user_id = 1 AND pick_rank = 1").first().restaurant_name
 
     assert (first_pick("d"), first_pick("e")) == ("x", "y")
 
 
+def test_reading_charts_in_two_steps_misses_no_pick(spark, sample_data, monkeypatch):
+    def picks(first_depth):
+        monkeypatch.setattr(recommend, "_FIRST_DEPTH", first_depth)
+        return rows_of(recommend_restaurants(spark, str(sample_data / "sf0.001")))
+
+    assert_same_rows(picks(2), picks(10_000))
+
+
 def test_recommendations_beat_the_most_liked(spark, sample_dir):
     past, future = past_and_future(sample_dir)
     seen = past.groupby("user_id").restaurant_name.agg(set)

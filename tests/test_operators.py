@@ -141,7 +141,9 @@ def test_changes_apply_in_sequence_and_a_null_condition_deletes_nothing(spark):
     assert_same_rows(state, [(2, 2, "b"), (3, 0, None)])
 
 
-@pytest.mark.parametrize(("min_shared", "min_overlap"), [(1, 0), (3, 0), (6, 0), (2, 0.25), (5, 0.3)])
+@pytest.mark.parametrize(
+    ("min_shared", "min_overlap"), [(1, 0), (3, 0), (6, 0), (2, 0.25), (5, 0.3)]
+)
 def test_overlaps_count_wide_ranging_users_exactly(spark, either_size, min_shared, min_overlap):
     rng = random.Random(min_shared)
     reaches = [70, 70, 60, 50, 45, 40, 33, *[4] * 150]
@@ -149,12 +151,12 @@ def test_overlaps_count_wide_ranging_users_exactly(spark, either_size, min_share
     audiences = {name: {user for user, other in visits if other == name} for _, name in visits}
     pairs = combinations(sorted(audiences), 2)
     shared = [(a, b, len(audiences[a] & audiences[b])) for a, b in pairs]
-    shared = [(a, b, n) for a, b, n in shared if n / len(audiences[a] | audiences[b]) >= min_overlap]
+    close = [(a, b, n) for a, b, n in shared if n / len(audiences[a] | audiences[b]) >= min_overlap]
 
     rows = materialize(spark.createDataFrame(visits, "user_id long, restaurant_name string"))
     found = shared_audiences(rows, min_shared, min_overlap).drop("users_a", "users_b", "overlap")
 
-    assert_same_rows(found, [pair for pair in shared if pair[2] >= min_shared])
+    assert_same_rows(found, [pair for pair in close if pair[2] >= min_shared])
 
 
 def test_accounts_that_review_everything_are_not_paired_up(spark):

@@ -10,7 +10,8 @@ from tests.support import assert_as_defined, assert_same_rows, menu, review, wri
 
 
 def test_prices_are_told_from_dates_hours_and_volumes(spark, tmp_path):
-    text = "Ti 12.10. klo 10.30-13.30\nKeitto 9,50 €\r\nKala 12,00e | Pihvi 15.40\r\nMehu 0,33l"
+    text = "Ti 12.10. klo 10.30-13.30\nKeitto 9,50\u00a0€\r\n"
+    text += "Kala 12,00e | Pihvi 15.40\r\nMehu 0,33l"
     replaced = menu("Keitto 99,00 €", time="2023-05-02 05:00")
     data_dir = write_tables(tmp_path, menus_bronze=[menu(text), menu(text), replaced])
     assert_same_rows(menu_prices_monthly(spark, data_dir), [("aino", 2023, 5, 3, 9.5, 12.3, 15.4)])

@@ -150,10 +150,12 @@ def test_returns_allow_for_visits_that_are_still_waiting(run):
 
 
 def test_compounds_take_the_longest_head(run):
-    forms = {"kala": "kala", "kalak": "x", "keitto": "Keitto", "eitto": "y", "lohen": "lohi", "on": "z"}
+    forms = {"kala": "kala", "keitto": "Keitto", "lohen": "lohi"}
+    forms |= {"kalak": "x", "eitto": "y", "on": "z"}
     menus = [menu("kalakeitto Kalakeitto lohenkeitto onkeitto keittokalakala")]
     expected = [("kalakeitto", "kala", "keitto", 2, 3), ("lohenkeitto", "lohi", "keitto", 1, 3)]
-    assert_same_rows(run("menu_compound_words", menus_bronze=menus, word_forms=forms.items()), expected)
+    found = run("menu_compound_words", menus_bronze=menus, word_forms=forms.items())
+    assert_same_rows(found, expected)
 
 
 def test_spelling_corrections_equal_a_search_of_all_forms(run):
