@@ -39,9 +39,9 @@ def fewest_sequences(lengths, capacity, loads=()):
 
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembering_words_never_changes_the_ids(vocabulary, monkeypatch):
+def test_remembering_words_never_changes_the_ids(vocabularies, vocabulary, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 500)
-    definition = default_tokenizer().with_name(vocabulary).read_text(encoding="utf-8")
+    definition = (vocabularies / vocabulary).read_text(encoding="utf-8")
     encoder, plain = Encoder(definition), Tokenizer.from_str(definition)
     pieces = [*" \n\t\r\x0b\x1c\x85\u00a0\u1680\u2003\u2028\u3000\0.,.,'!1äあ😀", " ", " ", "  "]
     pieces += ["the", "s", "'ll", "Soup", "<|endoftext|>", "<|", "e\u0301", "\ua7cbႠ"]
@@ -54,7 +54,7 @@ def test_remembering_words_never_changes_the_ids(vocabulary, monkeypatch):
     assert encoder.encode(pa.array([b""]))[1].tolist() == [0]
 
 
-def test_documents_can_be_read_back_from_the_sequences(spark):
+def test_documents_can_be_read_back_from_the_sequences(spark, vocabularies):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, " the" * 63, " the" * 64, " the" * 127, prose(rng, 20_000)]
     texts += [prose(rng, rng.randint(1, 30)) for _ in range(100)] + ["same"] * 20
@@ -104,7 +104,7 @@ def test_partitions_with_gaps_save_sequences_by_exchanging(spark):
     assert len(checked_sequences(together, 100)) < len(checked_sequences(apart, 100))
 
 
-def test_report_places_every_token_almost_without_waste(spark, sample_data):
+def test_report_places_every_token_almost_without_waste(spark, sample_data, vocabularies):
     rows = records(packed_sequences(spark, str(sample_data / "sf0.01")))
     plain, expected = Tokenizer.from_file(str(default_tokenizer())), []
     for doc in sample_documents(sample_data, "sf0.01"):

@@ -2,10 +2,13 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import by_id, edited, records, sample_documents
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 def test_each_stage_removes_what_it_is_there_for(spark, sample_data, tmp_path):
     rows = sample_documents(sample_data)
