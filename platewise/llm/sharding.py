@@ -41,16 +41,16 @@ def assign_shards(
 def write_shards(
     docs: DataFrame, location: str, shards: int, dimensions: Sequence[str], law: str = "bytes"
 ) -> DataFrame:
-    """Store the shards as folders ``shard=N`` of one Parquet file each, and return a manifest.
+    """Store the shards as Parquet folders ``shard=N``, and return a manifest.
 
-    The files hold all columns and ``slot``, in slot order; columns named ``shard`` or ``slot`` are
-    replaced. The manifest has each shard's ``documents`` and the range of each dimension. It is an
-    error if ``location`` exists.
+    Each file holds a run of slots in order, with all columns and ``slot``; columns named ``shard``
+    or ``slot`` are replaced. The manifest has each shard's ``documents`` and the range of each
+    dimension. It is an error if ``location`` exists.
     """
     docs = identified(docs)
     places = _assign(docs, shards, dimensions, law).select("doc_id", "shard", "slot")
     placed = docs.drop("shard", "slot").join(places, "doc_id")
-    in_order = placed.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot")
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(location)
     ranges = [
         extreme(name).alias(f"{label}_{name}")
