@@ -31,5 +31,14 @@ def local_session(cores: int | str = "*", conf: Mapping[str, str] | None = None)
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+        # Without Hadoop's native library, each local file costs a few shell commands. So there are
+        # no checksum or marker files, and checkpoints are renamed the plain way.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
     }
     return build_session(conf={**local, **(conf or {})})

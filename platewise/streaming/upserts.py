@@ -5,17 +5,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from platewise.operators.latest import drop_deleted, latest_per_key
 from platewise.operators.sizing import is_small
 from platewise.settings import REWRITE_BYTES
 from platewise.sources.files import SharedPath
+from platewise.sources.scratch import materialize
 from platewise.sources.tables import Batch, Commit, StoredTable
 from platewise.streaming.feeds import start_feed
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# Ids that differ only in this many low bits are one range.
+_RANGE_BITS = 10
+
 
 def keep_latest(sequence_by: Sequence[str]) -> Merge:
     """A merge that keeps each key's greatest row by ``sequence_by``, whenever it arrives."""
@@ -83,12 +87,24 @@ class KeyedTable:
         if len(commits) <= 1:
             return self.table.read(commits)
         bulk, recent = self.table.read(commits[:1]), self.table.read(commits[1:])
-        if not is_small(recent.select(self.keys)):
-            return self.merge(bulk.unionByName(recent), self.keys)
-        touched = F.broadcast(recent.select(self.keys))
-        untouched = bulk.join(touched, self.keys, "left_anti").select(bulk.columns)
-        contested = bulk.join(touched, self.keys, "left_semi").unionByName(recent)
-        return untouched.unionByName(self.merge(contested, self.keys))
+        untouched, contested = self._part(bulk, recent)
+        return untouched.unionByName(self.merge(contested.unionByName(recent), self.keys))
+
+    def _part(self, bulk: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Without a shuffle, the rows of ``bulk`` whose key is surely not recent, and the others.
+
+        When the recent keys are too many to broadcast, their ranges may still be few, since new
+        ids mostly follow each other.
+        """
+        mark = F.xxhash64(*self.keys)
+        touched = recent.select(mark.alias("_touched"))
+        if not is_small(touched) and bulk.schema[self.keys[0]].dataType == LongType():
+            mark = F.shiftright(self.keys[0], _RANGE_BITS)
+            touched = materialize(recent.select(mark.alias("_touched")).distinct())
+        if not is_small(touched):
+            return bulk.limit(0), bulk
+        touched, on = F.broadcast(touched), mark == F.col("_touched")
+        return bulk.join(touched, on, "left_anti"), bulk.join(touched, on, "left_semi")
 
     def _worth_rewriting(self, commits: list[Commit]) -> list[Commit]:
         """The commits from the oldest one on that is small, or outweighed by those after it."""

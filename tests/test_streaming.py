@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from platewise.jobs import JOBS
 from platewise.plans.ingest import REVIEW_LOAD
@@ -304,3 +305,18 @@ def test_small_upserts_leave_the_bulk_of_a_table_alone(spark, out_dir):
     commits = silver.table.commits()
     assert commits[0] == bulk and len(commits) <= 4
     assert_same_rows(silver.read(), expected.values())
+
+
+def test_many_recent_ids_still_leave_other_ranges_unshuffled(spark, out_dir):
+    def reviews(first, end, time):
+        row = spark.createDataFrame([review(time=time)], REVIEWS)
+        return row.withColumn("id", F.explode(F.sequence(F.lit(first), F.lit(end - 1))))
+
+    silver = silver_table(spark, out_dir)
+    with configured(spark, {REWRITE_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": 5000}):
+        silver.upsert(reviews(0, 102_400, "2023-01-01"))
+        silver.upsert(reviews(92_160, 130_000, "2024-01-01"))
+        untouched, _ = silver._part(*(silver.table.read([c]) for c in silver.table.commits()))
+        by_year = silver.read().groupBy(F.year("created_at")).count()
+    assert untouched.count() == 92_160
+    assert_same_rows(by_year, [(2023, 92_160), (2024, 37_840)])
