@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.staging import staged
+from platewise.operators.sizing import is_small
 
 # About three in a hundred other keys then pass the filter by mistake.
 _KEYS_PER_WORD = 8
@@ -66,8 +67,12 @@ class BloomFilter:
 def join_few(docs: DataFrame, few: DataFrame, how: str) -> DataFrame:
     """Join on ``doc_id`` to a stored table about a minority of ``docs``, and shuffle only those.
 
-    ``how`` is inner, left, left_semi or left_anti.
+    ``how`` is inner, left, left_semi or left_anti. A small table is itself broadcast.
     """
+    if is_small(few):
+        rows = docs.select("doc_id", F.struct("*").alias("row"))
+        joined = rows.join(F.broadcast(few), "doc_id", how)
+        return joined.select("row.*", *joined.columns[2:])
     few = few.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     unmatched, candidates = BloomFilter.of_keys(few, "doc_id").split(docs)
     joined = candidates.join(few, "doc_id", how)

@@ -38,7 +38,7 @@ def test_groups_equal_brute_force(spark, either_size):
     assert by_id(found, *COLUMNS) == brute_force(corpus())
 
 
-def test_dropping_keeps_all_columns_of_the_first_copies(spark):
+def test_dropping_keeps_all_columns_of_the_first_copies(spark, either_size):
     texts = corpus()
     docs = made_awkward(documents(spark, texts))
     kept = drop_copies(docs)
