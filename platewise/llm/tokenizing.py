@@ -54,6 +54,7 @@ def tokenize_into_pieces(
             ids, counts = shared.value["encoder"].encode(rows["text"])
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
             yield _pieces(rows["doc_id"].to_numpy(), ids, counts + 1, capacity)
+            pa.default_memory_pool().release_unused()
 
     texts = utf8_texts(identified(docs).withColumn("text", F.make_valid_utf8(text_or_empty())))
     schema = "doc_id long, piece int, start long, length long, token_ids binary"
