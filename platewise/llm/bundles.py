@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.llm.arrays import flat, lists, runs
 
@@ -26,6 +27,16 @@ def bucket_count(spark: SparkSession, entries: float, per_bucket: int = BUCKET_E
     return max(math.ceil(entries / per_bucket), 2 * spark.sparkContext.defaultParallelism)
 
 
+def by_bucket(rows: DataFrame, number: Column, buckets: int) -> GroupedData:
+    """Group rows by a ``bucket``, which is ``number`` modulo ``buckets``.
+
+    Buckets are equally large, so they are dealt to the tasks in turn. Hashed, they would pile up.
+    """
+    tasks = min(buckets, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = rows.withColumn("bucket", F.pmod(number, F.lit(buckets)).cast("int"))
+    return numbered.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 @dataclass(frozen=True)
 class Bundles:
     """Entries on their way to one of so many ``buckets``. ``columns`` gives their Spark types.
@@ -62,8 +73,9 @@ class Bundles:
             return _bundle(first + flat(stop, "onward"), **columns)
 
         if self._range > 1:
-            packed = packed.groupBy("bucket").applyInArrow(forward, _schema(self.columns))
-        return packed.groupBy("bucket")
+            stops = by_bucket(packed, F.col("bucket"), self.buckets + self._range)
+            packed = stops.applyInArrow(forward, _schema(self.columns))
+        return by_bucket(packed, F.col("bucket"), self.buckets)
 
     @property
     def _range(self) -> int:
@@ -79,4 +91,4 @@ def _bundle(bucket: np.ndarray, **columns: np.ndarray) -> pa.Table:
     order = np.argsort(narrow, kind="stable")
     firsts, counts = runs(narrow[order])
     bundled = {name: lists(values[order], counts) for name, values in columns.items()}
-    return pa.table({"bucket": bucket[order[firsts]], **bundled})
+    return pa.table({"bucket": bucket[order[firsts]].astype(np.int64), **bundled})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import TextBlock, flat, lists, mix, owners, runs, text_blocks
-from platewise.llm.bundles import Bundles, bucket_count
+from platewise.llm.bundles import Bundles, bucket_count, by_bucket
 from platewise.llm.documents import total
 from platewise.llm.jaccard.segments import (
     Entries,
@@ -124,11 +124,10 @@ def index_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     answers = Bundles(shards, counts | {"twin_sizes": "long", "twin_names": "long"})
 
     def by_shard() -> GroupedData:
-        shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
-        return sets.withColumn("shard", shard).groupBy("shard")
+        return by_bucket(sets, F.xxhash64("doc_id"), shards)
 
     def report(own: pa.Table) -> pa.Table:
-        index, shard = _index(own, similarity), own["shard"][0].as_py()
+        index, shard = _index(own, similarity), own["bucket"][0].as_py()
         keys, sizes, names, _ = _add_up(index.key, np.ones_like(index.key), _name(index.doc_id))
         bucket, sender = reports.bucket_of(keys), np.full_like(keys, shard)
         return reports.pack(shard, bucket, keys=keys, sizes=sizes, names=names, shards=sender)

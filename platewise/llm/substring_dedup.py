@@ -32,7 +32,7 @@ from platewise.llm.arrays import (
     text_blocks,
 )
 from platewise.llm.bloom import join_few
-from platewise.llm.bundles import bucket_count
+from platewise.llm.bundles import bucket_count, by_bucket
 from platewise.llm.documents import identified, let, total, utf8_texts
 from platewise.llm.postings import repeated_postings
 from platewise.llm.prefix_free import TRIGGER_BYTES, TRIGGER_SPACING, suffix_order, triggers
@@ -172,12 +172,9 @@ def _unique_windows(excerpts: DataFrame, length: int, workspace: Workspace) -> D
     def sort(bucket: pa.Table) -> pa.Table:
         return _without_twin(TextBlock.of(bucket), length)
 
-    sorted_out = (
-        lookup_join(distinct, crowded, ["route"], "left_anti")
-        .withColumn("bucket", F.pmod("route", F.lit(buckets)))
-        .groupBy("bucket")
-        .applyInArrow(sort, "doc_id long, start long, windows long")
-    )
+    ordinary = lookup_join(distinct, crowded, ["route"], "left_anti")
+    schema = "doc_id long, start long, windows long"
+    sorted_out = by_bucket(ordinary, F.col("route"), buckets).applyInArrow(sort, schema)
     overflow = lookup_join(distinct, crowded, ["route"], "left_semi")
     return sorted_out.unionByName(_unique_one_by_one(overflow, length))
 
