@@ -1,7 +1,40 @@
+import io
 import os
+import pickle
 from pathlib import Path
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
+
+
+class Anything:
+    """Stands in for every function, class and object in a pickle."""
+
+    def __new__(cls, *arguments):
+        return cls
+
+    @staticmethod
+    def __setstate__(state):
+        pass
+
+
+class WorkerWithoutThePackage(pickle.Unpickler):
+    def find_class(self, module, name):
+        assert not module.startswith("platewise"), f"a task would import {module} for {name}"
+        return Anything
+
+
+@pytest.fixture(autouse=True)
+def tasks_carry_their_code(monkeypatch):
+    """The tests' own workers can import the package, which would hide a task that needs to."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, command):
+        pickled = dumps(serializer, command)
+        WorkerWithoutThePackage(io.BytesIO(pickled)).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
 
 
 @pytest.fixture(scope="session")
