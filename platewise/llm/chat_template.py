@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from platewise.operators.skew import HotKeys, reduce_per_key
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
@@ -38,7 +40,7 @@ def format_conversations(records: DataFrame, part_chars: int = 1_000_000) -> Dat
     are repeated turns. Those without turns add nothing. Null ``conv_id`` is one conversation.
     """
     position = F.coalesce(F.col("position").cast("long"), F.lit(2**63 - 1))
-    pieces = records.where(F.size("turns") > 0).select(
+    pieces = records.select(
         "conv_id",
         position.alias("position"),
         F.floor(position / _SECTION_POSITIONS).alias("section"),
@@ -105,6 +107,17 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     return in_order.mapInArrow(audit, schema)
 
 
+def format_and_audit(records: DataFrame) -> DataFrame:
+    """``audit_conversations`` of ``format_conversations``, with most text shuffled only once.
+
+    An ordinary conversation is read back by the task that formats it. One too heavy for that is
+    still formatted in sections, which are then brought together.
+    """
+    records = records.select("conv_id", "position", "turns")
+    hot = HotKeys(records, ["conv_id"])
+    return reduce_per_key(records, hot, lambda own: audit_conversations(format_conversations(own)))
+
+
 def escape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
 

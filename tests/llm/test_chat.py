@@ -6,8 +6,14 @@ import pyarrow as pa
 import pytest
 
 from platewise.llm.chat_layouts import LAYOUTS, Says, canonical_turns, field_paths
-from platewise.llm.chat_template import audit_conversations, format_conversations, parse_turns
+from platewise.llm.chat_template import (
+    audit_conversations,
+    format_and_audit,
+    format_conversations,
+    parse_turns,
+)
 from tests.llm.corpus import records
+from tests.support import plan_of
 
 # All chat turns in this file are made up for the tests.
 EXCHANGE = [("user", "Soup?"), ("assistant", "Pea.")]
@@ -109,5 +115,26 @@ def test_hostile_and_long_conversations_round_trip(spark):
         }
 
 
+def test_ordinary_conversations_are_shuffled_once(spark):
+    rows = table(spark, [(1, 0, {"prompt": "Soup?", "completion": "Pea."})])
+    plan = plan_of(format_and_audit(canonical_turns(rows)))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_heavy_conversations_are_audited_like_the_others(spark, either_size):
+    keys = [(None, 0), *((7, 3 * n) for n in range(1000)), *((n % 500, n) for n in range(2000))]
+    rows = table(spark, [(*key, {"role": "assistant", "text": f"<|{key}"}) for key in keys])
+    turns = canonical_turns(rows)
+    in_steps = audit_conversations(format_conversations(turns)).orderBy("conv_id")
+    assert records(format_and_audit(turns).orderBy("conv_id")) == records(in_steps)
+
+
+def test_records_without_turns_add_nothing(spark):
+    rows = table(spark, [(1, 0, None), (1, 1, {"prompt": "Soup?"}), (1, 2, "{"), (2, 0, "{}")])
+    (row,) = records(format_conversations(canonical_turns(rows)))
+    assert (row["conv_id"], row["text"]) == (1, "<|im_start|>user\nSoup?<|im_end|>\n")
+
+
 def test_empty_table(spark):
-    assert audit_conversations(format_conversations(canonical_turns(table(spark, [])))).isEmpty()
+    assert format_and_audit(canonical_turns(table(spark, []))).isEmpty()
