@@ -10,14 +10,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.llm.documents import total
 from platewise.llm.staging import staged
 from platewise.operators.sizing import is_small
 
-# About three in a hundred other keys then pass the filter by mistake.
+# At most about three in a hundred other keys then pass the filter by mistake.
 _KEYS_PER_WORD = 8
 
-# The largest filter that is broadcast: some 130 MB as a hash table.
-MAX_WORDS = 4_000_000
+# The counting filter is never broadcast, so it can be roomier.
+_KEYS_PER_COUNTING_WORD = 2
+
+# The largest filter: some 170 MB as a hash table. Given more keys than suit it, it fills up and
+# rules out fewer rows, but it never misses a key.
+MAX_WORDS = 2**22
 
 _QUARTERS = range(0, 64, 16)
 
@@ -33,32 +38,34 @@ class BloomFilter:
     @classmethod
     def of_keys(cls, rows: DataFrame, key: str) -> BloomFilter:
         """A filter that holds every key of ``rows``."""
-        size, probes = _probes(rows, key)
-        return cls(key, size, staged(probes.groupBy("word").agg(F.bit_or("mask").alias("bits"))))
+        return cls._folded(key, rows.select(F.xxhash64(key).alias("word"), _mask(key)))
 
     @classmethod
     def of_repeated_keys(cls, rows: DataFrame, key: str) -> BloomFilter:
         """A filter that holds every key that more than one of ``rows`` has.
 
-        Each task fills a counting filter, the filters are added up word by word, and the bits that
-        were hit twice remain. A key's copies therefore leave a task as one word.
+        Each task fills a counting filter, the filters are merged word by word, and the bits that
+        may have been hit twice remain. A key's copies therefore leave a task as one word. What
+        remains is sparse, and folds into a filter whose size follows the repeated keys alone.
         """
-        size, probes = _probes(rows, key)
-        hit_twice = " | ".join(
-            f"if(sum(getbit(mask, {bit})) > 1, shiftleft(1L, {bit}), 0L)" for bit in range(64)
-        )
-        can_match = " AND ".join(f"shiftright(bits, {low}) & 65535 != 0" for low in _QUARTERS)
-        words = probes.groupBy("word").agg(F.expr(hit_twice).alias("bits")).where(can_match)
-        return cls(key, size, staged(words))
+        size = _words_for(rows.count(), _KEYS_PER_COUNTING_WORD)
+        counted = rows.select(_word(key, size), _mask(key)).groupBy("word")
+        hit_twice = _hit_twice(F.bit_or("mask"), F.bit_xor("mask"), F.count("*")).alias("mask")
+        can_match = F.least(*(_bits_in(F.col("mask"), low) for low in _QUARTERS)) > 0
+        return cls._folded(key, staged(counted.agg(hit_twice).where(can_match)))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key is certainly not in the filter, and the others, without a shuffle.
+    @classmethod
+    def _folded(cls, key: str, masks: DataFrame) -> BloomFilter:
+        """Lay the words of a larger filter over each other. Sizes are powers of two for this."""
+        keys = total(masks, F.bit_count("mask")) // len(_QUARTERS)
+        size = min(_words_for(keys, _KEYS_PER_WORD), MAX_WORDS)
+        words = masks.groupBy(F.pmod("word", F.lit(size)).alias("word"))
+        return cls(key, size, staged(words.agg(F.bit_or("mask").alias("bits"))))
 
-        A filter of more than ``MAX_WORDS`` isn't broadcast, and rules out no row.
-        """
-        if self.words.count() > MAX_WORDS:
-            return rows.limit(0), rows
-        probed = rows.select(F.struct("*").alias("row"), *_probe(self.key, self.size))
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is certainly not in the filter, and the others, without a shuffle."""
+        row = F.struct("*").alias("row")
+        probed = rows.select(row, _word(self.key, self.size), _mask(self.key))
         probed = probed.join(F.broadcast(self.words), "word", "left")
         hit = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
         return probed.where(~hit).select("row.*"), probed.where(hit).select("row.*")
@@ -81,14 +88,37 @@ def join_few(docs: DataFrame, few: DataFrame, how: str) -> DataFrame:
     return unmatched.unionByName(joined, allowMissingColumns=True)
 
 
-def _probes(rows: DataFrame, key: str) -> tuple[int, DataFrame]:
-    size = rows.count() // _KEYS_PER_WORD + 1
-    return size, rows.select(*_probe(key, size))
+def _words_for(keys: int, keys_per_word: int) -> int:
+    return 2 ** (keys // keys_per_word).bit_length()
+
 
+def _word(key: str, size: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(size)).alias("word")
 
-def _probe(key: str, size: int) -> tuple[Column, Column]:
+
+def _mask(key: str) -> Column:
     bits = (
         f"shiftleft(1L, {low} + (shiftright(hash(`{key}`), {low // 4}) & 15))" for low in _QUARTERS
     )
-    word = F.pmod(F.xxhash64(key), F.lit(size))
-    return word.alias("word"), F.expr(" | ".join(bits)).alias("mask")
+    return F.expr(" | ".join(bits)).alias("mask")
+
+
+def _quarter(word: Column, low: int) -> Column:
+    return word.bitwiseAND(F.shiftleft(F.lit(0xFFFF).cast("long"), low))
+
+
+def _bits_in(word: Column, low: int) -> Column:
+    return F.bit_count(_quarter(word, low))
+
+
+def _hit_twice(hit: Column, odd: Column, keys: Column) -> Column:
+    """The bits of a word that may have been hit twice, from three numbers instead of 64 counters.
+
+    Every key hits each quarter once. If one hit for each ``odd`` bit and two for the others add up
+    to the ``keys``, then just those others were hit twice. Otherwise any of the quarter's may be.
+    """
+    twice = hit.bitwiseXOR(odd)
+    for low in _QUARTERS:
+        adds_up = 2 * _bits_in(hit, low) - _bits_in(odd, low) == keys
+        twice = twice.bitwiseOR(F.when(adds_up, 0).otherwise(_quarter(hit, low)))
+    return twice

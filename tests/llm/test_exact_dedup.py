@@ -47,8 +47,8 @@ def test_dropping_keeps_all_columns_of_the_first_copies(spark, either_size):
     assert by_id(kept, "text", "kept") == {i: (texts[i], [("kept", 7)]) for i in firsts}
 
 
-def test_a_filter_too_large_to_broadcast_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(bloom, "MAX_WORDS", 0)
+def test_a_filter_that_is_full_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 1)
     assert by_id(find_copies(documents(spark, corpus())), *COLUMNS) == brute_force(corpus())
 
 
@@ -60,6 +60,16 @@ def test_unique_rows_pass_the_filter_without_a_shuffle(spark):
     assert "Exchange hashpartitioning" not in plan_of(passed)
 
 
+def test_the_filter_grows_with_the_repeated_keys_alone(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 256)
+    copies = F.when(F.col("id") < 600, 2 + F.col("id") % 6).otherwise(1).cast("int")
+    rows = spark.range(100_000).select(F.explode(F.array_repeat("id", copies)).alias("key"))
+    repeated = bloom.BloomFilter.of_repeated_keys(rows, "key")
+    least, passed = repeated.split(rows)[0].agg(F.min("key"), F.count("*")).first()
+    assert repeated.words.count() <= 256
+    assert least >= 600 and passed > 95_000
+
+
 def test_a_third_of_all_rows_in_one_group_is_spread_over_tasks(spark, as_if_large):
     docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
     unmerged = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}
