@@ -11,6 +11,9 @@ _SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
 # Nor can it cut a Parquet row group, which is commonly up to this large.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# Measured rows may be this many times the broadcast threshold, which is meant for file sizes.
+_MOST_EXPANSION = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: from the files behind ``rows``, and huge if it can't tell."""
@@ -19,7 +22,18 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def is_small_in_memory(rows: DataFrame) -> bool:
+    """``is_small`` for rows that may repeat, and so take next to no room in their files.
+
+    Rows that seem small are read and measured, by their length as JSON.
+    """
+    if not is_small(rows):
+        return False
+    (measured,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (measured or 0) <= _MOST_EXPANSION * _broadcast_threshold(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -32,7 +46,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     All rows with a wanted key stay. When there are too many keys to broadcast, so do the others.
     """
-    wanted = wanted.select(*keys)
+    wanted = wanted.select(*keys).distinct()
     return rows.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else rows
 
 
@@ -51,3 +65,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def one_task_per_core(rows: DataFrame) -> DataFrame:
     """Join splits, without a shuffle, for training: each task sends a whole model in each pass."""
     return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)

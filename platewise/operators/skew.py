@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.sizing import is_small
+from platewise.operators.sizing import is_small, is_small_in_memory
 from platewise.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from platewise.sources.scratch import materialize
 
@@ -150,9 +150,9 @@ def lookup_join(
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both."""
     _require_same_key_types(left, right, keys)
-    if is_small(right):
+    if is_small_in_memory(right):
         return _spread_for(right, left, keys).join(F.broadcast(right), list(keys))
-    if is_small(left):
+    if is_small_in_memory(left):
         return F.broadcast(left).join(_spread_for(left, right, keys), list(keys))
     hot_left, hot_right = (HotKeys(side, keys, _FINER_FOR_PRODUCTS) for side in (left, right))
     salts = []
@@ -162,7 +162,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     if hot_right.exist():
         salts.append("_right_salt")
         left, right = hot_right.replicate(left, salts[-1]), hot_right.salt(right, salts[-1])
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    # Left to itself, the planner would go by file sizes and might broadcast a side after all.
+    return left.join(right.hint("merge"), [*keys, *salts]).drop(*salts)
 
 
 def _spread_for(small: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,8 @@ from platewise.sources.files import SharedPath, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_AS_IN_MEMORY = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -32,13 +34,24 @@ class Scratch(TemporaryFolder):
         super().__init__(SharedPath(spark, shared_folder(spark)))
         self._tables = 0
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once. The result has no lineage, and Spark knows its real size."""
+    def materialize(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute ``rows`` once. The result has no lineage, and Spark knows its size on disk.
+
+        ``options`` go to the Parquet writer.
+        """
         self._tables += 1
         location = f"{self}/{self._tables}"
-        rows.write.parquet(location)
+        rows.write.options(**options).parquet(location)
         return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
+    def join_side(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` a table that is to be broadcast if it is small.
+
+        That choice goes by file size, and repetitive rows can shrink a thousandfold on disk. These
+        are stored neither compressed nor by dictionary, so their files are as large as they are.
+        """
+        return self.materialize(rows, **_AS_IN_MEMORY)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table that lasts until the Spark application ends."""
