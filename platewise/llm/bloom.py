@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.documents import total
-from platewise.llm.staging import staged
+from platewise.llm.staging import Workspace, staged
 from platewise.operators.sizing import is_small
 
 # At most about three in a hundred other keys then pass the filter by mistake.
@@ -72,17 +72,20 @@ class BloomFilter:
 
 
 def join_few(docs: DataFrame, few: DataFrame, how: str) -> DataFrame:
-    """Join on ``doc_id`` to a stored table about a minority of ``docs``, and shuffle only those.
+    """Join on ``doc_id`` to a table about a minority of ``docs``, and shuffle only those.
 
-    ``how`` is inner, left, left_semi or left_anti. A small table is itself broadcast.
+    ``how`` is inner, left, left_semi or left_anti. ``few`` is stored first, and is itself broadcast
+    if it turns out small.
     """
+    few = Workspace(few.sparkSession).join_side(few)
     if is_small(few):
         rows = docs.select("doc_id", F.struct("*").alias("row"))
         joined = rows.join(F.broadcast(few), "doc_id", how)
         return joined.select("row.*", *joined.columns[2:])
     few = few.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     unmatched, candidates = BloomFilter.of_keys(few, "doc_id").split(docs)
-    joined = candidates.join(few, "doc_id", how)
+    # Without the hint, documents that compress well could be taken for small and be broadcast.
+    joined = candidates.join(few.hint("merge"), "doc_id", how)
     if how in ("inner", "left_semi"):
         return joined
     return unmatched.unionByName(joined, allowMissingColumns=True)

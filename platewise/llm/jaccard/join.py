@@ -95,8 +95,8 @@ def _search(docs: DataFrame, similarity: Similarity, workspace: Workspace) -> _S
     )
     class_ids = firsts.select("digest", F.col("doc_id").alias("class_id"))
     classes = lookup_join(suspects, class_ids, ["digest"]).select("doc_id", "class_id")
-    sets = workspace.materialize(join_few(texts, firsts.drop("digest"), "inner"))
-    sets = workspace.materialize(with_size_limits(sets, similarity))
+    sets = workspace.join_side(join_few(texts, firsts.drop("digest"), "inner"))
+    sets = workspace.join_side(with_size_limits(sets, similarity))
     lists = probed_lists(workspace.materialize(index_lists(sets, similarity)), workspace)
     sizes = described.select("doc_id", "n_shingles")
     return _Search(sizes, workspace.materialize(classes), sets, lists)

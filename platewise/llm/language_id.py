@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platewise.llm.arrays import ranges, run_starts, runs, slices
 from platewise.llm.bloom import join_few
 from platewise.llm.documents import identified, utf8_texts
-from platewise.llm.staging import Workspace, staged
+from platewise.llm.staging import Workspace
 from platewise.operators.ranking import top_k
 
 UNDETERMINED = "und"
@@ -79,7 +79,7 @@ def keep_identified(
     is_unclear = (F.col("score") < min_score) | (F.col("margin") < min_margin)
     is_rejected = (F.col("lang_pred") == UNDETERMINED) | is_unclear
     rejected = _identify(docs, profiles).where(is_rejected).select("doc_id")
-    return join_few(docs, staged(rejected), "left_anti")
+    return join_few(docs, rejected, "left_anti")
 
 
 def _identify(docs: DataFrame, profiles: Profiles, size: int = 300) -> DataFrame:

@@ -57,7 +57,7 @@ def clean_documents(
     """The documents that ``judge_documents`` keeps, with all columns and without boilerplate."""
     docs = identified(docs)
     changes = _judge(docs, host, limits).where(~F.col("kept") | (F.col("n_removed_lines") > 0))
-    changes = staged(changes.select("doc_id", "kept", "removed_lines"))
+    changes = changes.select("doc_id", "kept", "removed_lines")
     rows = join_few(docs.select("doc_id", F.struct("*").alias("row")), changes, "left")
 
     def remaining(lines: Column) -> Column:

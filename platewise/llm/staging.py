@@ -16,13 +16,13 @@ _WHILE_WRITING = {
 class Workspace(Scratch):
     """A scratch folder for tables that are computed from a whole corpus."""
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, **options: str) -> DataFrame:
         conf = rows.sparkSession.conf
         before = {key: conf.get(key) for key in _WHILE_WRITING}
         try:
             for key, value in _WHILE_WRITING.items():
                 conf.set(key, value)
-            return super().materialize(rows)
+            return super().materialize(rows, **options)
         finally:
             for key, value in before.items():
                 conf.set(key, value)

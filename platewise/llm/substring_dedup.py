@@ -36,7 +36,7 @@ from platewise.llm.bundles import bucket_count, by_bucket
 from platewise.llm.documents import identified, let, total, utf8_texts
 from platewise.llm.postings import repeated_postings
 from platewise.llm.prefix_free import TRIGGER_BYTES, TRIGGER_SPACING, suffix_order, triggers
-from platewise.llm.staging import Workspace, staged
+from platewise.llm.staging import Workspace
 from platewise.operators.skew import lookup_join
 
 # The windows that are sorted together. A hash that alone attracts more is handled apart.
@@ -67,8 +67,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     with Workspace(docs.sparkSession) as workspace:
         excerpts = workspace.materialize(_excerpts(texts, length, workspace))
         unique = _unique_windows(excerpts, length, workspace)
-        spans = staged(_spans(excerpts, unique, length))
-    rows = join_few(texts, spans, "left").withColumn("spans", F.coalesce("spans", F.array()))
+        rows = join_few(texts, _spans(excerpts, unique, length), "left")
+    rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     return rows.select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -99,7 +99,7 @@ def _excerpts(texts: DataFrame, length: int, workspace: Workspace) -> DataFrame:
                 yield _cut_into_excerpts(block, firsts, counts, length)
 
     expected = total(texts, F.length("text")) / TRIGGER_SPACING
-    repeated = workspace.materialize(
+    repeated = workspace.join_side(
         repeated_postings(texts, phrases, expected)
         .repartition("doc_id")
         .groupBy("doc_id")

@@ -70,6 +70,14 @@ def test_the_filter_grows_with_the_repeated_keys_alone(spark, monkeypatch):
     assert least >= 600 and passed > 95_000
 
 
+def test_verdicts_that_only_compress_well_are_not_broadcast(spark):
+    few = spark.range(3000).selectExpr("id AS doc_id", "repeat('copy ', 200) AS reason")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 2**20}):
+        joined = bloom.join_few(spark.range(10_000).toDF("doc_id"), few, "left")
+        assert "SortMergeJoin" in plan_of(joined)
+        assert joined.agg(F.count("*"), F.count("reason")).first() == (10_000, 3000)
+
+
 def test_a_third_of_all_rows_in_one_group_is_spread_over_tasks(spark, as_if_large):
     docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
     unmerged = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}
