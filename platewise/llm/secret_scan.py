@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.llm.bloom import join_few
 from platewise.llm.documents import identified, let, text_or_empty
 from platewise.llm.staging import staged
 from platewise.operators.sizing import use_all_cores
@@ -90,6 +91,39 @@ def secrets_by_document(docs: DataFrame, ownership: Ownership = Ownership()) ->
     return everyone.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
+def redact_secrets(
+    docs: DataFrame, ownership: Ownership = Ownership(), marker: str = "[REDACTED]"
+) -> DataFrame:
+    """The documents with all their columns, and ``marker`` in place of each live secret.
+
+    Spans that overlap or touch share one marker. Examples and placeholders stay, and so do null
+    texts. Odd rows are treated as in ``find_secrets``.
+    """
+    docs = identified(docs)
+    live = _find_secrets(docs, ownership).where(F.col("verdict") == "live")
+    edges = (F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = join_few(rows, live.groupBy("doc_id").agg(*edges), "left")
+
+    def redacted(characters: Column) -> Column:
+        # With starts and ends each in order, text is uncovered from an end to the next start.
+        gaps = F.arrays_zip(
+            F.array_prepend("ends", 0).cast("array<int>").alias("start"),
+            F.array_append("starts", F.size(characters)).cast("array<int>").alias("end"),
+        )
+
+        def kept(gap: Column, number: Column) -> Column:
+            length, is_outer = gap["end"] - gap["start"], number.isin(0, F.size("starts"))
+            piece = F.array_join(F.slice(characters, gap["start"] + 1, length), "")
+            return F.when(is_outer | (length > 0), piece)
+
+        return F.array_join(F.transform(gaps, kept), marker)
+
+    text = F.when(F.col("starts").isNotNull(), let(F.split("row.text", ""), redacted))
+    row = F.col("row").withField("text", text.otherwise(F.col("row.text")))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def _find_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     candidates = staged(_candidates(docs, ownership))
     spread = (

@@ -4,7 +4,7 @@ import re
 from operator import itemgetter
 
 from platewise.llm.queries import secret_spans
-from platewise.llm.secret_scan import Ownership, find_secrets, secrets_by_document
+from platewise.llm.secret_scan import Ownership, find_secrets, redact_secrets, secrets_by_document
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -90,7 +90,24 @@ def test_further_detectors_add_only_what_is_live_and_new(spark):
     assert sorted(found) == sorted((0, kind, secret) for kind, secret in live.items())
 
 
+def test_only_live_secrets_are_redacted(spark, either_size):
+    copied, nested = f"token={made_up_key(0)}", "x" + made_up_key(1, 20, "0123456789abcdef") + "x"
+    cases = [
+        (f"😀 secret={made_up_key(2)} ä {copied}", f"😀 secret=# ä {copied}"),
+        (f"passwd: {nested};", "passwd: #;"),
+        (f"{made_up_key(3, 40)} {made_up_key(4, 40)}", "# #"),
+        (f"ö token={made_up_key(5)}\n" * 2000, "ö token=#\n" * 2000),
+        *((text, text) for text in [copied, copied, "token=your_token_here_1", *ODD_TEXTS]),
+    ]
+    owners = [str(number) for number in range(len(cases))]
+    docs = made_awkward(documents(spark, [text for text, _ in cases], source=owners))
+    redacted = redact_secrets(docs, marker="#")
+    assert redacted.columns == docs.columns
+    assert by_id(redacted, "text") == {doc_id: case[1:] for doc_id, case in enumerate(cases)}
+
+
 def test_empty_table(spark):
+    assert redact_secrets(documents(spark, [])).isEmpty()
     assert secrets_by_document(documents(spark, [])).isEmpty()
 
 
