@@ -1,8 +1,8 @@
 """Canonical turns from JSON records in whatever layout their dataset uses.
 
-A record's fingerprint is a hash of its nested field paths. It selects one of the declared
-layouts, and the layout's rules, compiled to Spark expressions, pick out the roles and texts. Paths
-that no layout names are metadata and don't count towards the fingerprint.
+A record's fingerprint is a hash of its nested field paths, so the records of one dataset share a
+few. Each fingerprint selects the declared layout that reads the most of its paths, and the layout's
+rules, compiled to Spark expressions, pick out the roles and texts. All other paths are metadata.
 """
 
 import hashlib
@@ -35,7 +35,7 @@ class Says:
         return {self.text: not self.optional} | ({self.more: False} if self.more else {})
 
     def turns(self, record: Column) -> Column:
-        parts = (F.nullif(_string_at(record, path), F.lit("")) for path in self.paths())
+        parts = (F.nullif(_text_at(record, path), F.lit("")) for path in self.paths())
         turns = F.array(_turn(F.lit(self.role), F.concat_ws("\n\n", *parts)))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
@@ -57,7 +57,7 @@ class Messages:
         def canonical(message: Column) -> Column:
             role = _string_at(message, self.role)
             renamed = (F.when(role == alias, name) for alias, name in self.aliases.items())
-            return _turn(F.coalesce(*renamed, role), _string_at(message, self.text))
+            return _turn(F.coalesce(*renamed, role), _text_at(message, self.text))
 
         if self.each:
             messages = F.try_variant_get(record, f"$.{self.each}", "array<variant>")
@@ -80,9 +80,14 @@ LAYOUTS: Layouts = {
     ],
     "instruction": [_SYSTEM, Says("user", "instruction", "input"), Says("assistant", "output")],
     "completion": [_SYSTEM, Says("user", "prompt"), Says("assistant", "completion")],
+    "completion_messages": [
+        _SYSTEM,
+        Messages("role", "content", each="prompt"),
+        Messages("role", "content", each="completion"),
+    ],
     "response": [_SYSTEM, Says("user", "prompt"), Says("assistant", "response")],
     "question": [Says("user", "question.text"), Says("assistant", "answer.text")],
-    "lone_prompt": [Says("user", "prompt")],
+    "lone_prompt": [_SYSTEM, Says("user", "prompt")],
     "lone_completion": [Says("assistant", "completion")],
 }
 
@@ -93,16 +98,25 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     ``records`` has ``conv_id``, a ``position`` within the conversation, and the JSON ``record``,
     which may hold one turn or all of them. ``turns`` lists its roles and texts, nulls as empty.
 
+    A layout fits a record that has all the paths it requires. The one that reads the most wins, and
+    of equals the first declared. A text given as a list of parts is their texts, one to a line.
+
     A record that is null, malformed or in no known layout stays, with ``layout`` and ``turns``
     null, so that it can be counted. Repeated rows stay repeated. Other columns are ignored.
     """
-    by_fingerprint = _by_fingerprint(layouts)
-    known = {path for rules in layouts.values() for rule in rules for path in rule.paths()}
-
-    @F.arrow_udf("string")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        found = (known.intersection(field_paths(text)) for text in texts.to_pylist())
-        return pa.array(map(fingerprint, found), pa.string())
+    by_paths = _by_paths(layouts)
+
+    @F.arrow_udf("fingerprint string, layout string")
+    def recognise(texts: pa.Array) -> pa.Array:
+        fingerprints, selected = [], {}
+        for paths in map(field_paths, texts.to_pylist()):
+            fingerprints.append(own := fingerprint(paths))
+            if own not in selected:
+                fitting = filter(paths.issuperset, by_paths)
+                selected[own] = by_paths.get(max(fitting, key=len, default=None))
+        names = pa.array([selected[own] for own in fingerprints], pa.string())
+        columns = [pa.array(fingerprints, pa.string()), names]
+        return pa.StructArray.from_arrays(columns, ["fingerprint", "layout"])
 
     def converted(record: Column) -> Column:
         cases = (
@@ -111,16 +125,25 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
         )
         return F.when(record.isNotNull(), F.coalesce(*cases))
 
-    names = F.create_map(*(F.lit(part) for entry in by_fingerprint.items() for part in entry))
     return (
-        records.select("conv_id", "position", "record", fingerprints("record").alias("fingerprint"))
-        .withColumn("layout", F.try_element_at(names, "fingerprint"))
+        records.select("conv_id", "position", "record", recognise("record").alias("shape"))
+        .select("conv_id", "position", "record", "shape.*")
         .withColumn("turns", let(F.try_parse_json("record"), converted))
         .withColumn("layout", F.when(F.col("turns").isNotNull(), F.col("layout")))
         .drop("record")
     )
 
 
+def layout_census(converted: DataFrame) -> DataFrame:
+    """Per ``fingerprint`` and ``layout`` of ``canonical_turns``: its ``records`` and the ``first``.
+
+    The rows with a null layout show which mappings are missing, and where to find an example.
+    """
+    return converted.groupBy("fingerprint", "layout").agg(
+        F.count("*").alias("records"), F.min(F.struct("conv_id", "position")).alias("first")
+    )
+
+
 def field_paths(record: str | None) -> set[str]:
     """All paths of a JSON text, such as ``messages[].role``; none if it is malformed."""
 
@@ -143,15 +166,15 @@ def fingerprint(paths: Iterable[str]) -> str:
     return hashlib.blake2b("\n".join(sorted(paths)).encode(), digest_size=8).hexdigest()
 
 
-def _by_fingerprint(layouts: Layouts) -> dict[str, str]:
-    """A layout has a fingerprint for each choice among its optional paths."""
-    names: dict[str, str] = {}
+def _by_paths(layouts: Layouts) -> dict[frozenset[str], str]:
+    """The layouts' names by the paths that they read, for each choice among the optional ones."""
+    names: dict[frozenset[str], str] = {}
     for name, rules in layouts.items():
         paths = {path: needed for rule in rules for path, needed in rule.paths().items()}
         optional = [path for path in paths if not paths[path]]
         for count in range(len(optional) + 1):
             for absent in combinations(optional, count):
-                taken = names.setdefault(fingerprint(paths.keys() - absent), name)
+                taken = names.setdefault(frozenset(paths.keys() - absent), name)
                 if taken != name:
                     raise ValueError(f"the layouts {taken} and {name} cannot be told apart")
     return names
@@ -161,5 +184,16 @@ def _string_at(value: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(value, f"$.{path}", "string"), F.lit(""))
 
 
+def _text_at(value: Column, path: str) -> Column:
+    """A string, or a list of strings and objects with a ``text``. Pictures and such are skipped."""
+
+    def text_of(part: Column) -> Column:
+        plain = F.when(F.schema_of_variant(part) == "STRING", part.cast("string"))
+        return plain.otherwise(F.try_variant_get(part, "$.text", "string"))
+
+    parts = F.try_variant_get(value, f"$.{path}", "array<variant>")
+    return F.coalesce(F.array_join(F.transform(parts, text_of), "\n"), _string_at(value, path))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))

@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from platewise.llm.chat_layouts import LAYOUTS, Says, canonical_turns, field_paths
+from platewise.llm.chat_layouts import LAYOUTS, Says, canonical_turns, field_paths, layout_census
 from platewise.llm.chat_template import (
     audit_conversations,
     format_and_audit,
@@ -33,6 +33,8 @@ def table(spark, rows):
 
 def test_layouts_become_the_same_turns(spark):
     spoken = [{"from": "human", "value": "Soup?"}, {"from": "gpt", "value": "Pea.", "weight": 1}]
+    asked, answered = ({"role": role, "content": text} for role, text in EXCHANGE)
+    parts = [{"type": "text", "text": "Soup"}, {"type": "image"}, None, "or pie?"]
     cases = [
         ({"messages": [{"content": t, "role": r} for r, t in BRIEFED]}, "messages", BRIEFED),
         ({"conversations": spoken, "system": "Be brief.", "id": 7}, "speakers", BRIEFED),
@@ -45,6 +47,13 @@ def test_layouts_become_the_same_turns(spark):
         ({"completion": "Pea.", "prompt": "Soup?", "system": None}, "completion", EXCHANGE),
         ({"prompt": "Soup?", "response": "Pea.", "meta": {"role": 1}}, "response", EXCHANGE),
         ({"question": {"text": "Soup?"}, "answer": {"text": "Pea."}}, "question", EXCHANGE),
+        ({"instruction": "Soup?", "output": "Pea.", "text": "Soup? Pea."}, "instruction", EXCHANGE),
+        ({"prompt": "Soup?", "messages": [asked, answered]}, "messages", EXCHANGE),
+        ({"prompt": "Soup?", "response": "No.", "completion": "Pea."}, "completion", EXCHANGE),
+        ({"prompt": [asked], "completion": [answered]}, "completion_messages", EXCHANGE),
+        ({"system": "Be brief.", "prompt": "Soup?"}, "lone_prompt", BRIEFED[:2]),
+        ({"role": "user", "content": parts}, "message", [("user", "Soup\nor pie?")]),
+        ({"role": "user", "content": '["a", 1]'}, "message", [("user", '["a", 1]')]),
         ({"role": None, "text": None}, "turn", [("", "")]),
         ({"question": "Soup?", "answer": "Pea."}, None, None),
         ({"messages": []}, None, None),
@@ -59,6 +68,14 @@ def test_layouts_become_the_same_turns(spark):
     assert found == [case[1:] for case in cases]
 
 
+def test_the_census_tells_unknown_layouts_apart(spark):
+    unknown = [{"ask": "Soup?", "reply": "Pea."}, {"reply": "No.", "ask": "Pie?"}, {"said": "Hi"}]
+    rows = table(spark, [(i, 0, r) for i, r in enumerate([{"prompt": "Soup?"}, *unknown])])
+    census = records(layout_census(canonical_turns(rows)).orderBy("first"))
+    found = [(row["first"]["conv_id"], row["layout"], row["records"]) for row in census]
+    assert found == [(0, "lone_prompt", 1), (1, None, 2), (3, None, 1)]
+
+
 def test_paths_are_nested():
     paths = field_paths('{"a": [{"b": {"c": 1}}, {"d": null}], "e": []}')
     assert paths == {"a", "a[].b", "a[].b.c", "a[].d", "e"}
