@@ -5,14 +5,18 @@ sorted by the place of their cell on the curve, which keeps neighbours in all di
 the order is cut into even runs. A shard then covers a narrow range of every dimension.
 """
 
+import json
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.documents import identified, text_or_empty, total
+from platewise.llm.documents import identified, let, text_or_empty, total
 from platewise.llm.staging import staged
 from platewise.operators.skew import cut_into_ranges
+from platewise.settings import SHUFFLE_PARTITIONS
 
 # What a document takes up besides its text: its id and its length.
 _RECORD_BYTES = 16
@@ -35,23 +39,57 @@ def assign_shards(
     their ``doc_id``, and a crowded cell is cut like any other stretch. Rows without an id are left
     out, rows that repeat an id count once, and other columns are ignored.
     """
-    return _assign(identified(docs), shards, dimensions, law, bits)
+    points, index = _curve_through(identified(docs), dimensions, bits)
+    return _cut(points, index, shards, law)
+
+
+def arrange_shards(
+    docs: DataFrame,
+    shards: int,
+    dimensions: Sequence[Column | str],
+    law: str = "bytes",
+    bits: int = 6,
+) -> DataFrame:
+    """The documents with all their columns, and the ``shard`` and ``slot`` of ``assign_shards``.
+
+    Columns of those two names are replaced. Each partition is one file to be: a run of one shard's
+    slots, in order. There are about as many as shuffle partitions, and at least one for each shard.
+
+    The cuts are found without the texts. Each document then looks up its file among them, so the
+    texts are shuffled once, straight to the task that writes them.
+    """
+    docs = identified(docs)
+    files_per_shard = math.ceil(SHUFFLE_PARTITIONS.get(docs.sparkSession) / max(shards, 1))
+    files = shards * files_per_shard
+    points, index = _curve_through(docs, dimensions, bits)
+    starts = _file_starts(_cut(points, index, files, law), files_per_shard)
+
+    place = F.array(index, F.col("doc_id").cast("long")).alias("place")
+    start = F.get(starts, F.col("file"))
+    number = F.row_number().over(Window.partitionBy("file").orderBy("place"))
+    row = F.col("row").dropFields("shard", "slot").alias("row")
+    return (
+        docs.select("doc_id", F.struct("*").alias("row"), *dimensions)
+        .toDF("doc_id", "row", *_numbered(dimensions))
+        .select("row", place)
+        .withColumn("file", let(F.col("place"), lambda own: _file_of(own, starts, files)))
+        .repartitionById(files, "file")
+        .select(row, start["shard"].alias("shard"), (start["slot"] + number - 1).alias("slot"))
+        .select("row.*", "shard", "slot")
+        .sortWithinPartitions("shard", "slot")
+    )
 
 
 def write_shards(
     docs: DataFrame, location: str, shards: int, dimensions: Sequence[str], law: str = "bytes"
 ) -> DataFrame:
-    """Store the shards as Parquet folders ``shard=N``, and return a manifest.
+    """Store the result of ``arrange_shards`` as Parquet folders ``shard=N``, and return a manifest.
 
-    Each file holds a run of slots in order, with all columns and ``slot``; columns named ``shard``
-    or ``slot`` are replaced. The manifest has each shard's ``documents`` and the range of each
-    dimension. It is an error if ``location`` exists.
+    The manifest has each shard's ``documents`` and the range of each dimension. It is an error if
+    ``location`` exists.
     """
-    docs = identified(docs)
-    places = _assign(docs, shards, dimensions, law).select("doc_id", "shard", "slot")
-    placed = docs.drop("shard", "slot").join(places, "doc_id")
-    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(location)
+    placed = arrange_shards(docs, shards, dimensions, law)
+    placed.write.partitionBy("shard").parquet(location)
     ranges = [
         extreme(name).alias(f"{label}_{name}")
         for name in dimensions
@@ -94,18 +132,25 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     return F.aggregate(steps, F.array(*cells).cast("array<long>"), turn, decode)
 
 
-def _assign(
-    docs: DataFrame, shards: int, dimensions: Sequence[Column | str], law: str, bits: int = 6
-) -> DataFrame:
-    if law not in ("bytes", "rows") or shards < 1:
-        raise ValueError("the law must be bytes or rows, and there must be a shard")
-    names = [f"dimension_{number}" for number in range(len(dimensions))]
+def _numbered(dimensions: Sequence[Column | str]) -> list[str]:
+    return [f"dimension_{number}" for number in range(len(dimensions))]
+
+
+def _curve_through(
+    docs: DataFrame, dimensions: Sequence[Column | str], bits: int
+) -> tuple[DataFrame, Column]:
+    """The documents as points without text, and the curve index of their numbered dimensions."""
+    names = _numbered(dimensions)
     text = text_or_empty().cast("binary")
     size = F.length(text).cast("long") + _RECORD_BYTES
     points = docs.select("doc_id", size, F.crc32(text), *dimensions)
     points = staged(points.toDF("doc_id", "size", "text_crc32", *names))
+    return points, hilbert_index([_cell(points, name, 2**bits) for name in names], bits)
 
-    index = hilbert_index([_cell(points, name, 2**bits) for name in names], bits)
+
+def _cut(points: DataFrame, index: Column, shards: int, law: str) -> DataFrame:
+    if law not in ("bytes", "rows") or shards < 1:
+        raise ValueError("the law must be bytes or rows, and there must be a shard")
     on_curve = points.select("doc_id", "size", "text_crc32", index.alias("curve_index"))
     weights = {"bytes": F.col("size"), "rows": F.lit(1)}
     in_order = _with_totals_before(on_curve, ["curve_index", "doc_id"], weights)
@@ -117,6 +162,32 @@ def _assign(
     return placed.join(F.broadcast(firsts), "shard").select(*on_curve.columns, "shard", slot)
 
 
+def _file_starts(runs: DataFrame, files_per_shard: int) -> Column:
+    """A constant array with the first ``place``, ``shard`` and ``slot`` of each file that has rows.
+
+    ``runs`` is the curve cut into files. One row is collected for each.
+    """
+    first = F.min(F.array("curve_index", F.col("doc_id").cast("long")))
+    starts, filled = [], Counter()
+    for run, place, rows in sorted(runs.groupBy("shard").agg(first, F.count("*")).collect()):
+        shard = run // files_per_shard
+        starts.append({"place": place, "shard": shard, "slot": filled[shard]})
+        filled[shard] += rows
+    # As JSON, thousands of entries are sent in one call.
+    schema = "array<struct<place: array<long>, shard: int, slot: long>>"
+    return F.from_json(F.lit(json.dumps(starts)), schema)
+
+
+def _file_of(place: Column, starts: Column, files: int) -> Column:
+    """The last of at most ``files`` starts that isn't after ``place``, by binary search."""
+
+    def advance(file: Column, step: Column) -> Column:
+        return F.when(F.get(starts, file + step)["place"] <= place, file + step).otherwise(file)
+
+    steps = F.lit([2**power for power in reversed(range(files.bit_length()))])
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def _cell(points: DataFrame, dimension: str, cells: int) -> Column:
     """A value's cell, by exact quantiles. Only the least value of each cell is collected."""
     counts = points.groupBy(F.col(dimension).alias("value")).count()

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.llm.queries import hilbert_shards
-from platewise.llm.sharding import assign_shards, hilbert_index, write_shards
+from platewise.llm.sharding import arrange_shards, assign_shards, hilbert_index, write_shards
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_awkward, prose, records
-from tests.support import configured, rows_of
+from tests.support import configured, plan_of, rows_of
 
 
 def checked_shards(result, count):
@@ -63,8 +63,32 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     assert pq.ParquetFile(file).read()["slot"].to_pylist() == list(range(256))
 
 
-def test_empty_table(spark):
+@pytest.mark.parametrize("law", ["bytes", "rows"])
+def test_stored_documents_are_where_they_were_assigned(spark, tmp_path, law):
+    rng = random.Random(0)
+    texts = [*ODD_TEXTS, prose(rng, 600), *["same"] * 80, *(prose(rng, 9) for _ in range(90))]
+    sources = [rng.choice(["hot", "hot", "ä", None]) for _ in texts]
+    docs, location = made_awkward(documents(spark, texts, source=sources)), tmp_path / "shards"
+    with configured(spark, {"spark.sql.shuffle.partitions": 11}):
+        write_shards(docs, str(location), 3, ["source", "lang"], law)
+    stored = spark.read.parquet(str(location))
+    assigned = assign_shards(docs, 3, ["source", "lang"], law)
+    assert by_id(stored, "shard", "slot") == by_id(assigned, "shard", "slot")
+    assert by_id(stored, "text") == {i: (text,) for i, text in enumerate(texts)}
+    assert set(stored.columns) == {*docs.columns, "slot"}
+    files = [pq.ParquetFile(f).read()["slot"].to_pylist() for f in location.glob("*/*.parquet")]
+    assert len(files) > 3
+    assert all(slots == list(range(slots[0], slots[-1] + 1)) for slots in files)
+
+
+def test_texts_are_shuffled_once(spark):
+    docs = documents(spark, ["one", "two", "three"], source=["a", "b", None])
+    assert plan_of(arrange_shards(docs, 2, ["source"])).count("Exchange ") == 1
+
+
+def test_empty_table(spark, tmp_path):
     assert assign_shards(documents(spark, []), 4, ["source", "lang"]).isEmpty()
+    assert write_shards(documents(spark, []), str(tmp_path / "shards"), 4, ["source"]).isEmpty()
 
 
 def test_report_evens_out_bytes(spark, sample_data):
