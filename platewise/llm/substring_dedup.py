@@ -56,18 +56,13 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     A byte of a text's UTF-8 is removed if it lies in a string of ``length`` bytes that also starts
     somewhere else, in this document or another. All occurrences go, overlapping ones too, and no
     match crosses from one document to the next. Spans are maximal, with ``start`` and ``end``. One
-    may end inside a character, so decode ``remaining`` leniently.
+    may end inside a character; ``strip_repeats`` gives whole characters.
 
     Null, empty and shorter texts lose nothing. Rows without an id are left out, rows that repeat
     an id count once and so are no repetition, and other columns are ignored.
     """
-    if length < _ROUTE_BYTES:
-        raise ValueError(f"the length must be at least {_ROUTE_BYTES}")
     texts = utf8_texts(identified(docs))
-    with Workspace(docs.sparkSession) as workspace:
-        excerpts = workspace.materialize(_excerpts(texts, length, workspace))
-        unique = _unique_windows(excerpts, length, workspace)
-        rows = join_few(texts, _spans(excerpts, unique, length), "left")
+    rows = _with_spans(texts, texts, length)
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     return rows.select(
         "doc_id",
@@ -77,6 +72,37 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     )
 
 
+def strip_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """The documents with all their columns, and their texts without what ``remove_repeats`` finds.
+
+    A character that would lose some of its bytes goes whole. A text that is repeated throughout
+    becomes empty, and a null one stays null. Odd rows are treated as in ``remove_repeats``.
+    """
+    docs = identified(docs)
+    rows = _with_spans(docs.select("doc_id", F.struct("*").alias("row")), utf8_texts(docs), length)
+
+    def stripped(text: Column) -> Column:
+        def widened(span: Column) -> Column:
+            start = _character_edge(text, span["start"], -1).alias("start")
+            return F.struct(start, _character_edge(text, span["end"], 1).alias("end"))
+
+        return _without(text, F.transform("spans", widened)).cast("string")
+
+    text = F.when(F.col("spans").isNotNull(), let(F.col("row.text").cast("binary"), stripped))
+    row = F.col("row").withField("text", text.otherwise(F.col("row.text")))
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def _with_spans(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Add to ``rows`` the repeated ``spans`` of their ``texts``, or null where there is none."""
+    if length < _ROUTE_BYTES:
+        raise ValueError(f"the length must be at least {_ROUTE_BYTES}")
+    with Workspace(texts.sparkSession) as workspace:
+        excerpts = workspace.materialize(_excerpts(texts, length, workspace))
+        unique = _unique_windows(excerpts, length, workspace)
+        return join_few(rows, _spans(excerpts, unique, length), "left")
+
+
 def _counted_phrases(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and rows of the phrases that have a trigger at both ends and aren't short."""
     found, row = triggers(block)
@@ -249,6 +275,16 @@ def _spans(doubtful: DataFrame, unique: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _character_edge(text: Column, at: Column, direction: int) -> Column:
+    """The nearest place from ``at``, going one way, that isn't before a UTF-8 continuation byte."""
+
+    def unless_inside(place: Column) -> Column:
+        byte = F.substring(text, (place + 1).cast("int"), 1)
+        return F.when(~byte.between(F.lit(b"\x80"), F.lit(b"\xbf")), place)
+
+    return F.coalesce(*(unless_inside(at + direction * step) for step in range(4)), at)
+
+
 def _without(text: Column, spans: Column) -> Column:
     """The bytes between the spans. Casts between bytes and strings change nothing in them."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])

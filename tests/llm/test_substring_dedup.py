@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 from collections import Counter
-from itertools import compress
+from itertools import compress, pairwise
 
 import pyarrow as pa
 import pytest
@@ -68,6 +68,22 @@ def test_crowded_routes_give_the_same(spark, as_if_large, monkeypatch):
     assert by_id(result, "n_bytes", "spans", "remaining") == expected
 
 
+def test_stripped_documents_keep_their_columns_and_whole_characters(spark):
+    passage = prose(random.Random(1), 60)
+    # Each pair of characters around the passage has bytes in common on its side.
+    texts = [*corpus(200), f"ä{passage}😀!", f"Ĥ{passage}😁"]
+    docs = made_awkward(documents(spark, texts))
+    stripped = substring_dedup.strip_repeats(docs)
+    assert stripped.dtypes == docs.dtypes
+    left = []
+    for text, (size, spans, _) in zip(texts, brute_force(texts, 200), strict=True):
+        edges = [0, *(edge for span in spans for edge in span.values()), size]
+        pieces = [(text or "").encode()[start:end] for start, end in pairwise(edges)][::2]
+        left.append("".join(piece.decode(errors="ignore") for piece in pieces))
+    assert left[-2:] == ["!", ""]
+    assert by_id(stripped, "text") == {i: (text and left[i],) for i, text in enumerate(texts)}
+
+
 PIECES = [b"\0", b"\xff", b"a", b"ab" * 9, *map(random.Random(0).randbytes, range(9, 60, 9))]
 
 
