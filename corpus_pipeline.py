@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it
-kept. All but the last return documents with their columns unchanged.
+kept. All but the last return documents with their columns unchanged, extra ones included, whatever
+their names.
+
+In every stage, rows without a ``doc_id`` go, rows that repeat one count once, texts are read whole,
+and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +20,40 @@ from platewise.llm.staging import Workspace
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that resemble none of the languages that the corpus is labelled with."""
+    """Drop the documents that resemble none of the languages that the corpus is labelled with.
+
+    Texts that are null or have no letter go, as do those equally near two languages. A document
+    with a null ``lang`` teaches nothing but is judged like the rest. Without any label, none stays.
+    """
     return keep_identified(docs, learn_profiles(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that have the same text."""
+    """Keep the smallest ``doc_id`` of each text. Null and empty texts are the same text."""
     return drop_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies."""
+    """Keep the smallest ``doc_id`` of each group of near copies. Texts without words all stay."""
     return drop_near_copies(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents to the target weights of sources, languages and topics."""
+    """Draw documents to the target weights of sources, languages and topics.
+
+    A null source or language is pooled with the rare ones. A null or empty text weighs nothing and
+    is drawn like the others of its kind. The draw follows the ``doc_id``, so a rerun repeats it.
+    """
     topic = {"topic": keyword_topic(text_or_empty())}
     return mix_documents(docs, MIX_TARGETS, MIX_KEEP_SHARE, topic)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence."""
+    """Tokenize the documents and give each piece its place in a sequence.
+
+    A null or empty text is the end token alone, and only a text too long for one sequence is cut.
+    Pieces of equal length are placed in the order of their ids. Other columns are ignored.
+    """
     return packing_plan(docs)
 
 

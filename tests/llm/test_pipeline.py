@@ -5,7 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import by_id, edited, records, sample_documents
+from tests.llm.corpus import (
+    by_id,
+    documents,
+    edited,
+    made_awkward,
+    prose,
+    records,
+    sample_documents,
+)
 
 pytestmark = pytest.mark.usefixtures("vocabularies")
 
@@ -38,6 +46,40 @@ def test_each_stage_removes_what_it_is_there_for(spark, sample_data, tmp_path):
     assert {row["doc_id"] for row in records(packing(spark, docs, str(tmp_path)))} == before.keys()
 
 
+@pytest.fixture
+def odd_docs(spark):
+    """Three texts without words, a text with its copy and near copy, and a very long one."""
+    rng = random.Random(0)
+    text = prose(rng, 300)
+    texts = [None, "", " \n", text, text, edited(rng, text, 2), prose(rng, 30_000)]
+    langs = ["aa", None, "aa", "aa", "aa", None, "aa"]
+    return documents(spark, texts, lang=langs, source=[None, "web", "web", None, "web", "web", ""])
+
+
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.language_id, {3, 4, 5, 6}),
+        (corpus_pipeline.exact_dedup, {0, 2, 3, 5, 6}),
+        (corpus_pipeline.near_dedup, {0, 1, 2, 3, 6}),
+    ],
+)
+def test_filters_decide_on_odd_rows(spark, odd_docs, stage, expected):
+    awkward = made_awkward(odd_docs)
+    kept = stage(spark, awkward, "")
+    assert kept.dtypes == awkward.dtypes
+    given = by_id(odd_docs, *odd_docs.columns)
+    assert by_id(kept, *odd_docs.columns) == {doc_id: given[doc_id] for doc_id in expected}
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.mixing, corpus_pipeline.packing])
+def test_repeated_rows_and_extra_columns_change_nothing(spark, odd_docs, stage):
+    plain = stage(spark, odd_docs, "")
+    awkward = stage(spark, made_awkward(odd_docs), "").select(plain.columns)
+    expected = records(plain.orderBy(plain.columns))
+    assert expected and records(awkward.orderBy(plain.columns)) == expected
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, sample_data, tmp_path):
     schema = pq.read_schema(sample_data / "sf0.001" / "documents.parquet")
     pq.write_table(schema.empty_table(), tmp_path / "documents.parquet")
