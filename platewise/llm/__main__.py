@@ -1,12 +1,12 @@
-"""``python -m platewise.llm REPORT DATA_DIR OUT_DIR`` writes a corpus report as Parquet."""
+"""``python -m platewise.llm JOB DATA_DIR OUT_DIR`` writes a report or a dataset as Parquet."""
 
 import argparse
 from collections.abc import Sequence
 
-from platewise.llm import queries
+from platewise.llm import datasets, queries
 from platewise.session import build_session
 
-_REPORTS = (
+_JOBS = (
     queries.predicted_languages,
     queries.quality_verdicts,
     queries.secret_spans,
@@ -16,20 +16,22 @@ _REPORTS = (
     queries.source_mixture,
     queries.packed_sequences,
     queries.hilbert_shards,
+    datasets.cleaned_documents,
+    datasets.training_sequences,
 )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="platewise.llm")
-    reports = parser.add_subparsers(metavar="REPORT", required=True)
-    for report in _REPORTS:
-        command = reports.add_parser(report.__name__, help=report.__doc__)
+    jobs = parser.add_subparsers(metavar="JOB", required=True)
+    for job in _JOBS:
+        command = jobs.add_parser(job.__name__, help=job.__doc__)
         command.add_argument("data_dir", help="folder that holds documents.parquet")
         command.add_argument("out_dir", help="new folder for the result")
-        command.set_defaults(report=report)
+        command.set_defaults(job=job)
     options = parser.parse_args(arguments)
-    spark = build_session(options.report.__name__)
-    options.report(spark, options.data_dir).write.parquet(options.out_dir)
+    spark = build_session(options.job.__name__)
+    options.job(spark, options.data_dir).write.parquet(options.out_dir)
 
 
 if __name__ == "__main__":
