@@ -41,7 +41,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents to the target weights of sources, languages and topics.
 
-    A null source or language is pooled with the rare ones. A null or empty text weighs nothing and
+    A null source or language is a category of its own. A null or empty text weighs nothing and
     is drawn like the others of its kind. The draw follows the ``doc_id``, so a rerun repeats it.
     """
     topic = {"topic": keyword_topic(text_or_empty())}

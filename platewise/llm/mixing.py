@@ -4,10 +4,14 @@ Tokens are summed per cell, a combination of source, language, topic or whatever
 balanced. Raking then scales one factor per category, a dimension at a time, until the expected
 tokens meet every dimension's targets. A cell's probability is the product of its factors, at most
 1, and each document is drawn by a hash of its id, so a rerun or a retried task draws the same.
+
+Every category has its own target, however many there are. The cells are raked as a Spark table;
+if they are few enough to broadcast, the same steps run in memory, which saves the jobs of a sweep.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,18 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.llm.bloom import join_few
 from platewise.llm.documents import SPACE, identified, let, text_or_empty, total
-from platewise.llm.staging import Workspace
+from platewise.llm.staging import Workspace, staged
+from platewise.operators.sizing import is_small
+from platewise.operators.skew import HotKeys, lookup_join
 
 log = logging.getLogger(__name__)
 
-# The most cells that are fitted and broadcast.
-MAX_CELLS = 1_000_000
-
 # Raking stops when no category is further from its target than this share of all wanted tokens.
 _TOLERANCE = 1e-7
 _MAX_SWEEPS = 5_000
 
+# Targets that contradict each other would drive a product of factors up without end.
+_MAX_PRODUCT = 1e12
+
 # For corpora without topic labels: words that mark a topic. The first topic that matches wins.
 TOPIC_KEYWORDS = {
     "legal": ("license", "copyright", "rights reserved"),
@@ -39,12 +46,10 @@ TOPIC_KEYWORDS = {
 class Tempered:
     """Weights that follow each category's tokens to the power ``exponent``.
 
-    1 keeps the corpus's own mix and 0 makes all categories equal. Those with less than
-    ``min_share`` of the tokens are pooled, so a dimension may have millions of values.
+    1 keeps the corpus's own mix and 0 makes all categories equal. Null is a category like any other.
     """
 
     exponent: float
-    min_share: float = 0.001
 
 
 # Explicit weights need not add up to 1. The key None stands for all other values, nulls included.
@@ -76,14 +81,13 @@ def draw_mixture(
     document's tokens, by default as its words.
 
     No document is repeated: a category that is too small for its weight stays whole, and the others
-    share what it lacks. Targets that contradict each other are approached, with a warning. Null
-    categories belong to the pooled rest. A null or empty text has no tokens and is drawn like the
-    rest of its cell, or with ``keep_share`` if no cell has tokens. Rows without an id are left out,
-    rows that repeat an id count once, and other columns are ignored.
+    share what it lacks. Targets that contradict each other are approached, with a warning. A
+    null or empty text has no tokens and is drawn like the rest of its cell, or with ``keep_share``
+    if no cell has tokens. Rows without an id are left out, rows that repeat an id count once, and
+    other columns are ignored.
     """
-    described = _describe(identified(docs), targets, derived, tokens).drop("row")
-    described = Workspace(docs.sparkSession).materialize(described)
-    drawn = _draw(described, targets, keep_share, seed)
+    described = staged(_describe(identified(docs), targets, derived, tokens).drop("row"))
+    drawn = _draw(described, _fit(described, targets, keep_share), seed)
     values = (F.col("values")[place].alias(name) for place, name in enumerate(targets))
     return drawn.select("doc_id", *values, "n_tokens", "probability", "kept")
 
@@ -96,34 +100,59 @@ def mix_documents(
     tokens: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """The documents that ``draw_mixture`` keeps, with all their columns. No text is shuffled."""
-    described = _describe(identified(docs), targets, derived, tokens)
-    return _draw(described, targets, keep_share, seed).where("kept").select("row.*")
+    """The documents that ``draw_mixture`` keeps, with all their columns.
+
+    No text is shuffled unless there are too many cells to broadcast.
+    """
+    docs = identified(docs)
+    described = _describe(docs, targets, derived, tokens)
+    fitted = _fit(described, targets, keep_share)
+    if is_small(fitted):
+        return _draw(described, fitted, seed).where("kept").select("row.*")
+    drawn = _draw(staged(described.select("doc_id", "cell")), fitted, seed)
+    return join_few(docs, drawn.where("kept").select("doc_id"), "left_semi").to(docs.schema)
 
 
 def rake(
     tokens: np.ndarray, categories: Sequence[np.ndarray], wanted: Sequence[np.ndarray]
 ) -> np.ndarray:
     """Each cell's probability, given its tokens and, per dimension, its category's number."""
-    factors = [np.ones(len(target)) for target in wanted]
-
-    def probabilities() -> np.ndarray:
-        own = [factor[category] for factor, category in zip(factors, categories, strict=True)]
-        return np.minimum(np.prod(own, axis=0), 1.0)
+    dimensions = list(zip(categories, wanted, strict=True))
+    product, budget = np.ones(len(tokens)), wanted[0].sum()
+    for category, target in dimensions:
+        # Scaling would take thousands of sweeps to fill a category that is wanted whole.
+        whole = (target > 0) & (target >= np.bincount(category, tokens, len(target)))
+        product[whole[category]] = np.inf
+    for category, target in dimensions:
+        product[((target == 0) & (np.bincount(category, tokens, len(target)) > 0))[category]] = 0
+    free = np.isfinite(product)
 
     for _ in range(_MAX_SWEEPS):
-        error = 0.0
-        for factor, category, target in zip(factors, categories, wanted, strict=True):
-            expected = np.bincount(category, tokens * probabilities(), len(target))
+        error, before = 0.0, product[free]
+        for category, target in dimensions:
+            expected = np.bincount(category, tokens * np.minimum(product, 1), len(target))
             error = max(error, np.abs(expected - target).max())
-            factor *= np.divide(target, expected, out=np.ones_like(factor), where=expected > 0)
-            # Targets that contradict each other would drive the factors apart without end.
-            np.clip(factor, 1e-12, 1e12, out=factor, where=target > 0)
-        if error <= _TOLERANCE * wanted[0].sum():
+            scale = np.divide(target, expected, out=np.ones(len(target)), where=expected > 0)
+            product[free] = np.minimum(product[free] * scale[category[free]], _MAX_PRODUCT)
+        floor = np.maximum(before, 1)
+        moved = tokens[free] @ (np.abs(np.minimum(product[free], floor) - before) / floor)
+        if _settled(error, moved, budget):
             break
-    else:
+    _warn_if_missed(error, budget)
+    return np.minimum(product, 1)
+
+
+def _settled(error: float, moved: float, budget: float) -> bool:
+    """Whether the targets are met, or a sweep ``moved`` too few tokens ever to meet them.
+
+    A product that falls towards 1 counts as moving, though its probability is still 1.
+    """
+    return error <= _TOLERANCE * budget or moved <= min(_TOLERANCE * budget, error / _MAX_SWEEPS)
+
+
+def _warn_if_missed(error: float, budget: float) -> None:
+    if error > _TOLERANCE * budget:
         log.warning("the targets cannot all be met; one is missed by %.0f tokens", error)
-    return probabilities()
 
 
 def _describe(
@@ -138,68 +167,143 @@ def _describe(
     return docs.select(
         "doc_id",
         F.array(*values).alias("values"),
+        F.array(*map(_category, values, targets.values())).alias("cell"),
         F.coalesce(tokens, F.lit(0)).cast("long").alias("n_tokens"),
         F.struct("*").alias("row"),
     )
 
 
-def _draw(
-    described: DataFrame, targets: Mapping[str, Target], keep_share: float, seed: int
-) -> DataFrame:
-    if not targets or not 0 < keep_share <= 1:
-        raise ValueError("there must be a target, and keep_share must be above 0 and at most 1")
-    spark = described.sparkSession
-    with Workspace(spark) as workspace:
-        sums = described.groupBy("values").agg(F.sum("n_tokens").alias("n_tokens"))
-        sums = workspace.materialize(sums)
-        named = [_named(sums, place, target) for place, target in enumerate(targets.values())]
-        # A category's number is its place among the named ones, from 1; the pooled rest has 0.
-        numbers = [
-            F.array_position(F.lit(names).cast("array<string>"), F.col("values")[place])
-            for place, names in enumerate(named)
-        ]
-        cell = F.array(*(F.coalesce(number, F.lit(0)) for number in numbers)).alias("cell")
-        cells = sorted(sums.groupBy(cell).agg(F.sum("n_tokens")).take(MAX_CELLS + 1))
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS} cells; name fewer categories or raise min_share")
-
-    chances = _fit(cells, list(targets.values()), named, keep_share)
-    keys = pa.array([key for key, _ in cells], pa.list_(pa.int64()))
-    fitted = spark.createDataFrame(pa.table({"cell": keys, "probability": chances}))
-    luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(2**53)
-    return (
-        described.select("*", cell)
-        .join(F.broadcast(fitted), "cell")
-        .withColumn("kept", luck < F.col("probability"))
+def _category(value: Column, target: Target) -> Column:
+    if isinstance(target, Tempered):
+        return value
+    return F.when(value.isin([name for name in target if name is not None]), value)
+
+
+def _weight(name: Column, supply: Column, target: Target) -> Column:
+    if isinstance(target, Tempered):
+        return F.when(supply > 0, F.pow(supply, target.exponent)).otherwise(0.0)
+    named = [key for key in target if key is not None]
+    weights = F.map_from_arrays(
+        F.lit(named).cast("array<string>"),
+        F.lit([float(target[key]) for key in named]).cast("array<double>"),
     )
+    return F.coalesce(F.try_element_at(weights, name), F.lit(float(target.get(None, 0))))
 
 
-def _named(sums: DataFrame, place: int, target: Target) -> list[str]:
-    """The categories of a dimension that aren't pooled: at most ``1 / min_share`` if tempered."""
-    if not isinstance(target, Tempered):
-        return [name for name in target if name is not None]
-    least = max(target.min_share * total(sums, "n_tokens"), 1)
-    sizes = sums.groupBy(F.col("values")[place].alias("name")).agg(F.sum("n_tokens").alias("size"))
-    large = sizes.where(F.col("name").isNotNull() & (F.col("size") >= least))
-    return sorted(row["name"] for row in large.take(MAX_CELLS + 1))
+def _draw(described: DataFrame, fitted: DataFrame, seed: int) -> DataFrame:
+    luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(2**53)
+    return lookup_join(described, fitted, ["cell"]).withColumn("kept", luck < F.col("probability"))
 
 
-def _fit(
-    cells: Sequence[tuple], targets: Sequence[Target], named: Sequence[list[str]], keep_share: float
-) -> np.ndarray:
-    tokens = np.array([size for _, size in cells], float)
-    if not tokens.any():
-        return np.full(len(cells), keep_share, float)
-    categories = np.array([key for key, _ in cells]).T
-    wanted = []
-    for category, target, names in zip(categories, targets, named, strict=True):
-        supply = np.bincount(category, tokens, len(names) + 1)
+def _fit(described: DataFrame, targets: Mapping[str, Target], keep_share: float) -> DataFrame:
+    """A stored table of each ``cell`` and its ``probability``."""
+    if not targets or not 0 < keep_share <= 1:
+        raise ValueError("there must be a target, and keep_share must be above 0 and at most 1")
+    spark, dimensions = described.sparkSession, list(targets.values())
+    with Workspace(spark) as workspace:
+        cells = described.groupBy("cell").agg(F.sum("n_tokens").alias("n_tokens"))
+        cells = workspace.join_side(cells)
+        budget = keep_share * total(cells, "n_tokens")
+        if not budget:
+            fitted = cells.select("cell", F.lit(float(keep_share)).alias("probability"))
+        elif is_small(cells):
+            fitted = _fit_in_memory(cells, dimensions, budget)
+        else:
+            fitted = _fit_as_table(cells, dimensions, budget, workspace)
+        return Workspace(spark).join_side(fitted)
+
+
+def _fit_in_memory(cells: DataFrame, targets: Sequence[Target], budget: float) -> DataFrame:
+    keys, sizes = zip(*sorted(cells.collect(), key=str), strict=True)
+    tokens, categories, wanted = np.array(sizes, float), [], []
+    for place, target in enumerate(targets):
+        numbers = {}
+        categories.append(np.array([numbers.setdefault(key[place], len(numbers)) for key in keys]))
+        supply = np.bincount(categories[-1], tokens)
         if isinstance(target, Tempered):
-            weights = supply**target.exponent
+            weights = np.power(supply, target.exponent, out=np.zeros(len(supply)), where=supply > 0)
         else:
-            weights = np.array([target.get(name, 0.0) for name in (None, *names)], float)
-        wanted.append(_share_out(keep_share * tokens.sum(), weights, supply))
-    return rake(tokens, categories, wanted)
+            weights = np.array([target.get(name, 0.0) for name in numbers], float)
+        wanted.append(_share_out(budget, weights, supply))
+    keys, chances = pa.array(keys, pa.list_(pa.string())), rake(tokens, categories, wanted)
+    fitted = cells.sparkSession.createDataFrame(pa.table({"cell": keys, "probability": chances}))
+    return fitted.coalesce(1)
+
+
+def _fit_as_table(
+    cells: DataFrame, targets: Sequence[Target], budget: float, workspace: Workspace
+) -> DataFrame:
+    # A category is an array of one name, so that a null name joins like any other.
+    keys = [f"category_{place}" for place in range(len(targets))]
+    cells = cells.withColumns({key: F.slice("cell", at, 1) for at, key in enumerate(keys, 1)})
+    hot_keys = {key: HotKeys(cells, [key]) for key in keys}
+    aimed, shares, budgets = cells, [], []
+    for key, target in zip(keys, targets, strict=True):
+        sizes = cells.groupBy(key).agg(F.sum("n_tokens").alias("supply"))
+        weight = _weight(F.col(key)[0], F.col("supply"), target)
+        sizes = workspace.materialize(sizes.withColumn("weight", weight))
+        wanted = F.least(_rate(sizes, budget) * F.col("weight"), "supply")
+        budgets.append(total(sizes, wanted))
+        shares.append(f"share_{key}")
+        share = F.try_divide(wanted, "supply").alias(shares[-1])
+        goals = workspace.join_side(sizes.select(key, wanted.alias(f"target_{key}"), share))
+        aimed = lookup_join(aimed, goals, [key], hot_keys=hot_keys[key])
+    shares_wanted = F.array(*shares)
+    product = (
+        F.when(F.array_min(shares_wanted) == 0, 0.0)
+        .when(F.array_max(shares_wanted) >= 1, np.inf)
+        .otherwise(1.0)
+    )
+    aimed = workspace.materialize(aimed.withColumn("product", product).drop(*shares))
+    return _rake_table(aimed, hot_keys, budgets[0], workspace)
+
+
+def _rake_table(
+    cells: DataFrame, hot_keys: Mapping[str, HotKeys], budget: float, workspace: Workspace
+) -> DataFrame:
+    """The sweeps of ``rake``: each marginal is a grouped sum, and its scales are joined back."""
+    product, before, tokens = F.col("product"), F.col("before"), F.col("n_tokens")
+    probability, floor = F.least(product, F.lit(1.0)), F.greatest(before, F.lit(1.0))
+    free = product < np.inf
+    scaled = F.when(free, F.least(product * F.col("scale"), F.lit(_MAX_PRODUCT))).otherwise(product)
+    moved = F.when(free, tokens * F.abs(F.least(product, floor) - before) / floor).otherwise(0.0)
+    with ExitStack() as last_sweep:
+        for _ in range(_MAX_SWEEPS):
+            # The tables of the sweep before go once this one has stored its cells.
+            with last_sweep.pop_all():
+                sweep = last_sweep.enter_context(Workspace(cells.sparkSession))
+                cells = cells.withColumns({"before": product, "error": F.lit(0.0)})
+                for key, hot in hot_keys.items():
+                    expected, target = F.sum(tokens * probability), F.max(f"target_{key}")
+                    scales = cells.groupBy(key).agg(
+                        F.coalesce(F.try_divide(target, expected), F.lit(1.0)).alias("scale"),
+                        F.abs(expected - target).alias("miss"),
+                    )
+                    cells = (
+                        lookup_join(cells, sweep.join_side(scales), [key], hot_keys=hot)
+                        .withColumns({"product": scaled, "error": F.greatest("error", "miss")})
+                        .drop("scale", "miss")
+                    )
+                cells = sweep.materialize(cells)
+            error, movement = cells.agg(F.max("error"), F.sum(moved)).first()
+            if _settled(error, movement, budget):
+                break
+        _warn_if_missed(error, budget)
+        return workspace.materialize(cells.select("cell", probability.alias("probability")))
+
+
+def _rate(categories: DataFrame, budget: float) -> float:
+    """``_share_out`` for a table: the tokens per unit of ``weight`` where ``supply`` suffices."""
+    rate = 0.0
+    while True:
+        exhausted = rate * F.col("weight") > F.col("supply")
+        taken, open_weight = categories.agg(
+            F.sum(F.when(exhausted, F.col("supply")).otherwise(0)),
+            F.sum(F.when(~exhausted, F.col("weight"))),
+        ).first()
+        if not open_weight or (budget - taken) / open_weight <= rate:
+            return rate
+        rate = (budget - taken) / open_weight
 
 
 def _share_out(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray:

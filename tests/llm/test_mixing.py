@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.llm.mixing import Tempered, draw_mixture, keyword_topic, mix_documents, rake
-from platewise.llm.queries import MIX_KEEP_SHARE, source_mixture
+from platewise.llm.queries import MIX_KEEP_SHARE, MIX_TARGETS, source_mixture
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, made_awkward, records
+from tests.support import AS_IF_LARGE, configured
 
 
 def topic():
@@ -35,7 +36,7 @@ def shares(amounts):
     return {name: amount / sum(amounts.values()) for name, amount in amounts.items()}
 
 
-def test_all_three_marginals_are_met(spark):
+def test_all_three_marginals_are_met(spark, either_size):
     targets = {
         "source": {"web": 4, "books": 3, "wiki": 2, None: 1},
         "lang": {"en": 0.55, "fi": 0.45},
@@ -51,7 +52,7 @@ def test_all_three_marginals_are_met(spark):
     assert kept == pytest.approx(0.3 * tokens_by(rows, "lang").total())
 
 
-def test_a_scarce_source_stays_whole_and_an_unnamed_one_goes(spark):
+def test_a_scarce_source_stays_whole_and_an_unnamed_one_goes(spark, either_size):
     rows = records(draw_mixture(corpus(spark), {"source": {"web": 1, "wiki": 9}}, 0.5))
     supply, expected = tokens_by(rows, "source"), tokens_by(rows, "source", "probability")
     assert tokens_by(rows, "source", "kept")["wiki"] == supply["wiki"]
@@ -59,11 +60,38 @@ def test_a_scarce_source_stays_whole_and_an_unnamed_one_goes(spark):
     assert expected.total() == pytest.approx(supply.total() / 2)
 
 
-def test_rare_sources_are_pooled(spark):
-    sources = ["big"] * 300 + [f"host{number}" for number in range(100)]
+def test_rare_and_null_sources_have_their_own_targets(spark, either_size):
+    sources = ["big"] * 300 + [f"host{number}" for number in range(99)] + [None]
     docs = documents(spark, ["word"] * 400, source=sources)
-    drawn = by_id(draw_mixture(docs, {"source": Tempered(0, min_share=0.01)}, 0.3), "probability")
-    assert [drawn[i][0] for i in (0, 300, 399)] == pytest.approx([0.2, 0.6, 0.6])
+    drawn = by_id(draw_mixture(docs, {"source": Tempered(0)}, 0.3), "probability")
+    assert [drawn[i][0] for i in (0, 300, 399)] == pytest.approx([20 / 300, 1, 1])
+
+
+def test_a_hot_source_is_damped_against_a_long_tail(spark, either_size):
+    sources = ["hot"] * 1000 + [f"host{number}" for number in range(2000)]
+    docs = documents(spark, ["word"] * 3000, source=sources, lang=["en"] * 3000)
+    drawn = by_id(draw_mixture(docs, MIX_TARGETS, MIX_KEEP_SHARE, topic()), "probability")
+    rate = 1500 / (1000**0.5 + 2000)
+    expected = [rate / 1000**0.5] * 1000 + [rate] * 2000
+    assert [drawn[i][0] for i in range(3000)] == pytest.approx(expected)
+
+
+def test_a_table_of_cells_draws_the_same_documents(spark):
+    targets = {"source": Tempered(0.2), "topic": Tempered(0.5)}
+    docs = made_awkward(corpus(spark, 500))
+    docs = docs.select(*(f"`{name}`" for name in reversed(docs.columns)))
+    expected = by_id(mix_documents(docs, targets, 0.5, topic()), "text")
+    with configured(spark, AS_IF_LARGE):
+        mixed = mix_documents(docs, targets, 0.5, topic())
+        assert mixed.columns == docs.columns
+        assert by_id(mixed, "text") == expected
+
+
+def test_raking_ends_when_contradicting_targets_stall(spark, either_size, caplog):
+    docs = documents(spark, ["word " * 100] * 2, source=["a", "b"], lang=["en", "fi"])
+    drawn = draw_mixture(docs, {"source": {"a": 1, "b": 9}, "lang": Tempered(0)}, 0.5)
+    assert [row["probability"] for row in records(drawn)] == pytest.approx([0.5, 0.5])
+    assert "cannot all be met" in caplog.text
 
 
 def test_the_same_documents_are_drawn_however_they_are_laid_out(spark):
@@ -89,7 +117,7 @@ def test_targets_that_contradict_each_other_warn(caplog):
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""], ["word " * 300_000]])
-def test_tables_with_nothing_to_balance(spark, texts):
+def test_tables_with_nothing_to_balance(spark, either_size, texts):
     drawn = draw_mixture(documents(spark, texts), {"source": Tempered(0.5)}, 0.25)
     assert by_id(drawn, "probability") == dict.fromkeys(range(len(texts)), (0.25,))
 
