@@ -22,13 +22,18 @@ _WINDOW_WORDS = 8
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line is boilerplate if it exceeds both ``max_line_documents`` and ``max_line_share``."""
+    """A line is boilerplate if it exceeds both ``max_line_documents`` and ``max_line_share``.
+
+    The share alone would let a large host repeat a footer on thousands of pages, so a line in more
+    than ``max_line_documents_any_host`` of a host's documents is boilerplate whatever its size.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     max_line_documents: int = 5
     max_line_share: float = 0.005
     min_remaining_share: float = 0.4
+    max_line_documents_any_host: int = 30
 
 
 def judge_documents(
@@ -132,16 +137,18 @@ def _hashed_lines(lines: Column, host: Column) -> Column:
 
 def _boilerplate(measured: DataFrame, limits: QualityLimits) -> DataFrame:
     """The hashes of the lines that too many documents of their host have."""
+    documents = F.col("documents")
+    on_any_host = documents > limits.max_line_documents_any_host
     recurring = staged(
         measured.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > limits.max_line_documents)
+        .where(on_any_host | (documents > limits.max_line_documents))
     )
     hosts = staged(measured.groupBy("host").agg(F.count("*").alias("host_documents")))
     return (
         lookup_join(recurring, hosts, ["host"])
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
+        .where(on_any_host | (documents > limits.max_line_share * F.col("host_documents")))
         .select("line")
     )
 

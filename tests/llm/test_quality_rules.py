@@ -39,6 +39,7 @@ def brute_force(texts, hosts, limits=QualityLimits()):
     verdicts = {}
     for doc_id, (host, text) in enumerate(pages):
         most = max(limits.max_line_documents, limits.max_line_share * sizes[host])
+        most = min(most, limits.max_line_documents_any_host)
         lines, base = lines_of(text), signals(text or "")
         left = [line for line in lines if seen[host, line] <= most]
         enough = len("".join(left)) >= limits.min_remaining_share * len("".join(lines))
@@ -75,6 +76,17 @@ def test_a_footer_goes_on_its_own_host_and_takes_empty_pages_with_it(spark):
     assert by_id(cleaned, "text") == without | {6: (texts[6],)}
 
 
+def test_a_footer_goes_however_large_its_host(spark):
+    # The pages are made up for the test. Both recurring lines are on under 0.5% of them.
+    rng = random.Random(2)
+    footer, quote = prose(rng, 25), prose(rng, 25)
+    texts = [footer] + [f"{prose(rng, 40)}\n{line}" for line in [footer] * 30 + [quote] * 30]
+    texts += [prose(rng, 20) for _ in range(8000)]
+    judged = judge_documents(documents(spark, texts, source=["hot"] * len(texts)))
+    expected = [(1, False)] + [(1, True)] * 30 + [(0, True)] * 8030
+    assert by_id(judged, "n_removed_lines", "kept") == dict(enumerate(expected))
+
+
 def test_empty_table(spark):
     assert judge_documents(documents(spark, [])).isEmpty()
 
