@@ -72,8 +72,9 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
     Each has the ``secret_sha256``, its ``n_repositories`` and ``n_owners`` over the whole corpus,
     and a ``verdict``: ``example`` if it is widely copied, else ``live`` if it looks random, else
-    ``placeholder``. Matches are leftmost and don't overlap within a kind. A further detector's
-    match that lies inside another span is dropped.
+    ``placeholder``. The span is the secret alone; the whole match, with the name that the secret is
+    assigned to, begins at ``match_start``. Matches are leftmost and don't overlap within a kind. A
+    further detector's match that lies inside another span is dropped.
 
     Null and empty texts have no spans. Null owners are one owner, null repositories one repository.
     Rows without an id are left out, rows that repeat an id count once, other columns are ignored.
@@ -85,7 +86,8 @@ def secrets_by_document(docs: DataFrame, ownership: Ownership = Ownership()) ->
     """Every ``doc_id`` with the ``spans`` of ``find_secrets``, by start and then by detector."""
     docs = identified(docs)
     rank = F.array_position(F.lit([detector.kind for detector in DETECTORS]), F.col("kind"))
-    span = F.struct("start", rank.alias("detector"), "end", "kind", "base", "verdict")
+    details = "end", "kind", "base", "verdict", "match_start"
+    span = F.struct("start", rank.alias("detector"), *details)
     found = _find_secrets(docs, ownership).select("doc_id", span.alias("span"))
     everyone = docs.select("doc_id").unionByName(found, allowMissingColumns=True)
     return everyone.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
@@ -142,7 +144,7 @@ def _find_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
         lookup_join(candidates, spread, ["secret_sha256"])
         .withColumn("verdict", verdict)
         .where(F.col("base") | (F.col("verdict") == "live"))
-        .select("doc_id", "kind", "start", "end", "base", *spread.columns, "verdict")
+        .select("doc_id", "kind", "start", "end", "base", *spread.columns, "verdict", "match_start")
     )
 
 
@@ -161,9 +163,10 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
         .withColumn("end", end)
         .where("long_enough")
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("reached", F.coalesce(reached, F.lit(0)))
         .where(F.col("base") | (F.col("reached") < F.col("end")))
-        .drop("detector", "number", "stretch", "length", "long_enough", "reached")
+        .drop("detector", "number", "stretch", "length", "match_length", "long_enough", "reached")
     )
 
 
@@ -181,6 +184,7 @@ def _matches(text: Column, rank: int) -> Column:
             number.alias("number"),
             (F.length(match["gap"]) + F.length(match["whole"])).alias("stretch"),
             F.length(secret).alias("length"),
+            F.length(match["whole"]).alias("match_length"),
             (F.length(secret) >= detector.min_length).alias("long_enough"),
             F.sha2(secret, 256).alias("secret_sha256"),
             _looks_random(secret).alias("looks_random"),

@@ -24,9 +24,9 @@ def made_up_key(seed, size=20, alphabet="ghjkmnpqrstuvwxyzGHJKMNPQ23456789"):
     return "".join(random.Random(seed).choices(alphabet, k=size - 1)) + "7"
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, pattern, group, shortest) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -111,6 +111,21 @@ def test_empty_table(spark):
     assert secrets_by_document(documents(spark, [])).isEmpty()
 
 
+def test_report_lists_assignments_from_their_keyword(spark, tmp_path):
+    # Made-up credentials.
+    cases = {
+        "😀 Token = 'ghjkmnpqrstu'": "assign:2:23",
+        "api_key=0123456789abcdef": "assign:0:24,hex:8:24",
+        "0123456789abcdeapikey:AKIAQQQQQQQQQQQQQQ": "hex:0:16,assign:15:40,access:22:40",
+        "password = ghjkmnpqrst": "",
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(secret_spans(spark, str(tmp_path)), "spans", "base_sha256") == {
+        doc_id: (spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(cases.values())
+    }
+
+
 def test_report_equals_brute_force(spark, sample_data):
     report = secret_spans(spark, str(sample_data / "sf0.01"))
     found = by_id(report, "n_assign", "n_access", "n_hex", "base_sha256", "spans")
@@ -118,7 +133,7 @@ def test_report_equals_brute_force(spark, sample_data):
     assert len(found) == len(docs)
     for doc in docs:
         *counts, digest, spans = found[doc["doc_id"]]
-        base = [":".join(map(str, span)) for span in base_spans(doc["text"])]
+        base = [":".join(map(str, span)) for span in base_spans(doc["text"], whole_matches=True)]
         assert counts == [sum(span.startswith(kind) for span in base) for kind, *_ in BASE]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert set(base) <= set(spans.split(","))
