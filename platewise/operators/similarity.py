@@ -9,10 +9,15 @@ adds its *excess* over the cut.
 The items with the most excess are compared exactly. An item is done when nothing unchecked can beat
 its neighbours by more than the tolerance. The others are searched again with longer lists, which in
 the end is exact.
+
+Items and lists are stored once per search, in bundles of bounded size, and tasks read the bundles
+that are to meet. So the room that a search takes follows the number of weights, not of meetings.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,137 +25,192 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.ranking import top_k
-from platewise.operators.sizing import broadcast_if_small, use_all_cores
-from platewise.operators.skew import lookup_join
-from platewise.settings import SHUFFLE_PARTITIONS
+from platewise.operators.sizing import use_all_cores
+from platewise.operators.skew import HotKeys, lookup_join
 from platewise.sources.scratch import Scratch, materialize
 
-# A task meets this many items with this many entries of each of their features' lists.
-_ITEMS_PER_BLOCK = 512
-_LISTED_PER_SHARD = 256
+# About 8 MB. A task meets one bundle of items with one bundle of the lists at a time.
+_WEIGHTS_PER_BUNDLE = 500_000
 
+_FIRST_DEPTH = 256
 _DEPTH_GROWTH = 4
 _CHECKED_PER_NEIGHBOUR = 3
 _ROUNDING_ERROR = 1e-9
 
+_PAIR = ["item", "neighbour"]
+
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, tolerance: float, first_depth: int = _LISTED_PER_SHARD
+    vectors: DataFrame, k: int, tolerance: float, first_depth: int = _FIRST_DEPTH
 ) -> DataFrame:
     """Up to ``k`` rows of ``item``, ``rank``, ``neighbour`` and ``similarity`` for each item.
 
     ``vectors`` has one positive ``weight`` per ``item`` and ``feature``. Similarities are exact.
     The one at each rank is at most ``tolerance`` below the best possible at that rank, a missing
-    neighbour counting as 0. With a tolerance of 1 there is a single search, in linear time.
+    neighbour counting as 0. With a tolerance of 1 there is a single search, in which each weight
+    meets at most ``first_depth`` others.
     """
+    checked = _CHECKED_PER_NEIGHBOUR * k
     kth_best = F.zeroifnull(F.get("nearest", k - 1)["similarity"])
     is_done = F.col("unchecked_best") <= kth_best + tolerance + _ROUNDING_ERROR
     with Scratch(vectors.sparkSession) as scratch:
-        unit = scratch.materialize(_normalized(scratch.materialize(vectors)))
-        pending, items = unit, unit.select("item").distinct().count()
-        depth, done = first_depth, []
+        unit = scratch.materialize(_normalized(scratch.materialize(vectors), scratch))
+        packed = scratch.join_side(_packed(unit, _cores(unit)).drop("bundle"))
+        pending, depth, cosines, done = unit, first_depth, [], []
         while True:
-            found = scratch.materialize(_search(pending, items, unit, k, depth, scratch))
+            lists = scratch.materialize(_lists(unit, depth))
+            met = scratch.materialize(_most_promising(pending, lists, checked + 1, scratch))
+            new = met.where(F.col("place") <= checked).select(_PAIR)
+            if cosines:
+                new = new.join(_union(cosines), _PAIR, "left_anti")
+            cosines.append(scratch.materialize(_cosines(new, packed, HotKeys(met, ["neighbour"]))))
+            bounds = _unchecked_best(pending, lists, met.where(F.col("place") > checked))
+            candidates = met.where(F.col("place") <= checked).join(_union(cosines), _PAIR)
+            found = scratch.materialize(bounds.join(_nearest_among(candidates, k), "item", "left"))
             done.append(found.where(is_done))
             unsure = found.where(~is_done).select("item")
-            if not (items := unsure.count()):
+            if unsure.isEmpty():
                 break
             pending = scratch.materialize(lookup_join(pending, unsure, ["item"], "left_semi"))
             depth *= _DEPTH_GROWTH
-        nearest = reduce(DataFrame.unionByName, done).select("item", F.posexplode("nearest"))
+        nearest = _union(done).select("item", F.posexplode("nearest"))
         rank = (F.col("pos") + 1).alias("rank")
         return materialize(nearest.select("item", rank, "col.neighbour", "col.similarity"))
 
 
-def _normalized(vectors: DataFrame) -> DataFrame:
-    norms = vectors.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+def _normalized(vectors: DataFrame, scratch: Scratch) -> DataFrame:
+    """The vectors at length 1, with a number in place of each feature."""
+    features = vectors.select("feature").distinct()
+    numbers = scratch.materialize(features.withColumn("number", F.monotonically_increasing_id()))
+    norm = F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
+    norms = scratch.materialize(vectors.groupBy("item").agg(norm))
+    rows = lookup_join(vectors, numbers, ["feature"])
+    rows = lookup_join(rows, norms, ["item"], hot_keys=HotKeys(vectors, ["item"]))
     weight = (F.col("weight") / F.col("norm")).alias("weight")
-    return lookup_join(vectors, norms, ["item"]).select("item", "feature", weight)
-
-
-def _search(
-    queries: DataFrame, items: int, unit: DataFrame, k: int, depth: int, scratch: Scratch
-) -> DataFrame:
-    """Per item, the ``nearest`` that lists of ``depth`` reveal, and the ``unchecked_best``."""
-    checked = _CHECKED_PER_NEIGHBOUR * k
-    lists = scratch.materialize(_lists(unit, depth))
-    met = scratch.materialize(_most_promising(queries, items, lists, checked + 1))
-    nearest = _nearest_among(met.where(F.col("place") <= checked), queries, unit, k)
-
-    cuts = lookup_join(queries, lists.select("feature", "cut").distinct(), ["feature"])
-    slack = cuts.select("item", (F.col("weight") * F.col("cut")).alias("bound"))
-    best_left_out = met.where(F.col("place") > checked).select("item", "excess")
-    return (
-        slack.union(best_left_out)
-        .groupBy("item")
-        .agg(F.least(F.sum("bound"), F.lit(1.0)).alias("unchecked_best"))
-        .join(nearest, "item", "left")
-    )
+    return rows.select("item", F.col("number").alias("feature"), weight)
 
 
 def _lists(unit: DataFrame, depth: int) -> DataFrame:
-    """Each feature's ``cut``, and by ``shard`` its ``listed`` items with their ``excesses``."""
+    """Each feature's listed items with its ``cut``, and their excess over that as ``weight``."""
     feature = Window.partitionBy("feature")
     cut = F.when(F.count("*").over(feature) == depth, F.min("weight").over(feature)).otherwise(0.0)
-    shard = F.pmod(F.xxhash64("item"), math.ceil(depth / _LISTED_PER_SHARD)).alias("shard")
     # A trace of excess lets the items that lie right at the cut be met too.
-    entry = F.struct("item", (F.col("weight") - F.col("cut") + 1e-15).alias("excess"))
+    excess = F.col("weight") - F.col("cut") + 1e-15
     return (
         top_k(unit, ["feature"], [F.desc("weight"), "item"], depth, "place")
         .withColumn("cut", cut)
-        .groupBy("feature", "cut", shard)
-        .agg(F.collect_list(entry).alias("entries"))
-        .withColumns({"listed": F.col("entries.item"), "excesses": F.col("entries.excess")})
-        .drop("entries")
+        .select("item", "feature", "cut", excess.alias("weight"))
+    )
+
+
+def _packed(weights: DataFrame, fewest_bundles: int) -> DataFrame:
+    """One row per item: its ``bundle``, and arrays of ``feature``, ascending, and ``weight``."""
+    bundles = max(fewest_bundles, math.ceil(weights.count() / _WEIGHTS_PER_BUNDLE))
+    return (
+        weights.withColumn("bundle", F.pmod(F.hash("item"), bundles))
+        .repartitionById(bundles, "bundle")
+        .groupBy("bundle", "item")
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "weight"))).alias("entries"))
+        .select("bundle", "item", "entries.feature", "entries.weight")
+    )
+
+
+def _bundled(weights: DataFrame, fewest_bundles: int) -> DataFrame:
+    """One row per bundle: its ``items`` in order, and their vectors of ``sizes`` end to end."""
+    return (
+        _packed(weights, fewest_bundles)
+        .groupBy("bundle")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "feature", "weight"))).alias("vectors"))
+        .select(
+            F.col("vectors.item").alias("items"),
+            F.transform("vectors.feature", F.size).alias("sizes"),
+            F.flatten("vectors.feature").alias("features"),
+            F.flatten("vectors.weight").alias("weights"),
+        )
     )
 
 
-def _most_promising(queries: DataFrame, items: int, lists: DataFrame, count: int) -> DataFrame:
+def _most_promising(
+    queries: DataFrame, lists: DataFrame, count: int, scratch: Scratch
+) -> DataFrame:
     """For each item, by ``place``, the ``count`` listed others with the most ``excess``."""
 
-    def meet(features: pd.DataFrame) -> pd.DataFrame:
-        codes, others = pd.factorize(np.concatenate(features.listed), sort=True)
-        listed = np.split(codes, features.listed.map(len).cumsum()[:-1])
-        excesses, met = features.excesses.to_list(), []
-        for item, own in features[["item", "weight"]].explode(["item", "weight"]).groupby("item"):
-            sums = np.bincount(
-                np.concatenate([listed[row] for row in own.index]),
-                np.concatenate([weight * excesses[row] for row, weight in own.weight.items()]),
-            )
+    def meet(own: dict, listed: dict) -> Iterator[tuple]:
+        by_feature = np.argsort(listed["features"])
+        features, excesses = listed["features"][by_feature], listed["weights"][by_feature]
+        others = np.repeat(np.arange(len(listed["items"])), listed["sizes"])[by_feature]
+        starts = np.searchsorted(features, own["features"])
+        lengths = np.searchsorted(features, own["features"], side="right") - starts
+        for item, ends in zip(own["items"], pairwise([0, *own["sizes"].cumsum()]), strict=True):
+            start, length, weight = (a[slice(*ends)] for a in (starts, lengths, own["weights"]))
+            entries = np.arange(length.sum()) + np.repeat(start + length - length.cumsum(), length)
+            sums = np.bincount(others[entries], np.repeat(weight, length) * excesses[entries])
             partners = np.flatnonzero(sums)
             # One more than asked for, since the item may meet itself.
             best = partners[np.argsort(-sums[partners], kind="stable")[: count + 1]]
-            met += [(item, others[partner], sums[partner]) for partner in best]
-        return pd.DataFrame(met, columns=["item", "neighbour", "excess"])
+            yield from ((item, listed["items"][partner], sums[partner]) for partner in best)
+
+    def meet_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for own, listed in batch.itertuples(index=False):
+                yield pd.DataFrame(meet(own, listed), columns=[*_PAIR, "excess"])
 
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    block = F.pmod(F.hash("item"), max(cores, math.ceil(items / _ITEMS_PER_BLOCK))).alias("block")
+    own = scratch.materialize(_bundled(queries, _cores(queries)))
+    listed = scratch.materialize(_bundled(lists, 1))
     item_type = queries.schema["item"].dataType.simpleString()
     met = (
-        queries.groupBy("feature", block)
-        .agg(F.collect_list(F.struct("item", "weight")).alias("entries"))
-        .select("feature", "block", "entries.item", "entries.weight")
-        .join(lists, "feature")
-        # The rows are small for the work that they cause, so their partitions must not be merged.
-        .repartition(max(cores, SHUFFLE_PARTITIONS.get(queries.sparkSession)), "block", "shard")
-        .groupBy("block", "shard")
-        .applyInPandas(meet, f"item {item_type}, neighbour {item_type}, excess double")
+        own.select(F.struct("*").alias("own"))
+        # Tasks read both sides from their files. A broadcast might leave all work to one task.
+        .crossJoin(listed.select(F.struct("*").alias("listed")).hint("shuffle_replicate_nl"))
+        .mapInPandas(meet_all, f"item {item_type}, neighbour {item_type}, excess double")
         .where(F.col("item") != F.col("neighbour"))
     )
     return top_k(met, ["item"], [F.desc("excess"), "neighbour"], count, "place")
 
 
-def _nearest_among(candidates: DataFrame, queries: DataFrame, unit: DataFrame, k: int) -> DataFrame:
-    """Each item's ``k`` ``nearest`` candidates by exact cosine, best first."""
-    theirs = unit.toDF("neighbour", "feature", "their_weight")
-    # Sums of doubles depend on their order in the last digits, which must not decide ties.
-    cosine = F.round(F.sum(F.col("weight") * F.col("their_weight")), 12)
-    entry = F.struct((-F.col("similarity")).alias("order"), "neighbour", "similarity")
+def _cosines(pairs: DataFrame, packed: DataFrame, hot_neighbours: HotKeys) -> DataFrame:
+    """The pairs with their exact ``similarity``."""
+
+    def dot(pair: tuple) -> float:
+        places = np.searchsorted(pair.their_feature[:-1], pair.feature)
+        shared = pair.their_feature[places] == pair.feature
+        return (pair.weight * pair.their_weight[places])[shared].sum()
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[_PAIR].assign(similarity=[dot(pair) for pair in batch.itertuples()])
+
+    ours = lookup_join(use_all_cores(pairs), packed, ["item"])
+    theirs = packed.toDF("neighbour", "their_feature", "their_weight")
+    return (
+        lookup_join(ours, theirs, ["neighbour"], hot_keys=hot_neighbours)
+        .mapInPandas(compare, f"{pairs.schema.toDDL()}, similarity double")
+        # Sums of doubles depend on their order in the last digits, which must not decide ties.
+        .withColumn("similarity", F.round("similarity", 12))
+    )
+
+
+def _unchecked_best(queries: DataFrame, lists: DataFrame, best_left_out: DataFrame) -> DataFrame:
+    """Per item, the ``unchecked_best``: the most that an item it wasn't compared with can score."""
+    cuts = lookup_join(queries, lists.select("feature", "cut").distinct(), ["feature"])
     return (
-        lookup_join(use_all_cores(queries), candidates.select("item", "neighbour"), ["item"])
-        .join(broadcast_if_small(theirs), ["neighbour", "feature"])
-        .groupBy("item", "neighbour")
-        .agg(cosine.alias("similarity"))
+        cuts.select("item", (F.col("weight") * F.col("cut")).alias("bound"))
+        .union(best_left_out.select("item", "excess"))
         .groupBy("item")
-        .agg(F.slice(F.sort_array(F.collect_list(entry)), 1, k).alias("nearest"))
+        .agg(F.least(F.sum("bound"), F.lit(1.0)).alias("unchecked_best"))
     )
+
+
+def _nearest_among(candidates: DataFrame, k: int) -> DataFrame:
+    """Each item's ``k`` ``nearest`` candidates by ``similarity``, best first."""
+    entry = F.struct((-F.col("similarity")).alias("order"), "neighbour", "similarity")
+    nearest = F.slice(F.sort_array(F.collect_list(entry)), 1, k)
+    return candidates.groupBy("item").agg(nearest.alias("nearest"))
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -99,7 +99,7 @@ def approx_similar_restaurants(
     """Find for each restaurant the others whose menus are most alike, by cosine of TF-IDF.
 
     Each neighbour is proven to be within ``tolerance`` of the best at its rank. The looser that is,
-    the sooner the search stops; at 1 it takes linear time.
+    the sooner the search stops; at 1 there is a single pass.
     """
     weights = tf_idf(word_frequencies(read_menu_words(spark, data_dir)))
     vectors = weights.select("restaurant_name", "word", "score").toDF("item", "feature", "weight")

@@ -119,6 +119,23 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run ``result`` and count the rows that all its shuffles write."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return written(execution.executedPlan())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from platewise.operators import similarity
 from platewise.operators.similarity import nearest_neighbours
 from platewise.plans import estimates
-from tests.support import exactly, menu, review, rows_of, write_tables
+from platewise.sources.scratch import Scratch
+from tests.support import exactly, menu, review, rows_of, shuffled_rows, write_tables
 
 
 def assert_vocabulary_estimated(spark, data_dir):
@@ -130,3 +132,30 @@ def test_neighbours_are_found_beyond_the_first_lists(spark, tolerance):
     found = rows_of(nearest_neighbours(vectors, 3, tolerance, first_depth=2))
 
     assert_nearest(found, weights, 3, tolerance)
+
+
+def random_vectors(spark, items, features):
+    rng = np.random.default_rng(4)
+    matrix = rng.exponential(size=(items, features)) * (rng.random((items, features)) < 0.5)
+    weights = pd.DataFrame(matrix).rename_axis(index="item", columns="feature")
+    entries = weights.stack().reset_index(name="weight").query("weight > 0")
+    return weights, spark.createDataFrame(entries)
+
+
+def test_weights_are_not_shuffled_one_by_one_for_each_candidate(spark, as_if_large, monkeypatch):
+    weights, vectors = random_vectors(spark, 60, 600)
+    shuffled, materialize = [], Scratch.materialize
+
+    def counting(scratch, rows, **options):
+        shuffled.append(shuffled_rows(rows))
+        return materialize(scratch, rows, **options)
+
+    monkeypatch.setattr(Scratch, "materialize", counting)
+    assert_nearest(rows_of(nearest_neighbours(vectors, 5, 0.0)), weights, 5, 0.0)
+    assert 0 < sum(shuffled) < 10 * vectors.count()
+
+
+def test_neighbours_are_found_across_bundles(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_WEIGHTS_PER_BUNDLE", 200)
+    weights, vectors = random_vectors(spark, 80, 30)
+    assert_nearest(rows_of(nearest_neighbours(vectors, 3, 0.0, first_depth=16)), weights, 3, 0.0)
