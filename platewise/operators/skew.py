@@ -98,15 +98,22 @@ class HotKeys:
 
 
 def reduce_per_key(
-    rows: DataFrame, hot_keys: HotKeys, steps: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    hot_keys: HotKeys,
+    steps: Callable[[DataFrame], DataFrame],
+    tasks: int | None = None,
 ) -> DataFrame:
     """``steps(rows)`` in one shuffle, for a chain of aggregates whose groups lie within one key.
 
     Ordinary keys are brought together once, and every step then runs where they are. Hot keys keep
     the shuffle of each step, because each of those is preceded by a partial aggregate.
+
+    Spark sizes tasks by their shuffled bytes. Steps that need far more memory than that should say
+    how many ``tasks`` share the ordinary keys.
     """
     ordinary, hot = hot_keys.split(rows)
-    result = steps(ordinary.repartition(*hot_keys.keys))
+    keys = hot_keys.keys
+    result = steps(ordinary.repartition(tasks, *keys) if tasks else ordinary.repartition(*keys))
     return result.unionByName(steps(hot)) if hot_keys.exist() else result
 
 

@@ -1,5 +1,7 @@
 """The people behind the reviews, and the restaurants that they connect."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,23 +9,35 @@ from platewise.functions.reactions import COUNTS, reaction_counts
 from platewise.functions.time import month_number, month_start
 from platewise.operators.components import component_roots
 from platewise.operators.overlap import shared_audiences
-from platewise.operators.skew import HotKeys, lookup_join
-from platewise.plans.views import read_current_reviews, read_valid_reviews
+from platewise.operators.skew import HotKeys, lookup_join, reduce_per_key
+from platewise.plans.views import read_current_reviews, read_stored_reviews, read_valid_reviews
 from platewise.sources.scratch import materialize
 
+# A profile's task holds up to two groups for each of its reviews.
+_REVIEWS_PER_TASK = 250_000
+
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each user's current reviews: verdicts, active period and favourite restaurant."""
-    # One pass gives a row per user and restaurant, and a row per user and date.
+    stored = read_stored_reviews(spark, data_dir)
+    tasks = math.ceil(stored.count() / _REVIEWS_PER_TASK)
+    return reduce_per_key(
+        read_current_reviews(spark, data_dir),
+        HotKeys(stored.dropna(subset=["user_id"]), ["user_id"]),
+        _profiles,
+        max(tasks, spark.sparkContext.defaultParallelism),
+    )
+
+
+def _profiles(reviews: DataFrame) -> DataFrame:
+    # One pass gives a row per user and restaurant, and a row per user and date. Grouping sets would
+    # do the same, but shuffle rows that are already together.
+    facet = F.stack(F.lit(2), "restaurant_name", F.lit(None), F.lit(None), F.to_date("created_at"))
     facets = (
-        read_current_reviews(spark, data_dir)
-        .withColumn("date", F.to_date("created_at"))
-        .groupingSets(
-            [["user_id", "restaurant_name"], ["user_id", "date"]],
-            "user_id",
-            "restaurant_name",
-            "date",
+        reviews.select(
+            "user_id", "reaction_type", "created_at", facet.alias("restaurant_name", "date")
         )
+        .groupBy("user_id", "restaurant_name", "date")
         .agg(
             *reaction_counts(),
             F.min("created_at").alias("first"),

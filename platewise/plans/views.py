@@ -28,9 +28,15 @@ def read_valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    if spark.conf.get(READ_GOLD, "false").lower() == "true":
+    stored = read_stored_reviews(spark, data_dir)
+    return stored if _reads_gold(spark) else current_reviews(stored)
+
+
+def read_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the current reviews, which can be counted and sampled without a shuffle."""
+    if _reads_gold(spark):
         return read_table(spark, f"{data_dir}/reviews_gold", REVIEWS)
-    return current_reviews(read_review_log(spark, data_dir))
+    return read_review_log(spark, data_dir)
 
 
 def read_menu_day_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +77,7 @@ def hot_review_keys(spark: SparkSession, data_dir: str, keys: Sequence[str]) ->
 def hot_menu_keys(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> HotKeys:
     """The menu log's hot keys, found without reading its texts."""
     return HotKeys(read_menu_log(spark, data_dir).dropna(subset=keys), keys)
+
+
+def _reads_gold(spark: SparkSession) -> bool:
+    return spark.conf.get(READ_GOLD, "false").lower() == "true"

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from platewise.jobs import JOBS
-from platewise.plans import views
-from tests.support import plan_of, rows_of
+from platewise.plans import audience, views
+from tests.support import assert_as_defined, plan_of, review, rows_of, shuffled_rows, write_tables
 
 
 @pytest.fixture
@@ -41,6 +41,20 @@ def test_one_scan_serves_all_measures(plan, job):
     assert plan(job).count("FileScan") == 1
 
 
+def test_profiles_are_built_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    reviews = [
+        review(n, f"2023-05-{n % 28 + 1:02} 11:00", restaurant=f"r{n % 31}", user=n // 5)
+        for n in range(1000)
+    ]
+    data_dir = write_tables(tmp_path, user_reviews_bronze=reviews)
+    assert shuffled_rows(audience.user_profiles(spark, data_dir)) == 2 * len(reviews)
+
+    monkeypatch.setattr(audience, "_REVIEWS_PER_TASK", 50)
+    profiles = audience.user_profiles(spark, data_dir)
+    assert profiles.rdd.getNumPartitions() == 20
+    assert_as_defined(profiles, "user_profiles", data_dir)
+
+
 def test_filters_reach_the_scan(plan):
     assert re.search(r"PushedFilters: \[IsNotNull", plan("open_menus"))
     assert re.search(r"PushedFilters: \[IsNotNull", plan("stats_all_grains"))
