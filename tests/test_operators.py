@@ -13,11 +13,12 @@ from platewise.operators import overlap
 from platewise.operators.components import component_roots
 from platewise.operators.itemsets import frequent_sets
 from platewise.operators.latest import apply_changes
+from platewise.operators.ordered_join import ordered_join
 from platewise.operators.overlap import shared_audiences
 from platewise.operators.ranking import rank_all
 from platewise.operators.skew import HotKeys, lookup_join, many_to_many_join, reduce_per_key
 from platewise.operators.timeline import as_of_join, version_timeline
-from platewise.settings import HOT_KEY_ROWS
+from platewise.settings import HELD_ROWS, HOT_KEY_ROWS
 from platewise.sources.scratch import materialize
 from tests.support import assert_same_rows, configured, plan_of, rows_of
 
@@ -84,6 +85,31 @@ def test_a_busy_keys_pairs_are_spread_when_one_side_is_broadcast(spark, small_si
     assert largest_share(joined) < 0.3
 
 
+def test_an_ordered_join_is_a_sorted_plain_join_without_the_busy_task(skewed):
+    left = skewed.where("id < 200").selectExpr("nullif(key, 5) AS key", "nullif(id % 70, 0) AS a")
+    right = skewed.where("id < 1500").selectExpr("nullif(key, 5) AS key", "id % 400 AS b")
+    left = left.union(left.where("a < 9"))
+    joined = ordered_join(left, right, ["key"], [F.desc_nulls_last("a")])
+    expected = rows_of(left.join(right, "key").orderBy(F.desc_nulls_last("a")))
+    rows = rows_of(joined)
+    assert_same_rows(rows, expected)
+    assert [a for _, a, _ in rows] == [a for _, a, _ in expected]
+    assert largest_share(joined) < 0.1
+
+
+@pytest.mark.parametrize("order", ["key", "a"])
+def test_a_task_of_an_ordered_join_holds_a_bounded_number_of_rows(spark, order):
+    left = spark.range(120).selectExpr("id % 40 AS key", "id AS a")
+    right = spark.range(2000).selectExpr("id % 40 AS key", "id AS b")
+    with configured(spark, {HELD_ROWS.key: 200}):
+        joined = ordered_join(left, right, ["key"], [order])
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.a, row.b) for row in rows}) == len(rows) == 120 * 50
+    assert [row[order] for row in rows] == sorted(row[order] for row in rows)
+    held = Counter(task for task, _ in {(row.task, row.b) for row in rows})
+    assert max(held.values()) <= 200
+
+
 def test_keys_of_different_types_are_refused(spark, skewed):
     with pytest.raises(TypeError, match="same type"):
         lookup_join(skewed, spark.range(9).selectExpr("int(id) AS key"), ["key"])

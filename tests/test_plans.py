@@ -6,7 +6,15 @@ import pytest
 
 from platewise.jobs import JOBS
 from platewise.plans import audience, views
-from tests.support import assert_as_defined, plan_of, review, rows_of, shuffled_rows, write_tables
+from tests.support import (
+    assert_as_defined,
+    menu,
+    plan_of,
+    review,
+    rows_of,
+    shuffled_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -88,3 +96,18 @@ def test_the_days_reactions_come_newest_menu_first(spark, awkward_dir, either_si
     times = [row[4] for row in rows_of(JOBS["menu_reactions_by_date"](spark, awkward_dir))]
     assert None in times
     assert times == sorted(filter(None, times), reverse=True) + [None] * times.count(None)
+
+
+def test_the_days_reactions_are_not_shuffled_once_for_each_menu(spark, tmp_path):
+    days = [f"2023-05-{day:02}" for day in range(1, 17)]
+    menus = [menu(id=n, day=day, time=f"{day} 06:{n % 60:02}") for day in days for n in range(200)]
+    reviews = [review(n, f"{day} 11:00") for day in days for n in range(300)]
+    data_dir = write_tables(tmp_path, menus_bronze=menus, user_reviews_bronze=reviews)
+    pairs = JOBS["menu_reactions_by_date"](spark, data_dir)
+    assert shuffled_rows(pairs) < 2 * (len(menus) + len(reviews))
+    assert pairs.count() == len(days) * 200 * 300
+
+
+def test_the_days_reactions_are_not_sorted_once_they_are_paired(plan, either_size):
+    above_the_join, join, _ = plan("menu_reactions_by_date").partition("ShuffledHashJoin")
+    assert join and not re.search("Sort|Exchange", above_the_join)
