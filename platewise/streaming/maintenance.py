@@ -10,7 +10,7 @@ from platewise.functions.reactions import COUNTS, REVIEW_RULES
 from platewise.operators.expectations import breaks, keep_invalid, passes_all
 from platewise.operators.reviews import GRAINS, REVIEW_SEQUENCE, review_changes, valid_reviews
 from platewise.operators.sizing import narrow_to
-from platewise.operators.skew import lookup_join
+from platewise.operators.skew import HotKeys, lookup_join
 from platewise.plans.ingest import REVIEW_LOAD, erasures_of
 from platewise.plans.views import read_review_log
 from platewise.schemas import REVIEWS
@@ -173,9 +173,12 @@ def _differences(silver: DataFrame, source: DataFrame) -> DataFrame:
 
 def _erase(users: DataFrame, bronze: StoredTable, tables: ReviewTables) -> None:
     """Replace each table by its other rows, in step, so that their streams go on from there."""
+    is_overruled = _silver_is_overruled(tables)
+    # As long as all rows have come from bronze, one search for its hot users serves every table.
+    hot_users = None if is_overruled else HotKeys(bronze.read(), ["user_id"])
 
     def rows_of(table: DataFrame, how: str) -> DataFrame:
-        return lookup_join(table, users, ["user_id"], how).select(table.columns)
+        return lookup_join(table, users, ["user_id"], how, hot_keys=hot_users).select(table.columns)
 
     for name in (_REPAIRS, _QUARANTINE, _SYNC_LOG):
         if StoredTable.exists(bronze.spark, location := f"{tables.out_dir}/{name}"):
@@ -188,6 +191,19 @@ def _erase(users: DataFrame, bronze: StoredTable, tables: ReviewTables) -> None:
     clean = rows_of(tables.clean.read(), "left_anti")
     replaced = tables.clean.replace(clean, restart_batch(replaced))
     # Where an erased row was the current one, an earlier version by someone else takes its place.
-    vacated = rows_of(silver, "left_semi").select("id")
-    heirs = lookup_join(tables.clean.read(), vacated, ["id"], "left_semi")
-    tables.silver.replace(rows_of(silver, "left_anti").unionByName(heirs), restart_batch(replaced))
+    versions = tables.clean.read()
+    if is_overruled:
+        vacated = rows_of(silver, "left_semi").select("id")
+        heirs = lookup_join(versions, vacated, ["id"], "left_semi")
+        versions = rows_of(silver, "left_anti").unionByName(heirs)
+    tables.silver.replace(versions, restart_batch(replaced))
+
+
+def _silver_is_overruled(tables: ReviewTables) -> bool:
+    """Whether silver may hold other rows than the clean table's latest versions.
+
+    The log of a sync still tells of it when its write has expired from silver's history.
+    """
+    batches = [commit.batch for commit in tables.silver.table.history()]
+    follows_clean = all(batch and batch.feed.startswith(("clean", "restart")) for batch in batches)
+    return not follows_clean or StoredTable.exists(tables.spark, f"{tables.out_dir}/{_SYNC_LOG}")

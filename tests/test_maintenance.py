@@ -2,12 +2,14 @@
 
 import uuid
 from pathlib import Path
-from shutil import copytree
+from shutil import copytree, rmtree
 
 import pytest
 
 from platewise.cli import main
+from platewise.operators.skew import HotKeys
 from platewise.plans.word_report import publish_menu_report
+from platewise.schemas import REVIEWS
 from platewise.settings import REWRITE_BYTES
 from platewise.sources.tables import StoredTable
 from platewise.streaming.maintenance import (
@@ -22,7 +24,16 @@ from platewise.streaming.review_tables import (
     reviews_source_to_gold,
     silver_table,
 )
-from tests.support import add_rows, assert_same_rows, configured, menu, review, write_tables
+from tests.support import (
+    add_rows,
+    assert_as_defined,
+    assert_same_rows,
+    configured,
+    menu,
+    plan_of,
+    review,
+    write_tables,
+)
 
 COLUMNS = ("id", "user_id", "message_id", "reaction_type", "created_at", "restaurant_name")
 
@@ -141,3 +152,58 @@ def test_erased_users_stay_erased_until_they_come_back(spark, tmp_path):
         refresh_review_tables(spark, folder, out_dir)
         assert_same_rows(stored(spark, out_dir, "reviews_bronze_clean"), kept)
         assert_current(spark, out_dir, kept)
+
+
+def test_an_erasure_rebuilds_silver_in_one_scan(spark, tmp_path, monkeypatch, either_size):
+    overwritten, busy = review(1, "2022-01-05"), [review(number) for number in range(10, 70)]
+    erased = [review(*row, user=7) for row in ((1, "2022-02-01"), (None, "2022-02-02"), (4, None))]
+    log = [overwritten, review(2, user=None), *busy, *erased] * 2
+    folder = write_tables(tmp_path / "data", user_reviews_bronze=log, user_reactions=log)
+    out_dir, silver_plans, user_searches = str(tmp_path / "out"), [], set()
+    replace, exist = StoredTable.replace, HotKeys.exist
+
+    def record_plan(table, rows, batch=None):
+        if str(table.path).endswith("reviews_silver") and not table.commit_of(batch):
+            silver_plans.append(plan_of(rows))
+        return replace(table, rows, batch)
+
+    def record_search(hot_keys):
+        if hot_keys.keys == ["user_id"]:
+            user_searches.add(hot_keys)
+        return exist(hot_keys)
+
+    monkeypatch.setattr(StoredTable, "replace", record_plan)
+    monkeypatch.setattr(HotKeys, "exist", record_search)
+    assert_as_defined(erase_inactive_users(spark, folder, out_dir), "erase_inactive_users", folder)
+    assert_current(spark, out_dir, [overwritten, *busy])
+
+    (plan,) = silver_plans
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    # One search in the stored tables and one in the source, unless the users are broadcast.
+    assert len(user_searches) <= 2 and all(map(exist, user_searches))
+
+
+def test_an_erasure_does_not_undo_a_sync_whose_write_has_expired(spark, tmp_path):
+    overwritten, erased = review(1, "2022-01-05"), review(1, "2022-02-01", user=7)
+    backdated, later = review(2, "2023-01-01", "neutral"), review(4)
+    log, source = [overwritten, erased, backdated, review(2), review(3)], [erased, backdated]
+    folder = write_tables(tmp_path / "data", user_reviews_bronze=log, user_reactions=source)
+    out_dir = str(tmp_path / "out")
+    sync_reviews_with_source(spark, folder, out_dir)
+    add_rows(folder, "user_reviews_bronze", [later])
+    refresh_review_tables(spark, folder, out_dir)
+    for expired in StoredTable(spark, f"{out_dir}/reviews_silver").superseded():
+        rmtree(expired)
+
+    erase_inactive_users(spark, folder, out_dir)
+    assert_current(spark, out_dir, [overwritten, backdated, later])
+
+
+def test_an_erasure_keeps_rows_that_were_upserted_straight_into_silver(spark, tmp_path):
+    folder = write_tables(tmp_path, user_reviews_bronze=[review(1)])
+    upserted = [review(2), review(3, "2022-02-01", user=7)]
+    add_rows(folder, "user_reactions", upserted[1:])
+    silver_table(spark, f"{folder}/reviews_silver").upsert(spark.createDataFrame(upserted, REVIEWS))
+
+    erase_inactive_users(spark, folder, folder)
+    assert_current(spark, folder, [review(1), review(2)])
