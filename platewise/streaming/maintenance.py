repair_quarantined_reviews: regroup only the reviews concerned

Symptom: To recover 26,714 rows, the job counted restaurant names for every message of the log and reduced all of silver again to list the changes.
Evidence: The nameless and the recovered rows were filters over all rejected rows, so Spark took them for that large and neither lookup was narrowed. The two lookups shuffled 60 MB and 73 MB.
Fix: Store the nameless rows on their own and look up names for those alone, instead of copying every rejected row. Read the recovered rows back from the repairs table. Keys that are too many to broadcast still take the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 544 -> 510 s, shuffle 1.25 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2325 -> 1732 s, shuffle 16.43 -> 7.61 GB, spill 0.00 -> 0.00 GB, read 19.72 -> 19.42 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 564 -> 546 s, shuffle 1.28 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.99 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -41,11 +41,11 @@ def repair_quarantined_reviews(
 
     is_invalid = breaks(passes_all(REVIEW_RULES))
     rejected = materialize(log.where(is_invalid).exceptAll(repairs.read().select("original.*")))
-    attempts = materialize(_attempt_repairs(rejected, valid_reviews(log)))
+    attempts = _attempt_repairs(rejected, valid_reviews(log))
     recovered, hopeless = valid_reviews(attempts), attempts.where(is_invalid).select("original.*")
     publish(keep_invalid(hopeless, REVIEW_RULES), f"{tables.out_dir}/{_QUARANTINE}")
-    if not recovered.isEmpty():
-        repairs.append(recovered)
+    # Read back, the rows have a known size: if they are few, silver isn't shuffled to meet them.
+    recovered = repairs.read([] if recovered.isEmpty() else [repairs.append(recovered)])
     # An earlier run may have stopped between recording its repairs and passing them on.
     passed_on = {commit.batch for commit in tables.clean.history()}
     for commit in repairs.commits():
@@ -131,7 +131,9 @@ def _up_to_silver(spark: SparkSession, data_dir: str, out_dir: str | None) -> Re
 
 def _attempt_repairs(rejected: DataFrame, valid: DataFrame) -> DataFrame:
     """The rejected rows with both repairs applied, each beside its ``original``."""
-    nameless = rejected.where(F.col("restaurant_name").isNull())
+    has_name = F.col("restaurant_name").isNotNull()
+    # As a mere filter, these rows would be taken for as many as all rejected ones.
+    nameless = materialize(rejected.where(~has_name))
     usual_name = F.min_by("restaurant_name", F.struct(-F.col("reviews"), "restaurant_name"))
     usual_names = (
         narrow_to(valid, nameless, ["message_id"])
@@ -145,7 +147,8 @@ def _attempt_repairs(rejected: DataFrame, valid: DataFrame) -> DataFrame:
         "reaction_type": F.lower(F.trim("reaction_type")),
         "restaurant_name": F.coalesce("restaurant_name", "usual_name"),
     }
-    named = lookup_join(rejected, usual_names, ["message_id"], "left")
+    looked_up = materialize(lookup_join(nameless, usual_names, ["message_id"], "left"))
+    named = rejected.where(has_name).unionByName(looked_up, allowMissingColumns=True)
     return named.withColumns(repaired).select(*REVIEWS.names, "original")
 
 

@@ -11,6 +11,7 @@ from platewise.operators.skew import HotKeys
 from platewise.plans.word_report import publish_menu_report
 from platewise.schemas import REVIEWS
 from platewise.settings import REWRITE_BYTES
+from platewise.sources.scratch import Scratch
 from platewise.sources.tables import StoredTable
 from platewise.streaming.maintenance import (
     erase_inactive_users,
@@ -32,6 +33,7 @@ from tests.support import (
     menu,
     plan_of,
     review,
+    shuffled_rows,
     write_tables,
 )
 
@@ -119,6 +121,42 @@ def test_rejected_reviews_are_recovered_once(spark, tmp_path):
     assert_current(spark, folder, [valid[0], changed, valid[2], review(4)])
 
 
+def test_a_repair_keeps_repeated_rows_and_null_keys(spark, tmp_path, either_size):
+    valid = [review(1, restaurant="eino")] * 3 + [review(2), review(3)]
+    fixable = [review(4, reaction=" LIKE", restaurant=None)] * 60 + [review(2, reaction="Like")]
+    hopeless = [review(None, restaurant=None), review(5, restaurant=None, message=None)] * 2
+    hopeless += [review(6, reaction=None), review(7, reaction=""), (None,) * len(COLUMNS)]
+    folder = write_tables(tmp_path, user_reviews_bronze=valid + fixable + hopeless)
+
+    changes = repair_quarantined_reviews(spark, folder, folder)
+    assert_same_rows(changes, [(*review(4), "insert", None)])
+    recovered = [review(4)] * 60 + [review(2)]
+    assert_same_rows(stored(spark, folder, "reviews_bronze_clean"), valid + recovered)
+    assert_same_rows(stored(spark, folder, "reviews_quarantine"), hopeless)
+    repairs = StoredTable(spark, f"{folder}/review_repairs").read()
+    assert_same_rows(repairs.select("original.*"), fixable)
+
+
+def test_a_few_repairs_among_many_rejects_shuffle_no_other_reviews(spark, tmp_path, monkeypatch):
+    valid = [review(number, message=number) for number in range(20_000)]
+    hopeless = [review(number, reaction="love", message=number) for number in range(10_000)]
+    log = [*valid, *hopeless, review(-1, restaurant=None)]
+    folder, shuffled = write_tables(tmp_path, user_reviews_bronze=log), []
+    materialize = Scratch.materialize
+
+    def count_and_materialize(scratch, rows):
+        shuffled.append(shuffled_rows(rows))
+        return materialize(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", count_and_materialize)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 5000}):
+        changes = repair_quarantined_reviews(spark, folder, folder)
+        assert shuffled_rows(changes) < 10
+        assert sum(shuffled) < len(hopeless) + 10
+        assert "FileScan" not in plan_of(repair_quarantined_reviews(spark, folder, folder))
+    assert_same_rows(changes, [(*review(-1), "insert", None)])
+
+
 def test_the_source_overrules_silver_and_a_refresh_does_not_undo_it(spark, tmp_path):
     backdated, spoilt = review(1, "2023-01-01", "neutral"), review(3, reaction="removed")
     log, source = map(review, (1, 2, 3, 4)), [backdated, spoilt, review(4), review(5)]
