@@ -103,18 +103,23 @@ def erase_inactive_users(
     before = tables.refresh()["stats_restaurant_monthly"]
 
     limit = F.lit(active_since).cast("timestamp_ntz")
-    inactive = materialize(
+    users = materialize(
         bronze.read()
-        .unionByName(read_input(spark, data_dir, REVIEW_LOAD.source))
+        .withColumn("in_bronze", F.lit(True))
+        .unionByName(read_input(spark, data_dir, REVIEW_LOAD.source), allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(F.count_if(F.col("created_at") >= limit).alias("recent"))
+        .agg(
+            F.count_if(F.col("created_at") >= limit).alias("recent"),
+            F.bool_or("in_bronze").alias("in_bronze"),
+        )
         .where(F.col("user_id").isNotNull() & (F.col("recent") == 0))
-        .select("user_id", limit.alias("erased_before"))
+        .select("user_id", limit.alias("erased_before"), "in_bronze")
     )
+    inactive = users.drop("in_bronze")
     erasures = StoredTable.create(spark, erasures_of(str(bronze.path)), inactive.schema)
     latest_limit = F.max("erased_before").alias("erased_before")
     erasures.replace(erasures.read().unionByName(inactive).groupBy("user_id").agg(latest_limit))
-    _erase(inactive.select("user_id"), bronze, tables)
+    _erase(users, bronze, tables)
 
     REVIEW_LOAD.run_in_folder(spark, data_dir, out_dir)
     after, month = tables.refresh()["stats_restaurant_monthly"], list(GRAINS["restaurant_month"])
@@ -175,20 +180,23 @@ def _differences(silver: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def _erase(users: DataFrame, bronze: StoredTable, tables: ReviewTables) -> None:
-    """Replace each table by its other rows, in step, so that their streams go on from there."""
-    is_overruled = _silver_is_overruled(tables)
+    """Replace each table by its other rows, in step, so that their streams go on from there.
+
+    ``users`` has each ``user_id`` to erase, and whether it has rows ``in_bronze``.
+    """
+    ids, is_overruled = users.select("user_id"), _silver_is_overruled(tables)
     # As long as all rows have come from bronze, one search for its hot users serves every table.
     hot_users = None if is_overruled else HotKeys(bronze.read(), ["user_id"])
 
     def rows_of(table: DataFrame, how: str) -> DataFrame:
-        return lookup_join(table, users, ["user_id"], how, hot_keys=hot_users).select(table.columns)
+        return lookup_join(table, ids, ["user_id"], how, hot_keys=hot_users).select(table.columns)
 
     for name in (_REPAIRS, _QUARANTINE, _SYNC_LOG):
         if StoredTable.exists(bronze.spark, location := f"{tables.out_dir}/{name}"):
             table = StoredTable(bronze.spark, location)
             table.replace(rows_of(table.read(), "left_anti"))
     silver = tables.silver.read()
-    if rows_of(bronze.read().unionByName(silver), "left_semi").isEmpty():
+    if users.where("in_bronze").isEmpty() and rows_of(silver, "left_semi").isEmpty():
         return
     replaced = bronze.replace(rows_of(bronze.read(), "left_anti"))
     clean = rows_of(tables.clean.read(), "left_anti")

@@ -245,3 +245,22 @@ def test_an_erasure_keeps_rows_that_were_upserted_straight_into_silver(spark, tm
 
     erase_inactive_users(spark, folder, folder)
     assert_current(spark, folder, [review(1), review(2)])
+
+
+def test_an_erasure_needs_no_scan_of_bronze_to_see_if_it_has_work(spark, tmp_path, monkeypatch):
+    rows = [review(1), review(2, user=None), *[review(None, None, user=7)] * 2]
+    folder = write_tables(tmp_path, user_reviews_bronze=rows, user_reactions=rows)
+    frame, probed = type(spark.range(0)), []
+    is_empty = frame.isEmpty
+
+    def record_files(table):
+        probed.extend(table.inputFiles())
+        return is_empty(table)
+
+    monkeypatch.setattr(frame, "isEmpty", record_files)
+    for _ in range(2):
+        erase_inactive_users(spark, folder, folder)
+        bronze = StoredTable(spark, f"{folder}/user_reviews_bronze")
+        assert_same_rows(bronze.read(), rows[:2])
+        assert bronze.last_replacement().number == 1
+    assert not any("user_reviews_bronze" in file for file in probed)
